@@ -12,6 +12,8 @@ class Status(str, Enum):
     LOADED = "loaded"
     BACKED_UP = "backed_up"
     RESTORED = "restored"
+    PUBLISHED = "published"
+    COMPACTED = "compacted"
     ALREADY_DONE = "already_done"
     SOURCE_UNREACHABLE = "source_unreachable"
     NO_FILES = "no_files"
@@ -31,5 +33,5 @@ class Outcome:
 
     @property
     def wrote(self) -> bool:
-        """Whether this call wrote a table or a backup."""
-        return self.status in (Status.LOADED, Status.BACKED_UP, Status.RESTORED)
+        """Whether this call wrote a table, a backup or a report."""
+        return self.status in (Status.LOADED, Status.BACKED_UP, Status.RESTORED, Status.PUBLISHED, Status.COMPACTED)

@@ -5,12 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hireledger.operators import reports
+from hireledger.operators.backup_form import with_backup_names
 from hireledger.operators.history import name_history
 from hireledger.operators.reports import REPORT_YEAR
 from hireledger.scaling.parallel import for_each
 from hireledger.sources.json_reports import JsonReports
 from hireledger.sources.warehouse import Warehouse
-from hireledger.tables import DEPARTMENTS, HIRES, JOBS, Lookup, Table
+from hireledger.tables import DEPARTMENTS, HIRES, HIRING_TABLES, JOBS, Lookup, Table
 
 # The keys that the reports' consumers expect in the JSON objects, with their types.
 JSON_KEYS = {
@@ -38,6 +39,17 @@ def publish_reports(warehouse: Warehouse, output: JsonReports, year: int = REPOR
     return dict(zip(frames, counts))
 
 
+def register_views(warehouse: Warehouse, backup_names: bool = False) -> None:
+    """Offer the hiring tables, as they are now, to ``spark.sql`` under their own names.
+
+    With ``backup_names`` the columns are spelled as in backups, such as ``fecha`` for ``hired_at``,
+    for SQL that was written against those names.
+    """
+    for table in filter(warehouse.exists, HIRING_TABLES):
+        rows = warehouse.read(table)
+        (with_backup_names(rows, table) if backup_names else rows).createOrReplaceTempView(table.name)
+
+
 def store_quarterly_reports(warehouse: Warehouse, years: list[int] | None = None) -> int:
     """Rebuild the stored quarterly reports of every year, or only those of ``years``."""
     rows = reports.quarterly_counts_by_year(

@@ -1,6 +1,6 @@
 """Restoring tables from their Avro backups.
 
-A table is replaced only after its whole backup has been read and found complete. Until then, and if
+A table is replaced only after its whole backup has been found complete and read. Until then, and if
 anything fails, readers see the old table.
 """
 
@@ -18,7 +18,7 @@ from hireledger.operators.backup_form import split_restorable
 from hireledger.operators.comparison import apply_differences
 from hireledger.operators.validation import accepted, check_records, rejected
 from hireledger.scaling.parallel import for_each, side_by_side
-from hireledger.sources.backups import Backup, BackupStore
+from hireledger.sources.backups import BackupStore
 from hireledger.sources.side_files import SideFiles
 from hireledger.sources.warehouse import Warehouse
 from hireledger.tables import Table, resolve_tables
@@ -48,7 +48,7 @@ def restore(
         if backup is None:
             return Outcome(table.name, Status.NO_BACKUP)
         rows, set_aside = split_restorable(backup.records, table)
-        return _replace(warehouse, side_files, table, rows, set_aside, [backup], label=run_id)
+        return _replace(warehouse, side_files, table, rows, set_aside, label=run_id)
 
     return for_each(warehouse.spark, restore_one, resolve_tables(tables))
 
@@ -64,7 +64,7 @@ def restore_year(
         return Outcome(table.name, Status.NO_BACKUP)
     rows, set_aside = split_restorable(backup.records, table)
     rows = rows.where(f"{table.year} = {year:d}")
-    return _replace(warehouse, side_files, table, rows, set_aside, [backup], years=[year])
+    return _replace(warehouse, side_files, table, rows, set_aside, years=[year])
 
 
 def restore_with_changes(warehouse: Warehouse, side_files: SideFiles, backups: BackupStore, table: Table) -> Outcome:
@@ -73,7 +73,7 @@ def restore_with_changes(warehouse: Warehouse, side_files: SideFiles, backups: B
     if full is None or changes is None or changes.notes.get("since") != full.version:
         return restore(warehouse, side_files, backups, [table])[0]
     rows, set_aside = split_restorable(apply_differences(full.records, changes.records), table)
-    return _replace(warehouse, side_files, table, rows, set_aside, [full, changes])
+    return _replace(warehouse, side_files, table, rows, set_aside)
 
 
 def restore_and_replay(
@@ -98,7 +98,7 @@ def restore_and_replay(
     rows = rows.union(accepted(checked, table).selectExpr(*table.columns))
     outcome, rejects = side_by_side(
         warehouse.spark,
-        lambda: _replace(warehouse, side_files, table, rows, set_aside, [backup]),
+        lambda: _replace(warehouse, side_files, table, rows, set_aside),
         lambda: side_files.write_rejected(table, rejected(checked)),
     )
     return Outcome(table.name, outcome.status, outcome.counts | {"rejected": rejects})
@@ -110,15 +110,13 @@ def _replace(
     table: Table,
     rows: DataFrame,
     set_aside: DataFrame,
-    sources: list[Backup],
     label: str | None = None,
     years: list[int] | None = None,
 ) -> Outcome:
-    draft, set_aside_count, *_ = side_by_side(
+    draft, set_aside_count = side_by_side(
         warehouse.spark,
         lambda: warehouse.stage(table, rows, replace=True, label=label, years=years),
         lambda: side_files.write_unrestorable(table, set_aside),
-        *(source.require_complete for source in sources),
     )
     notes = draft.commit(set_aside=set_aside_count)
     return Outcome(table.name, Status.RESTORED, {"rows": notes["rows"], "set_aside": set_aside_count})

@@ -38,7 +38,7 @@ def forecast_quarterly_hires(hires: DataFrame, first_year: int = 2018, last_year
         _relevant_quarters(series, known_quarters),
         later="sum(later)",
         earlier="sum(earlier)",
-        **{f"q{quarter}": f"sum(if(hire_quarter = {quarter}, steady, 0))" for quarter in range(1, 5)},
+        **{f"q{quarter}": f"sum(if(since = 0 AND hire_quarter = {quarter}, steady, 0))" for quarter in range(1, 5)},
     )
     company = {name: (total or 0) + 1 for name, total in history.aggregates.items()}
     company_growth = company["later"] / company["earlier"]
@@ -112,6 +112,7 @@ def _relevant_quarters(series: DataFrame, known_quarters: int) -> DataFrame:
         "department_id",
         "pmod(quarter_no, 4) + 1 AS hire_quarter",
         f"{known_quarters // 4} - quarter_no DIV 4 AS years_back",
+        "since",
         "hires",
         "if(quarter_no >= since, steady, NULL) AS steady",
         "if(quarter_no >= since + 4, coalesce(steady, 0), 0) AS later",

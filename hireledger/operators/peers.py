@@ -21,7 +21,7 @@ from hireledger.scaling.parallel import for_each
 
 _SKETCH_WIDTH = 256
 _PROPOSALS = 3
-_PROFILE_ROWS_PER_TASK = 200_000
+_PROFILE_ROWS_PER_TASK = 1_000_000
 
 # A department moves only for a gain above floating-point noise, so the moves come to an end.
 _SMALLEST_GAIN = 1e-9
@@ -34,7 +34,7 @@ def cluster_departments(hires: DataFrame, groups: int = 8, seed: int = 0) -> Dat
     unweighted mean profile of the group.
     """
     counts = checkpoint(hires.groupBy("department_id", "job_id").agg(*exprs("count(*) AS n")))
-    members = _store_members(_proposed_groups(counts, groups, seed), groups)
+    members = _propose_groups(counts, groups, seed)
     while members.aggregates["moves"]:
         members = _store_members(_move_to_nearest(counts, members, groups), groups)
     names = ", ".join(f"{members.aggregates[f'smallest_{group}'] or 0}L" for group in range(groups))
@@ -50,21 +50,28 @@ def _store_members(members: DataFrame, groups: int) -> Checkpoint:
     )
 
 
-def _proposed_groups(counts: Checkpoint, groups: int, seed: int) -> DataFrame:
+def _propose_groups(counts: Checkpoint, groups: int, seed: int) -> Checkpoint:
     """The best of a few k-means runs on the sketches, with every department marked as just moved."""
     # MLlib draws per partition, so the same seed gives the same groups only for the same layout.
     tasks = 1 + counts.rows // _PROFILE_ROWS_PER_TASK
     sketches = _sketches(counts.frame).repartition(tasks, "department_id").sortWithinPartitions("department_id")
-    if groups == 1 or counts.rows == 0:
-        proposed = sketches.selectExpr("*", "0 AS prediction")
-    else:
-        models = for_each(
-            sketches.sparkSession,
-            lambda attempt: KMeans(k=groups, seed=seed + attempt, initSteps=4).fit(sketches),
-            range(_PROPOSALS),
-        )
-        proposed = min(models, key=lambda model: model.summary.trainingCost).transform(sketches)
-    return proposed.selectExpr("department_id", "hires", "prediction AS group_no", "true AS moved", "0D AS distance")
+    sketches.persist()
+    try:
+        # MLlib fails unless it starts from k different centres; k drawing steps are sure to find them.
+        k = min(groups, sketches.select("sketch").distinct().count())
+        if k > 1:
+            models = for_each(
+                sketches.sparkSession,
+                lambda attempt: KMeans(k=k, initSteps=k, seed=seed + attempt).fit(sketches),
+                range(_PROPOSALS),
+            )
+            proposed = min(models, key=lambda model: model.summary.trainingCost).transform(sketches)
+        else:
+            proposed = sketches.selectExpr("*", "0 AS prediction")
+        columns = ["department_id", "hires", "prediction AS group_no", "true AS moved", "0D AS distance"]
+        return _store_members(proposed.selectExpr(*columns), groups)
+    finally:
+        sketches.unpersist()
 
 
 def _sketches(counts: DataFrame) -> DataFrame:
@@ -76,7 +83,7 @@ def _sketches(counts: DataFrame) -> DataFrame:
     cells = counts.groupBy(*exprs("department_id", f"pmod(hash(job_id), {_SKETCH_WIDTH}) AS cell")).agg(
         *exprs("sum(n) AS n", f"double(sum(n * {sign})) AS amount")
     )
-    dense = f"transform(sequence(0, {_SKETCH_WIDTH - 1}), cell -> coalesce(try_divide(amounts[cell], length), 0))"
+    value = "coalesce(rint(1e6 * try_divide(amounts[cell], length)) / 1e6, 0)"
     return (
         cells.groupBy("department_id")
         .agg(
@@ -86,7 +93,8 @@ def _sketches(counts: DataFrame) -> DataFrame:
                 "map_from_entries(collect_list(struct(cell, amount))) AS amounts",
             )
         )
-        .select("department_id", "hires", array_to_vector(F.expr(dense)).alias("features"))
+        .selectExpr("department_id", "hires", f"transform(sequence(0, {_SKETCH_WIDTH - 1}), cell -> {value}) AS sketch")
+        .withColumn("features", array_to_vector(F.col("sketch")))
     )
 
 

@@ -61,7 +61,7 @@ def departments_above_mean(hires: DataFrame, departments: DataFrame, year: int =
 
 def count_per_department(hires: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """The year's ``hires`` per ``department_id``, known or not. Works on streams too."""
-    return hires.where(in_years("hired_at", year)).groupBy("department_id").agg(*exprs("count(*) AS hires"))
+    return _count_per_department(hires.where(in_years("hired_at", year)))
 
 
 def above_mean(counts: DataFrame, departments: DataFrame) -> DataFrame:
@@ -90,7 +90,7 @@ def hires_per_department(hires: DataFrame, departments: DataFrame, year: int = R
 
 def departments_above_mean_by_year(hires: DataFrame, departments: DataFrame) -> DataFrame:
     """The departments above each year's mean; ``streak`` counts the years in a row they have been."""
-    counts = _with_year(hires).groupBy("hire_year", "department_id").agg(*exprs("count(*) AS hires"))
+    counts = _count_per_department(_with_year(hires), "hire_year")
     means = counts.groupBy("hire_year").agg(*exprs("avg(hires) AS mean_hires"))
     above = _name_departments(counts.join(means, "hire_year"), departments, "hire_year", "mean_hires").where(
         "hired > mean_hires"
@@ -158,6 +158,13 @@ def _with_year(hires: DataFrame) -> DataFrame:
     return hires.selectExpr("*", "year(hired_at) AS hire_year")
 
 
+def _count_per_department(hires: DataFrame, *within: str) -> DataFrame:
+    # No stored id is null. Joins add this filter on their own, and with it already in place a mean
+    # and a join over these counts share one scan of the hires.
+    keyed = hires.where("department_id IS NOT NULL")
+    return keyed.groupBy(*within, "department_id").agg(*exprs("count(*) AS hires"))
+
+
 def _copies(rows: DataFrame, lookup: Lookup) -> DataFrame:
     """One row per id and name of a lookup, with the number of times it is stored."""
     name = lookup.name_column

@@ -50,13 +50,6 @@ class Backup:
         """Tells this backup from the table's others, wherever the backup folder is copied to."""
         return self.path.rsplit("/", 1)[-1]
 
-    def require_complete(self) -> None:
-        """Raise if a file is missing or shortened, which Avro readers would pass over in silence."""
-        if "bytes" in self.notes:
-            found = Location(self.records.sparkSession, self.path).size()
-            if found != self.notes["bytes"]:
-                raise DamagedBackupError(f"{self.path} holds {found} bytes instead of {self.notes['bytes']}")
-
 
 @dataclass(frozen=True)
 class BackupStore:
@@ -75,22 +68,30 @@ class BackupStore:
         draft = self.folder(name).begin(replaces=True, label=label)
         schema = json.dumps(avro_schema(name, records))
         measured = write_measured(records, lambda writer: writer.save(draft.path, AVRO_FORMAT, avroSchema=schema))
-        return draft.commit(**measured, bytes=Location(self.spark, draft.path).size(), **notes)["rows"]
+        return draft.commit(**measured, bytes=self._bytes_in(draft.path), **notes)["rows"]
 
     def latest(self, name: str) -> Backup | None:
         """The backup that a restore would read; ``None`` if there is none.
 
         A folder without backups of this library's making may hold one as the file ``<name>.avro``.
+
+        Raises:
+            DamagedBackupError: A file is missing or shortened, which Avro readers pass over in silence.
         """
         folder = self.folder(name)
         if batches := folder.current():
             path, notes = folder.path_of(batches[-1]), folder.notes_of(batches[-1])
+            if (found := self._bytes_in(path)) != notes["bytes"]:
+                raise DamagedBackupError(f"{path} holds {found} bytes instead of {notes['bytes']}")
         elif (single_file := folder.location / f"{name}.avro").exists():
             path, notes = single_file.path, {}
         else:
             return None
         return Backup(path, self.spark.read.load(path, AVRO_FORMAT), notes)
 
+    def _bytes_in(self, path: str) -> int:
+        return Location(self.spark, path).size_of("*.avro")
+
 
 def avro_schema(name: str, records: DataFrame) -> dict[str, Any]:
     """The Avro schema for a frame: a record named after the table, with every field nullable."""

@@ -32,9 +32,9 @@ class Location:
             return []
         return [status.getPath().getName() for status in self._files.listStatus(self._path)]
 
-    def size(self) -> int:
-        """The bytes in the file, or in all files below the folder."""
-        return self._files.getContentSummary(self._path).getLength()
+    def size_of(self, pattern: str) -> int:
+        """The bytes in the folder's files that match a glob pattern."""
+        return sum(status.getLen() for status in self._files.globStatus((self / pattern)._path) or ())
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)

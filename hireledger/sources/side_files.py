@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.scaling.measures import write_measured
 from hireledger.sources.batches import BatchFolder
-from hireledger.tables import RECORDS, Table
+from hireledger.tables import RECORDS, Field, Table
 
 REJECTED_RECORDS = RECORDS.extended("rejected_records", reason="string")
 
@@ -96,12 +96,14 @@ def read_delimited(spark: SparkSession, paths: str | list[str], table: Table) ->
     Such files hold no nulls: an empty text field is empty text, and a row that does not fit the
     table fails the read instead of loading half empty.
     """
-    rows = spark.read.csv(paths, table.ddl, multiLine=True, mode="FAILFAST", **_DIALECT)
-    return rows.selectExpr(
-        *(
-            f"coalesce({field.name}, '') AS {field.name}"
-            if field.type == "string"
-            else f"coalesce({field.name}, raise_error('a delimited row lacks {field.name}')) AS {field.name}"
-            for field in table.fields
-        )
-    )
+    # Times are read as text first, because the CSV reader refuses the zone that files may still carry.
+    ddl = ", ".join(f"{f.name} {'string' if f.type == 'timestamp_ntz' else f.type}" for f in table.fields)
+    rows = spark.read.csv(paths, ddl, multiLine=True, mode="FAILFAST", **_DIALECT)
+    return rows.selectExpr(*(f"{_required_value(field)} AS {field.name}" for field in table.fields))
+
+
+def _required_value(field: Field) -> str:
+    if field.type == "string":
+        return f"coalesce({field.name}, '')"
+    value = f"try_cast({field.name} AS {field.type})"
+    return f"coalesce({value}, raise_error('a delimited row has no valid {field.name}'))"
