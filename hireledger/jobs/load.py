@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from hireledger.jobs.outcomes import Outcome, Status
 from hireledger.operators.repair import repair_hires
-from hireledger.operators.validation import accepted, check_records, cut_text, rejected
+from hireledger.operators.validation import accepted, check_records, cut_text, parsed_once, rejected
 from hireledger.scaling.parallel import for_each, side_by_side
 from hireledger.sources.landing import LandingFolder
 from hireledger.sources.side_files import SideFiles, read_delimited
@@ -71,11 +71,12 @@ def load_checked(
     """
     if receipt := warehouse.receipt(table, run_id):
         return Outcome(table.name, Status.ALREADY_DONE, receipt)
-    counts, draft = side_by_side(
-        warehouse.spark,
-        lambda: split_delivery(side_files, table, checked),
-        lambda: warehouse.stage(table, accepted(checked, table), replace=replace, label=run_id),
-    )
+    with parsed_once(checked) as parsed:
+        counts, draft = side_by_side(
+            warehouse.spark,
+            lambda: split_delivery(side_files, table, parsed.frame),
+            lambda: warehouse.stage(table, accepted(parsed.frame, table), replace=replace, label=run_id),
+        )
     return Outcome(table.name, Status.LOADED, draft.commit(**counts))
 
 

@@ -7,8 +7,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from hireledger.operators.merging import first_per_id, latest_per_id, new_ids_only, with_outcome
-from hireledger.operators.validation import accepted, rejected
+from hireledger.operators.merging import DELIVERY_ORDER, first_per_id, latest_per_id, new_ids_only, with_outcome
+from hireledger.operators.validation import accepted, parsed_once, rejected
 from hireledger.scaling.checkpoints import Checkpoint, checkpoint
 from hireledger.scaling.joins import lookup_join
 from hireledger.scaling.measures import fixed_width_bytes
@@ -19,16 +19,20 @@ from hireledger.tables import Table
 
 log = logging.getLogger(__name__)
 
+# The most memory that an id with the name of its outcome takes.
+_OUTCOME_BYTES = fixed_width_bytes(1, 2) + len("unchanged")
+
 
 def insert_new_ids(warehouse: Warehouse, side_files: SideFiles, table: Table, checked: DataFrame) -> int:
     """Append the first accepted record of each id that the table lacks. Returns their number."""
     warehouse.create(table)
-    new_rows = new_ids_only(first_per_id(accepted(checked, table), table.columns), warehouse.read(table))
-    draft, _ = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.stage(table, new_rows),
-        lambda: side_files.write_rejected(table, rejected(checked)),
-    )
+    with parsed_once(checked, keep=DELIVERY_ORDER) as parsed:
+        firsts = first_per_id(accepted(parsed.frame, table), table.columns)
+        draft, _ = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.stage(table, new_ids_only(firsts, warehouse.read(table))),
+            lambda: side_files.write_rejected(table, rejected(parsed.frame)),
+        )
     return draft.commit()["rows"]
 
 
@@ -38,44 +42,49 @@ def upsert(warehouse: Warehouse, side_files: SideFiles, table: Table, checked: D
     Returns the table as stored afterwards, each row with its ``outcome``: ``inserted``, ``updated``,
     ``unchanged``, or ``kept`` if its id was not delivered.
     """
-    winners, _ = side_by_side(
-        warehouse.spark,
-        lambda: checkpoint(latest_per_id(accepted(checked, table), table.columns).selectExpr(*table.columns)),
-        lambda: side_files.write_rejected(table, rejected(checked)),
-    )
-    merged = merge_by_id(warehouse, table, winners, with_outcome)
-    outcomes = merged.frame.selectExpr("id", "outcome")
-    return lookup_join(warehouse.read(table), outcomes, "id", "left", merged.size).selectExpr(
+    with parsed_once(checked, keep=DELIVERY_ORDER) as parsed:
+        winners, _ = side_by_side(
+            warehouse.spark,
+            lambda: staged_rows(latest_per_id(accepted(parsed.frame, table), table.columns), table),
+            lambda: side_files.write_rejected(table, rejected(parsed.frame)),
+        )
+    replaced = merge_by_id(warehouse, table, winners)
+    outcomes = with_outcome(winners.frame, replaced.frame).selectExpr("id", "outcome")
+    return lookup_join(warehouse.read(table), outcomes, "id", "left", winners.rows * _OUTCOME_BYTES).selectExpr(
         *table.columns, "coalesce(outcome, 'kept') AS outcome"
     )
 
 
+def staged_rows(rows: DataFrame, table: Table) -> Checkpoint:
+    """Compute rows of a table once, noting the ``years`` they are stored in; the calendar bounds those."""
+    years = f"array_join(collect_set({table.year or 'NULL'}), ' ')"
+    return checkpoint(rows.selectExpr(*table.columns), years=years)
+
+
 def merge_by_id(
     warehouse: Warehouse,
     table: Table,
     incoming: Checkpoint,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
+    combine: Callable[[DataFrame, DataFrame], DataFrame] = lambda new, _stored: new,
     label: str | None = None,
 ) -> Checkpoint:
-    """Replace the stored rows of the incoming ids in one step, and return what took their place.
+    """Replace the stored rows of the incoming ids in one step, and return those former rows.
 
     In a table stored by year, only the years that lose or gain a row are rewritten.
 
     Args:
-        incoming: One row per id.
-        combine: Makes each id's new row from the incoming rows and the stored rows of those ids.
+        incoming: One row per id, from ``staged_rows``.
+        combine: Picks each id's new row from the incoming rows and the stored rows of those ids.
     """
     warehouse.create(table)
     ids, ids_size = incoming.frame.selectExpr("id"), fixed_width_bytes(incoming.rows, 1)
-    replaced = lookup_join(warehouse.read(table), ids, "id", "left_semi", ids_size)
-    merged, years = side_by_side(
-        warehouse.spark,
-        lambda: checkpoint(combine(incoming.frame, replaced)),
-        lambda: _years_of(table, incoming.frame, replaced),
-    )
-    untouched = lookup_join(warehouse.read(table, years), ids, "id", "left_anti", ids_size)
-    warehouse.replace(table, untouched.unionByName(merged.frame.selectExpr(*table.columns)), label, years)
-    return merged
+    replaced = staged_rows(lookup_join(warehouse.read(table), ids, "id", "left_semi", ids_size), table)
+    touched = {int(year) for rows in (incoming, replaced) for year in rows.aggregates["years"].split()}
+    years = touched if table.year else None
+    stale_ids, stale_size = replaced.frame.selectExpr("id").distinct(), fixed_width_bytes(replaced.rows, 1)
+    untouched = lookup_join(warehouse.read(table, years), stale_ids, "id", "left_anti", min(ids_size, stale_size))
+    warehouse.replace(table, untouched.unionByName(combine(incoming.frame, replaced.frame)), label, years)
+    return replaced
 
 
 def remove_repeated_rows(warehouse: Warehouse, table: Table) -> int:
@@ -95,11 +104,3 @@ def compact(warehouse: Warehouse, table: Table) -> int:
     if table.year:
         return warehouse.replace(table, rows.selectExpr("*", f"{table.year} AS _year").hint("rebalance", "_year"))
     return warehouse.replace(table, rows.hint("rebalance"))
-
-
-def _years_of(table: Table, first: DataFrame, second: DataFrame) -> list[int] | None:
-    """The years in which the rows of two frames are stored. The calendar bounds their number."""
-    if not table.year:
-        return None
-    years = first.selectExpr(f"{table.year} AS year").union(second.selectExpr(table.year))
-    return years.selectExpr("collect_set(year)").first()[0]

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from hireledger.functions.sql import exprs, time_literal
-from hireledger.operators.validation import accepted, check_records, rejected
+from hireledger.operators.validation import accepted, check_records, parsed_once, rejected
 from hireledger.scaling.parallel import side_by_side
 from hireledger.sources.landing import Delivery
 from hireledger.sources.side_files import SideFiles
@@ -61,13 +61,13 @@ def _finish_run(warehouse: Warehouse, side_files: SideFiles, table: Table, deliv
     if warehouse.receipt(file_log(table), label) or not warehouse.receipt(_taken_files(table), label)["rows"]:
         return
     files = warehouse.read(_taken_files(table))
-    checked = check_records(delivery.records(files), table)
-    log_entries, *_ = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.stage(file_log(table), _log_entries(files, checked, run_no), label=label),
-        lambda: warehouse.append(table, accepted(checked, table), label),
-        lambda: side_files.write_rejected(table, rejected(checked), keep_earlier=True, label=label),
-    )
+    with parsed_once(check_records(delivery.records(files), table), keep=["file_name"]) as parsed:
+        log_entries, *_ = side_by_side(
+            warehouse.spark,
+            lambda: warehouse.stage(file_log(table), _log_entries(files, parsed.frame, run_no), label=label),
+            lambda: warehouse.append(table, accepted(parsed.frame, table), label),
+            lambda: side_files.write_rejected(table, rejected(parsed.frame), keep_earlier=True, label=label),
+        )
     log_entries.commit()
 
 

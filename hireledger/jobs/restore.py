@@ -48,7 +48,7 @@ def restore(
         if backup is None:
             return Outcome(table.name, Status.NO_BACKUP)
         rows, set_aside = split_restorable(backup.records, table)
-        return _replace(warehouse, side_files, table, rows, set_aside, label=run_id)
+        return _replace(warehouse, side_files, table, rows, set_aside, run_id, records=backup.notes.get("rows"))
 
     return for_each(warehouse.spark, restore_one, resolve_tables(tables))
 
@@ -112,11 +112,15 @@ def _replace(
     set_aside: DataFrame,
     label: str | None = None,
     years: list[int] | None = None,
+    records: int | None = None,
 ) -> Outcome:
-    draft, set_aside_count = side_by_side(
-        warehouse.spark,
-        lambda: warehouse.stage(table, rows, replace=True, label=label, years=years),
-        lambda: side_files.write_unrestorable(table, set_aside),
-    )
-    notes = draft.commit(set_aside=set_aside_count)
-    return Outcome(table.name, Status.RESTORED, {"rows": notes["rows"], "set_aside": set_aside_count})
+    """Write the rows, then the records set aside, then commit.
+
+    If the backup's number of ``records`` is known and all became rows, it is not read a second time.
+    """
+    draft = warehouse.stage(table, rows, replace=True, label=label, years=years)
+    if draft.notes["rows"] == records:
+        set_aside = set_aside.where("false")
+    counts = {"rows": draft.notes["rows"], "set_aside": side_files.write_unrestorable(table, set_aside)}
+    draft.commit(**counts)
+    return Outcome(table.name, Status.RESTORED, counts)

@@ -68,6 +68,7 @@ def smallest_connected(links: DataFrame) -> Checkpoint:
             _ordered(rewired, "moved").groupBy("high", "low").agg(*exprs("bool_or(moved) AS moved")),
             moves="count_if(moved)",
         )
+        current.folder.remove()
         if following.aggregates["moves"] == 0 and following.rows == current.rows:
             return following
         current = following

@@ -10,51 +10,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hireledger.functions.sql import exprs, text_literal
-from hireledger.functions.times import EPOCH, parse_delivered_time
+from hireledger.functions import time_spellings
+from hireledger.functions.sql import exprs
+from hireledger.functions.times import parse_delivered_time
 from hireledger.operators.validation import check_fields, scan_records
 from hireledger.scaling.checkpoints import checkpoint
 from hireledger.scaling.joins import lookup_join
 from hireledger.tables import Table
 
-# Month and weekday names in English and Spanish. Their first three letters are understood too.
-_MONTHS = (
-    "january february march april may june july august september october november december",
-    "enero febrero marzo abril mayo junio julio agosto septiembre octubre noviembre diciembre",
-)
-_WEEKDAYS = (
-    "monday tuesday wednesday thursday friday saturday sunday",
-    "lunes martes miércoles jueves viernes sábado domingo",
-)
-
-# Two-digit years from this one on lie in the 1900s, and smaller ones in the 2000s.
-_CENTURY_PIVOT = 70
-
 # One date that only works day first may be a typing error; this many different ones are a habit.
 _DAY_FIRST_EVIDENCE = 2
 
-_MONTH_NUMBERS = {"sept": 9} | {
-    spelling: number
-    for names in _MONTHS
-    for number, name in enumerate(names.split(), 1)
-    for spelling in (name, name[:3])
-}
-_WEEKDAY_WORDS = sorted(
-    {spelling for names in _WEEKDAYS for name in names.split() for spelling in (name, name[:3])} - set(_MONTH_NUMBERS)
-)
-
-_FILLER = text_literal(rf"\b(?:{'|'.join(_WEEKDAY_WORDS)}|of|at|de|del|a las)\b|(?<=[0-9])(?:st|nd|rd|th)\b")
-_CLOCK = text_literal(
-    r"(?:(?<=[0-9])[t:]|(?<![0-9a-z]))"
-    r"([0-9]{1,2}):([0-5][0-9])(?::([0-5][0-9](?:[.,][0-9]{1,6})?)[0-9]{0,3}(?<!:[0-9]{3,5}))?(?![0-9:])"
-    r"(?: ?([ap])\.? ?m\b\.?)?"
-    r"(?: ?(?:z|utc|gmt|[cew]et|[a-z]{1,2}[sd]t)\b)?(?: ?[+-][0-9]{2}(?::?[0-9]{2})?)?"
-)
-_COMPACT_TIME = text_literal(r"\A([0-9]{4})([0-9]{2})([0-9]{2})[t ]?([0-9]{2})([0-9]{2})([0-9]{2})(?![0-9])")
-_COMPACT_DATE = text_literal(r"\A([0-9]{4})([0-9]{2})([0-9]{2})(?![0-9])")
-_DATE_CHARACTERS = text_literal(r"\A[a-z0-9 ,./-]*+\z")
-_NUMBERS_FIRST = text_literal(r"\A[ ,]*[0-9]{1,2}([ ./-])[0-9]{1,2}[ ./-]")
-
 
 def check_records_detecting_times(records: DataFrame, table: Table) -> DataFrame:
     """Like ``check_records``, but ``bad_time`` is left for values that spell no real time in any known way."""
@@ -72,25 +38,25 @@ def detect_times(rows: DataFrame, text: str, result: str) -> DataFrame:
     Without evidence, dates with points start with the day and all others with the month.
     """
     readings = _both_readings(rows, text)
-    habits = checkpoint(_habits(readings))
+    habits = checkpoint(_habits(rows, text))
     chosen = "if(_is_day_first, coalesce(_day_first, _month_first), coalesce(_month_first, _day_first))"
     return lookup_join(readings, habits.frame, ["file_name", "_separator"], "left", habits.size).selectExpr(
         *rows.columns, f"{chosen} AS {result}"
     )
 
 
-def _habits(readings: DataFrame) -> DataFrame:
+def _habits(rows: DataFrame, text: str) -> DataFrame:
     """Per file and separator, whether its dates start with the day, by its distinct one-way dates."""
+    dates = rows.selectExpr("file_name", f"{time_spellings.numeric_date(text)} AS date").distinct()
     return (
-        readings.selectExpr(
-            "file_name",
-            "_separator",
-            "CAST(if(_month_first IS NULL, _day_first, NULL) AS date) AS only_day_first",
-            "CAST(if(_day_first IS NULL, _month_first, NULL) AS date) AS only_month_first",
-        )
-        .distinct()
+        _both_readings(dates, "date")
         .groupBy("file_name", "_separator")
-        .agg(*exprs("count(only_day_first) AS for_day", "count(only_month_first) AS for_month"))
+        .agg(
+            *exprs(
+                "count_if(_day_first IS NOT NULL AND _month_first IS NULL) AS for_day",
+                "count_if(_month_first IS NOT NULL AND _day_first IS NULL) AS for_month",
+            )
+        )
         .selectExpr(
             "file_name",
             "_separator",
@@ -102,84 +68,22 @@ def _habits(readings: DataFrame) -> DataFrame:
 
 def _both_readings(rows: DataFrame, text: str) -> DataFrame:
     """Add ``_month_first`` and ``_day_first``, and the ``_separator`` of dates in which they can differ."""
-    passed = rows.columns
     iso = f"if(contains({text}, '/'), NULL, {parse_delivered_time(text)})"
-    spelled_out = (
-        f"regexp_replace(regexp_replace(lower(trim({text})), {_COMPACT_TIME}, '$1-$2-$3 $4:$5:$6'),"
-        f" {_COMPACT_DATE}, '$1-$2-$3')"
-    )
-    hour, minute, second, half_day = (f"nullif(regexp_extract(_clock, {_CLOCK}, {n}), '')" for n in range(1, 5))
-    hour_of_day = """
-        CASE WHEN _half_day IS NULL THEN _hour
-             WHEN _hour BETWEEN 1 AND 12 THEN pmod(_hour, 12) + if(_half_day = 'p', 12, 0)
-        END"""
-    parts = f"if(_date RLIKE {_DATE_CHARACTERS}, regexp_extract_all(_date, '[a-z]++|[0-9]++', 0), NULL)"
-    first, middle, last = (f"if(array_size(_parts) = 3, get(_parts, {at}), NULL)" for at in range(3))
+
+    def reading(day_first: bool) -> str:
+        return f"coalesce(_certain, {time_spellings.date_from_parts('_parts', day_first)} + _since_midnight)"
+
+    # An ISO time is certain at once. Its ``_text`` is null, which makes all later steps free.
     return (
-        rows.selectExpr("*", f"{iso} AS _certain")
-        .selectExpr("*", f"if(_certain IS NULL, {spelled_out}, NULL) AS _text")
+        rows.selectExpr("*", f"{iso} AS _iso")
+        .selectExpr("*", f"if(_iso IS NULL, {time_spellings.with_separators(f'lower(trim({text}))')}, NULL) AS _text")
         .selectExpr(
-            *passed,
-            f"coalesce(_certain, {_counted_time('_text')}) AS _certain",
-            f"regexp_extract_all(_text, {_CLOCK}, 0) AS _clocks",
-            f"regexp_replace(regexp_replace(_text, {_CLOCK}, ' '), {_FILLER}, ' ') AS _date",
-        )
-        .selectExpr(
-            "*",
-            "trim(LEADING 't:' FROM get(_clocks, 0)) AS _clock",
-            f"if(array_size(_clocks) <= 1, {parts}, NULL) AS _parts",
-        )
-        .selectExpr(
-            *passed,
-            "_certain",
-            f"nullif(regexp_extract(_date, {_NUMBERS_FIRST}), '') AS _separator",
-            f"coalesce(int({hour}), 0) AS _hour",
-            f"coalesce(int({minute}), 0) AS _minute",
-            f"CAST(coalesce(replace({second}, ',', '.'), '0') AS decimal(8, 6)) AS _second",
-            f"{half_day} AS _half_day",
-            f"{first} AS _first",
-            f"{middle} AS _middle",
-            f"{last} AS _last",
-        )
-        .selectExpr("*", f"{hour_of_day} AS _hour_of_day")
-        .selectExpr(
-            "* EXCEPT (_certain)",
-            f"coalesce(_certain, if(length(_first) = 4, {_time('_first', '_middle', '_last')}, NULL)) AS _certain",
-        )
-        .selectExpr(
-            *passed,
-            "_separator",
-            f"coalesce(_certain, {_time('_last', '_first', '_middle')}) AS _month_first",
-            f"coalesce(_certain, {_time('_last', '_middle', '_first')}) AS _day_first",
+            *rows.columns,
+            f"coalesce(_iso, {time_spellings.counted_time('_text')}) AS _certain",
+            f"{time_spellings.date_separator('_text')} AS _separator",
+            f"{time_spellings.clock_parts('_text')} AS _clock",
+            f"{time_spellings.date_parts('_text')} AS _parts",
         )
+        .selectExpr("*", f"{time_spellings.since_midnight('_clock')} AS _since_midnight")
+        .selectExpr(*rows.columns, "_separator", f"{reading(False)} AS _month_first", f"{reading(True)} AS _day_first")
     )
-
-
-def _time(year: str, month: str, day: str) -> str:
-    """The time with the three date parts in these roles; null if they do not fit or give no real time."""
-    names = ", ".join(f"'{name}', {number}" for name, number in _MONTH_NUMBERS.items())
-    year_number = f"""
-        CASE WHEN {year} RLIKE '^(?!0000)[0-9]{{4}}$' THEN int({year})
-             WHEN {year} RLIKE '^[0-9]{{2}}$' THEN int({year}) + if(int({year}) < {_CENTURY_PIVOT}, 2000, 1900)
-        END"""
-    month_number = f"if({month} RLIKE '^(0?[1-9]|1[0-2])$', int({month}), map({names})[{month}])"
-    day_number = f"if({day} RLIKE '^[0-9]{{1,2}}$', int({day}), NULL)"
-    return f"try_make_timestamp_ntz({year_number}, {month_number}, {day_number}, _hour_of_day, _minute, _second)"
-
-
-def _counted_time(text: str) -> str:
-    """The time for spellings that count from some origin; null for all others.
-
-    These are, in order: spreadsheet day numbers, Unix seconds and milliseconds, Julian day numbers
-    (``J2459340``) and days of the year (``2021.125``).
-    """
-    day_of_year = f"date_add(make_date(int(left({text}, 4)), 1, 1), int(right({text}, 3)) - 1)"
-    return rf"""
-        CASE WHEN {text} RLIKE '\\A[2-7][0-9]{{4}}([.][0-9]+)?\\z'
-                 THEN TIMESTAMP_NTZ '1899-12-30 00:00:00' + bigint(rint(double({text}) * 86400)) * INTERVAL 1 SECOND
-             WHEN {text} RLIKE '\\A[1-4][0-9]{{9}}\\z' THEN {EPOCH} + bigint({text}) * INTERVAL 1 SECOND
-             WHEN {text} RLIKE '\\A[1-4][0-9]{{12}}\\z' THEN {EPOCH} + bigint({text}) * INTERVAL '0.001' SECOND
-             WHEN {text} RLIKE '\\Aj2[0-9]{{6}}\\z' THEN {EPOCH} + (int(substring({text}, 2)) - 2440588) * INTERVAL 1 DAY
-             WHEN {text} RLIKE '\\A[12][0-9]{{3}}[.-][0-3][0-9]{{2}}\\z'
-                 THEN if(year({day_of_year}) = int(left({text}, 4)), CAST({day_of_year} AS timestamp_ntz), NULL)
-        END"""

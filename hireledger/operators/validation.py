@@ -6,7 +6,7 @@ on tables. Columns other than ``raw_text`` pass through.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -14,7 +14,8 @@ from hireledger.functions import csv_fields
 from hireledger.functions.numbers import parse_integer
 from hireledger.functions.text import cut_to_bytes
 from hireledger.functions.times import parse_delivered_time
-from hireledger.tables import Field, Table
+from hireledger.scaling.checkpoints import Checkpoint, checkpoint
+from hireledger.tables import RECORDS, Field, Table
 
 # Why a record is rejected. The first that applies counts.
 REASONS = ("malformed", "missing", "bad_number", "bad_time")
@@ -97,6 +98,20 @@ def typed_value(field: Field, text: str) -> str:
     raise ValueError(f"field {field.name}: deliveries cannot hold values of type {field.type}")
 
 
+def parsed_once(checked: DataFrame, keep: Collection[str] = ()) -> Checkpoint:
+    """Store checked records for a job with several outputs, as parsing costs more than writing them.
+
+    Rejected records stay whole. Of their origin and text, accepted ones only retain the columns in
+    ``keep``; the others become null.
+    """
+    spared = [name for name in RECORDS.columns if name not in keep]
+    return checkpoint(
+        checked.selectExpr(
+            *(f"if(reason IS NULL, NULL, {name}) AS {name}" if name in spared else name for name in checked.columns)
+        )
+    )
+
+
 def accepted(checked: DataFrame, table: Table) -> DataFrame:
     """The accepted records as they are loaded: typed, with text cut to its column's width."""
     return cut_text(checked.where("reason IS NULL").drop("reason", "raw_text"), table)

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.jobs.load import split_delivery
 from hireledger.operators import rejects, timeliness
-from hireledger.operators.validation import accepted, check_records, scan_records, verdicts
+from hireledger.operators.validation import accepted, check_records, parsed_once, scan_records, verdicts
 from hireledger.plans.workspace import Workspace, per_table
 from hireledger.scaling.parallel import for_each
 from hireledger.sources.extract import Extract
@@ -22,7 +22,7 @@ def scan_hires_csv(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the delivered hires to the clean and rejected folders, and return each record's verdict."""
     space = Workspace(spark, data_dir)
-    checked = space.checked(HIRES)
+    checked = parsed_once(space.checked(HIRES), keep=["record_id"]).frame
     split_delivery(space.side_files, HIRES, checked)
     return verdicts(checked, HIRES)
 

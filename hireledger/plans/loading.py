@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.jobs import holding, load, new_files
 from hireledger.operators.time_detection import check_records_detecting_times
+from hireledger.operators.validation import rejected
 from hireledger.plans.workspace import Workspace, per_table
 from hireledger.scaling.parallel import for_each
 from hireledger.tables import DEPARTMENTS, HIRES, HIRING_TABLES, JOBS, Table
@@ -88,7 +89,7 @@ def load_with_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
 def repair_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the rejected hire records that a repair of their separators mends, and return them."""
     space = Workspace(spark, data_dir)
-    space.validated(HIRES)
+    space.side_files.write_rejected(HIRES, rejected(space.checked(HIRES)))
     return load.load_repaired_hires(space.warehouse, space.side_files).selectExpr(
         "record_id", "repair", *HIRES.columns
     )

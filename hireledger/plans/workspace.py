@@ -8,7 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.functions.sql import text_literal
-from hireledger.operators.validation import accepted, check_records, rejected
+from hireledger.operators.validation import accepted, check_records, parsed_once, rejected
 from hireledger.scaling.checkpoints import scratch_folder
 from hireledger.scaling.parallel import for_each
 from hireledger.sources.backups import BackupStore
@@ -28,7 +28,7 @@ class Workspace:
         self.spark = spark
         self.extract = Extract(spark, data_dir)
         self.landing = LandingFolder(spark, data_dir)
-        self.root = scratch_folder(spark)
+        self.root = scratch_folder(spark).path
         self.warehouse = Warehouse(spark, f"{self.root}/tables")
         self.side_files = SideFiles(spark, self.root)
         self.backups = BackupStore(spark, f"{self.root}/backups")
@@ -49,8 +49,8 @@ class Workspace:
         return check_records(self.extract.delivered(table), table)
 
     def validated(self, table: Table) -> DataFrame:
-        """The table's accepted records, after setting the rejected ones aside."""
-        checked = self.checked(table)
+        """The table's accepted rows with their ``record_id``, after setting the rejected records aside."""
+        checked = parsed_once(self.checked(table), keep=["record_id"]).frame
         self.side_files.write_rejected(table, rejected(checked))
         return accepted(checked, table)
 

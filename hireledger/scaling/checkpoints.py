@@ -3,24 +3,33 @@
 from __future__ import annotations
 
 import tempfile
-import uuid
 from dataclasses import dataclass
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.scaling.measures import size_in_bytes, write_measured
-from hireledger.sources.locations import Location
+from hireledger.sources.locations import Location, TemporaryFolder
 
 
 @dataclass(frozen=True)
 class Checkpoint:
-    """A frame that reads from written files, and what was measured while writing them."""
+    """A frame that reads from written files, and what was measured while writing them.
+
+    The files last until the application ends, or until the end of a ``with`` block over this object.
+    """
 
     frame: DataFrame
     rows: int
     size: int
     aggregates: dict[str, Any]
+    folder: TemporaryFolder
+
+    def __enter__(self) -> Checkpoint:
+        return self
+
+    def __exit__(self, *_exception: object) -> None:
+        self.folder.remove()
 
 
 def checkpoint(frame: DataFrame, **aggregates: str) -> Checkpoint:
@@ -30,7 +39,8 @@ def checkpoint(frame: DataFrame, **aggregates: str) -> Checkpoint:
     columns, and the optimizer knows the size of what it reads.
     """
     spark = frame.sparkSession
-    path = f"{scratch_folder(spark)}/rows"
+    folder = scratch_folder(spark)
+    path = f"{folder.path}/rows"
     measured = write_measured(
         frame, lambda writer: writer.parquet(path), size=size_in_bytes(frame), **aggregates
     )
@@ -39,14 +49,13 @@ def checkpoint(frame: DataFrame, **aggregates: str) -> Checkpoint:
         measured["rows"],
         measured["size"],
         {name: measured[name] for name in aggregates},
+        folder,
     )
 
 
-def scratch_folder(spark: SparkSession) -> str:
-    """Make a new folder under ``spark.checkpoint.dir``. It is removed when the application ends."""
-    folder = Location(spark, _shared_folder(spark)) / f"hireledger-{uuid.uuid4().hex}"
-    folder.make_temporary_folder()
-    return folder.path
+def scratch_folder(spark: SparkSession) -> TemporaryFolder:
+    """Make a new folder under ``spark.checkpoint.dir``."""
+    return TemporaryFolder(Location(spark, _shared_folder(spark)))
 
 
 def _shared_folder(spark: SparkSession) -> str:

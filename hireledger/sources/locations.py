@@ -54,9 +54,16 @@ class Location:
         if self.exists() or not self._files.rename(unfinished._path, self._path):
             raise FileExistsError(f"could not create {self.path}")
 
-    def make_temporary_folder(self) -> None:
-        """Create this folder, which must be new, and have it removed when the application ends."""
-        if self.exists():
-            raise FileExistsError(self.path)
-        self._files.mkdirs(self._path)
-        self._files.deleteOnExit(self._path)
+
+class TemporaryFolder:
+    """A new, uniquely named folder below ``parent``, which lasts until the application ends at most."""
+
+    def __init__(self, parent: Location) -> None:
+        self._location = parent / f"hireledger-{uuid.uuid4().hex}"
+        self.path = self._location.path
+        self._location._files.mkdirs(self._location._path)
+        self._location._files.deleteOnExit(self._location._path)
+
+    def remove(self) -> None:
+        self._location._files.cancelDeleteOnExit(self._location._path)
+        self._location._files.delete(self._location._path, True)

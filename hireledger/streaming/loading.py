@@ -4,10 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hireledger.jobs.merge import merge_by_id
+from hireledger.functions.sql import exprs
+from hireledger.jobs.merge import merge_by_id, staged_rows
 from hireledger.operators.merging import latest_per_id
-from hireledger.operators.validation import accepted, check_records, rejected
-from hireledger.scaling.checkpoints import checkpoint
+from hireledger.operators.validation import accepted, check_records, parsed_once, rejected
 from hireledger.scaling.parallel import side_by_side
 from hireledger.sources.side_files import SideFiles
 from hireledger.sources.warehouse import Warehouse
@@ -25,17 +25,23 @@ def load_hires(
     """Append each accepted record to ``target``, and each rejected one to the hires' rejected files."""
 
     def store(checked: DataFrame, label: str) -> None:
-        side_by_side(
-            warehouse.spark,
-            lambda: warehouse.append(target, accepted(checked, HIRES), label),
-            lambda: side_files.write_rejected(HIRES, rejected(checked), keep_earlier=True, label=label),
-        )
+        with parsed_once(checked, keep=target.columns) as parsed:
+            side_by_side(
+                warehouse.spark,
+                lambda: warehouse.append(target, accepted(parsed.frame, HIRES), label),
+                lambda: side_files.write_rejected(HIRES, rejected(parsed.frame), keep_earlier=True, label=label),
+            )
 
     return Stream(check_records(records, HIRES), store)
 
 
 def load_distinct_hires(records: DataFrame, warehouse: Warehouse, target: Table = DISTINCT_HIRES) -> Stream:
-    """Append each distinct hire once, however much later and in whatever spelling it is sent again."""
+    """Append each distinct hire once, however much later and in whatever spelling it is sent again.
+
+    A stream's ``dropDuplicates`` would shuffle every copy of a hire to one task. An aggregate merges
+    copies before the shuffle; it notes the times of the first and last micro-batch that held the
+    hire, and these are equal only in the first.
+    """
 
     def store(first_copies: DataFrame, label: str) -> None:
         if warehouse.receipt(target, label):
@@ -44,8 +50,14 @@ def load_distinct_hires(records: DataFrame, warehouse: Warehouse, target: Table
         else:
             warehouse.append(target, first_copies, label)
 
-    hires = accepted(check_records(records, HIRES), HIRES).selectExpr(*HIRES.columns)
-    return Stream(hires.dropDuplicates(), store, settings=LARGE_STATE)
+    first_copies = (
+        accepted(check_records(records, HIRES), HIRES)
+        .selectExpr(*HIRES.columns, "current_timestamp() AS batch_time")
+        .groupBy(*HIRES.columns)
+        .agg(*exprs("min(batch_time) = max(batch_time) AS is_new"))
+        .where("is_new")
+    )
+    return Stream(first_copies, store, "update", LARGE_STATE)
 
 
 def keep_current_hires(records: DataFrame, warehouse: Warehouse) -> Stream:
@@ -59,8 +71,10 @@ def keep_current_hires(records: DataFrame, warehouse: Warehouse) -> Stream:
         return latest_per_id(hires, HIRES.columns, records="sum(records)")
 
     def store(hires: DataFrame, label: str) -> None:
-        if not warehouse.receipt(CURRENT_HIRES, label):
-            arrived = checkpoint(latest(hires.selectExpr("*", "1L AS records")))
-            merge_by_id(warehouse, CURRENT_HIRES, arrived, lambda new, old: latest(new.unionByName(old)), label)
+        if warehouse.receipt(CURRENT_HIRES, label):
+            return
+        with staged_rows(latest(hires.selectExpr("*", "1L AS records")), CURRENT_HIRES) as arrived:
+            replaced = merge_by_id(warehouse, CURRENT_HIRES, arrived, lambda new, old: latest(new.union(old)), label)
+            replaced.folder.remove()
 
     return Stream(accepted(check_records(records, HIRES), HIRES), store)

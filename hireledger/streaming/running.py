@@ -40,7 +40,8 @@ class Stream:
         rows: The streaming frame.
         store: Called with each micro-batch and a label for it. Spark repeats an unfinished batch
             after a restart with the same label, so writes under that label happen exactly once.
-        output_mode: Whether a batch holds the new rows (``append``) or all rows (``complete``).
+        output_mode: Whether a batch holds the new rows (``append``), the changed ones (``update``)
+            or all (``complete``).
         settings: Spark settings for this stream alone, such as ``LARGE_STATE``.
     """
 
