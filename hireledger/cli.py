@@ -60,7 +60,7 @@ def _merge(args: argparse.Namespace, warehouse: Warehouse, side_files: SideFiles
         checked = check_records(delivery.records(), table)
         if args.new_ids_only:
             return {"inserted": merge.insert_new_ids(warehouse, side_files, table, checked)}
-        return dict(merge.upsert(warehouse, side_files, table, checked).groupBy("outcome").count().collect())
+        return merge.upsert(warehouse, side_files, table, checked)
 
     return _for_each_delivery(args, warehouse, step)
 

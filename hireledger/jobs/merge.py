@@ -7,7 +7,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from hireledger.operators.merging import DELIVERY_ORDER, first_per_id, latest_per_id, new_ids_only, with_outcome
+from hireledger.operators.merging import DELIVERY_ORDER, first_per_id, latest_per_id, with_outcome
 from hireledger.operators.validation import accepted, parsed_once, rejected
 from hireledger.scaling.checkpoints import Checkpoint, checkpoint
 from hireledger.scaling.joins import lookup_join
@@ -19,45 +19,53 @@ from hireledger.tables import Table
 
 log = logging.getLogger(__name__)
 
-# The most memory that an id with the name of its outcome takes.
-_OUTCOME_BYTES = fixed_width_bytes(1, 2) + len("unchanged")
-
 
 def insert_new_ids(warehouse: Warehouse, side_files: SideFiles, table: Table, checked: DataFrame) -> int:
     """Append the first accepted record of each id that the table lacks. Returns their number."""
     warehouse.create(table)
+    stored_ids = warehouse.read(table).selectExpr("id").distinct()
     with parsed_once(checked, keep=DELIVERY_ORDER) as parsed:
         firsts = first_per_id(accepted(parsed.frame, table), table.columns)
         draft, _ = side_by_side(
             warehouse.spark,
-            lambda: warehouse.stage(table, new_ids_only(firsts, warehouse.read(table))),
+            lambda: warehouse.stage(table, firsts.join(stored_ids, "id", "left_anti")),
             lambda: side_files.write_rejected(table, rejected(parsed.frame)),
         )
     return draft.commit()["rows"]
 
 
-def upsert(warehouse: Warehouse, side_files: SideFiles, table: Table, checked: DataFrame) -> DataFrame:
+def upsert(warehouse: Warehouse, side_files: SideFiles, table: Table, checked: DataFrame) -> dict[str, int]:
     """Let each id's latest accepted record replace all its stored rows, or be inserted.
 
-    Returns the table as stored afterwards, each row with its ``outcome``: ``inserted``, ``updated``,
-    ``unchanged``, or ``kept`` if its id was not delivered.
+    Returns the numbers of ``merged`` ids, ``replaced`` rows and ``rejected`` records. What happened to
+    each row is stored with it, for ``read_with_outcomes``.
     """
     with parsed_once(checked, keep=DELIVERY_ORDER) as parsed:
-        winners, _ = side_by_side(
+        winners, rejects = side_by_side(
             warehouse.spark,
             lambda: staged_rows(latest_per_id(accepted(parsed.frame, table), table.columns), table),
             lambda: side_files.write_rejected(table, rejected(parsed.frame)),
         )
-    replaced = merge_by_id(warehouse, table, winners)
-    outcomes = with_outcome(winners.frame, replaced.frame).selectExpr("id", "outcome")
-    return lookup_join(warehouse.read(table), outcomes, "id", "left", winners.rows * _OUTCOME_BYTES).selectExpr(
-        *table.columns, "coalesce(outcome, 'kept') AS outcome"
-    )
+
+    def labelled(new: DataFrame, stored: DataFrame) -> DataFrame:
+        return with_outcome(new, stored.drop("outcome"))
+
+    with winners:
+        replaced = merge_by_id(warehouse, _with_outcomes(table), winners, labelled)
+    return {"merged": winners.rows, "replaced": replaced, "rejected": rejects}
+
+
+def read_with_outcomes(warehouse: Warehouse, table: Table) -> DataFrame:
+    """The table's rows with the ``outcome`` of the last upsert that delivered their id.
+
+    That is ``inserted``, ``updated`` or ``unchanged``, and ``kept`` for rows that no upsert has touched.
+    """
+    return warehouse.read(_with_outcomes(table)).fillna({"outcome": "kept"})
 
 
 def staged_rows(rows: DataFrame, table: Table) -> Checkpoint:
     """Compute rows of a table once, noting the ``years`` they are stored in; the calendar bounds those."""
-    years = f"array_join(collect_set({table.year or 'NULL'}), ' ')"
+    years = f"array_join(collect_set(string({table.year or 'NULL'})), ' ')"
     return checkpoint(rows.selectExpr(*table.columns), years=years)
 
 
@@ -65,26 +73,32 @@ def merge_by_id(
     warehouse: Warehouse,
     table: Table,
     incoming: Checkpoint,
-    combine: Callable[[DataFrame, DataFrame], DataFrame] = lambda new, _stored: new,
+    combine: Callable[[DataFrame, DataFrame], DataFrame],
     label: str | None = None,
-) -> Checkpoint:
-    """Replace the stored rows of the incoming ids in one step, and return those former rows.
+) -> int:
+    """Replace the stored rows of the incoming ids in one step. Returns the number of those former rows.
 
-    In a table stored by year, only the years that lose or gain a row are rewritten.
+    In a table stored by year, only the years that lose or gain a row are rewritten. If all ids are
+    new, nothing is.
 
     Args:
         incoming: One row per id, from ``staged_rows``.
-        combine: Picks each id's new row from the incoming rows and the stored rows of those ids.
+        combine: Makes each id's new row from the incoming rows and the stored rows of those ids.
     """
     warehouse.create(table)
     ids, ids_size = incoming.frame.selectExpr("id"), fixed_width_bytes(incoming.rows, 1)
-    replaced = staged_rows(lookup_join(warehouse.read(table), ids, "id", "left_semi", ids_size), table)
-    touched = {int(year) for rows in (incoming, replaced) for year in rows.aggregates["years"].split()}
-    years = touched if table.year else None
-    stale_ids, stale_size = replaced.frame.selectExpr("id").distinct(), fixed_width_bytes(replaced.rows, 1)
-    untouched = lookup_join(warehouse.read(table, years), stale_ids, "id", "left_anti", min(ids_size, stale_size))
-    warehouse.replace(table, untouched.unionByName(combine(incoming.frame, replaced.frame)), label, years)
-    return replaced
+    with staged_rows(lookup_join(warehouse.read(table), ids, "id", "left_semi", ids_size), table) as stale:
+        new_rows = combine(incoming.frame, stale.frame)
+        if not stale.rows:
+            warehouse.append(table, new_rows, label)
+            return 0
+        touched = {int(year) for rows in (incoming, stale) for year in rows.aggregates["years"].split()}
+        years = touched if table.year else None
+        stale_ids = stale.frame.selectExpr("id").distinct()
+        stale_size = fixed_width_bytes(min(stale.rows, incoming.rows), 1)
+        untouched = lookup_join(warehouse.read(table, years), stale_ids, "id", "left_anti", stale_size)
+        warehouse.replace(table, untouched.unionByName(new_rows), label, years)
+    return stale.rows
 
 
 def remove_repeated_rows(warehouse: Warehouse, table: Table) -> int:
@@ -104,3 +118,8 @@ def compact(warehouse: Warehouse, table: Table) -> int:
     if table.year:
         return warehouse.replace(table, rows.selectExpr("*", f"{table.year} AS _year").hint("rebalance", "_year"))
     return warehouse.replace(table, rows.hint("rebalance"))
+
+
+def _with_outcomes(table: Table) -> Table:
+    """The same table with one more column, which is null in files that were written without it."""
+    return table.extended(table.name, outcome="string")

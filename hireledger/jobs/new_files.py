@@ -47,8 +47,7 @@ def load_new_files(
     files = delivery.files()
     if arrived_before is not None:
         files = files.where(f"arrived_at < {time_literal(arrived_before)}")
-    # Unlike an anti join, this stays above the aggregate that reduces records to files.
-    new_files = files.join(warehouse.read(file_log(table)), "file_name", "left").where("run_no IS NULL")
+    new_files = files.join(warehouse.read(file_log(table)), "file_name", "left_anti")
     file_count = warehouse.replace(taken, new_files, _label(last_run_no + 1))
     _finish_run(warehouse, side_files, table, delivery, last_run_no + 1)
     return file_count

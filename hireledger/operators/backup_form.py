@@ -25,7 +25,7 @@ def to_backup_form(rows: DataFrame, text_times: Collection[str] = ()) -> DataFra
 
     Args:
         text_times: Text columns to treat as times too; their values that are no time become null.
-            A column is never taken for a time because of its name.
+            Names alone never make a column a time, unless ``named_like_times`` is passed here.
     """
 
     def converted(name: str, sql_type: str) -> str:
@@ -39,6 +39,11 @@ def to_backup_form(rows: DataFrame, text_times: Collection[str] = ()) -> DataFra
     return rows.selectExpr(*(f"{converted(name, sql_type)} AS {identifier(name)}" for name, sql_type in rows.dtypes))
 
 
+def named_like_times(rows: DataFrame, words: Collection[str] = ("date", "fecha")) -> list[str]:
+    """The text columns whose names contain one of the words. Check them first: ``candidate`` is among them."""
+    return [name for name, sql_type in rows.dtypes if sql_type == "string" and any(w in name.lower() for w in words)]
+
+
 def to_native_form(rows: DataFrame) -> DataFrame:
     """Any flat table with its own types, times to the microsecond. Types that Avro lacks become text."""
     return rows.selectExpr(

@@ -26,13 +26,6 @@ def latest_per_id(records: DataFrame, columns: Sequence[str], /, **aggregates: s
     return _one_per_id(records, columns, "max", **aggregates)
 
 
-def new_ids_only(candidates: DataFrame, stored: DataFrame) -> DataFrame:
-    """The candidates, one row per id, whose id is not stored."""
-    present = stored.selectExpr("id", "true AS _stored").distinct()
-    # Unlike an anti join, this is not moved below the aggregate that made the ids unique.
-    return candidates.join(present, "id", "left").where("_stored IS NULL").drop("_stored")
-
-
 def with_outcome(winners: DataFrame, replaced: DataFrame) -> DataFrame:
     """Add what each winner does to the stored rows of its id: ``inserted``, ``updated`` or ``unchanged``."""
     row = f"struct({', '.join(replaced.columns)})"

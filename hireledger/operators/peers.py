@@ -19,7 +19,7 @@ from hireledger.scaling.joins import lookup_join
 from hireledger.scaling.measures import fixed_width_bytes
 from hireledger.scaling.parallel import for_each
 
-_SKETCH_WIDTH = 256
+_SKETCH_WIDTH = 128
 _PROPOSALS = 3
 _PROFILE_ROWS_PER_TASK = 1_000_000
 
@@ -53,7 +53,7 @@ def _store_members(members: DataFrame, groups: int) -> Checkpoint:
 def _propose_groups(counts: Checkpoint, groups: int, seed: int) -> Checkpoint:
     """The best of a few k-means runs on the sketches, with every department marked as just moved."""
     # MLlib draws per partition, so the same seed gives the same groups only for the same layout.
-    tasks = 1 + counts.rows // _PROFILE_ROWS_PER_TASK
+    tasks = 2 + counts.rows // _PROFILE_ROWS_PER_TASK
     sketches = _sketches(counts.frame).repartition(tasks, "department_id").sortWithinPartitions("department_id")
     sketches.persist()
     try:

@@ -11,6 +11,7 @@ from hireledger.operators.time_detection import check_records_detecting_times
 from hireledger.operators.validation import rejected
 from hireledger.plans.workspace import Workspace, per_table
 from hireledger.scaling.parallel import for_each
+from hireledger.sources.landing import LandingFolder
 from hireledger.tables import DEPARTMENTS, HIRES, HIRING_TABLES, JOBS, Table
 
 
@@ -53,6 +54,23 @@ def reload_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
     return space.all_rows()
 
 
+def load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the deliveries back out as plain CSV files, load those into empty tables, and return the tables.
+
+    The files are read as any sender's are: quoted line breaks and torn records have to be found anew.
+    """
+    space = Workspace(spark, data_dir)
+    landing = LandingFolder(spark, f"{space.root}/landing")
+
+    def write_out(table: Table) -> None:
+        records = space.extract.delivered(table).sortWithinPartitions("record_id")
+        records.selectExpr("raw_text").write.text(f"{landing.path}/{table.name}")
+
+    for_each(spark, write_out, HIRING_TABLES)
+    load.load(space.warehouse, space.side_files, landing)
+    return space.all_rows()
+
+
 def load_clean_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the stored hires as clean files, bulk-load those into an empty table, and return it."""
     space = Workspace(spark, data_dir)

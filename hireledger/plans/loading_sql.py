@@ -18,7 +18,7 @@ counts AS (
 SELECT *, rows_before + loaded AS rows_after FROM counts
 """
 
-TABLES_AFTER_RELOAD = f"{WITH_EXTRACT} SELECT * FROM accepted_rows"
+ACCEPTED_ROWS = f"{WITH_EXTRACT} SELECT * FROM accepted_rows"
 
 HIRES_FROM_CLEAN_FILES = f"SELECT * REPLACE ({cut_sql('name')} AS name) FROM hired_employees"
 

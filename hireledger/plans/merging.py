@@ -8,7 +8,7 @@ from hireledger.jobs import merge, publish
 from hireledger.operators.validation import accepted
 from hireledger.plans.workspace import Workspace, per_table, stacked
 from hireledger.scaling.parallel import for_each
-from hireledger.tables import DEPARTMENTS, HIRES, JOBS, LOOKUPS, Lookup, Table
+from hireledger.tables import DEPARTMENTS, HIRES, JOBS, LOOKUPS, Lookup
 
 
 def load_new_ids_only(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -21,18 +21,16 @@ def load_new_ids_only(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the delivered hires into the table, the latest record winning, and return it with outcomes."""
     space = Workspace(spark, data_dir).with_stored(HIRES)
-    return merge.upsert(space.warehouse, space.side_files, HIRES, space.checked(HIRES))
+    merge.upsert(space.warehouse, space.side_files, HIRES, space.checked(HIRES))
+    return merge.read_with_outcomes(space.warehouse, HIRES)
 
 
 def upsert_lookups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge new and renamed departments and jobs into their tables, and return both with outcomes."""
     tables = (DEPARTMENTS, JOBS)
     space = Workspace(spark, data_dir).with_stored(*tables)
-
-    def upsert(table: Table) -> DataFrame:
-        return merge.upsert(space.warehouse, space.side_files, table, space.checked(table))
-
-    return per_table(dict(zip(tables, for_each(spark, upsert, tables))).get, tables)
+    for_each(spark, lambda table: merge.upsert(space.warehouse, space.side_files, table, space.checked(table)), tables)
+    return per_table(lambda table: merge.read_with_outcomes(space.warehouse, table), tables)
 
 
 def lookup_name_history(spark: SparkSession, data_dir: str) -> DataFrame:

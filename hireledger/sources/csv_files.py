@@ -18,40 +18,73 @@ from hireledger.scaling.ordering import with_total_before
 
 LONGEST_RECORD_LINES = 100_000
 
+# ``monotonically_increasing_id`` counts rows in this many bits, and has the task's number above them.
+_TICK_BITS = 33
 
-def number_lines(lines: DataFrame) -> DataFrame:
-    """Give lines a ``line_no`` that counts from 1 through all files, in the order of their names.
 
-    ``lines`` comes straight from a text scan, with the ``file_name`` and the ``block_start`` of the
-    piece of the file that each was read from. It is written once, so that later steps see the same
-    pieces even if executors come and go.
+def records_from_lines(lines: DataFrame, longest_record: int = LONGEST_RECORD_LINES) -> DataFrame:
+    """One row per record, numbered by its first line through all files in the order of their names.
+
+    Lines are joined where a quoted field opens on one and properly closes on a later one, within
+    ``longest_record`` lines. Any other open quote is a torn record: its line stands alone, to be
+    rejected, and the lines after it are records of their own. No line is ever lost.
+
+    Args:
+        lines: Straight from a text scan: ``text``, ``file_name``, ``delivered_at`` and the
+            ``block_start`` of the piece of the file that the line was read from.
     """
+    # Written once, so that all later steps see the same pieces even if executors come and go.
     read = checkpoint(
         lines.selectExpr(
             "*",
-            "spark_partition_id() AS task",
             "xxhash64(file_name, block_start) AS piece",
             "monotonically_increasing_id() AS tick",
-        )
-    ).frame
-    pieces = read.groupBy("file_name", "block_start", "task", "piece").agg(
+            f"{csv_fields.has_single_quote_mark('text')} AS quoted",
+        ).selectExpr(
+            "*",
+            f"quoted AND {csv_fields.opens_quote('text')} AS opens",
+            f"quoted AND {csv_fields.closes_quote('text')} AS closes",
+            f"quoted AND {csv_fields.reopens_quote('text')} AS reopens",
+        ),
+        closing_lines="count_if(closes)",
+    )
+    numbered = _number_lines(read.frame)
+    if read.aggregates["closing_lines"]:
+        numbered = _join_quoted_lines(numbered, longest_record)
+    return numbered.selectExpr(
+        "line_no AS record_id",
+        "file_name",
+        "delivered_at",
+        r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS raw_text",
+    )
+
+
+def _number_lines(lines: DataFrame) -> DataFrame:
+    """Turn each line's ``tick``, which only counts within its task, into a ``line_no`` from 1."""
+    lines = lines.selectExpr("*", f"shiftright(tick, {_TICK_BITS}) AS task")
+    pieces = lines.groupBy("file_name", "block_start", "task", "piece").agg(
         *exprs("min(tick) AS first_tick", "count(*) AS line_count")
     )
     placed = with_total_before(pieces, ["file_name", "block_start"], "line_count", "lines_before")
     shifts = checkpoint(placed.selectExpr("task", "piece", "1 + lines_before - first_tick AS shift"))
-    return lookup_join(read, shifts.frame, ["task", "piece"], size=shifts.size).selectExpr(
-        *lines.columns, "tick + shift AS line_no"
+    return lookup_join(lines, shifts.frame, ["task", "piece"], size=shifts.size).selectExpr(
+        "*", "tick + shift AS line_no"
     )
 
 
-def join_quoted_lines(lines: DataFrame, longest_record: int = LONGEST_RECORD_LINES) -> DataFrame:
-    """Records from lines with ``file_name``, ``delivered_at``, ``line_no`` and ``text``.
-
-    Lines are joined where a quoted field opens on one and properly closes on a later one, within
-    ``longest_record`` lines. Any other open quote is a torn record: its line stands alone, to be
-    rejected, and the lines after it are records of their own. No line is ever lost.
-    """
-    spans = _record_spans(_quote_lines(lines, longest_record), longest_record)
+def _join_quoted_lines(lines: DataFrame, longest_record: int) -> DataFrame:
+    # Whether a line ends inside a quoted field depends on where it starts, so it is stated for both.
+    quote_lines = lines.where("quoted").selectExpr(
+        "file_name",
+        f"line_no DIV {longest_record} AS chunk",
+        "line_no",
+        "opens",
+        "closes",
+        "reopens",
+        "opens AS from_outside",
+        "reopens OR (opens AND NOT closes) AS from_inside",
+    )
+    spans = _record_spans(quote_lines, longest_record)
     members = checkpoint(spans.selectExpr("first_line", "explode(sequence(first_line, last_line)) AS line_no"))
     lines = lookup_join(lines, members.frame, "line_no", "left", members.size)
     single = lines.where("first_line IS NULL").selectExpr("line_no", "file_name", "delivered_at", "text")
@@ -60,31 +93,7 @@ def join_quoted_lines(lines: DataFrame, longest_record: int = LONGEST_RECORD_LIN
         .groupBy("first_line", "file_name", "delivered_at")
         .agg(*exprs(r"array_join(sort_array(collect_list(struct(line_no, text))).text, '\n') AS text"))
     )
-    return single.union(joined).selectExpr(
-        "line_no AS record_id",
-        "file_name",
-        "delivered_at",
-        r"if(endswith(text, '\r'), left(text, length(text) - 1), text) AS raw_text",
-    )
-
-
-def _quote_lines(lines: DataFrame, chunk_lines: int) -> DataFrame:
-    """The lines that can open or close a field, and whether each ends inside one.
-
-    That depends on where the line starts, so it is stated twice: ``from_outside`` and ``from_inside``.
-    """
-    return (
-        lines.where(csv_fields.has_single_quote_mark("text"))
-        .selectExpr(
-            "file_name",
-            f"line_no DIV {chunk_lines} AS chunk",
-            "line_no",
-            f"{csv_fields.opens_quote('text')} AS opens",
-            f"{csv_fields.closes_quote('text')} AS closes",
-            f"{csv_fields.reopens_quote('text')} AS reopens",
-        )
-        .selectExpr("*", "opens AS from_outside", "reopens OR (opens AND NOT closes) AS from_inside")
-    )
+    return single.union(joined)
 
 
 def _record_spans(quote_lines: DataFrame, longest_record: int) -> DataFrame:

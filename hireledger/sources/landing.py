@@ -1,9 +1,10 @@
 """The landing folder, in which deliveries wait to be loaded.
 
-A table's delivery takes one of two forms, and both are read as one row per CSV record:
+A table's delivery is the first of these that exists, and is read as one row per CSV record:
 
-* headerless CSV files named ``<table>.csv`` or ``<table>.csv.gz``, at any depth;
-* ``<table>_csv.parquet``, in which an upstream collector has already put one record per row.
+* ``<table>_csv.parquet``, in which an upstream collector has already put one record per row;
+* the folder ``<table>``, with headerless CSV files of any name at any depth;
+* the headerless CSV files named ``<table>.csv`` or ``<table>.csv.gz``, at any depth.
 """
 
 from __future__ import annotations
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hireledger.functions.sql import exprs, text_literal
 from hireledger.functions.times import utc_wall_clock
 from hireledger.scaling.joins import lookup_join
-from hireledger.sources.csv_files import join_quoted_lines, number_lines
+from hireledger.sources.csv_files import records_from_lines
 from hireledger.sources.locations import Location
 from hireledger.tables import RECORDS, Table
 
@@ -50,13 +51,13 @@ class CollectedRecords:
 
 @dataclass(frozen=True)
 class CsvFiles:
-    """A delivery of raw CSV files. A file is named by its path below ``root``.
+    """A delivery of raw CSV files: those below ``root`` whose names match the glob ``pattern``.
 
-    It counts as delivered at its modification time, in UTC.
+    A file is known by its path below ``root``, and counts as delivered at its modification time in UTC.
     """
 
     root: Location
-    table: Table
+    pattern: str = "*"
 
     def any_exist(self) -> bool:
         return bool(self._scan("binaryFile").inputFiles())
@@ -79,19 +80,20 @@ class CsvFiles:
             # that a literal filter excludes. A join would open every file ever delivered.
             names = ", ".join(text_literal(row.file_name) for row in files.select("file_name").collect())
             lines = lines.where(f"file_name IN ({names})" if names else "false")
-        return join_quoted_lines(number_lines(lines))
+        return records_from_lines(lines)
 
     def _scan(self, file_format: str) -> DataFrame:
         return self.root.spark.read.load(
             self.root.path,
             file_format,
             recursiveFileLookup=True,
-            pathGlobFilter=f"{self.table.name}.{{csv,csv.gz}}",
+            pathGlobFilter=self.pattern,
             lineSep="\n",
         )
 
     def _file_name(self) -> str:
-        path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+        uri = "_metadata.file_path"
+        path = f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"
         return f"substring({path}, {len(self.root.qualified().rstrip('/')) + 2})"
 
 
@@ -103,9 +105,9 @@ class LandingFolder:
     path: str | None
 
     def is_reachable(self) -> bool:
-        """False if no folder is named, it does not exist, or its file system cannot be asked."""
+        """False if the folder does not exist, cannot be asked, or has no real name, as with ``/``."""
         try:
-            return bool(self.path) and Location(self.spark, self.path).exists()
+            return len(self.path or "") > 1 and Location(self.spark, self.path).exists()
         except (Py4JJavaError, IllegalArgumentException):
             return False
 
@@ -115,5 +117,6 @@ class LandingFolder:
         collected = root / f"{table.name}_csv.parquet"
         if collected.exists():
             return CollectedRecords(self.spark.read.schema(RECORDS.ddl).parquet(collected.path))
-        files = CsvFiles(root, table)
+        own_folder = root / table.name
+        files = CsvFiles(own_folder) if own_folder.exists() else CsvFiles(root, f"{table.name}.{{csv,csv.gz}}")
         return files if files.any_exist() else None

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Collection
 from dataclasses import dataclass
+from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.scaling.measures import write_measured
-from hireledger.sources.batches import BatchFolder, Draft, Gate
+from hireledger.sources.batches import Batch, BatchFolder, Draft, Gate
 from hireledger.tables import Table
 
 _YEAR = "stored_year"
@@ -55,27 +56,20 @@ class Warehouse:
 
     def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
         """The table's rows as of now, unaffected by later writes; with ``years``, only those partitions."""
-        if not self.exists(table):
-            raise MissingTableError(f"table {table.name} does not exist in {self.root}")
         folder = self.folder(table)
-        batches = [(batch, folder.notes_of(batch)) for batch in folder.current()]
-        rows = (
-            self.spark.read.schema(f"{table.ddl}, batch string, {_YEAR} int")
-            .option("basePath", folder.location.path)
-            .parquet(*(folder.path_of(batch) for batch, notes in batches if notes.get("rows")))
-        )
-        for batch, notes in batches:
-            if "adopted" in notes:
-                adopted = self.spark.read.schema(table.ddl).parquet(notes["adopted"])
-                rows = rows.unionByName(
-                    adopted.selectExpr("*", f"'{batch.name}' AS batch", f"{table.year or 'NULL'} AS {_YEAR}")
-                )
-            if "years" in notes:
-                is_older = f"int(substring_index(batch, '.', 1)) < {batch.number}"
-                rows = rows.where(f"NOT ({is_older} AND {_is_one_of(notes['years'])})")
+        batches = {batch: folder.notes_of(batch) for batch in folder.current()}
+        if not batches or "dropped" in batches[max(batches)]:
+            raise MissingTableError(f"table {table.name} does not exist in {self.root}")
+        rows = self._scan(table, folder, batches)
+
+        # These filters name partition folders, so Spark does not open the files that they exclude.
+        replaced_in = {year: batch.number for batch, notes in batches.items() for year in notes.get("years", ())}
+        if replaced_in:
+            first_valid = " ".join(f"WHEN {year} THEN {number}" for year, number in replaced_in.items())
+            rows = rows.where(f"int(substring_index(batch, '.', 1)) >= CASE {_YEAR} {first_valid} ELSE 0 END")
         if years is not None:
             _require_years(table)
-            rows = rows.where(_is_one_of(years))
+            rows = rows.where(f"{_YEAR} IN ({', '.join(f'{year:d}' for year in years)})" if years else "false")
         return rows.selectExpr(*table.columns)
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> int:
@@ -114,9 +108,21 @@ class Warehouse:
         """What the finished write with this label noted, such as its ``rows``; otherwise ``None``."""
         return None if label is None else self.folder(table).receipt(label)
 
-
-def _is_one_of(years: Collection[int]) -> str:
-    return f"{_YEAR} IN ({', '.join(f'{year:d}' for year in years)})" if years else "false"
+    def _scan(self, table: Table, folder: BatchFolder, batches: dict[Batch, dict[str, Any]]) -> DataFrame:
+        """All rows of the batches, each with the name of its ``batch`` and the year it is stored under."""
+        ddl = f"{table.ddl}, batch string, {_YEAR} int"
+        scans = [
+            self.spark.read.schema(table.ddl)
+            .parquet(notes["adopted"])
+            .selectExpr("*", f"'{batch.name}' AS batch", f"int({table.year or 'NULL'}) AS {_YEAR}")
+            for batch, notes in batches.items()
+            if "adopted" in notes
+        ]
+        if written := [folder.path_of(batch) for batch, notes in batches.items() if notes.get("rows")]:
+            scans.append(self.spark.read.schema(ddl).option("basePath", folder.location.path).parquet(*written))
+        if not scans:
+            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{ddl}>>))")
+        return reduce(DataFrame.unionByName, scans)
 
 
 def _require_years(table: Table) -> None:

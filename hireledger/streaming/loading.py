@@ -74,7 +74,6 @@ def keep_current_hires(records: DataFrame, warehouse: Warehouse) -> Stream:
         if warehouse.receipt(CURRENT_HIRES, label):
             return
         with staged_rows(latest(hires.selectExpr("*", "1L AS records")), CURRENT_HIRES) as arrived:
-            replaced = merge_by_id(warehouse, CURRENT_HIRES, arrived, lambda new, old: latest(new.union(old)), label)
-            replaced.folder.remove()
+            merge_by_id(warehouse, CURRENT_HIRES, arrived, lambda new, stored: latest(new.union(stored)), label)
 
     return Stream(accepted(check_records(records, HIRES), HIRES), store)

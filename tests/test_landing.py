@@ -7,12 +7,12 @@ import os
 import random
 from datetime import timezone
 
-from hireledger.sources.csv_files import join_quoted_lines
+from hireledger.sources.csv_files import records_from_lines
 from hireledger.sources.landing import LandingFolder
 from hireledger.tables import HIRES, JOBS, Table
 from tests.support import at, column, frame, rows, write_files
 
-_LINES = Table.of("lines", file_name="string", delivered_at="timestamp_ntz", line_no="bigint", text="string")
+_LINES = Table.of("lines", file_name="string", delivered_at="timestamp_ntz", block_start="bigint", text="string")
 
 
 def delivered(spark, folder, files=None) -> list[tuple[str, str]]:
@@ -22,8 +22,8 @@ def delivered(spark, folder, files=None) -> list[tuple[str, str]]:
 
 def joined(spark, files: dict[str, list[str]], longest_record: int) -> list[str]:
     named = [(name, line) for name, texts in files.items() for text in texts for line in text.split("\n")]
-    lines = frame(spark, _LINES, [(name, at("2021-01-01"), n, line) for n, (name, line) in enumerate(named, 1)])
-    return [text for (text,) in rows(join_quoted_lines(lines, longest_record).orderBy("record_id").select("raw_text"))]
+    lines = frame(spark, _LINES, [(name, at("2021-01-01"), n, line) for n, (name, line) in enumerate(named)])
+    return [text for (text,) in rows(records_from_lines(lines, longest_record).orderBy("record_id").select("raw_text"))]
 
 
 def well_formed_records(count: int, seed: int) -> list[str]:
@@ -98,8 +98,14 @@ def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
     assert delivered(spark, tmp_path, files.where("false")) == []
 
 
+def test_a_folder_named_after_the_table_is_read_whole(spark, tmp_path):
+    write_files(tmp_path, {"jobs/march/part-1.txt": "2,Cook\n", "jobs/first.csv": "1,Clerk\n", "jobs/_SUCCESS": "x"})
+
+    assert delivered(spark, tmp_path) == [("first.csv", "1,Clerk"), ("march/part-1.txt", "2,Cook")]
+
+
 def test_unreachable_folders_and_absent_deliveries(spark, tmp_path):
-    for path in (None, "", str(tmp_path / "absent"), "nosuchscheme://landing"):
+    for path in (None, "", "/", str(tmp_path / "absent"), "nosuchscheme://landing"):
         assert not LandingFolder(spark, path).is_reachable()
     assert LandingFolder(spark, str(tmp_path)).is_reachable()
     assert LandingFolder(spark, str(tmp_path)).delivery(HIRES) is None

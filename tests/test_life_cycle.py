@@ -129,7 +129,7 @@ def test_command_line(spark, warehouse, backups, tmp_path, capsys):
 
     run("backup", "--backups", backups.root)
     merged = run("merge", "--source", corrections, "--tables", "jobs")[1]
-    assert merged[0]["counts"] == {"kept": 1, "updated": 1, "inserted": 1}
+    assert merged[0]["counts"] == {"merged": 2, "replaced": 1, "rejected": 0}
     run("backup", "--backups", backups.root, "--tables", "jobs", "--changes")
     run("restore", "--backups", backups.root, "--tables", "jobs")
     assert column(warehouse.read(JOBS), "job") == ["Analyst", "Clerk"]

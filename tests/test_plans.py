@@ -53,7 +53,8 @@ STATED = {
     deliveries.late_hires_by_quarter: deliveries_sql.LATE_HIRES_BY_QUARTER,
     loading.load_hires: loading_sql.HIRES_AFTER_LOAD,
     loading.load_all_tables: loading_sql.LOAD_ACCOUNT,
-    loading.reload_overwrite: loading_sql.TABLES_AFTER_RELOAD,
+    loading.reload_overwrite: loading_sql.ACCEPTED_ROWS,
+    loading.load_raw_files: loading_sql.ACCEPTED_ROWS,
     loading.load_clean_files: loading_sql.HIRES_FROM_CLEAN_FILES,
     loading.load_new_files_only: loading_sql.LOADED_FILES,
     loading.load_with_reference_check: loading_sql.ADMISSION_STATUSES,

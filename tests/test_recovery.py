@@ -10,6 +10,7 @@ import pytest
 from hireledger.jobs.backup import back_up, back_up_changes, back_up_rows
 from hireledger.jobs.outcomes import Status
 from hireledger.jobs.restore import restore, restore_with_changes, restore_year
+from hireledger.operators.backup_form import named_like_times
 from hireledger.operators.comparison import apply_differences, compare_restored, differences
 from hireledger.sources.backups import AVRO_FORMAT, DamagedBackupError
 from hireledger.tables import HIRES, JOBS, UnknownTableError
@@ -48,6 +49,7 @@ def test_any_flat_table_is_backed_up_by_type_and_never_by_name(spark, backups):
     back_up_rows(backups, "odds", table, text_times=["noted", "due"])
 
     records = backups.latest("odds").records
+    assert named_like_times(table) == ["candidate"]
     assert [sql_type for _, sql_type in records.dtypes[:6]] == ["int", "int", "bigint", "float", "double", "boolean"]
     assert rows(records)[0][:8] == (1, 2, 3, 0.5, 0.1, True, "1.50", "Ana")
     assert rows(records)[0][8:] == ("2021-01-02 03:04:05", None, "2021-01-02 00:00:00", "2021-11-07 06:30:00", None)

@@ -100,10 +100,12 @@ def test_upsert_rewrites_only_the_years_it_touches_and_can_be_repeated(spark, wa
         merge.upsert(replace(warehouse, gate=stop_at("hired_employees")), side_files, HIRES, delivery)
     assert sorted(rows(warehouse.read(HIRES))) == stored
 
-    first = merge.upsert(warehouse, side_files, HIRES, delivery)
+    assert merge.upsert(warehouse, side_files, HIRES, delivery) == {"merged": 2, "replaced": 2, "rejected": 0}
+    first = merge.read_with_outcomes(warehouse, HIRES)
     folder = warehouse.folder(HIRES)
     assert folder.notes_of(folder.current()[-1]) == {"years": [2019, 2020], "rows": 2}
-    again = merge.upsert(warehouse, side_files, HIRES, delivery)
+    merge.upsert(warehouse, side_files, HIRES, delivery)
+    again = merge.read_with_outcomes(warehouse, HIRES)
 
     assert dict(rows(first.select("id", "outcome"))) == {1: "kept", 2: "updated", 3: "kept", 4: "inserted"}
     assert dict(rows(again.select("id", "outcome"))) == {1: "kept", 2: "unchanged", 3: "kept", 4: "unchanged"}
