@@ -22,7 +22,10 @@ _SPREADSHEET_ORIGIN = "TIMESTAMP_NTZ '1899-12-30 00:00:00'"
 _JULIAN_DAY_OF_EPOCH = 2440588
 
 _MONTH_NUMBERS = {"sept": 9} | {
-    spelling: number for names in _MONTHS for number, name in enumerate(names.split(), 1) for spelling in (name, name[:3])
+    spelling: number
+    for names in _MONTHS
+    for number, name in enumerate(names.split(), 1)
+    for spelling in (name, name[:3])
 }
 _WEEKDAY_WORDS = sorted(
     {spelling for names in _WEEKDAYS for name in names.split() for spelling in (name, name[:3])} - set(_MONTH_NUMBERS)

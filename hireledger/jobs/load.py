@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable
 
 from pyspark.sql import DataFrame
 
-from hireledger.jobs.outcomes import Outcome, Status
+from hireledger.jobs.outcomes import Outcome, Status, run_label
 from hireledger.operators.repair import repair_hires
 from hireledger.operators.validation import accepted, check_records, cut_text, parsed_once, rejected
 from hireledger.scaling.parallel import for_each, side_by_side
@@ -44,7 +44,7 @@ def load(
         return [Outcome(table.name, Status.SOURCE_UNREACHABLE) for table in chosen]
 
     def load_one(table: Table) -> Outcome:
-        if receipt := warehouse.receipt(table, run_id):
+        if receipt := warehouse.receipt(table, run_label("load", run_id)):
             return Outcome(table.name, Status.ALREADY_DONE, receipt)
         delivery = landing.delivery(table)
         if delivery is None:
@@ -69,13 +69,14 @@ def load_checked(
 
     The table changes last and in one step, which is also the record that this part of the run is done.
     """
-    if receipt := warehouse.receipt(table, run_id):
+    label = run_label("load", run_id)
+    if receipt := warehouse.receipt(table, label):
         return Outcome(table.name, Status.ALREADY_DONE, receipt)
     with parsed_once(checked) as parsed:
         counts, draft = side_by_side(
             warehouse.spark,
             lambda: split_delivery(side_files, table, parsed.frame),
-            lambda: warehouse.stage(table, accepted(parsed.frame, table), replace=replace, label=run_id),
+            lambda: warehouse.stage(table, accepted(parsed.frame, table), replace=replace, label=label),
         )
     return Outcome(table.name, Status.LOADED, draft.commit(**counts))
 
@@ -101,18 +102,22 @@ def split_delivery(side_files: SideFiles, table: Table, checked: DataFrame) -> d
 
 def load_clean_files(warehouse: Warehouse, table: Table, paths: str | list[str], run_id: str | None = None) -> int:
     """Append pipe-delimited files that are known to be clean. Returns the number of rows."""
-    return warehouse.append(table, cut_text(read_delimited(warehouse.spark, paths, table), table), run_id)
+    rows = cut_text(read_delimited(warehouse.spark, paths, table), table)
+    return warehouse.append(table, rows, run_label("load-clean", run_id))
 
 
 def load_repaired_hires(warehouse: Warehouse, side_files: SideFiles) -> DataFrame:
     """Move the rejected hire records that a repair mends into the hires table, and return them.
 
-    The append is labelled after the rejected files that it came from, so a job that stops before it
-    has rewritten them can be run again without appending twice.
+    The append is labelled after the newest rejected files that it covers. So a job that stops before
+    it has rewritten them can be run again, even after more rejects have come, without appending twice.
     """
-    repaired = repair_hires(side_files.read_rejected(HIRES))
-    mended = accepted(repaired, HIRES)
-    if batches := side_files.folder("rejected", HIRES).current():
-        warehouse.append(HIRES, mended, label=f"repair-{batches[-1].label}")
-        side_files.write_rejected(HIRES, rejected(repaired))
-    return mended
+    batches = side_files.rejected_batches(HIRES)
+    labels = [f"repair-{batch.name}" for batch in batches]
+    appended = max((at + 1 for at, label in enumerate(labels) if warehouse.receipt(HIRES, label)), default=0)
+    if batches[appended:]:
+        new_rejects = side_files.read_rejected(HIRES, batches[appended:])
+        warehouse.append(HIRES, accepted(repair_hires(new_rejects), HIRES), labels[-1])
+    repaired = repair_hires(side_files.read_rejected(HIRES, batches))
+    side_files.write_rejected(HIRES, rejected(repaired))
+    return accepted(repaired, HIRES)

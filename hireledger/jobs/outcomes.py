@@ -35,3 +35,8 @@ class Outcome:
     def wrote(self) -> bool:
         """Whether this call wrote a table, a backup or a report."""
         return self.status in (Status.LOADED, Status.BACKED_UP, Status.RESTORED, Status.PUBLISHED, Status.COMPACTED)
+
+
+def run_label(job: str, run_id: str | None) -> str | None:
+    """The label of a run's writes. It includes the job, as a scheduler may give one id to several."""
+    return f"{job}-{run_id}" if run_id else None

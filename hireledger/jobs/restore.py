@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 
 from hireledger.functions.sql import time_literal
 from hireledger.jobs.backup import changes_name
-from hireledger.jobs.outcomes import Outcome, Status
+from hireledger.jobs.outcomes import Outcome, Status, run_label
 from hireledger.operators.backup_form import split_restorable
 from hireledger.operators.comparison import apply_differences
 from hireledger.operators.validation import accepted, check_records, rejected
@@ -40,15 +40,16 @@ def restore(
         run_id: Names the run. Starting a stopped run again under its name restores only the tables
             that it had not finished.
     """
+    label = run_label("restore", run_id)
 
     def restore_one(table: Table) -> Outcome:
-        if receipt := warehouse.receipt(table, run_id):
+        if receipt := warehouse.receipt(table, label):
             return Outcome(table.name, Status.ALREADY_DONE, receipt)
         backup = backups.latest(table.name)
         if backup is None:
             return Outcome(table.name, Status.NO_BACKUP)
         rows, set_aside = split_restorable(backup.records, table)
-        return _replace(warehouse, side_files, table, rows, set_aside, run_id, records=backup.notes.get("rows"))
+        return _replace(warehouse, side_files, table, rows, set_aside, label, records=backup.notes.get("rows"))
 
     return for_each(warehouse.spark, restore_one, resolve_tables(tables))
 

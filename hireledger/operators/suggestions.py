@@ -22,7 +22,7 @@ _QUARTER_NO = "year(hired_at) * 4 + quarter(hired_at) AS quarter_no"
 _BEST = """
     named_struct(
         'department_id', min(struct(-score, department_id)).department_id,
-        'confidence', least(try_divide(max(score), sum(score)), double(sign(max(score))))
+        'confidence', max(score) / sum(score)
     )"""
 
 

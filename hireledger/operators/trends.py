@@ -47,7 +47,8 @@ def hiring_spikes(hires: DataFrame, days: int = 28, factor: int = 5, fewest_hire
 
     The window runs over daily counts, so the calendar bounds it, not the department's size.
     """
-    before = f"PARTITION BY department_id ORDER BY unix_date(hire_date) RANGE BETWEEN {days:d} PRECEDING AND 1 PRECEDING"
+    before = f"""
+        PARTITION BY department_id ORDER BY unix_date(hire_date) RANGE BETWEEN {days:d} PRECEDING AND 1 PRECEDING"""
     return (
         daily_hires(hires)
         .selectExpr("*", f"coalesce(sum(hires) OVER ({before}), 0) AS prior_hires")

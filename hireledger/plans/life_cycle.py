@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hireledger.jobs.actions import run_action
 from hireledger.jobs.backup import back_up
@@ -14,8 +15,7 @@ from hireledger.operators import reports
 from hireledger.operators.reports import REPORT_YEAR
 from hireledger.plans.workspace import Workspace
 from hireledger.sources.warehouse import Warehouse
-from hireledger.functions.sql import exprs
-from hireledger.tables import DEPARTMENTS, HIRES, JOBS
+from hireledger.tables import DEPARTMENTS, HIRES, JOBS, Table
 
 _ROW_COUNTS = {"job_rows": JOBS, "department_rows": DEPARTMENTS, "hire_rows": HIRES}
 
@@ -55,25 +55,18 @@ def run_actions(spark: SparkSession, data_dir: str) -> DataFrame:
         ("RESTORE", [HIRES.name], data_dir),
         ("PURGE", [], data_dir),
     ]
-    tallies = []
+    results = []
     for call_no, (action, tables, source) in enumerate(calls, 1):
         outcomes = run_action(space.warehouse, space.side_files, action, tables, source, space.backups.root)
         wrote = any(outcome.wrote for outcome in outcomes)
-        tallies.append(
-            _tally(space.warehouse).selectExpr(f"{call_no} AS call_no", f"'{action}' AS action_name", f"{wrote} AS wrote", "*")
-        )
-    return (
-        reduce(DataFrame.union, tallies)
-        .groupBy("call_no", "action_name", "wrote")
-        .agg(*exprs(*(f"sum(if(counted = '{name}', n, NULL)) AS {name}" for name in _ROW_COUNTS)))
-    )
+        call = spark.sql(f"SELECT {call_no} AS call_no, '{action}' AS action_name, {wrote} AS wrote")
+        counts = {name: _row_count(space.warehouse, table) for name, table in _ROW_COUNTS.items()}
+        results.append(call.withColumns(counts))
+    return reduce(lambda earlier, later: earlier.union(later), results)
 
 
-def _tally(warehouse: Warehouse) -> DataFrame:
-    """A 1 for each row that the tables hold now, a 0 for each table that exists, and one null."""
-    existing = {name: table for name, table in _ROW_COUNTS.items() if warehouse.exists(table)}
-    names = ", ".join(["CAST(NULL AS string)", *(f"'{name}'" for name in existing)])
-    tally = warehouse.spark.sql(f"SELECT explode(array({names})) AS counted, 0L AS n")
-    for name, table in existing.items():
-        tally = tally.union(warehouse.read(table).selectExpr(f"'{name}'", "1L"))
-    return tally
+def _row_count(warehouse: Warehouse, table: Table) -> Column:
+    """The number of rows that the table holds at this moment, or null. Spark counts an unchanged table once."""
+    if not warehouse.exists(table):
+        return F.expr("CAST(NULL AS bigint)")
+    return warehouse.read(table).selectExpr("count(*)").scalar()

@@ -9,7 +9,8 @@ counts only once a small marker file stands beside it::
     hired_employees/batch=000003.append.monday/       _batch=000003.append.monday.done
 
 No data file is ever moved, changed or deleted, so this also works on object stores, and a running
-query keeps the files it started with. Each output takes one writer at a time.
+query keeps the files it started with. Each output takes one writer at a time; if two overlap, the
+second to finish fails.
 """
 
 from __future__ import annotations
@@ -25,8 +26,11 @@ from pyspark.sql import SparkSession
 
 from hireledger.sources.locations import Location
 
-_LABEL = r"[A-Za-z0-9_-]+"
-_NAME = re.compile(rf"_?batch=(\d+)\.(append|replace)\.({_LABEL})(\.done)?")
+_NAME = re.compile(r"_?batch=(\d+)\.(append|replace)\.([\w-]+)(\.done)?")
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job changed the output while this one was writing."""
 
 
 @dataclass(frozen=True, order=True)
@@ -44,10 +48,11 @@ class Batch:
 
 @dataclass
 class Draft:
-    """A batch that readers do not see yet. Its ``notes`` are kept in the marker."""
+    """A batch that readers do not see yet, the ``history`` it builds on, and ``notes`` for its marker."""
 
     folder: BatchFolder
     batch: Batch
+    history: list[Batch]
     notes: dict[str, Any] = field(default_factory=dict)
 
     @property
@@ -59,6 +64,8 @@ class Draft:
         self.notes.update(notes)
         if self.folder.gate:
             self.folder.gate(self)
+        if self.folder.history() != self.history:
+            raise ConcurrentWriteError(f"{self.folder.location.path} changed while {self.batch.name} was written")
         self.folder.marker_of(self.batch).create_text(json.dumps(self.notes))
         return self.notes
 
@@ -91,14 +98,14 @@ class BatchFolder:
         """The notes of the batch that was committed under this label; ``None`` if there is none."""
         if label is None:
             return None
-        return next((self.notes_of(batch) for batch in self.history() if batch.label == label), None)
+        return next((self.notes_of(batch) for batch in self.history() if batch.label == _path_safe(label)), None)
 
     def begin(self, replaces: bool, label: str | None = None) -> Draft:
         """Name the next batch. The caller writes to its path, then commits it."""
-        if label is not None and not re.fullmatch(_LABEL, label):
-            raise ValueError(f"{label!r} must consist of ASCII letters, digits, '-' and '_'")
-        number = 1 + max((batch.number for batch, _ in self._entries()), default=0)
-        return Draft(self, Batch(number, replaces, label or uuid.uuid4().hex))
+        entries = self._entries()
+        number = 1 + max((batch.number for batch, _ in entries), default=0)
+        history = sorted(batch for batch, is_marker in entries if is_marker)
+        return Draft(self, Batch(number, replaces, _path_safe(label or uuid.uuid4().hex)), history)
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced batches and abandoned attempts, which a retention policy may expire."""
@@ -116,3 +123,7 @@ class BatchFolder:
     def _entries(self) -> list[tuple[Batch, bool]]:
         matches = filter(None, map(_NAME.fullmatch, self.location.names()))
         return [(Batch(int(m[1]), m[2] == "replace", m[3]), bool(m[4])) for m in matches]
+
+
+def _path_safe(label: str) -> str:
+    return re.sub("[^A-Za-z0-9-]", lambda found: f"_{ord(found[0]):x}_", label)

@@ -7,8 +7,9 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hireledger.functions.times import parse_delivered_time
 from hireledger.scaling.measures import write_measured
-from hireledger.sources.batches import BatchFolder
+from hireledger.sources.batches import Batch, BatchFolder
 from hireledger.tables import RECORDS, Field, Table
 
 REJECTED_RECORDS = RECORDS.extended("rejected_records", reason="string")
@@ -50,9 +51,13 @@ class SideFiles:
         as_text = records.selectExpr(*(f"CAST({c} AS string) AS {c}" for c in REJECTED_RECORDS.columns))
         return self._write("rejected", table, as_text, not keep_earlier, label)["rows"]
 
-    def read_rejected(self, table: Table) -> DataFrame:
-        """The table's rejected records with their reasons, in a form that can be delivered again."""
-        return read_delimited(self.spark, self._paths("rejected", table), REJECTED_RECORDS)
+    def rejected_batches(self, table: Table) -> list[Batch]:
+        """The writes that make up the table's rejected records, oldest first."""
+        return self.folder("rejected", table).current()
+
+    def read_rejected(self, table: Table, batches: list[Batch] | None = None) -> DataFrame:
+        """The table's rejected records, or those of some batches, in a form that can be delivered again."""
+        return read_delimited(self.spark, self._paths("rejected", table, batches), REJECTED_RECORDS)
 
     def write_unrestorable(self, table: Table, records: DataFrame) -> int:
         """Replace the backup records that the table's last restore set aside. Returns their number."""
@@ -66,9 +71,9 @@ class SideFiles:
     def folder(self, kind: str, table: Table) -> BatchFolder:
         return BatchFolder(self.spark, f"{self.root}/{kind}", table.name)
 
-    def _paths(self, kind: str, table: Table) -> list[str]:
+    def _paths(self, kind: str, table: Table, batches: list[Batch] | None = None) -> list[str]:
         folder = self.folder(kind, table)
-        return [folder.path_of(batch) for batch in folder.current()]
+        return [folder.path_of(batch) for batch in (folder.current() if batches is None else batches)]
 
     def _write(
         self,
@@ -96,7 +101,7 @@ def read_delimited(spark: SparkSession, paths: str | list[str], table: Table) ->
     Such files hold no nulls: an empty text field is empty text, and a row that does not fit the
     table fails the read instead of loading half empty.
     """
-    # Times are read as text first, because the CSV reader refuses the zone that files may still carry.
+    # Times are read as text first, because files from elsewhere may spell them as they were delivered.
     ddl = ", ".join(f"{f.name} {'string' if f.type == 'timestamp_ntz' else f.type}" for f in table.fields)
     rows = spark.read.csv(paths, ddl, multiLine=True, mode="FAILFAST", **_DIALECT)
     return rows.selectExpr(*(f"{_required_value(field)} AS {field.name}" for field in table.fields))
@@ -106,4 +111,6 @@ def _required_value(field: Field) -> str:
     if field.type == "string":
         return f"coalesce({field.name}, '')"
     value = f"try_cast({field.name} AS {field.type})"
+    if field.type == "timestamp_ntz":
+        value = f"coalesce({value}, {parse_delivered_time(field.name)})"
     return f"coalesce({value}, raise_error('a delimited row has no valid {field.name}'))"

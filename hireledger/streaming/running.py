@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -23,6 +24,8 @@ LARGE_STATE = {
 # file per micro-batch, so the session's thousands of shuffle partitions would be far too many.
 SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
+_STARTING = threading.Lock()
+
 
 def read_arrivals(spark: SparkSession, inbox: str, table: Table, bytes_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the table's schema."""
@@ -50,7 +53,9 @@ class Stream:
     output_mode: str = "append"
     settings: Mapping[str, str] = field(default_factory=dict)
 
-    def start(self, progress_folder: str, every: str | None = None, state_partitions: int | None = None) -> StreamingQuery:
+    def start(
+        self, progress_folder: str, every: str | None = None, state_partitions: int | None = None
+    ) -> StreamingQuery:
         """Start or resume the stream.
 
         Args:
@@ -65,7 +70,7 @@ class Stream:
             settings["spark.sql.shuffle.partitions"] = str(state_partitions)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.rows.writeStream.foreachBatch(self._store_labelled).outputMode(self.output_mode)
-        with _settings_in_force(self.rows.sparkSession, settings):
+        with _STARTING, _settings_in_force(self.rows.sparkSession, settings):
             return writer.trigger(**trigger).option("checkpointLocation", progress_folder).start()
 
     def catch_up(self, progress_folder: str, state_partitions: int | None = None) -> None:

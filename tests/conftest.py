@@ -24,6 +24,7 @@ def spark() -> SparkSession:
             "spark.driver.memory": "4g",
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.leafNodeDefaultParallelism": "2",
             "spark.sql.session.timeZone": "America/New_York",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",

@@ -68,14 +68,16 @@ def write_odd_extract(folder: Path) -> Path:
     backup += [(*backup[0][:place], None, *backup[0][place + 1 :]) for place in range(5)]
 
     hire_texts = made_up_records(900, seed=2) + ["50,Same,2021-05-05,1,1", "51,Twice,2021-05-05,1,1", ",,,,,,"]
-    hire_texts += ["60,Late,2021-02-30,1,1", "060,,2021-02-01,1,1", "61,Only,2021-02-01,1,1,extra", "62,Far,9999-12-31,8,6"]
+    hire_texts += ["60,Late,2021-02-30,1,1", "060,,2021-02-01,1,1", "61,Only,2021-02-01,1,1,extra"]
+    hire_texts += ["62,Far,9999-12-31,8,6"]
 
     def lookup_texts() -> list[str]:
         return [f"{pick(NUMBERS[:4] * 9 + NUMBERS)},{pick(NAMES[:2] * 20 + NAMES + MISSING)}" for _ in range(120)]
 
     def delivered(texts: list[str]) -> list[tuple]:
         days = [0, 0, 1, 6, 7, 31, 62, 181, 273, 364, 365, 546, 699, 700]
-        listed = [(n, f"file {pick(range(40))}", at("2021-01-01") + timedelta(pick(days)), text) for n, text in enumerate(texts)]
+        times = [at("2021-01-01") + timedelta(day) for day in days]
+        listed = [(n, f"file {pick(range(40))}", pick(times), text) for n, text in enumerate(texts)]
         return [*listed, (-5, "blank only", at("2022-01-01"), " ")]
 
     return _write(

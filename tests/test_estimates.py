@@ -22,7 +22,9 @@ def test_distinct_employees_are_estimated_closely(spark, data_root):
 
 
 def test_repeated_loads_do_not_inflate_the_estimate(spark):
-    hires = spark.range(900_000).selectExpr("id DIV 3 AS id", "7L AS department_id", "TIMESTAMP_NTZ '2021-01-01' AS hired_at")
+    hires = spark.range(900_000).selectExpr(
+        "id DIV 3 AS id", "7L AS department_id", "TIMESTAMP_NTZ '2021-01-01' AS hired_at"
+    )
 
     [(_, _, hire_rows, employees)] = rows(estimated_employees(hires))
 

@@ -45,11 +45,10 @@ def test_extract_is_grouped_as_by_union_find(spark, data_root):
 def test_odd_names_chains_and_one_huge_entry(spark, configure, broadcast_bytes):
     configure(BROADCAST_LIMIT_SETTING, broadcast_bytes)
     draw = random.Random(1)
-    names = ["Ana Bo", " ANA   bo ", "Ana\tBo", "Ana\xa0Bo", "Ána Bo", "ÁNA BO", "Ána Bo", "ΟΔΟΣ", "οδος", "İ", "", "  "]
-    hires = [
-        hire(draw.randrange(-300, 300), f"2021-01-{draw.randint(10, 28)} {draw.randint(10, 23)}:00", n // 150, 1, draw.choice(names))
-        for n in range(900)
-    ]
+    names = ["Ana Bo", " ANA   bo ", "Ana\tBo", "Ana\xa0Bo", "", "  "]
+    names += ["Ána Bo", "ÁNA BO", "Ána Bo", "ΟΔΟΣ", "οδος", "İ"]
+    times = [f"2021-01-{day} {hour}:00" for day in range(10, 29) for hour in (10, 23)]
+    hires = [hire(draw.randrange(-300, 300), draw.choice(times), n // 150, 1, draw.choice(names)) for n in range(900)]
     hires += [hire(1000 + n, name="Test Person") for n in range(60_000)] + [hire(2**63 - 1, name="test person")] * 3
 
     assert sorted(rows(linkage.link_employee_ids(frame(spark, HIRES, hires)))) == persons(hires)

@@ -45,7 +45,8 @@ def test_peer_groups_are_stable_tight_and_repeatable(spark, extract):
     groups = rows(models.cluster_departments(spark, extract.path))
 
     assert assert_stable_groups(hires, groups) < 0.65
-    assert sorted(row[:3] for row in rows(cluster_departments(hires.repartition(5)))) == sorted(row[:3] for row in groups)
+    regrouped = rows(cluster_departments(hires.repartition(5)))
+    assert sorted(row[:3] for row in regrouped) == sorted(row[:3] for row in groups)
 
 
 @pytest.mark.parametrize("jobs_per_department", [[[1]], [[1, 2]] * 3, [[1], [1, 1], [2], [2, 2, 2, 3]]])
@@ -102,7 +103,8 @@ def test_suggestions_for_held_out_hires_are_good_and_know_how_good(extract):
 
 
 def test_suggestions_use_job_and_time_and_cover_unseen_ones(spark):
-    stored = [hire(1, "2019-01-01", 10, 1)] * 6 + [hire(1, "2021-01-01", 20, 1)] * 3 + [hire(1, "2021-01-01", 30, 2)] * 4
+    stored = [hire(1, "2019-01-01", 10, 1)] * 6 + [hire(1, "2021-01-01", 20, 1)] * 3
+    stored += [hire(1, "2021-01-01", 30, 2)] * 4
     texts = [
         "1,Ana,2019-02-01,,1",
         "2,Ana,2021-02-01,NA,1",

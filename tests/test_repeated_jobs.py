@@ -85,10 +85,11 @@ def test_repaired_hires_load_once_although_the_job_stops_after_appending(spark,
     split_delivery(side_files, HIRES, checked(spark, ["1;Ana;2021-01-01;1;1", "2,,2021-01-01,1,1"]))
     with pytest.raises(Stop):
         load_repaired_hires(warehouse, StoppingSideFiles(spark, side_files.root))
+    side_files.write_rejected(HIRES, checked(spark, ["3,Cy,2021-01-01,1,1,"]), keep_earlier=True)
 
     for _ in range(2):
         load_repaired_hires(warehouse, side_files)
-        assert column(warehouse.read(HIRES), "id") == [1]
+        assert column(warehouse.read(HIRES), "id") == [1, 3]
         assert column(side_files.read_rejected(HIRES), "raw_text") == ["2,,2021-01-01,1,1"]
 
 
@@ -114,7 +115,7 @@ def test_upsert_rewrites_only_the_years_it_touches_and_can_be_repeated(spark, wa
 
 def test_new_ids_are_inserted_once_and_repeated_rows_removed_once(spark, warehouse, side_files):
     warehouse.append(HIRES, frame(spark, HIRES, [hire(7), hire(7), hire(7, name="ana")]))
-    delivery = checked(spark, ["007,Bo,2021-01-01,1,1", "8,,2021-01-01,1,1", "8,Cy,2021-01-01,1,1", "8,Di,2021-01-01,1,1"])
+    delivery = checked(spark, [f"{start},2021-01-01,1,1" for start in ("007,Bo", "8,", "8,Cy", "8,Di")])
 
     assert [merge.insert_new_ids(warehouse, side_files, HIRES, delivery) for _ in range(2)] == [1, 0]
     assert [merge.remove_repeated_rows(warehouse, HIRES) for _ in range(2)] == [1, 0]

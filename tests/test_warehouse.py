@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from dataclasses import replace
 from pathlib import Path
 
@@ -9,6 +10,7 @@ import pytest
 
 from hireledger.jobs.load import load_clean_files
 from hireledger.jobs.merge import compact
+from hireledger.sources.batches import ConcurrentWriteError
 from hireledger.sources.json_reports import JsonReports
 from hireledger.sources.warehouse import MissingTableError, Warehouse
 from hireledger.tables import HIRES, JOBS
@@ -35,14 +37,23 @@ def test_tables_are_created_once_and_can_be_dropped(spark, warehouse):
     assert column(warehouse.read(JOBS), "id") == [2]
 
 
-def test_labelled_write_happens_once_even_after_the_table_was_rewritten(spark, warehouse):
-    assert warehouse.append(JOBS, jobs(spark, 1, 2), "monday") == 2
+@pytest.mark.parametrize("label", ["monday", "../run_1 at 2021-01-01T00:00:00+00:00*"])
+def test_labelled_write_happens_once_even_after_the_table_was_rewritten(spark, warehouse, label):
+    assert warehouse.append(JOBS, jobs(spark, 1, 2), label) == 2
     compact(warehouse, JOBS)
 
-    assert warehouse.append(JOBS, jobs(spark, 3), "monday") == 2
+    assert warehouse.append(JOBS, jobs(spark, 3), label) == 2
     assert column(warehouse.read(JOBS), "id") == [1, 2]
-    with pytest.raises(ValueError, match="ASCII letters"):
-        warehouse.append(JOBS, jobs(spark, 3), "../tuesday")
+
+
+def test_overlapping_write_fails_instead_of_hiding_rows(spark, warehouse):
+    appending = warehouse.stage(JOBS, jobs(spark, 1))
+    replacing = warehouse.stage(JOBS, jobs(spark, 2), replace=True)
+    appending.commit()
+
+    with pytest.raises(ConcurrentWriteError):
+        replacing.commit()
+    assert column(warehouse.read(JOBS), "id") == [1]
 
 
 @pytest.mark.parametrize("write", [Warehouse.append, Warehouse.replace])
@@ -91,16 +102,14 @@ def test_years_are_replaced_alone_also_by_nothing(spark, warehouse, tmp_path, ad
 def test_reading_a_year_prunes_partitions(spark, warehouse):
     warehouse.append(HIRES, frame(spark, HIRES, [hire(1, "2020-01-01"), hire(2, "2021-01-01")]))
 
-    partition_filters = next(line for line in plan_of(warehouse.read(HIRES, [2021])).splitlines() if "PartitionF" in line)
-
-    assert "= 2021" in partition_filters
+    assert re.search(r"PartitionFilters: .*= 2021", plan_of(warehouse.read(HIRES, [2021])))
 
 
 def test_clean_files_load_by_position_under_any_header(warehouse, tmp_path):
     folder = write_files(
         tmp_path / "foreign",
         {
-            "a.csv": "job_id|x|y|z|id\n1|NA|2021-03-14T02:30:00|2|3\n",
+            "a.csv": "job_id|x|y|z|id\n1|NA|03/14/2021 02:30:00|2|3\n",
             "b.csv": 'a|b|c|d|e\n4||2021-01-01 00:00:00.000001|5|6\n7|" a|""b""\n"|2021-01-02T10:00:00Z|8|9\n',
         },
     )
