@@ -72,6 +72,7 @@ def load_checked(
     label = run_label("load", run_id)
     if receipt := warehouse.receipt(table, label):
         return Outcome(table.name, Status.ALREADY_DONE, receipt)
+    warehouse.create(table)
     with parsed_once(checked) as parsed:
         counts, draft = side_by_side(
             warehouse.spark,
@@ -100,9 +101,16 @@ def split_delivery(side_files: SideFiles, table: Table, checked: DataFrame) -> d
     return {"records": records, "rejected": rejects, "too_long": clean["too_long"]}
 
 
-def load_clean_files(warehouse: Warehouse, table: Table, paths: str | list[str], run_id: str | None = None) -> int:
+def load_clean_files(
+    warehouse: Warehouse,
+    table: Table,
+    paths: str | list[str],
+    *,
+    quoted_line_breaks: bool = True,
+    run_id: str | None = None,
+) -> int:
     """Append pipe-delimited files that are known to be clean. Returns the number of rows."""
-    rows = cut_text(read_delimited(warehouse.spark, paths, table), table)
+    rows = cut_text(read_delimited(warehouse.spark, paths, table, quoted_line_breaks), table)
     return warehouse.append(table, rows, run_label("load-clean", run_id))
 
 

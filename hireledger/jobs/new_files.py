@@ -80,7 +80,7 @@ def _log_entries(files: DataFrame, checked: DataFrame, run_no: int) -> DataFrame
 
 
 def _taken_files(table: Table) -> Table:
-    return Table.of(f"{table.name}_taken_files", file_name="string")
+    return Table.of(f"{table.name}_taken_files", file_name="string", arrived_at="timestamp_ntz")
 
 
 def _label(run_no: int) -> str:

@@ -16,8 +16,8 @@ from hireledger.jobs.backup import changes_name
 from hireledger.jobs.outcomes import Outcome, Status, run_label
 from hireledger.operators.backup_form import split_restorable
 from hireledger.operators.comparison import apply_differences
-from hireledger.operators.validation import accepted, check_records, rejected
-from hireledger.scaling.parallel import for_each, side_by_side
+from hireledger.operators.validation import accepted, check_records, parsed_once, rejected
+from hireledger.scaling.parallel import for_each
 from hireledger.sources.backups import BackupStore
 from hireledger.sources.side_files import SideFiles
 from hireledger.sources.warehouse import Warehouse
@@ -95,13 +95,10 @@ def restore_and_replay(
         return Outcome(table.name, Status.NO_BACKUP)
     rows, set_aside = split_restorable(backup.records, table)
     later = f"delivered_at >= {time_literal(backed_up_at)} AND delivered_at < {time_literal(recover_to)}"
-    checked = check_records(records.where(later), table)
-    rows = rows.union(accepted(checked, table).selectExpr(*table.columns))
-    outcome, rejects = side_by_side(
-        warehouse.spark,
-        lambda: _replace(warehouse, side_files, table, rows, set_aside),
-        lambda: side_files.write_rejected(table, rejected(checked)),
-    )
+    with parsed_once(check_records(records.where(later), table)) as parsed:
+        replayed = accepted(parsed.frame, table).selectExpr(*table.columns)
+        rejects = side_files.write_rejected(table, rejected(parsed.frame))
+        outcome = _replace(warehouse, side_files, table, rows.union(replayed), set_aside)
     return Outcome(table.name, outcome.status, outcome.counts | {"rejected": rejects})
 
 

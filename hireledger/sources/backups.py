@@ -9,7 +9,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.scaling.measures import write_measured
-from hireledger.sources.batches import BatchFolder, Gate
+from hireledger.sources.batches import BatchFolder, Gate, Mode
 from hireledger.sources.locations import Location
 from hireledger.tables import require_identifier
 
@@ -65,7 +65,7 @@ class BackupStore:
 
     def write(self, name: str, records: DataFrame, label: str | None = None, **notes: Any) -> int:
         """Write the records as the backup of table ``name``. Returns their number."""
-        draft = self.folder(name).begin(replaces=True, label=label)
+        draft = self.folder(name).begin(Mode.REPLACE, label)
         schema = json.dumps(avro_schema(name, records))
         measured = write_measured(records, lambda writer: writer.save(draft.path, AVRO_FORMAT, avroSchema=schema))
         return draft.commit(**measured, bytes=self._bytes_in(draft.path), **notes)["rows"]

@@ -20,30 +20,39 @@ import re
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
+from enum import Enum
 from typing import Any
 
 from pyspark.sql import SparkSession
 
 from hireledger.sources.locations import Location
 
-_NAME = re.compile(r"_?batch=(\d+)\.(append|replace)\.([\w-]+)(\.done)?")
+_NAME = re.compile(r"_?batch=(\d+)\.(append|replace|patch)\.([\w-]+)(\.done)?")
 
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the output while this one was writing."""
 
 
+class Mode(str, Enum):
+    """What a batch does to the earlier ones: adds to them, replaces them, or replaces the part it notes."""
+
+    APPEND = "append"
+    REPLACE = "replace"
+    PATCH = "patch"
+
+
 @dataclass(frozen=True, order=True)
 class Batch:
     """One write. Its label names the run or delivery it came from, so a restart can recognise it."""
 
     number: int
-    replaces: bool
+    mode: Mode
     label: str
 
     @property
     def name(self) -> str:
-        return f"{self.number:06d}.{'replace' if self.replaces else 'append'}.{self.label}"
+        return f"{self.number:06d}.{self.mode.value}.{self.label}"
 
 
 @dataclass
@@ -87,9 +96,9 @@ class BatchFolder:
         return sorted(batch for batch, is_marker in self._entries() if is_marker)
 
     def current(self) -> list[Batch]:
-        """The batches that make up the output: the last replacement and the appends since."""
+        """The batches that make up the output: the last replacement and all since."""
         history = self.history()
-        return history[max((at for at, batch in enumerate(history) if batch.replaces), default=0) :]
+        return history[max((at for at, batch in enumerate(history) if batch.mode is Mode.REPLACE), default=0) :]
 
     def notes_of(self, batch: Batch) -> dict[str, Any]:
         return json.loads(self.marker_of(batch).read_text())
@@ -100,12 +109,12 @@ class BatchFolder:
             return None
         return next((self.notes_of(batch) for batch in self.history() if batch.label == _path_safe(label)), None)
 
-    def begin(self, replaces: bool, label: str | None = None) -> Draft:
+    def begin(self, mode: Mode, label: str | None = None) -> Draft:
         """Name the next batch. The caller writes to its path, then commits it."""
         entries = self._entries()
         number = 1 + max((batch.number for batch, _ in entries), default=0)
         history = sorted(batch for batch, is_marker in entries if is_marker)
-        return Draft(self, Batch(number, replaces, _path_safe(label or uuid.uuid4().hex)), history)
+        return Draft(self, Batch(number, mode, _path_safe(label or uuid.uuid4().hex)), history)
 
     def unused_paths(self) -> list[str]:
         """Folders of replaced batches and abandoned attempts, which a retention policy may expire."""
@@ -122,7 +131,7 @@ class BatchFolder:
 
     def _entries(self) -> list[tuple[Batch, bool]]:
         matches = filter(None, map(_NAME.fullmatch, self.location.names()))
-        return [(Batch(int(m[1]), m[2] == "replace", m[3]), bool(m[4])) for m in matches]
+        return [(Batch(int(m[1]), Mode(m[2]), m[3]), bool(m[4])) for m in matches]
 
 
 def _path_safe(label: str) -> str:

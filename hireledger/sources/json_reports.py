@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.functions.sql import text_literal
 from hireledger.scaling.measures import write_measured
-from hireledger.sources.batches import BatchFolder
+from hireledger.sources.batches import BatchFolder, Mode
 
 # Small enough for a client to fetch one file as one page, and for a task to read it as one value.
 OBJECTS_PER_FILE = 50_000
@@ -27,7 +27,7 @@ class JsonReports:
 
     def write(self, name: str, ordered_rows: DataFrame) -> int:
         """Replace the report with one flat object per row; no rows give an empty file."""
-        draft = self.folder(name).begin(replaces=True)
+        draft = self.folder(name).begin(Mode.REPLACE)
         options = {"ignoreNullFields": False, "maxRecordsPerFile": self.objects_per_file}
         measured = write_measured(ordered_rows, lambda writer: writer.save(draft.path, "json", **options))
         return draft.commit(**measured)["rows"]
@@ -48,6 +48,7 @@ class JsonReports:
             "int(regexp_extract(_metadata.file_name, '-c([0-9]+)[.]')) AS page",
             r"array_remove(split(value, '\n'), '') AS objects",
         )
+        # The window sees one count per file, never the objects.
         in_order = "PARTITION BY folder ORDER BY task, page"
         starts = files.selectExpr("folder", "task", "page", "size(objects) AS held").selectExpr(
             "task", "page", f"1 + sum(held) OVER ({in_order}) - held AS first_row_no"

@@ -16,7 +16,7 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, SparkSession
 
-from hireledger.functions.sql import exprs, text_literal
+from hireledger.functions.sql import exprs
 from hireledger.functions.times import utc_wall_clock
 from hireledger.scaling.joins import lookup_join
 from hireledger.sources.csv_files import records_from_lines
@@ -31,7 +31,7 @@ class Delivery(Protocol):
         """One row per delivered file: ``file_name`` and ``arrived_at``."""
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
-        """The records of all files, or of those whose ``file_name`` is in ``files``."""
+        """The records of all files, or only of ``files``, which are some of the rows of ``files()``."""
 
 
 @dataclass(frozen=True)
@@ -44,9 +44,7 @@ class CollectedRecords:
         return self.frame.groupBy("file_name").agg(*exprs("min(delivered_at) AS arrived_at"))
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
-        if files is None:
-            return self.frame
-        return lookup_join(self.frame, files.selectExpr("file_name"), "file_name", "left_semi")
+        return _of_files(_since_first_of(self.frame, files), files)
 
 
 @dataclass(frozen=True)
@@ -75,12 +73,7 @@ class CsvFiles:
             "_metadata.file_block_start AS block_start",
             "value AS text",
         )
-        if files is not None:
-            # Spark plans a scan from its own list of these files, and drops from that list the ones
-            # that a literal filter excludes. A join would open every file ever delivered.
-            names = ", ".join(text_literal(row.file_name) for row in files.select("file_name").collect())
-            lines = lines.where(f"file_name IN ({names})" if names else "false")
-        return records_from_lines(lines)
+        return _of_files(records_from_lines(_since_first_of(lines, files)), files)
 
     def _scan(self, file_format: str) -> DataFrame:
         return self.root.spark.read.load(
@@ -120,3 +113,15 @@ class LandingFolder:
         own_folder = root / table.name
         files = CsvFiles(own_folder) if own_folder.exists() else CsvFiles(root, f"{table.name}.{{csv,csv.gz}}")
         return files if files.any_exist() else None
+
+
+def _since_first_of(rows: DataFrame, files: DataFrame | None) -> DataFrame:
+    """Leave out what came before any of the files. Unlike a join, a literal keeps the scan from reading it."""
+    if files is None:
+        return rows
+    first = files.selectExpr("CAST(min(arrived_at) AS string)").first()[0]
+    return rows.where(f"delivered_at >= TIMESTAMP_NTZ '{first}'" if first else "false")
+
+
+def _of_files(records: DataFrame, files: DataFrame | None) -> DataFrame:
+    return records if files is None else lookup_join(records, files.selectExpr("file_name"), "file_name", "left_semi")

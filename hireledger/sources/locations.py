@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import uuid
 
+from py4j.java_gateway import JavaClass
 from pyspark.sql import SparkSession
 
 
@@ -13,7 +14,7 @@ class Location:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.spark = spark
         self.path = path
-        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+        self._path = self._java("org.apache.hadoop.fs.Path")(path)
         self._files = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> Location:
@@ -30,7 +31,12 @@ class Location:
         """The names of what the folder holds; none if it does not exist."""
         if not self.exists():
             return []
-        return [status.getPath().getName() for status in self._files.listStatus(self._path)]
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
+        if not paths:
+            return []
+        # Fetched as one text, "{path,path}", because each call into the JVM takes up to a millisecond.
+        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
+        return [entry[:-1] for entry in listed.split(f"{paths[0].getParent().toString()}/")[1:]]
 
     def size_of(self, pattern: str) -> int:
         """The bytes in the folder's files that match a glob pattern."""
@@ -54,6 +60,9 @@ class Location:
         if self.exists() or not self._files.rename(unfinished._path, self._path):
             raise FileExistsError(f"could not create {self.path}")
 
+    def _java(self, class_name: str) -> JavaClass:
+        return getattr(self.spark._jvm, class_name)
+
 
 class TemporaryFolder:
     """A new, uniquely named folder below ``parent``, which lasts until the application ends at most."""

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.functions.times import parse_delivered_time
 from hireledger.scaling.measures import write_measured
-from hireledger.sources.batches import Batch, BatchFolder
+from hireledger.sources.batches import Batch, BatchFolder, Mode
 from hireledger.tables import RECORDS, Field, Table
 
 REJECTED_RECORDS = RECORDS.extended("rejected_records", reason="string")
@@ -49,7 +49,7 @@ class SideFiles:
     ) -> int:
         """Replace the table's rejected records, or add to them. Returns the number written."""
         as_text = records.selectExpr(*(f"CAST({c} AS string) AS {c}" for c in REJECTED_RECORDS.columns))
-        return self._write("rejected", table, as_text, not keep_earlier, label)["rows"]
+        return self._write("rejected", table, as_text, Mode.APPEND if keep_earlier else Mode.REPLACE, label)["rows"]
 
     def rejected_batches(self, table: Table) -> list[Batch]:
         """The writes that make up the table's rejected records, oldest first."""
@@ -80,14 +80,14 @@ class SideFiles:
         kind: str,
         table: Table,
         frame: DataFrame,
-        replaces: bool = True,
+        mode: Mode = Mode.REPLACE,
         label: str | None = None,
         aggregates: dict[str, str] | None = None,
     ) -> dict[str, Any]:
         folder = self.folder(kind, table)
         if receipt := folder.receipt(label):
             return receipt
-        draft = folder.begin(replaces, label)
+        draft = folder.begin(mode, label)
         options = {"maxRecordsPerFile": _MOST_RECORDS_PER_FILE, **_DIALECT}
         measured = write_measured(
             frame, lambda writer: writer.options(**options).csv(draft.path), **(aggregates or {})
@@ -95,15 +95,20 @@ class SideFiles:
         return draft.commit(**measured)
 
 
-def read_delimited(spark: SparkSession, paths: str | list[str], table: Table) -> DataFrame:
+def read_delimited(
+    spark: SparkSession, paths: str | list[str], table: Table, quoted_line_breaks: bool = True
+) -> DataFrame:
     """Read pipe-delimited files as the table's rows, by position, whatever their header says.
 
     Such files hold no nulls: an empty text field is empty text, and a row that does not fit the
     table fails the read instead of loading half empty.
+
+    Args:
+        quoted_line_breaks: Turn this off for a very large file that has none, so that many tasks can read it.
     """
     # Times are read as text first, because files from elsewhere may spell them as they were delivered.
     ddl = ", ".join(f"{f.name} {'string' if f.type == 'timestamp_ntz' else f.type}" for f in table.fields)
-    rows = spark.read.csv(paths, ddl, multiLine=True, mode="FAILFAST", **_DIALECT)
+    rows = spark.read.csv(paths, ddl, multiLine=quoted_line_breaks, mode="FAILFAST", **_DIALECT)
     return rows.selectExpr(*(f"{_required_value(field)} AS {field.name}" for field in table.fields))
 
 

@@ -10,7 +10,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.scaling.measures import write_measured
-from hireledger.sources.batches import Batch, BatchFolder, Draft, Gate
+from hireledger.sources.batches import Batch, BatchFolder, Draft, Gate, Mode
 from hireledger.tables import Table
 
 _YEAR = "stored_year"
@@ -37,33 +37,33 @@ class Warehouse:
 
     def exists(self, table: Table) -> bool:
         folder = self.folder(table)
-        history = folder.history()
-        return bool(history) and "dropped" not in folder.notes_of(history[-1])
+        return _is_live(folder, folder.current())
 
     def create(self, table: Table) -> None:
         """Create the table, empty, if it is absent."""
         if not self.exists(table):
-            self.folder(table).begin(replaces=False).commit(rows=0)
+            self.folder(table).begin(Mode.REPLACE).commit(rows=0)
 
     def adopt(self, table: Table, path: str) -> None:
         """Make existing Parquet files the table's contents. They are neither copied nor ever changed."""
-        self.folder(table).begin(replaces=True).commit(adopted=path)
+        self.folder(table).begin(Mode.REPLACE).commit(adopted=path)
 
     def drop(self, table: Table) -> None:
         """Make the table absent, if it exists."""
         if self.exists(table):
-            self.folder(table).begin(replaces=True).commit(dropped=True)
+            self.folder(table).begin(Mode.REPLACE).commit(dropped=True)
 
     def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
         """The table's rows as of now, unaffected by later writes; with ``years``, only those partitions."""
         folder = self.folder(table)
-        batches = {batch: folder.notes_of(batch) for batch in folder.current()}
-        if not batches or "dropped" in batches[max(batches)]:
+        batches = folder.current()
+        if not _is_live(folder, batches):
             raise MissingTableError(f"table {table.name} does not exist in {self.root}")
         rows = self._scan(table, folder, batches)
 
         # These filters name partition folders, so Spark does not open the files that they exclude.
-        replaced_in = {year: batch.number for batch, notes in batches.items() for year in notes.get("years", ())}
+        patches = [batch for batch in batches if batch.mode is Mode.PATCH]
+        replaced_in = {year: patch.number for patch in patches for year in folder.notes_of(patch)["years"]}
         if replaced_in:
             first_valid = " ".join(f"WHEN {year} THEN {number}" for year, number in replaced_in.items())
             rows = rows.where(f"int(substring_index(batch, '.', 1)) >= CASE {_YEAR} {first_valid} ELSE 0 END")
@@ -93,8 +93,9 @@ class Warehouse:
         years: Collection[int] | None = None,
     ) -> Draft:
         """Write rows, matched to columns by name, that take effect when the draft is committed."""
-        draft = self.folder(table).begin(replace and years is None, label)
-        if replace and years is not None:
+        mode = Mode.APPEND if not replace else Mode.REPLACE if years is None else Mode.PATCH
+        draft = self.folder(table).begin(mode, label)
+        if mode is Mode.PATCH:
             _require_years(table)
             draft.notes["years"] = sorted(years)
         rows = rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in table.fields))
@@ -108,23 +109,26 @@ class Warehouse:
         """What the finished write with this label noted, such as its ``rows``; otherwise ``None``."""
         return None if label is None else self.folder(table).receipt(label)
 
-    def _scan(self, table: Table, folder: BatchFolder, batches: dict[Batch, dict[str, Any]]) -> DataFrame:
+    def _scan(self, table: Table, folder: BatchFolder, batches: list[Batch]) -> DataFrame:
         """All rows of the batches, each with the name of its ``batch`` and the year it is stored under."""
         ddl = f"{table.ddl}, batch string, {_YEAR} int"
-        scans = [
-            self.spark.read.schema(table.ddl)
-            .parquet(notes["adopted"])
-            .selectExpr("*", f"'{batch.name}' AS batch", f"int({table.year or 'NULL'}) AS {_YEAR}")
-            for batch, notes in batches.items()
-            if "adopted" in notes
-        ]
-        if written := [folder.path_of(batch) for batch, notes in batches.items() if notes.get("rows")]:
+        start = folder.notes_of(batches[0])
+        scans = []
+        if "adopted" in start:
+            origin = [f"'{batches[0].name}' AS batch", f"int({table.year or 'NULL'}) AS {_YEAR}"]
+            scans.append(self.spark.read.schema(table.ddl).parquet(start["adopted"]).selectExpr("*", *origin))
+        # Creating, adopting and dropping write no files of their own.
+        if written := [folder.path_of(batch) for batch in (batches if start.get("rows") else batches[1:])]:
             scans.append(self.spark.read.schema(ddl).option("basePath", folder.location.path).parquet(*written))
         if not scans:
             return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{ddl}>>))")
         return reduce(DataFrame.unionByName, scans)
 
 
+def _is_live(folder: BatchFolder, batches: list[Batch]) -> bool:
+    return bool(batches) and "dropped" not in folder.notes_of(batches[-1])
+
+
 def _require_years(table: Table) -> None:
     if not table.year:
         raise ValueError(f"table {table.name} is not stored by year")

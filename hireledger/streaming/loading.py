@@ -43,12 +43,12 @@ def load_distinct_hires(records: DataFrame, warehouse: Warehouse, target: Table
     hire, and these are equal only in the first.
     """
 
-    def store(first_copies: DataFrame, label: str) -> None:
+    def store(new_hires: DataFrame, label: str) -> None:
         if warehouse.receipt(target, label):
             # A repeated batch must still be computed, as that is what saves the stream's state.
-            first_copies.count()
+            new_hires.count()
         else:
-            warehouse.append(target, first_copies, label)
+            warehouse.append(target, new_hires, label)
 
     first_copies = (
         accepted(check_records(records, HIRES), HIRES)

@@ -85,14 +85,18 @@ def test_line_ends_byte_order_marks_compression_and_odd_paths(spark, tmp_path):
     ]
 
 
-def test_files_that_are_not_asked_for_are_not_opened(spark, tmp_path):
-    write_files(tmp_path, {"it's new/jobs.csv": "1,Clerk\n", "old/jobs.csv.gz": "not compressed, so unreadable"})
+def test_only_the_files_asked_for_are_returned_and_older_ones_are_not_opened(spark, tmp_path):
+    write_files(
+        tmp_path,
+        {"it's new/jobs.csv": "1,Clerk\n", "newer/jobs.csv": "2,Cook\n", "old/jobs.csv.gz": "not gzip, so unreadable"},
+    )
     arrival = at("2021-03-14 02:30:00")
     os.utime(tmp_path / "it's new/jobs.csv", (0, arrival.replace(tzinfo=timezone.utc).timestamp()))
+    os.utime(tmp_path / "old/jobs.csv.gz", (0, arrival.replace(tzinfo=timezone.utc).timestamp() - 1))
     files = LandingFolder(spark, str(tmp_path)).delivery(JOBS).files()
-    new = files.where("file_name <> 'old/jobs.csv.gz'")
+    new = files.where("file_name LIKE 'it%'")
 
-    assert column(files, "file_name") == ["it's new/jobs.csv", "old/jobs.csv.gz"]
+    assert column(files, "file_name") == ["it's new/jobs.csv", "newer/jobs.csv", "old/jobs.csv.gz"]
     assert column(new, "arrived_at") == [arrival]
     assert delivered(spark, tmp_path, new) == [("it's new/jobs.csv", "1,Clerk")]
     assert delivered(spark, tmp_path, files.where("false")) == []

@@ -5,7 +5,9 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark import TaskContext
 
+from hireledger.jobs.load import load_checked
 from hireledger.operators.validation import accepted, check_records
 from hireledger.plans import deliveries, integrity, reporting
 from hireledger.scaling.checkpoints import checkpoint
@@ -13,7 +15,7 @@ from hireledger.scaling.joins import BROADCAST_LIMIT_SETTING, lookup_join
 from hireledger.scaling.ordering import with_total_before
 from hireledger.scaling.parallel import side_by_side
 from hireledger.sources.extract import Extract
-from hireledger.tables import HIRES
+from hireledger.tables import HIRES, JOBS
 from tests.support import Stop, bag, plan_of, rows
 
 
@@ -110,6 +112,27 @@ def test_checkpoints_are_measured_and_written_to_the_configured_folder(spark):
     assert (written.rows, written.size, written.aggregates) == (5, 5 * 32 + 20, {"largest": 4})
 
 
+def test_tasks_that_are_lost_midway_change_neither_rows_nor_counts(spark, warehouse, side_files):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    records = spark.range(0, 60_000, 1, 3).selectExpr(
+        "id AS record_id",
+        "'jobs.csv' AS file_name",
+        "TIMESTAMP_NTZ '2021-01-01' AS delivered_at",
+        "concat(id, if(id < 100, ',', ',Clerk')) AS raw_text",
+    )
+    checked = check_records(records.mapInArrow(lose_first_attempt, records.schema), JOBS)
+
+    outcome = load_checked(warehouse, side_files, JOBS, checked)
+
+    assert outcome.counts == {"records": 60_000, "rejected": 100, "rows": 59_900, "too_long": 0}
+    assert warehouse.append(JOBS, accepted(checked, JOBS)) == 59_900
+    assert warehouse.read(JOBS).count() == 2 * 59_900
+
+
 def test_running_total_spans_partitions(spark, configure):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
 
