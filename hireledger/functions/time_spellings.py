@@ -39,7 +39,9 @@ _CLOCK = text_literal(
 )
 _COMPACT_TIME = text_literal(r"\A([0-9]{4})([0-9]{2})([0-9]{2})[t ]?([0-9]{2})([0-9]{2})([0-9]{2})(?![0-9])")
 _COMPACT_DATE = text_literal(r"\A([0-9]{4})([0-9]{2})([0-9]{2})(?![0-9])")
-_NUMERIC_DATE = text_literal(r"\A[^0-9]*+([0-9]{1,2}([ ./-])[0-9]{1,2}[ ./-][0-9]{2,4})")
+_NUMERIC_DATE = text_literal(
+    r"\A[^0-9]*+(?:[0-9]{1,2}:[0-9:.]++[^0-9]*+)?([0-9]{1,2}([ ./-])[0-9]{1,2}[ ./-][0-9]{2,4})"
+)
 
 
 def with_separators(text: str) -> str:
@@ -48,7 +50,7 @@ def with_separators(text: str) -> str:
 
 
 def numeric_date(text: str) -> str:
-    """The date, if the text starts with one whose day and month are both numbers; otherwise empty."""
+    """The date, if its day and month are both numbers and precede the year; otherwise empty."""
     return f"regexp_extract({text}, {_NUMERIC_DATE}, 1)"
 
 

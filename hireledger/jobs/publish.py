@@ -1,42 +1,34 @@
-"""Publishing the reports as JSON, and keeping them as tables."""
+"""Handing results to their consumers: the two reports as JSON, and the tables as SQL views."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
-
 from hireledger.operators import reports
 from hireledger.operators.backup_form import with_backup_names
-from hireledger.operators.history import name_history
 from hireledger.operators.reports import REPORT_YEAR
 from hireledger.scaling.parallel import for_each
 from hireledger.sources.json_reports import JsonReports
 from hireledger.sources.warehouse import Warehouse
-from hireledger.tables import DEPARTMENTS, HIRES, HIRING_TABLES, JOBS, Lookup, Table
-
-# The keys that the reports' consumers expect in the JSON objects, with their types.
-JSON_KEYS = {
-    "hires_by_quarter": Table.of(
-        "hires_by_quarter", departament="string", job="string", Q1="bigint", Q2="bigint", Q3="bigint", Q4="bigint"
-    ),
-    "departments_above_mean": Table.of("departments_above_mean", id="bigint", department="string", hired="bigint"),
-}
-
-_QUARTERLY_COLUMNS = {"department": "string", "job": "string"} | dict.fromkeys(reports.QUARTERS, "bigint")
+from hireledger.tables import DEPARTMENTS, HIRES, HIRING_TABLES, JOBS, Table
 
-QUARTERLY_REPORTS = Table.of("hires_by_quarter", hire_year="int", **_QUARTERLY_COLUMNS).stored_by("hire_year")
+# The published reports, with the JSON keys as their consumers spell them.
+QUARTERLY_JSON = Table.of(
+    "hires_by_quarter", departament="string", job="string", Q1="bigint", Q2="bigint", Q3="bigint", Q4="bigint"
+)
+ABOVE_MEAN_JSON = Table.of("departments_above_mean", id="bigint", department="string", hired="bigint")
 
 
 def publish_reports(warehouse: Warehouse, output: JsonReports, year: int = REPORT_YEAR) -> dict[str, int]:
     """Replace both published reports with those of the year. Returns each one's number of rows."""
     hires, departments = warehouse.read(HIRES, [year]), warehouse.read(DEPARTMENTS)
     frames = {
-        "hires_by_quarter": reports.hires_by_quarter(hires, departments, warehouse.read(JOBS), year),
-        "departments_above_mean": reports.departments_above_mean(hires, departments, year),
+        QUARTERLY_JSON: reports.hires_by_quarter(hires, departments, warehouse.read(JOBS), year),
+        ABOVE_MEAN_JSON: reports.departments_above_mean(hires, departments, year),
     }
-    counts = for_each(
-        warehouse.spark, lambda name: output.write(name, frames[name].toDF(*JSON_KEYS[name].columns)), frames
-    )
-    return dict(zip(frames, counts))
+
+    def publish(report: Table) -> tuple[str, int]:
+        return report.name, output.write(report.name, frames[report].toDF(*report.columns))
+
+    return dict(for_each(warehouse.spark, publish, frames))
 
 
 def register_views(warehouse: Warehouse, backup_names: bool = False) -> None:
@@ -48,58 +40,3 @@ def register_views(warehouse: Warehouse, backup_names: bool = False) -> None:
     for table in filter(warehouse.exists, HIRING_TABLES):
         rows = warehouse.read(table)
         (with_backup_names(rows, table) if backup_names else rows).createOrReplaceTempView(table.name)
-
-
-def store_quarterly_reports(warehouse: Warehouse, years: list[int] | None = None) -> int:
-    """Rebuild the stored quarterly reports of every year, or only those of ``years``."""
-    rows = reports.quarterly_counts_by_year(
-        warehouse.read(HIRES, years), warehouse.read(DEPARTMENTS), warehouse.read(JOBS)
-    )
-    return warehouse.replace(QUARTERLY_REPORTS, rows, years=years)
-
-
-def running_report(year: int = REPORT_YEAR) -> Table:
-    """A year's quarterly report as kept current; ``added`` is what the last delivery contributed."""
-    return Table.of(f"hires_by_quarter_{year:d}", **_QUARTERLY_COLUMNS, added="bigint")
-
-
-def start_running_report(warehouse: Warehouse, year: int = REPORT_YEAR) -> int:
-    """Count the stored hires once, as the starting point for ``refresh_running_report``."""
-    counts = _quarterly_counts(warehouse, warehouse.read(HIRES, [year]), year)
-    return warehouse.replace(running_report(year), counts.selectExpr("*", "0L AS added"))
-
-
-def refresh_running_report(
-    warehouse: Warehouse, new_hires: DataFrame, delivery_id: str, year: int = REPORT_YEAR
-) -> int:
-    """Add a delivery's hires to the running report, without reading the stored hires.
-
-    A ``delivery_id`` that has been applied before changes nothing.
-    """
-    table = running_report(year)
-    if receipt := warehouse.receipt(table, delivery_id):
-        return receipt["rows"]
-    warehouse.create(table)
-    total = reports.add_quarterly_counts(warehouse.read(table), _quarterly_counts(warehouse, new_hires, year))
-    return warehouse.replace(table, total, delivery_id)
-
-
-def history_table(lookup: Lookup) -> Table:
-    """The table with every name that the lookup's ids have had."""
-    return Table.of(
-        f"{lookup.table.name}_history",
-        id="bigint",
-        version_no="int",
-        name="string",
-        valid_from="timestamp_ntz",
-        valid_to="timestamp_ntz",
-    )
-
-
-def store_name_history(warehouse: Warehouse, lookup: Lookup, accepted_records: DataFrame) -> int:
-    """Rebuild the lookup's name history from all its accepted records. Returns the number of versions."""
-    return warehouse.replace(history_table(lookup), name_history(accepted_records, lookup.name_column))
-
-
-def _quarterly_counts(warehouse: Warehouse, hires: DataFrame, year: int) -> DataFrame:
-    return reports.quarterly_counts(hires, warehouse.read(DEPARTMENTS), warehouse.read(JOBS), year)

@@ -6,9 +6,10 @@ from collections.abc import Collection
 
 from pyspark.sql import DataFrame
 
+from hireledger.errors import DamagedBackupError
 from hireledger.functions.sql import identifier
 from hireledger.functions.times import parse_second_text, to_second_text, utc_wall_clock
-from hireledger.sources.backups import AVRO_STORABLE_TYPES, DamagedBackupError
+from hireledger.sources.backups import AVRO_STORABLE_TYPES
 from hireledger.tables import Field, Table
 
 

@@ -10,6 +10,9 @@ from hireledger.operators.reports import REPORT_YEAR
 from hireledger.scaling.joins import lookup_join
 from hireledger.tables import Lookup
 
+# 2**14 sketch registers: a standard error of about 0.8%, in at most 16 KB per group.
+_SKETCH_BITS = 14
+
 
 def duplicate_ids(rows: DataFrame) -> DataFrame:
     """The ids stored more than once: their ``copies``, and the ``variants`` that differ in some value.
@@ -29,7 +32,7 @@ def orphan_keys(hires: DataFrame, lookup_rows: DataFrame, lookup: Lookup) -> Dat
     """The ids that hires carry but the lookup lacks, with the hires that the reports lose to each."""
     known = lookup_rows.selectExpr(f"id AS {lookup.key}").distinct()
     return (
-        lookup_join(hires, known, lookup.key, "left_anti")
+        lookup_join(hires.selectExpr(lookup.key, "id", "hired_at"), known, lookup.key, "left_anti")
         .groupBy(*exprs(f"{lookup.key} AS missing_id"))
         .agg(
             *exprs(
@@ -88,3 +91,13 @@ def reconcile_reports(
             )
         )
     )
+
+
+def estimated_employees(hires: DataFrame) -> DataFrame:
+    """Per department and year, the exact ``hire_rows`` and an estimate of the distinct ``employees``.
+
+    Only one sketch per group and task is shuffled, where an exact count would shuffle every id.
+    """
+    return hires.groupBy(*exprs("department_id", "year(hired_at) AS hire_year")).agg(
+        *exprs("count(*) AS hire_rows", f"hll_sketch_estimate(hll_sketch_agg(id, {_SKETCH_BITS})) AS employees")
+    )

@@ -8,9 +8,6 @@ from hireledger.functions.sql import exprs
 from hireledger.functions.times import in_years
 from hireledger.operators.reports import REPORT_YEAR
 
-# 2**14 sketch registers: a standard error of about 0.8%, in at most 16 KB per group.
-_SKETCH_BITS = 14
-
 
 def monthly_trend(hires: DataFrame, year: int = REPORT_YEAR) -> DataFrame:
     """Twelve rows per department that hired in the year or the one before, comparing the two."""
@@ -54,13 +51,3 @@ def hiring_spikes(hires: DataFrame, days: int = 28, factor: int = 5, fewest_hire
         .selectExpr("*", f"coalesce(sum(hires) OVER ({before}), 0) AS prior_hires")
         .where(f"hires >= {fewest_hires:d} AND {days:d} * hires > {factor:d} * prior_hires")
     )
-
-
-def estimated_employees(hires: DataFrame) -> DataFrame:
-    """Per department and year, the exact ``hire_rows`` and an estimate of the distinct ``employees``.
-
-    Only one sketch per group and task is shuffled, where an exact count would shuffle every id.
-    """
-    return hires.groupBy(*exprs("department_id", "year(hired_at) AS hire_year")).agg(
-        *exprs("count(*) AS hire_rows", f"hll_sketch_estimate(hll_sketch_agg(id, {_SKETCH_BITS})) AS employees")
-    )

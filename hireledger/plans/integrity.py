@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireledger.operators import integrity, linkage, trends
+from hireledger.operators import integrity, linkage
 from hireledger.plans.workspace import per_table, stacked
 from hireledger.sources.extract import Extract
 from hireledger.tables import HIRES, LOOKUPS
@@ -43,7 +43,7 @@ def report_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_distinct_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows against estimated distinct employees per department and year: how far repeated loads inflate counts."""
-    return trends.estimated_employees(Extract(spark, data_dir).stored(HIRES))
+    return integrity.estimated_employees(Extract(spark, data_dir).stored(HIRES))
 
 
 def link_employee_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -99,7 +99,8 @@ def load_with_reference_check(spark: SparkSession, data_dir: str) -> DataFrame:
     second = holding.admit_hires(space.warehouse)
     return (
         first.where("status = 'loaded'")
-        .union(second)
+        .union(second.where("status = 'released'"))
+        .union(space.warehouse.read(holding.HELD_HIRES).selectExpr("*", "'held'"))
         .selectExpr("record_id", "id", "department_id", "job_id", "status")
     )
 

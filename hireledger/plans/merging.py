@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireledger.jobs import merge, publish
+from hireledger.jobs import derived_tables, merge
 from hireledger.operators.validation import accepted
 from hireledger.plans.workspace import Workspace, per_table, stacked
 from hireledger.scaling.parallel import for_each
@@ -38,8 +38,9 @@ def lookup_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     space = Workspace(spark, data_dir)
 
     def stored_history(lookup: Lookup) -> tuple[str, DataFrame]:
-        publish.store_name_history(space.warehouse, lookup, accepted(space.checked(lookup.table), lookup.table))
-        return lookup.table.name, space.warehouse.read(publish.history_table(lookup))
+        records = accepted(space.checked(lookup.table), lookup.table)
+        derived_tables.store_name_history(space.warehouse, lookup, records)
+        return lookup.table.name, space.warehouse.read(derived_tables.history_table(lookup))
 
     return stacked("table_name", dict(for_each(spark, stored_history, LOOKUPS)))
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireledger.jobs import publish
+from hireledger.jobs import derived_tables, publish
 from hireledger.operators import reports, trends
 from hireledger.plans.workspace import Workspace, stacked
 from hireledger.scaling.parallel import side_by_side
@@ -30,8 +30,8 @@ def publish_reports_json(spark: SparkSession, data_dir: str) -> DataFrame:
     output = JsonReports(spark, f"{space.root}/reports")
     publish.publish_reports(space.warehouse, output)
     objects = {
-        name: output.read(name, keys.ddl).withColumnRenamed("departament", "department")
-        for name, keys in publish.JSON_KEYS.items()
+        report.name: output.read(report.name, report.ddl).withColumnRenamed("departament", "department")
+        for report in (publish.QUARTERLY_JSON, publish.ABOVE_MEAN_JSON)
     }
     quarters = (f"{quarter.upper()} AS {quarter}" for quarter in reports.QUARTERS)
     return stacked("report", objects).selectExpr("report", "row_no", "id", "department", "job", *quarters, "hired")
@@ -51,19 +51,19 @@ def hires_per_department(spark: SparkSession, data_dir: str) -> DataFrame:
 def hires_by_quarter_all_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the quarterly report of every year, one partition each, and return it."""
     warehouse = Workspace(spark, data_dir).with_stored(*HIRING_TABLES).warehouse
-    publish.store_quarterly_reports(warehouse)
-    return warehouse.read(publish.QUARTERLY_REPORTS)
+    derived_tables.store_quarterly_reports(warehouse)
+    return warehouse.read(derived_tables.QUARTERLY_REPORTS)
 
 
 def refresh_quarterly_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the quarterly report, then add the delivery to it. Offering it a second time changes nothing."""
     space = Workspace(spark, data_dir).with_stored(*HIRING_TABLES)
     new_hires, _ = side_by_side(
-        spark, lambda: space.validated(HIRES), lambda: publish.start_running_report(space.warehouse)
+        spark, lambda: space.validated(HIRES), lambda: derived_tables.start_running_report(space.warehouse)
     )
     for _ in range(2):
-        publish.refresh_running_report(space.warehouse, new_hires, delivery_id="extract")
-    return space.warehouse.read(publish.running_report())
+        derived_tables.refresh_running_report(space.warehouse, new_hires, delivery_id="extract")
+    return space.warehouse.read(derived_tables.running_report())
 
 
 def departments_above_mean_all_years(spark: SparkSession, data_dir: str) -> DataFrame:

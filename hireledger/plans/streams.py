@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.functions.sql import time_literal
-from hireledger.jobs.publish import running_report
+from hireledger.jobs.derived_tables import running_report
 from hireledger.plans.workspace import Workspace
 from hireledger.streaming import loading, reports
 from hireledger.streaming.running import Stream, read_arrivals

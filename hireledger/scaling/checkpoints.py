@@ -8,8 +8,8 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hireledger.locations import Location, TemporaryFolder
 from hireledger.scaling.measures import size_in_bytes, write_measured
-from hireledger.sources.locations import Location, TemporaryFolder
 
 
 @dataclass(frozen=True)

@@ -8,9 +8,10 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hireledger.errors import DamagedBackupError
+from hireledger.locations import Location
 from hireledger.scaling.measures import write_measured
 from hireledger.sources.batches import BatchFolder, Gate, Mode
-from hireledger.sources.locations import Location
 from hireledger.tables import require_identifier
 
 # The class name works without the separate package that registers the short name "avro".
@@ -33,10 +34,6 @@ _AVRO_TYPES = {
 AVRO_STORABLE_TYPES = frozenset(_AVRO_TYPES)
 
 
-class DamagedBackupError(RuntimeError):
-    """A backup exists, but does not hold what it should."""
-
-
 @dataclass(frozen=True)
 class Backup:
     """The records of one backup, and what was noted when it was written."""

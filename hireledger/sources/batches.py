@@ -25,15 +25,12 @@ from typing import Any
 
 from pyspark.sql import SparkSession
 
-from hireledger.sources.locations import Location
+from hireledger.errors import ConcurrentWriteError
+from hireledger.locations import Location
 
 _NAME = re.compile(r"_?batch=(\d+)\.(append|replace|patch)\.([\w-]+)(\.done)?")
 
 
-class ConcurrentWriteError(RuntimeError):
-    """Another job changed the output while this one was writing."""
-
-
 class Mode(str, Enum):
     """What a batch does to the earlier ones: adds to them, replaces them, or replaces the part it notes."""
 

@@ -18,9 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.functions.sql import exprs
 from hireledger.functions.times import utc_wall_clock
+from hireledger.locations import Location
 from hireledger.scaling.joins import lookup_join
 from hireledger.sources.csv_files import records_from_lines
-from hireledger.sources.locations import Location
 from hireledger.tables import RECORDS, Table
 
 

@@ -9,6 +9,7 @@ from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
+from hireledger.errors import MissingTableError
 from hireledger.scaling.measures import write_measured
 from hireledger.sources.batches import Batch, BatchFolder, Draft, Gate, Mode
 from hireledger.tables import Table
@@ -16,10 +17,6 @@ from hireledger.tables import Table
 _YEAR = "stored_year"
 
 
-class MissingTableError(LookupError):
-    """The table was never created, or has been dropped."""
-
-
 @dataclass(frozen=True)
 class Warehouse:
     """The tables under ``root``. They need no metastore and outlast the Spark session.

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from hireledger.jobs.publish import refresh_running_report
+from hireledger.jobs.derived_tables import refresh_running_report
 from hireledger.operators.rejects import rejects_per_week
 from hireledger.operators.reports import REPORT_YEAR, above_mean, count_per_department
 from hireledger.operators.validation import accepted, check_records

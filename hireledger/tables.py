@@ -5,6 +5,8 @@ from __future__ import annotations
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
+from hireledger.errors import UnknownTableError
+
 # Spellings of "no value" that spreadsheets and data-frame exports leave in CSV fields.
 NULL_MARKERS = (
     "#N/A", "#N/A N/A", "#NA", "-1.#IND", "-1.#QNAN", "-NaN", "-nan", "1.#IND", "1.#QNAN",
@@ -14,10 +16,6 @@ NULL_MARKERS = (
 NAME_BYTES = 255
 
 
-class UnknownTableError(ValueError):
-    """A job was asked for a table that is not one of the hiring tables."""
-
-
 @dataclass(frozen=True)
 class Field:
     """One column of a table.

@@ -4,8 +4,8 @@ from __future__ import annotations
 
 from collections import Counter, defaultdict
 
+from hireledger.operators.integrity import estimated_employees
 from hireledger.operators.rejects import sample_rejects
-from hireledger.operators.trends import estimated_employees
 from hireledger.plans import deliveries, deliveries_sql, integrity, integrity_sql
 from tests.support import bag, checked, column, rows, run_sql
 

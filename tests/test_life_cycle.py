@@ -1,4 +1,4 @@
-"""A small company, worked out by hand, taken from raw files through every job."""
+"""A small made-up company, worked out by hand, taken from raw files through every job."""
 
 from __future__ import annotations
 
@@ -8,12 +8,13 @@ from pathlib import Path
 import pytest
 
 from hireledger import cli
+from hireledger.errors import UnknownTableError
 from hireledger.jobs.actions import run_action
 from hireledger.jobs.outcomes import Outcome, Status
 from hireledger.jobs.publish import register_views
 from hireledger.operators import reports
 from hireledger.sources.json_reports import JsonReports
-from hireledger.tables import DEPARTMENTS, HIRES, JOBS, UnknownTableError
+from hireledger.tables import DEPARTMENTS, HIRES, JOBS
 from tests.support import at, bag, column, rows, write_files
 
 FILES = {

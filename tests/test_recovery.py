@@ -7,13 +7,14 @@ from pathlib import Path
 
 import pytest
 
+from hireledger.errors import DamagedBackupError, UnknownTableError
 from hireledger.jobs.backup import back_up, back_up_changes, back_up_rows
 from hireledger.jobs.outcomes import Status
 from hireledger.jobs.restore import restore, restore_with_changes, restore_year
 from hireledger.operators.backup_form import named_like_times
 from hireledger.operators.comparison import apply_differences, compare_restored, differences
-from hireledger.sources.backups import AVRO_FORMAT, DamagedBackupError
-from hireledger.tables import HIRES, JOBS, UnknownTableError
+from hireledger.sources.backups import AVRO_FORMAT
+from hireledger.tables import HIRES, JOBS
 from tests.support import bag, column, frame, hire, rows, write_files
 
 STORED = [hire(1, "2021-03-14 02:30:00.999999"), hire(2, "2020-01-01"), hire(2, "2020-01-01")]

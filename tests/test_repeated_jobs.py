@@ -6,7 +6,7 @@ from dataclasses import replace
 
 import pytest
 
-from hireledger.jobs import merge, publish
+from hireledger.jobs import derived_tables, merge
 from hireledger.jobs.holding import HELD_HIRES, admit_hires
 from hireledger.jobs.load import load_checked, load_repaired_hires, split_delivery
 from hireledger.jobs.new_files import file_log, load_new_files
@@ -125,12 +125,12 @@ def test_new_ids_are_inserted_once_and_repeated_rows_removed_once(spark, warehou
 def test_one_year_of_the_stored_reports_is_rebuilt_alone(spark, warehouse, lookups):
     hires = frame(spark, HIRES, [hire(1, "2020-01-01"), hire(2, "2021-12-31")])
     warehouse.append(HIRES, hires)
-    publish.store_quarterly_reports(warehouse)
+    derived_tables.store_quarterly_reports(warehouse)
     warehouse.append(HIRES, hires)
 
-    publish.store_quarterly_reports(warehouse, [2021])
+    derived_tables.store_quarterly_reports(warehouse, [2021])
 
-    assert sorted(rows(warehouse.read(publish.QUARTERLY_REPORTS))) == [
+    assert sorted(rows(warehouse.read(derived_tables.QUARTERLY_REPORTS))) == [
         (2020, "Sales", "Clerk", 2, 0, 0, 0),
         (2021, "Sales", "Clerk", 0, 0, 0, 4),
     ]

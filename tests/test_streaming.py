@@ -7,7 +7,7 @@ from dataclasses import replace
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from hireledger.jobs.publish import running_report
+from hireledger.jobs.derived_tables import running_report
 from hireledger.streaming import loading, reports
 from hireledger.streaming.running import Stream, read_arrivals
 from hireledger.tables import DEPARTMENTS, HIRES, JOBS, RECORDS

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import random
+from datetime import timedelta
+
 from hireledger.operators.time_detection import check_records_detecting_times, detect_times
 from hireledger.operators.validation import check_records
 from hireledger.sources.extract import Extract
@@ -51,6 +54,36 @@ def test_common_spellings_are_read_and_look_alikes_are_not(spark):
     assert {text: time for (_, text), time in result.items()} == expected
 
 
+def test_random_times_come_back_from_a_file_in_each_format(spark):
+    formats = [
+        "%d/%m/%Y %H:%M:%S", "%m/%d/%Y %I:%M:%S %p", "%d.%m.%y %H:%M:%S", "%m.%d.%Y %H:%M:%S", "%d-%m-%Y %I:%M:%S%p",
+        "%Y%m%d%H%M%S", "%Y/%m/%d %H:%M:%S", "%a, %d %b %Y %H:%M:%S GMT", "%A %B %d %Y %H:%M:%S", "%H:%M:%S %d-%b-%y",
+        "%H:%M:%S %d/%m/%Y", "%a %d/%m/%Y %H:%M:%S",
+    ]
+    draw = random.Random(1)
+    times = [at("1970-01-01") + timedelta(seconds=draw.randrange(99 * 365 * 86400)) for _ in range(400)]
+
+    result = detected(spark, {form: [time.strftime(form) for time in times] for form in formats})
+
+    assert result == {(form, time.strftime(form)): time for form in formats for time in times}
+
+
+def test_no_text_makes_the_detection_fail(spark):
+    draw = random.Random(1)
+    good = [text for texts in SPELLINGS.values() for text in texts]
+    noise = [*"0099:.,/- tzpm+\n$\\İ٣", "", "99999"]
+
+    def garbled(text: str) -> str:
+        for _ in range(draw.randint(1, 3)):
+            place = draw.randrange(len(text) + 1)
+            text = text[:place] + draw.choice(noise) + text[place + draw.randrange(2) :]
+        return text
+
+    texts = {garbled(draw.choice(good)) for _ in range(30_000)}
+
+    assert len(detected(spark, {"a.csv": sorted(texts)})) == len(texts)
+
+
 def test_each_file_settles_its_own_order_of_day_and_month(spark):
     result = detected(
         spark,

@@ -8,11 +8,11 @@ from pathlib import Path
 
 import pytest
 
+from hireledger.errors import ConcurrentWriteError, MissingTableError
 from hireledger.jobs.load import load_clean_files
 from hireledger.jobs.merge import compact
-from hireledger.sources.batches import ConcurrentWriteError
 from hireledger.sources.json_reports import JsonReports
-from hireledger.sources.warehouse import MissingTableError, Warehouse
+from hireledger.sources.warehouse import Warehouse
 from hireledger.tables import HIRES, JOBS
 from tests.support import Stop, at, column, frame, hire, plan_of, rows, stop_at, write_files
 
@@ -46,6 +46,15 @@ def test_labelled_write_happens_once_even_after_the_table_was_rewritten(spark, w
     assert column(warehouse.read(JOBS), "id") == [1, 2]
 
 
+@pytest.mark.parametrize("root", ["{}/a b,ñ%20/", "file://{}/env=test", "{}/./x/../y"])
+def test_any_spelling_of_the_root_works(spark, tmp_path, root):
+    warehouse = Warehouse(spark, root.format(tmp_path))
+    for id in (1, 2):
+        warehouse.append(HIRES, frame(spark, HIRES, [hire(id)]))
+
+    assert column(warehouse.read(HIRES, [2021]), "id") == [1, 2]
+
+
 def test_overlapping_write_fails_instead_of_hiding_rows(spark, warehouse):
     appending = warehouse.stage(JOBS, jobs(spark, 1))
     replacing = warehouse.stage(JOBS, jobs(spark, 2), replace=True)
@@ -122,6 +131,7 @@ def test_clean_files_load_by_position_under_any_header(warehouse, tmp_path):
     ]
 
 
+# Deliberately broken lines, made up for the test.
 @pytest.mark.parametrize("line", ["x|Ana|2021-01-01|1|1", "1|Ana||1|1", "1|Ana|2021-01-01|1", "1|Ana|soon|1|1"])
 def test_clean_file_that_is_not_clean_loads_nothing(warehouse, tmp_path, line):
     folder = write_files(tmp_path / "foreign", {"a.csv": f"a|b|c|d|e\n1|Bo|2021-01-01|1|1\n{line}\n"})
