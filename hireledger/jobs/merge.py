@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from hireledger.operators.merging import DELIVERY_ORDER, first_per_id, latest_per_id, with_outcome
 from hireledger.operators.validation import accepted, parsed_once, rejected
 from hireledger.scaling.checkpoints import Checkpoint, checkpoint
-from hireledger.scaling.joins import lookup_join
+from hireledger.scaling.joins import distinct_keys, lookup_join
 from hireledger.scaling.measures import fixed_width_bytes
 from hireledger.scaling.parallel import side_by_side
 from hireledger.sources.side_files import SideFiles
@@ -23,12 +23,13 @@ log = logging.getLogger(__name__)
 def insert_new_ids(warehouse: Warehouse, side_files: SideFiles, table: Table, checked: DataFrame) -> int:
     """Append the first accepted record of each id that the table lacks. Returns their number."""
     warehouse.create(table)
-    stored_ids = warehouse.read(table).selectExpr("id").distinct()
     with parsed_once(checked, keep=DELIVERY_ORDER) as parsed:
-        firsts = first_per_id(accepted(parsed.frame, table), table.columns)
+        delivered = accepted(parsed.frame, table)
+        stored_ids = distinct_keys(warehouse.read(table), "id", delivered, parsed.rows)
+        new_rows = first_per_id(delivered, table.columns).join(stored_ids, "id", "left_anti")
         draft, _ = side_by_side(
             warehouse.spark,
-            lambda: warehouse.stage(table, firsts.join(stored_ids, "id", "left_anti")),
+            lambda: warehouse.stage(table, new_rows),
             lambda: side_files.write_rejected(table, rejected(parsed.frame)),
         )
     return draft.commit()["rows"]

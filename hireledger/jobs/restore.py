@@ -15,7 +15,7 @@ from hireledger.functions.sql import time_literal
 from hireledger.jobs.backup import changes_name
 from hireledger.jobs.outcomes import Outcome, Status, run_label
 from hireledger.operators.backup_form import split_restorable
-from hireledger.operators.comparison import apply_differences
+from hireledger.operators.comparison import apply_differences, compare_restored
 from hireledger.operators.validation import accepted, check_records, parsed_once, rejected
 from hireledger.scaling.parallel import for_each
 from hireledger.sources.backups import BackupStore
@@ -102,6 +102,15 @@ def restore_and_replay(
     return Outcome(table.name, outcome.status, outcome.counts | {"rejected": rejects})
 
 
+def drill(
+    warehouse: Warehouse, spare: Warehouse, side_files: SideFiles, backups: BackupStore, table: Table
+) -> DataFrame:
+    """Prove that the table's backup restores: restore it into a ``spare`` warehouse and compare the two."""
+    if restore(spare, side_files, backups, [table])[0].status is Status.NO_BACKUP:
+        raise FileNotFoundError(f"table {table.name} has no backup in {backups.root}")
+    return compare_restored(warehouse.read(table), spare.read(table))
+
+
 def _replace(
     warehouse: Warehouse,
     side_files: SideFiles,

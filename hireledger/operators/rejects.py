@@ -10,6 +10,7 @@ from hireledger.functions.times import week_start
 from hireledger.operators.merging import DELIVERY_ORDER
 from hireledger.operators.validation import REASONS, check_fields, rejected, scan_records, split_fields, typed_value
 from hireledger.scaling.checkpoints import checkpoint
+from hireledger.scaling.joins import distinct_keys
 from hireledger.tables import Table
 
 
@@ -85,12 +86,14 @@ def outstanding_rejects(checked: DataFrame, stored: DataFrame) -> DataFrame:
             "id",
             "reason",
             *(f"if(reason IS NULL, NULL, {name}) AS {name}" for name in (*DELIVERY_ORDER, "raw_text")),
-        )
-    ).frame
-    arrived = identified.where("reason IS NULL").selectExpr("id").union(stored.selectExpr("id")).distinct()
+        ),
+        rejects="count(reason)",
+    )
+    rejects = rejected(identified.frame)
+    good = identified.frame.where("reason IS NULL").selectExpr("id").union(stored.selectExpr("id"))
+    arrived = distinct_keys(good, "id", rejects, identified.aggregates["rejects"])
     return (
-        rejected(identified)
-        .groupBy("id")
+        rejects.groupBy("id")
         .agg(
             *exprs(
                 "count(*) AS attempts",

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.jobs import backup, restore
 from hireledger.jobs.outcomes import Outcome, Status
-from hireledger.operators.comparison import compare_restored
 from hireledger.operators.reports import REPORT_YEAR
-from hireledger.plans.workspace import Workspace, per_table
+from hireledger.plans.workspace import Workspace, per_table, stacked
+from hireledger.scaling.parallel import for_each
 from hireledger.sources.warehouse import Warehouse
 from hireledger.tables import DEPARTMENTS, HIRES, HIRING_TABLES, JOBS, Table
 
@@ -110,7 +111,8 @@ def restore_and_replay(
 def recovery_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Back up the tables, restore them into a second warehouse, and compare the two row for row."""
     space = Workspace(spark, data_dir).with_stored(*HIRING_TABLES)
-    copy = Warehouse(spark, f"{space.root}/restored")
+    spare = Warehouse(spark, f"{space.root}/spare")
     backup.back_up(space.warehouse, space.backups)
-    restore.restore(copy, space.side_files, space.backups, HIRING_TABLES)
-    return per_table(lambda table: compare_restored(space.warehouse.read(table), copy.read(table)))
+    drill = partial(restore.drill, space.warehouse, spare, space.side_files, space.backups)
+    results = for_each(spark, drill, HIRING_TABLES)
+    return stacked("table_name", {table.name: result for table, result in zip(HIRING_TABLES, results)})

@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireledger.scaling.measures import size_in_bytes
+from hireledger.scaling.measures import fixed_width_bytes, size_in_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.hireledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# Keys with fewer than about 20,000 rows, or than a thousandth of all rows, burden no task.
 _PROBED_SHARE = 0.001
 _PROBE_HITS_WHEN_HOT = 20
 _MOST_HOT_KEYS = 1000
@@ -33,11 +34,27 @@ def lookup_join(
     keys = [on] if isinstance(on, str) else on
     if size is None:
         size = lookup.selectExpr(size_in_bytes(lookup)).first()[0]
-    if size <= int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES))):
+    if _can_broadcast(rows.sparkSession, size):
         return rows.join(F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)
 
 
+def distinct_keys(rows: DataFrame, key: str, of_interest: DataFrame, most_of_interest: int) -> DataFrame:
+    """The distinct values of an integer ``key``, as the right side of a semi or anti join from ``of_interest``.
+
+    If that frame, which has at most ``most_of_interest`` rows, can be broadcast, all other keys are
+    dropped before the shuffle. A small delivery is so checked against a huge table in a single scan.
+    """
+    keys = rows.selectExpr(key)
+    if _can_broadcast(rows.sparkSession, fixed_width_bytes(most_of_interest, 1)):
+        keys = keys.join(F.broadcast(of_interest.selectExpr(key)), key, "left_semi")
+    return keys.distinct()
+
+
+def _can_broadcast(spark: SparkSession, size: int) -> bool:
+    return size <= int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+
+
 def _salted_join(rows: DataFrame, lookup: DataFrame, keys: list[str], how: str) -> DataFrame:
     """Spread each hot key over many tasks, and give every one of them the key's lookup rows.
 

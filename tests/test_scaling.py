@@ -11,7 +11,7 @@ from hireledger.jobs.load import load_checked
 from hireledger.operators.validation import accepted, check_records
 from hireledger.plans import deliveries, integrity, reporting
 from hireledger.scaling.checkpoints import checkpoint
-from hireledger.scaling.joins import BROADCAST_LIMIT_SETTING, lookup_join
+from hireledger.scaling.joins import BROADCAST_LIMIT_SETTING, distinct_keys, lookup_join
 from hireledger.scaling.ordering import with_total_before
 from hireledger.scaling.parallel import side_by_side
 from hireledger.sources.extract import Extract
@@ -60,6 +60,14 @@ def test_lookup_within_the_limit_is_broadcast(skewed, no_broadcasts, configure):
     assert "BroadcastHashJoin" in plan_of(lookup_join(*skewed, "key"))
 
 
+def test_keys_are_narrowed_only_by_a_frame_that_is_known_to_be_small(skewed, no_broadcasts):
+    many, lookup = skewed
+    few = lookup.where("key BETWEEN 6 AND 8")
+
+    assert sorted(rows(distinct_keys(many, "key", few, 3))) == [(7,), (8,)]
+    assert "Broadcast" not in plan_of(distinct_keys(many, "key", lookup, 100_000))
+
+
 @pytest.mark.parametrize("report", [reporting.hires_by_quarter, reporting.departments_above_mean])
 def test_reports_read_the_hires_once_with_the_year_pushed_down_and_without_names(spark, data_dir, report):
     result = report(spark, data_dir)
