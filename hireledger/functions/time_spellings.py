@@ -83,7 +83,7 @@ def date_parts(text: str) -> str:
     names = ", ".join(f"'{name}', {number}" for name, number in _MONTH_NUMBERS.items())
     return f"""
         transform(regexp_extract_all({rest}, '[a-z]++|[0-9]++|[^ ,./-]', 0), part -> named_struct(
-            'is_long', length(part) = 4,
+            'is_full_year', part RLIKE '^[0-9]{{4}}$',
             'year', CASE WHEN part RLIKE '^(?!0000)[0-9]{{4}}$' THEN int(part)
                          WHEN part RLIKE '^[0-9]{{2}}$' THEN int(part) + if(int(part) < {_CENTURY_PIVOT}, 2000, 1900)
                     END,
@@ -91,6 +91,11 @@ def date_parts(text: str) -> str:
             'day', if(part RLIKE '^[0-9]{{1,2}}$', int(part), NULL)))"""
 
 
+def starts_with_year(parts: str) -> str:
+    """Whether the first of the ``date_parts`` can only be a year."""
+    return f"get({parts}, 0).is_full_year"
+
+
 def date_from_parts(parts: str, day_first: bool) -> str:
     """The midnight that three ``date_parts`` name, or null. After a leading year, the month always comes first."""
 
@@ -99,7 +104,7 @@ def date_from_parts(parts: str, day_first: bool) -> str:
 
     return f"""
         CASE WHEN array_size({parts}) <> 3 THEN NULL
-             WHEN {parts}[0].is_long AND {parts}[0].year IS NOT NULL THEN {midnight(0, 1, 2)}
+             WHEN {starts_with_year(parts)} THEN {midnight(0, 1, 2)}
              ELSE {midnight(2, 1, 0) if day_first else midnight(2, 0, 1)}
         END"""
 

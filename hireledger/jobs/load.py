@@ -73,7 +73,7 @@ def load_checked(
     if receipt := warehouse.receipt(table, label):
         return Outcome(table.name, Status.ALREADY_DONE, receipt)
     warehouse.create(table)
-    with parsed_once(checked) as parsed:
+    with parsed_once(checked, keep=table.columns) as parsed:
         counts, draft = side_by_side(
             warehouse.spark,
             lambda: split_delivery(side_files, table, parsed.frame),

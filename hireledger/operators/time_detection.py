@@ -23,7 +23,10 @@ _DAY_FIRST_EVIDENCE = 2
 
 
 def check_records_detecting_times(records: DataFrame, table: Table) -> DataFrame:
-    """Like ``check_records``, but ``bad_time`` is left for values that spell no real time in any known way."""
+    """Like ``check_records``, but ``bad_time`` is left for values that spell no real time in any known way.
+
+    Each time field gets a further column ``<field>_read_as``, as described for ``detect_times``.
+    """
     scanned = scan_records(records, table)
     detected = {field.name: f"_detected_{field.name}" for field in table.fields if field.type == "timestamp_ntz"}
     for text, result in detected.items():
@@ -35,13 +38,17 @@ def detect_times(rows: DataFrame, text: str, result: str) -> DataFrame:
     """Add column ``result``: the wall-clock time that column ``text`` spells, or null.
 
     Where day and month could be swapped, the rows with the same ``file_name`` and separator decide.
-    Without evidence, dates with points start with the day and all others with the month.
+    Without evidence, dates with points start with the day and all others with the month. So that
+    this can be audited, column ``<text>_read_as`` tells how each value was read: as ``year_first``,
+    ``month_first``, ``day_first`` or ``counted`` from some origin.
     """
-    readings = _both_readings(rows, text)
     habits = checkpoint(_habits(rows, text))
-    chosen = "if(_is_day_first, coalesce(_day_first, _month_first), coalesce(_month_first, _day_first))"
-    return lookup_join(readings, habits.frame, ["file_name", "_separator"], "left", habits.size).selectExpr(
-        *rows.columns, f"{chosen} AS {result}"
+    readings = lookup_join(_both_readings(rows, text), habits.frame, ["file_name", "_separator"], "left", habits.size)
+    takes_day_first = "_day_first IS NOT NULL AND (_is_day_first OR _month_first IS NULL)"
+    time = f"if({takes_day_first}, _day_first, _month_first)"
+    read_as = f"coalesce(_only_reading, if({takes_day_first}, 'day_first', 'month_first'))"
+    return readings.selectExpr(
+        *rows.columns, f"{time} AS {result}", f"if({time} IS NULL, NULL, {read_as}) AS {text}_read_as"
     )
 
 
@@ -67,8 +74,17 @@ def _habits(rows: DataFrame, text: str) -> DataFrame:
 
 
 def _both_readings(rows: DataFrame, text: str) -> DataFrame:
-    """Add ``_month_first`` and ``_day_first``, and the ``_separator`` of dates in which they can differ."""
+    """Add the times ``_month_first`` and ``_day_first``.
+
+    Dates in which they can differ have a ``_separator``; ``_only_reading`` names the spellings in
+    which the question does not arise.
+    """
     iso = f"if(contains({text}, '/'), NULL, {parse_delivered_time(text)})"
+    only_reading = f"""
+        CASE WHEN _iso IS NOT NULL THEN 'year_first'
+             WHEN _certain IS NOT NULL THEN 'counted'
+             WHEN {time_spellings.starts_with_year('_parts')} THEN 'year_first'
+        END"""
 
     def reading(day_first: bool) -> str:
         return f"coalesce(_certain, {time_spellings.date_from_parts('_parts', day_first)} + _since_midnight)"
@@ -79,11 +95,18 @@ def _both_readings(rows: DataFrame, text: str) -> DataFrame:
         .selectExpr("*", f"if(_iso IS NULL, {time_spellings.with_separators(f'lower(trim({text}))')}, NULL) AS _text")
         .selectExpr(
             *rows.columns,
+            "_iso",
             f"coalesce(_iso, {time_spellings.counted_time('_text')}) AS _certain",
             f"{time_spellings.date_separator('_text')} AS _separator",
             f"{time_spellings.clock_parts('_text')} AS _clock",
             f"{time_spellings.date_parts('_text')} AS _parts",
         )
         .selectExpr("*", f"{time_spellings.since_midnight('_clock')} AS _since_midnight")
-        .selectExpr(*rows.columns, "_separator", f"{reading(False)} AS _month_first", f"{reading(True)} AS _day_first")
+        .selectExpr(
+            *rows.columns,
+            "_separator",
+            f"{only_reading} AS _only_reading",
+            f"{reading(day_first=False)} AS _month_first",
+            f"{reading(day_first=True)} AS _day_first",
+        )
     )

@@ -115,7 +115,12 @@ def repair_rejected_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def load_with_detected_time_formats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the hires into an empty table, reading their times in any common spelling, and return it."""
+    """Load the hires into an empty table, reading their times in any common spelling, and return it.
+
+    Each row keeps its ``record_id`` and tells in ``hired_at_read_as`` how its time was understood.
+    """
     space = Workspace(spark, data_dir)
-    load.load(space.warehouse, space.side_files, space.landing, [HIRES], check=check_records_detecting_times)
-    return space.warehouse.read(HIRES)
+    audited = HIRES.extended(HIRES.name, record_id="bigint", hired_at_read_as="string")
+    checked = check_records_detecting_times(space.extract.delivered(HIRES), HIRES)
+    load.load_checked(space.warehouse, space.side_files, audited, checked)
+    return space.warehouse.read(audited)

@@ -43,7 +43,7 @@ _TEXTS = Table.of("texts", file_name="string", text="string")
 
 def detected(spark, files: dict[str, list[str]]) -> dict[tuple[str, str], object]:
     texts = frame(spark, _TEXTS, [(name, text) for name, texts in files.items() for text in texts])
-    return {(name, text): time for name, text, time in rows(detect_times(texts, "text", "time"))}
+    return {(name, text): time for name, text, time, _ in rows(detect_times(texts, "text", "time"))}
 
 
 def test_common_spellings_are_read_and_look_alikes_are_not(spark):
@@ -105,6 +105,23 @@ def test_each_file_settles_its_own_order_of_day_and_month(spark):
     assert result["no evidence", "03.04.2021"] == april
 
 
+def test_each_value_says_how_it_was_read(spark):
+    expected = {
+        "2021-05-17": "year_first",
+        "20210517": "year_first",
+        "5/17/21": "month_first",
+        "5/5/21": "month_first",
+        "17 May 2021": "day_first",
+        "2021.137": "counted",
+        "2021-13-01": None,
+        " ": None,
+    }
+
+    result = detect_times(frame(spark, _TEXTS, [("a.csv", text) for text in expected]), "text", "time")
+
+    assert dict(rows(result.select("text", "text_read_as"))) == expected
+
+
 def test_detection_only_rescues_records_that_the_standard_rules_reject_for_their_time(spark, data_root):
     records = Extract(spark, str(data_root / "sf0.01")).delivered(HIRES)
     standard, detecting = (
