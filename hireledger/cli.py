@@ -1,4 +1,4 @@
-"""The command line. Every command prints one JSON object per table or report."""
+"""The command line. Every command prints one JSON object per line."""
 
 from __future__ import annotations
 
@@ -15,11 +15,13 @@ from hireledger.jobs.new_files import load_new_files
 from hireledger.jobs.outcomes import Outcome, Status
 from hireledger.jobs.publish import publish_reports
 from hireledger.jobs.restore import restore, restore_with_changes, restore_year
+from hireledger.locations import Location
 from hireledger.operators.reports import REPORT_YEAR
 from hireledger.operators.time_detection import check_records_detecting_times
 from hireledger.operators.validation import check_records
 from hireledger.session import build_session
 from hireledger.sources.backups import BackupStore
+from hireledger.sources.batches import BatchFolder
 from hireledger.sources.json_reports import JsonReports
 from hireledger.sources.landing import Delivery, LandingFolder
 from hireledger.sources.side_files import SideFiles
@@ -82,7 +84,7 @@ def _restore(args: argparse.Namespace, warehouse: Warehouse, side_files: SideFil
 
 
 def _publish(args: argparse.Namespace, warehouse: Warehouse, _side_files: SideFiles) -> list[Outcome]:
-    counts = publish_reports(warehouse, JsonReports(warehouse.spark, f"{args.home}/reports"), args.year)
+    counts = publish_reports(warehouse, JsonReports(warehouse.spark, f"{args.home}/reports"), args.year, args.arrays)
     return [Outcome(name, Status.PUBLISHED, {"rows": rows}) for name, rows in counts.items()]
 
 
@@ -95,6 +97,15 @@ def _compact(args: argparse.Namespace, warehouse: Warehouse, _side_files: SideFi
     ]
 
 
+def _list_unused(args: argparse.Namespace, warehouse: Warehouse, _side_files: SideFiles) -> list[Outcome]:
+    roots = [f"{args.home}/{kind}" for kind in ("tables", "clean", "rejected", "unrestorable", "reports")]
+    for root in filter(None, [*roots, args.backups]):
+        for name in sorted(Location(warehouse.spark, root).names()):
+            for path in BatchFolder(warehouse.spark, root, name).unused_paths():
+                print(json.dumps({"table": name, "unused": path}))
+    return []
+
+
 def _for_each_delivery(
     args: argparse.Namespace, warehouse: Warehouse, step: Callable[[Table, Delivery], dict[str, int]]
 ) -> list[Outcome]:
@@ -152,6 +163,10 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("publish", _publish, "publish both reports as JSON")
     sub.add_argument("--year", type=int, default=REPORT_YEAR)
+    sub.add_argument("--arrays", action="store_true", help="also write each report as one JSON array")
 
     command("compact", _compact, "rewrite tables as few, large files", "tables")
+
+    sub = command("list-unused", _list_unused, "list the folders of replaced and abandoned writes; delete nothing")
+    sub.add_argument("--backups", help="also list this folder's replaced backups")
     return parser

@@ -17,8 +17,14 @@ QUARTERLY_JSON = Table.of(
 ABOVE_MEAN_JSON = Table.of("departments_above_mean", id="bigint", department="string", hired="bigint")
 
 
-def publish_reports(warehouse: Warehouse, output: JsonReports, year: int = REPORT_YEAR) -> dict[str, int]:
-    """Replace both published reports with those of the year. Returns each one's number of rows."""
+def publish_reports(
+    warehouse: Warehouse, output: JsonReports, year: int = REPORT_YEAR, arrays: bool = False
+) -> dict[str, int]:
+    """Replace both published reports with those of the year. Returns each one's number of rows.
+
+    Args:
+        arrays: Also publish each as ``<report>_array``, one JSON array that a web server can hand out as is.
+    """
     hires, departments = warehouse.read(HIRES, [year]), warehouse.read(DEPARTMENTS)
     frames = {
         QUARTERLY_JSON: reports.hires_by_quarter(hires, departments, warehouse.read(JOBS), year),
@@ -26,7 +32,10 @@ def publish_reports(warehouse: Warehouse, output: JsonReports, year: int = REPOR
     }
 
     def publish(report: Table) -> tuple[str, int]:
-        return report.name, output.write(report.name, frames[report].toDF(*report.columns))
+        rows = output.write(report.name, frames[report].toDF(*report.columns))
+        if arrays:
+            output.write_array(f"{report.name}_array", output.read(report.name, report.ddl))
+        return report.name, rows
 
     return dict(for_each(warehouse.spark, publish, frames))
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hireledger.functions.sql import exprs
+from hireledger.scaling.checkpoints import checkpoint
 
 
 def name_history(accepted_records: DataFrame, name_column: str) -> DataFrame:
@@ -22,7 +23,7 @@ def name_history(accepted_records: DataFrame, name_column: str) -> DataFrame:
         .selectExpr("*", "trunc(CAST(delivered_at AS date), 'MONTH') AS month")
     )
     # Each month's first delivery is kept for now, as it may or may not continue the month before.
-    starts = (
+    starts = checkpoint(
         deliveries.selectExpr("*", f"lag(name) OVER ({in_month}) AS previous")
         .where("NOT name <=> previous")
         .selectExpr(
@@ -33,7 +34,7 @@ def name_history(accepted_records: DataFrame, name_column: str) -> DataFrame:
             f"row_number() OVER ({in_month}) AS place",
             f"lead(delivered_at) OVER ({in_month}) AS next_in_month",
         )
-    )
+    ).frame
     months = (
         starts.groupBy("id", "month")
         .agg(

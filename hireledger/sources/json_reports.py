@@ -1,4 +1,4 @@
-"""Published reports: JSON Lines files that, taken in the order of their names, keep the report's order."""
+"""Published reports: JSON files that, taken in the order of their names, keep the report's order."""
 
 from __future__ import annotations
 
@@ -26,12 +26,27 @@ class JsonReports:
         return BatchFolder(self.spark, self.root, name)
 
     def write(self, name: str, ordered_rows: DataFrame) -> int:
-        """Replace the report with one flat object per row; no rows give an empty file."""
+        """Replace the report with one flat object per line; no rows give an empty file."""
         draft = self.folder(name).begin(Mode.REPLACE)
         options = {"ignoreNullFields": False, "maxRecordsPerFile": self.objects_per_file}
         measured = write_measured(ordered_rows, lambda writer: writer.save(draft.path, "json", **options))
         return draft.commit(**measured)["rows"]
 
+    def write_array(self, name: str, numbered_rows: DataFrame) -> int:
+        """Replace the report with one JSON array of the rows, in the order of ``row_no``, which starts at 1.
+
+        No rows give ``[]``. A report of ordinary size is a single file; a huge one is written by many
+        tasks, as files to be joined in the order of their names.
+        """
+        as_json = "to_json(struct(* EXCEPT (row_no)), map('ignoreNullFields', 'false'))"
+        elements = numbered_rows.selectExpr("row_no", f"concat(if(row_no = 1, '[', ','), {as_json}) AS text")
+        end = numbered_rows.selectExpr("count(*) + 1", "if(count(*) = 0, '[]', ']')")
+        draft = self.folder(name).begin(Mode.REPLACE)
+        lines = write_measured(
+            elements.union(end).orderBy("row_no").drop("row_no"), lambda writer: writer.text(draft.path)
+        )
+        return draft.commit(rows=lines["rows"] - 1)["rows"]
+
     def path(self, name: str) -> str:
         """The folder that holds the report's current files."""
         folder = self.folder(name)

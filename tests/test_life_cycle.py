@@ -111,8 +111,10 @@ def test_command_line(spark, warehouse, backups, tmp_path, capsys):
         return code, [json.loads(line) for line in capsys.readouterr().out.splitlines()]
 
     def published(name):
-        lines = text_of(JsonReports(spark, str(tmp_path / "reports")).path(name), ".json").splitlines()
-        return [json.loads(line) for line in lines]
+        output = JsonReports(spark, str(tmp_path / "reports"))
+        objects = [json.loads(line) for line in text_of(output.path(name), ".json").splitlines()]
+        assert json.loads(text_of(output.path(f"{name}_array"), ".txt")) == objects
+        return objects
 
     assert run("backup", "--backups", backups.root, "--tables", "jobs") == (
         cli.SKIPPED,
@@ -121,11 +123,11 @@ def test_command_line(spark, warehouse, backups, tmp_path, capsys):
     assert run("load", "--source", source, "--run-id", "monday")[0] == 0
     assert {line["status"] for line in run("load", "--source", source, "--run-id", "monday")[1]} == {"already_done"}
 
-    assert run("publish")[0] == 0
+    assert run("publish", "--arrays")[0] == 0
     keys = ("departament", "job", "Q1", "Q2", "Q3", "Q4")
     assert published("hires_by_quarter") == [dict(zip(keys, row)) for row in BY_QUARTER]
     assert published("departments_above_mean") == [{"id": 1, "department": "Sales", "hired": 3}]
-    run("publish", "--year", "1999")
+    run("publish", "--arrays", "--year", "1999")
     assert published("hires_by_quarter") == published("departments_above_mean") == []
 
     run("backup", "--backups", backups.root)
@@ -140,3 +142,7 @@ def test_command_line(spark, warehouse, backups, tmp_path, capsys):
     before = bag(warehouse.read(HIRES))
     assert run("compact")[0] == 0
     assert bag(warehouse.read(HIRES)) == before
+
+    unused = [line["unused"] for line in run("list-unused")[1]]
+    assert any("tables/hired_employees" in path for path in unused)
+    assert not any(path in file for path in unused for file in warehouse.read(HIRES).inputFiles())

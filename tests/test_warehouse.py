@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import json
 import re
 from dataclasses import replace
 from pathlib import Path
@@ -151,3 +152,8 @@ def test_report_keeps_its_order_over_many_files(spark, tmp_path, configure):
     assert sorted(rows(output.read("countdown", "id bigint, text string"))) == [
         (row_no, 200 - row_no, 'a\n"b') for row_no in range(1, 201)
     ]
+
+    assert output.write_array("array", output.read("countdown", "id bigint")) == 200
+    parts = sorted(Path(output.path("array")).glob("*.txt"))
+    assert len(parts) > 1
+    assert json.loads("".join(part.read_text() for part in parts)) == [{"id": id} for id in reversed(range(200))]
