@@ -20,6 +20,9 @@ def admit_hires(warehouse: Warehouse, arrivals: DataFrame | None = None, run_id:
     arrivals the job only releases. Returns them with their ``status``: ``loaded``, ``released`` or
     ``held``. Those decisions are stored before either table changes, so a job that stops between
     the two tables is completed by the next, and no hire is lost or doubled.
+
+    Args:
+        run_id: Names the run, so that offering the same arrivals again after a stop adds nothing.
     """
     if warehouse.exists(_DECISIONS):
         _carry_out_decisions(warehouse)

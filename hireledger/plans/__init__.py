@@ -4,5 +4,5 @@ An extract (see ``hireledger.sources.extract``) is only read. A plan that writes
 workspace under ``spark.checkpoint.dir`` and returns what it finds there afterwards, which makes the
 plans a safe way to rehearse a job on real data.
 
-Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, for the tests.
+Where SQL can state a result, ``<module>_sql`` does so in DuckDB's dialect, for the tests.
 """

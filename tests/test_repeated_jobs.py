@@ -65,7 +65,8 @@ def test_files_are_taken_once_although_more_arrive_during_a_stop(spark, warehous
 @pytest.mark.parametrize("stopped_at", ["held_hire_decisions", "hired_employees", "held_hires"])
 def test_held_hires_move_once_although_lookups_change_during_a_stop(spark, warehouse, lookups, stopped_at):
     texts = [f"{job_id},Ana,2021-01-01,1,{job_id}" for job_id in (1, 2, 3, 4)]
-    admit_hires(warehouse, accepted(checked(spark, texts), HIRES))
+    for _ in range(2):
+        admit_hires(warehouse, accepted(checked(spark, texts), HIRES), run_id="monday")
     warehouse.append(JOBS, frame(spark, JOBS, [(2, "Cook")]))
     with pytest.raises(Stop):
         admit_hires(replace(warehouse, gate=stop_at(stopped_at)))
