@@ -110,7 +110,8 @@ def sample_rejects(checked: DataFrame, per_reason: int = 50, seed: int = 0) -> D
     """A uniform sample of the rejected records of each reason, and the ``population`` it was drawn from.
 
     The records with the smallest seeded hashes are drawn, so neither row order nor partitioning
-    matters. Each task passes on only its own smallest, which keeps a common reason off one task.
+    matters. For samples of up to a thousand, Spark lets each task pass on only its own smallest, which
+    keeps a common reason off one task.
     """
     rejects = checkpoint(rejected(checked).selectExpr("reason", "record_id", "file_name", "raw_text")).frame
     populations = rejects.groupBy("reason").agg(*exprs("count(*) AS population"))
