@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 from typing import Any
 
@@ -11,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from hireledger.locations import Location, TemporaryFolder
 from hireledger.scaling.measures import size_in_bytes, write_measured
 
+_SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 @dataclass(frozen=True)
 class Checkpoint:
@@ -55,7 +60,18 @@ def checkpoint(frame: DataFrame, **aggregates: str) -> Checkpoint:
 
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
     """Make a new folder under ``spark.checkpoint.dir``."""
-    return TemporaryFolder(Location(spark, _shared_folder(spark)))
+    folder = TemporaryFolder(Location(spark, _shared_folder(spark)))
+    if (scope := _SCOPE.get()) is not None:
+        scope.callback(folder.remove)
+    return folder
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the checkpoints that this thread makes in the block at its end, so that a stream does not pile them up."""
+    with ExitStack() as scope:
+        scope.callback(_SCOPE.reset, _SCOPE.set(scope))
+        yield
 
 
 def _shared_folder(spark: SparkSession) -> str:

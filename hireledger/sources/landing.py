@@ -14,7 +14,8 @@ from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import IllegalArgumentException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
 from hireledger.functions.sql import exprs
 from hireledger.functions.times import utc_wall_clock
@@ -23,6 +24,11 @@ from hireledger.scaling.joins import lookup_join
 from hireledger.sources.csv_files import records_from_lines
 from hireledger.tables import RECORDS, Table
 
+# By default a file stream silently skips files that are a week older than the newest it has seen.
+FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
+
+_MODIFIED_AT = utc_wall_clock("_metadata.file_modification_time")
+
 
 class Delivery(Protocol):
     """Everything that has been delivered for one table."""
@@ -58,32 +64,34 @@ class CsvFiles:
     pattern: str = "*"
 
     def any_exist(self) -> bool:
-        return bool(self._scan("binaryFile").inputFiles())
+        return bool(self.files().inputFiles())
 
     def files(self) -> DataFrame:
-        return self._scan("binaryFile").selectExpr(
-            f"{self._file_name()} AS file_name",
-            f"{utc_wall_clock('_metadata.file_modification_time')} AS arrived_at",
-        )
+        return self._listing(self.root.spark.read)
+
+    def arrivals(self) -> DataFrame:
+        """The rows of ``files`` as a stream, in which each file appears once."""
+        return self._listing(self.root.spark.readStream.options(**FILES_OF_ANY_AGE))
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
-        lines = self._scan("text").selectExpr(
+        lines = self._scan(self.root.spark.read.option("lineSep", "\n"), "text").selectExpr(
             f"{self._file_name()} AS file_name",
-            f"{utc_wall_clock('_metadata.file_modification_time')} AS delivered_at",
+            f"{_MODIFIED_AT} AS delivered_at",
             "_metadata.file_block_start AS block_start",
             "value AS text",
         )
         return _of_files(records_from_lines(_since_first_of(lines, files)), files)
 
-    def _scan(self, file_format: str) -> DataFrame:
-        return self.root.spark.read.load(
-            self.root.path,
-            file_format,
-            recursiveFileLookup=True,
-            pathGlobFilter=self.pattern,
-            lineSep="\n",
+    def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
+        """As ``content`` is not selected, no file is opened."""
+        reader = reader.schema("path string, modificationTime timestamp, length bigint, content binary")
+        return self._scan(reader, "binaryFile").selectExpr(
+            f"{self._file_name()} AS file_name", f"{_MODIFIED_AT} AS arrived_at"
         )
 
+    def _scan(self, reader: DataFrameReader | DataStreamReader, file_format: str) -> DataFrame:
+        return reader.load(self.root.path, file_format, recursiveFileLookup=True, pathGlobFilter=self.pattern)
+
     def _file_name(self) -> str:
         uri = "_metadata.file_path"
         path = f"if(contains({uri}, '%'), url_decode(replace({uri}, '+', '%2B')), {uri})"

@@ -1,4 +1,4 @@
-"""Streams that turn arriving hire records into tables."""
+"""Streams that turn arriving records and files into tables."""
 
 from __future__ import annotations
 
@@ -8,7 +8,9 @@ from hireledger.functions.sql import exprs
 from hireledger.jobs.merge import merge_by_id, staged_rows
 from hireledger.operators.merging import latest_per_id
 from hireledger.operators.validation import accepted, check_records, parsed_once, rejected
+from hireledger.scaling.checkpoints import scratch_scope
 from hireledger.scaling.parallel import side_by_side
+from hireledger.sources.landing import CsvFiles
 from hireledger.sources.side_files import SideFiles
 from hireledger.sources.warehouse import Warehouse
 from hireledger.streaming.running import LARGE_STATE, Stream
@@ -25,16 +27,24 @@ def load_hires(
     """Append each accepted record to ``target``, and each rejected one to the hires' rejected files."""
 
     def store(checked: DataFrame, label: str) -> None:
-        with parsed_once(checked, keep=target.columns) as parsed:
-            side_by_side(
-                warehouse.spark,
-                lambda: warehouse.append(target, accepted(parsed.frame, HIRES), label),
-                lambda: side_files.write_rejected(HIRES, rejected(parsed.frame), keep_earlier=True, label=label),
-            )
+        _append_checked(warehouse, side_files, HIRES, target, checked, label)
 
     return Stream(check_records(records, HIRES), store)
 
 
+def load_csv_files(files: CsvFiles, table: Table, warehouse: Warehouse, side_files: SideFiles) -> Stream:
+    """Load each plain CSV file once, as it arrives. Senders must move a file into place only when it is whole.
+
+    Only the files' names are streamed, so that a micro-batch can read even one huge file in parallel.
+    """
+
+    def store(arrived: DataFrame, label: str) -> None:
+        with scratch_scope():
+            _append_checked(warehouse, side_files, table, table, check_records(files.records(arrived), table), label)
+
+    return Stream(files.arrivals(), store)
+
+
 def load_distinct_hires(records: DataFrame, warehouse: Warehouse, target: Table = DISTINCT_HIRES) -> Stream:
     """Append each distinct hire once, however much later and in whatever spelling it is sent again.
 
@@ -77,3 +87,14 @@ def keep_current_hires(records: DataFrame, warehouse: Warehouse) -> Stream:
             merge_by_id(warehouse, CURRENT_HIRES, arrived, lambda new, stored: latest(new.union(stored)), label)
 
     return Stream(accepted(check_records(records, HIRES), HIRES), store)
+
+
+def _append_checked(
+    warehouse: Warehouse, side_files: SideFiles, table: Table, target: Table, checked: DataFrame, label: str
+) -> None:
+    with parsed_once(checked, keep=target.columns) as parsed:
+        side_by_side(
+            warehouse.spark,
+            lambda: warehouse.append(target, accepted(parsed.frame, table), label),
+            lambda: side_files.write_rejected(table, rejected(parsed.frame), keep_earlier=True, label=label),
+        )

@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hireledger.sources.landing import FILES_OF_ANY_AGE
 from hireledger.tables import Table
 
 # For state that grows with the data: kept on disk, and saved as changes rather than whole.
@@ -29,7 +30,7 @@ _STARTING = threading.Lock()
 
 def read_arrivals(spark: SparkSession, inbox: str, table: Table, bytes_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream with the table's schema."""
-    reader = spark.readStream.schema(table.ddl)
+    reader = spark.readStream.schema(table.ddl).options(**FILES_OF_ANY_AGE)
     if bytes_per_batch is not None:
         reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
     return reader.parquet(inbox)

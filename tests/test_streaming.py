@@ -2,16 +2,20 @@
 
 from __future__ import annotations
 
+import os
+import time
 from dataclasses import replace
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from hireledger.jobs.derived_tables import running_report
+from hireledger.scaling import checkpoints
+from hireledger.sources.landing import LandingFolder
 from hireledger.streaming import loading, reports
 from hireledger.streaming.running import Stream, read_arrivals
 from hireledger.tables import DEPARTMENTS, HIRES, JOBS, RECORDS
-from tests.support import Stop, at, column, frame, hire, records, rows
+from tests.support import Stop, at, column, frame, hire, records, rows, write_files
 
 # Each wave was delivered before the one that arrives ahead of it.
 WAVES = {
@@ -53,6 +57,26 @@ def test_load_neither_loses_nor_repeats_a_record(warehouse, side_files, replay):
     assert column(side_files.read_rejected(HIRES), "record_id") == [12]
 
 
+def test_plain_csv_files_load_once_however_old_and_leave_no_scratch_files(
+    spark, warehouse, side_files, tmp_path, monkeypatch
+):
+    monkeypatch.setattr(checkpoints, "_shared_folder", lambda _spark: str(tmp_path / "scratch"))
+    landing = tmp_path / "landing"
+
+    def arrive(name, text, days_old):
+        write_files(landing, {name: text})
+        os.utime(landing / name, (0, time.time() - days_old * 86400))
+        stream = loading.load_csv_files(LandingFolder(spark, str(landing)).delivery(JOBS), JOBS, warehouse, side_files)
+        stream.catch_up(str(tmp_path / "progress"))
+
+    arrive("new/jobs.csv", '1,"Night\nclerk"\n2,\n', days_old=0)
+    arrive("found late/jobs.csv", "3,Cook\n", days_old=400)
+
+    assert column(warehouse.read(JOBS), "job") == ["Cook", "Night\nclerk"]
+    assert rows(side_files.read_rejected(JOBS).select("file_name", "raw_text")) == [("new/jobs.csv", "2,")]
+    assert list((tmp_path / "scratch").iterdir()) == []
+
+
 def test_distinct_hires_are_remembered_across_a_repeated_batch(spark, warehouse, replay):
     settings = spark.conf.getAll
 
