@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 from hireledger.jobs.outcomes import Outcome, Status, run_label
 from hireledger.operators.repair import repair_hires
 from hireledger.operators.validation import accepted, check_records, cut_text, parsed_once, rejected
+from hireledger.scaling.checkpoints import scratch_scope
 from hireledger.scaling.parallel import for_each, side_by_side
 from hireledger.sources.landing import LandingFolder
 from hireledger.sources.side_files import SideFiles, read_delimited
@@ -43,6 +44,7 @@ def load(
     if not landing.is_reachable():
         return [Outcome(table.name, Status.SOURCE_UNREACHABLE) for table in chosen]
 
+    @scratch_scope()
     def load_one(table: Table) -> Outcome:
         if receipt := warehouse.receipt(table, run_label("load", run_id)):
             return Outcome(table.name, Status.ALREADY_DONE, receipt)
@@ -56,6 +58,7 @@ def load(
     return for_each(warehouse.spark, load_one, chosen)
 
 
+@scratch_scope()
 def load_checked(
     warehouse: Warehouse,
     side_files: SideFiles,
@@ -73,12 +76,12 @@ def load_checked(
     if receipt := warehouse.receipt(table, label):
         return Outcome(table.name, Status.ALREADY_DONE, receipt)
     warehouse.create(table)
-    with parsed_once(checked, keep=table.columns) as parsed:
-        counts, draft = side_by_side(
-            warehouse.spark,
-            lambda: split_delivery(side_files, table, parsed.frame),
-            lambda: warehouse.stage(table, accepted(parsed.frame, table), replace=replace, label=label),
-        )
+    parsed = parsed_once(checked, keep=table.columns)
+    counts, draft = side_by_side(
+        warehouse.spark,
+        lambda: split_delivery(side_files, table, parsed.frame),
+        lambda: warehouse.stage(table, accepted(parsed.frame, table), replace=replace, label=label),
+    )
     return Outcome(table.name, Status.LOADED, draft.commit(**counts))
 
 

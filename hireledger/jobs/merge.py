@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 
 from hireledger.operators.merging import DELIVERY_ORDER, first_per_id, latest_per_id, with_outcome
 from hireledger.operators.validation import accepted, parsed_once, rejected
-from hireledger.scaling.checkpoints import Checkpoint, checkpoint
+from hireledger.scaling.checkpoints import Checkpoint, checkpoint, scratch_scope
 from hireledger.scaling.joins import distinct_keys, lookup_join
 from hireledger.scaling.measures import fixed_width_bytes
 from hireledger.scaling.parallel import side_by_side
@@ -20,39 +20,40 @@ from hireledger.tables import Table
 log = logging.getLogger(__name__)
 
 
+@scratch_scope()
 def insert_new_ids(warehouse: Warehouse, side_files: SideFiles, table: Table, checked: DataFrame) -> int:
     """Append the first accepted record of each id that the table lacks. Returns their number."""
     warehouse.create(table)
-    with parsed_once(checked, keep=DELIVERY_ORDER) as parsed:
-        delivered = accepted(parsed.frame, table)
-        stored_ids = distinct_keys(warehouse.read(table), "id", delivered, parsed.rows)
-        new_rows = first_per_id(delivered, table.columns).join(stored_ids, "id", "left_anti")
-        draft, _ = side_by_side(
-            warehouse.spark,
-            lambda: warehouse.stage(table, new_rows),
-            lambda: side_files.write_rejected(table, rejected(parsed.frame)),
-        )
+    parsed = parsed_once(checked, keep=DELIVERY_ORDER)
+    delivered = accepted(parsed.frame, table)
+    stored_ids = distinct_keys(warehouse.read(table), "id", delivered, parsed.rows)
+    new_rows = first_per_id(delivered, table.columns).join(stored_ids, "id", "left_anti")
+    draft, _ = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.stage(table, new_rows),
+        lambda: side_files.write_rejected(table, rejected(parsed.frame)),
+    )
     return draft.commit()["rows"]
 
 
+@scratch_scope()
 def upsert(warehouse: Warehouse, side_files: SideFiles, table: Table, checked: DataFrame) -> dict[str, int]:
     """Let each id's latest accepted record replace all its stored rows, or be inserted.
 
     Returns the numbers of ``merged`` ids, ``replaced`` rows and ``rejected`` records. What happened to
     each row is stored with it, for ``read_with_outcomes``.
     """
-    with parsed_once(checked, keep=DELIVERY_ORDER) as parsed:
-        winners, rejects = side_by_side(
-            warehouse.spark,
-            lambda: staged_rows(latest_per_id(accepted(parsed.frame, table), table.columns), table),
-            lambda: side_files.write_rejected(table, rejected(parsed.frame)),
-        )
+    parsed = parsed_once(checked, keep=DELIVERY_ORDER)
+    winners, rejects = side_by_side(
+        warehouse.spark,
+        lambda: staged_rows(latest_per_id(accepted(parsed.frame, table), table.columns), table),
+        lambda: side_files.write_rejected(table, rejected(parsed.frame)),
+    )
 
     def labelled(new: DataFrame, stored: DataFrame) -> DataFrame:
         return with_outcome(new, stored.drop("outcome"))
 
-    with winners:
-        replaced = merge_by_id(warehouse, _with_outcomes(table), winners, labelled)
+    replaced = merge_by_id(warehouse, _with_outcomes(table), winners, labelled)
     return {"merged": winners.rows, "replaced": replaced, "rejected": rejects}
 
 
@@ -70,6 +71,7 @@ def staged_rows(rows: DataFrame, table: Table) -> Checkpoint:
     return checkpoint(rows.selectExpr(*table.columns), years=years)
 
 
+@scratch_scope()
 def merge_by_id(
     warehouse: Warehouse,
     table: Table,
@@ -88,17 +90,17 @@ def merge_by_id(
     """
     warehouse.create(table)
     ids, ids_size = incoming.frame.selectExpr("id"), fixed_width_bytes(incoming.rows, 1)
-    with staged_rows(lookup_join(warehouse.read(table), ids, "id", "left_semi", ids_size), table) as stale:
-        new_rows = combine(incoming.frame, stale.frame)
-        if not stale.rows:
-            warehouse.append(table, new_rows, label)
-            return 0
-        touched = {int(year) for rows in (incoming, stale) for year in rows.aggregates["years"].split()}
-        years = touched if table.year else None
-        stale_ids = stale.frame.selectExpr("id").distinct()
-        stale_size = fixed_width_bytes(min(stale.rows, incoming.rows), 1)
-        untouched = lookup_join(warehouse.read(table, years), stale_ids, "id", "left_anti", stale_size)
-        warehouse.replace(table, untouched.unionByName(new_rows), label, years)
+    stale = staged_rows(lookup_join(warehouse.read(table), ids, "id", "left_semi", ids_size), table)
+    new_rows = combine(incoming.frame, stale.frame)
+    if not stale.rows:
+        warehouse.append(table, new_rows, label)
+        return 0
+    touched = {int(year) for rows in (incoming, stale) for year in rows.aggregates["years"].split()}
+    years = touched if table.year else None
+    stale_ids = stale.frame.selectExpr("id").distinct()
+    stale_size = fixed_width_bytes(min(stale.rows, incoming.rows), 1)
+    untouched = lookup_join(warehouse.read(table, years), stale_ids, "id", "left_anti", stale_size)
+    warehouse.replace(table, untouched.unionByName(new_rows), label, years)
     return stale.rows
 
 

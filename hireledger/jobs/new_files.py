@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from hireledger.functions.sql import exprs, time_literal
 from hireledger.operators.validation import accepted, check_records, parsed_once, rejected
+from hireledger.scaling.checkpoints import scratch_scope
 from hireledger.scaling.parallel import side_by_side
 from hireledger.sources.landing import Delivery
 from hireledger.sources.side_files import SideFiles
@@ -53,6 +54,7 @@ def load_new_files(
     return file_count
 
 
+@scratch_scope()
 def _finish_run(warehouse: Warehouse, side_files: SideFiles, table: Table, delivery: Delivery, run_no: int) -> None:
     """Load the files that the run took, skipping every write that it has already made."""
     label = _label(run_no)
@@ -60,13 +62,13 @@ def _finish_run(warehouse: Warehouse, side_files: SideFiles, table: Table, deliv
     if warehouse.receipt(file_log(table), label) or not warehouse.receipt(_taken_files(table), label)["rows"]:
         return
     files = warehouse.read(_taken_files(table))
-    with parsed_once(check_records(delivery.records(files), table), keep=["file_name"]) as parsed:
-        log_entries, *_ = side_by_side(
-            warehouse.spark,
-            lambda: warehouse.stage(file_log(table), _log_entries(files, parsed.frame, run_no), label=label),
-            lambda: warehouse.append(table, accepted(parsed.frame, table), label),
-            lambda: side_files.write_rejected(table, rejected(parsed.frame), keep_earlier=True, label=label),
-        )
+    parsed = parsed_once(check_records(delivery.records(files), table), keep=["file_name"])
+    log_entries, *_ = side_by_side(
+        warehouse.spark,
+        lambda: warehouse.stage(file_log(table), _log_entries(files, parsed.frame, run_no), label=label),
+        lambda: warehouse.append(table, accepted(parsed.frame, table), label),
+        lambda: side_files.write_rejected(table, rejected(parsed.frame), keep_earlier=True, label=label),
+    )
     log_entries.commit()
 
 

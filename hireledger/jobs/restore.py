@@ -17,6 +17,7 @@ from hireledger.jobs.outcomes import Outcome, Status, run_label
 from hireledger.operators.backup_form import split_restorable
 from hireledger.operators.comparison import apply_differences, compare_restored
 from hireledger.operators.validation import accepted, check_records, parsed_once, rejected
+from hireledger.scaling.checkpoints import scratch_scope
 from hireledger.scaling.parallel import for_each
 from hireledger.sources.backups import BackupStore
 from hireledger.sources.side_files import SideFiles
@@ -77,6 +78,7 @@ def restore_with_changes(warehouse: Warehouse, side_files: SideFiles, backups: B
     return _replace(warehouse, side_files, table, rows, set_aside)
 
 
+@scratch_scope()
 def restore_and_replay(
     warehouse: Warehouse,
     side_files: SideFiles,
@@ -95,10 +97,10 @@ def restore_and_replay(
         return Outcome(table.name, Status.NO_BACKUP)
     rows, set_aside = split_restorable(backup.records, table)
     later = f"delivered_at >= {time_literal(backed_up_at)} AND delivered_at < {time_literal(recover_to)}"
-    with parsed_once(check_records(records.where(later), table)) as parsed:
-        replayed = accepted(parsed.frame, table).selectExpr(*table.columns)
-        rejects = side_files.write_rejected(table, rejected(parsed.frame))
-        outcome = _replace(warehouse, side_files, table, rows.union(replayed), set_aside)
+    parsed = parsed_once(check_records(records.where(later), table))
+    replayed = accepted(parsed.frame, table).selectExpr(*table.columns)
+    rejects = side_files.write_rejected(table, rejected(parsed.frame))
+    outcome = _replace(warehouse, side_files, table, rows.union(replayed), set_aside)
     return Outcome(table.name, outcome.status, outcome.counts | {"rejected": rejects})
 
 

@@ -21,7 +21,7 @@ _SCOPE: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 class Checkpoint:
     """A frame that reads from written files, and what was measured while writing them.
 
-    The files last until the application ends, or until the end of a ``with`` block over this object.
+    The files last until the enclosing ``scratch_scope`` ends or, outside of one, until the application does.
     """
 
     frame: DataFrame
@@ -30,12 +30,6 @@ class Checkpoint:
     aggregates: dict[str, Any]
     folder: TemporaryFolder
 
-    def __enter__(self) -> Checkpoint:
-        return self
-
-    def __exit__(self, *_exception: object) -> None:
-        self.folder.remove()
-
 
 def checkpoint(frame: DataFrame, **aggregates: str) -> Checkpoint:
     """Compute a flat frame once and cut its lineage, measuring it and the named SQL aggregates.
@@ -68,7 +62,10 @@ def scratch_folder(spark: SparkSession) -> TemporaryFolder:
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove the checkpoints that this thread makes in the block at its end, so that a stream does not pile them up."""
+    """A block or decorator at whose end the checkpoints made within it are removed.
+
+    It suits a job that returns counts, but not one that returns a frame which is yet to be computed.
+    """
     with ExitStack() as scope:
         scope.callback(_SCOPE.reset, _SCOPE.set(scope))
         yield

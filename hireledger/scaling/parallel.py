@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import copy_context
 from functools import partial
 from typing import Any, TypeVar
 
@@ -18,10 +19,11 @@ def side_by_side(spark: SparkSession, *steps: Callable[[], Any]) -> list[Any]:
     """Run the steps at once and return their results in order.
 
     A small table then does not leave the cluster idle. Every step runs to its end, even if another
-    fails; the first failure is raised afterwards. Steps keep the caller's job group and pool.
+    fails; the first failure is raised afterwards. Steps keep the caller's job group, pool and
+    scratch scope.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]
 
 

@@ -8,7 +8,6 @@ from hireledger.functions.sql import exprs
 from hireledger.jobs.merge import merge_by_id, staged_rows
 from hireledger.operators.merging import latest_per_id
 from hireledger.operators.validation import accepted, check_records, parsed_once, rejected
-from hireledger.scaling.checkpoints import scratch_scope
 from hireledger.scaling.parallel import side_by_side
 from hireledger.sources.landing import CsvFiles
 from hireledger.sources.side_files import SideFiles
@@ -39,8 +38,7 @@ def load_csv_files(files: CsvFiles, table: Table, warehouse: Warehouse, side_fil
     """
 
     def store(arrived: DataFrame, label: str) -> None:
-        with scratch_scope():
-            _append_checked(warehouse, side_files, table, table, check_records(files.records(arrived), table), label)
+        _append_checked(warehouse, side_files, table, table, check_records(files.records(arrived), table), label)
 
     return Stream(files.arrivals(), store)
 
@@ -83,8 +81,8 @@ def keep_current_hires(records: DataFrame, warehouse: Warehouse) -> Stream:
     def store(hires: DataFrame, label: str) -> None:
         if warehouse.receipt(CURRENT_HIRES, label):
             return
-        with staged_rows(latest(hires.selectExpr("*", "1L AS records")), CURRENT_HIRES) as arrived:
-            merge_by_id(warehouse, CURRENT_HIRES, arrived, lambda new, stored: latest(new.union(stored)), label)
+        arrived = staged_rows(latest(hires.selectExpr("*", "1L AS records")), CURRENT_HIRES)
+        merge_by_id(warehouse, CURRENT_HIRES, arrived, lambda new, stored: latest(new.union(stored)), label)
 
     return Stream(accepted(check_records(records, HIRES), HIRES), store)
 
@@ -92,9 +90,9 @@ def keep_current_hires(records: DataFrame, warehouse: Warehouse) -> Stream:
 def _append_checked(
     warehouse: Warehouse, side_files: SideFiles, table: Table, target: Table, checked: DataFrame, label: str
 ) -> None:
-    with parsed_once(checked, keep=target.columns) as parsed:
-        side_by_side(
-            warehouse.spark,
-            lambda: warehouse.append(target, accepted(parsed.frame, table), label),
-            lambda: side_files.write_rejected(table, rejected(parsed.frame), keep_earlier=True, label=label),
-        )
+    parsed = parsed_once(checked, keep=target.columns)
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.append(target, accepted(parsed.frame, table), label),
+        lambda: side_files.write_rejected(table, rejected(parsed.frame), keep_earlier=True, label=label),
+    )

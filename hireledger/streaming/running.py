@@ -10,6 +10,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from hireledger.scaling.checkpoints import scratch_scope
 from hireledger.sources.landing import FILES_OF_ANY_AGE
 from hireledger.tables import Table
 
@@ -78,6 +79,7 @@ class Stream:
         """Process everything that has arrived since the last run, then stop."""
         self.start(progress_folder, state_partitions=state_partitions).awaitTermination()
 
+    @scratch_scope()
     def _store_labelled(self, batch: DataFrame, batch_id: int) -> None:
         # The query's id lives in its progress folder, so a stream that starts afresh gets new labels.
         query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")

@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import re
-from pathlib import Path
 from types import SimpleNamespace
 
 import pytest
 from pyspark import TaskContext
 
 from hireledger.jobs.load import load_checked
+from hireledger.locations import Location
 from hireledger.operators.validation import accepted, check_records
 from hireledger.plans import deliveries, integrity, reporting
-from hireledger.scaling.checkpoints import checkpoint, scratch_folder
+from hireledger.scaling.checkpoints import checkpoint, scratch_folder, scratch_scope
 from hireledger.scaling.joins import BROADCAST_LIMIT_SETTING, distinct_keys, lookup_join
 from hireledger.scaling.ordering import with_total_before
 from hireledger.scaling.parallel import side_by_side
@@ -120,9 +120,14 @@ def test_checkpoints_are_measured_and_written_to_the_configured_folder(spark):
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert all(folder.removeprefix("file:") in path for path in written.frame.inputFiles())
     assert (written.rows, written.size, written.aggregates) == (5, 5 * 32 + 20, {"largest": 4})
-    with written:
-        assert Path(written.folder.path.removeprefix("file:")).exists()
-    assert not Path(written.folder.path.removeprefix("file:")).exists()
+
+
+def test_a_scope_removes_its_own_checkpoints_from_any_thread_and_no_others(spark):
+    outer = checkpoint(spark.range(1))
+    with scratch_scope():
+        inner = [checkpoint(outer.frame), *side_by_side(spark, lambda: checkpoint(outer.frame))]
+
+    assert [Location(spark, each.folder.path).exists() for each in (outer, *inner)] == [True, False, False]
 
 
 def test_a_cluster_without_a_shared_folder_is_refused():
