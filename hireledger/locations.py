@@ -36,7 +36,8 @@ class Location:
             return []
         # Fetched as one text, "{path,path}", because each call into the JVM takes up to a millisecond.
         listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        return [entry[:-1] for entry in listed.split(f"{paths[0].getParent().toString()}/")[1:]]
+        names = [entry[:-1] for entry in listed.split(f"{paths[0].getParent().toString()}/")[1:]]
+        return names if len(names) == len(paths) else [path.getName() for path in paths]
 
     def size_of(self, pattern: str) -> int:
         """The bytes in the folder's files that match a glob pattern."""

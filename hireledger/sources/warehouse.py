@@ -16,6 +16,9 @@ from hireledger.tables import Table
 
 _YEAR = "stored_year"
 
+# On an object store, a batch without rows exists only through its _SUCCESS file, which some clusters turn off.
+_KEEP_EMPTY_FOLDER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 @dataclass(frozen=True)
 class Warehouse:
@@ -99,7 +102,9 @@ class Warehouse:
         if table.year:
             rows = rows.selectExpr("*", f"{table.year} AS {_YEAR}")
         partitions = [_YEAR] if table.year else None
-        draft.notes |= write_measured(rows, lambda writer: writer.parquet(draft.path, partitionBy=partitions))
+        draft.notes |= write_measured(
+            rows, lambda writer: writer.options(**_KEEP_EMPTY_FOLDER).parquet(draft.path, partitionBy=partitions)
+        )
         return draft
 
     def receipt(self, table: Table, label: str | None) -> dict[str, Any] | None:

@@ -109,6 +109,15 @@ def test_years_are_replaced_alone_also_by_nothing(spark, warehouse, tmp_path, ad
     assert column(warehouse.read(HIRES, []), "id") == []
 
 
+def test_replaced_years_are_pruned_rather_than_read_and_dropped(spark, warehouse):
+    warehouse.append(HIRES, frame(spark, HIRES, [hire(1, "2020-01-01"), hire(2, "2021-01-01")]), "old")
+    warehouse.replace(HIRES, frame(spark, HIRES, []), years=[2021])
+    for path in Path(warehouse.root).glob("*/*.old/stored_year=2021/*.parquet"):
+        path.write_text("made unreadable for the test")
+
+    assert column(warehouse.read(HIRES), "id") == [1]
+
+
 def test_reading_a_year_prunes_partitions(spark, warehouse):
     warehouse.append(HIRES, frame(spark, HIRES, [hire(1, "2020-01-01"), hire(2, "2021-01-01")]))
 
