@@ -24,6 +24,10 @@ class Location:
         """The absolute path with its scheme."""
         return self._files.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """Like ``qualified``, with special characters escaped."""
+        return self._files.makeQualified(self._path).toUri().toASCIIString()
+
     def exists(self) -> bool:
         return self._files.exists(self._path)
 
@@ -51,11 +55,14 @@ class Location:
             stream.close()
 
     def create_text(self, text: str) -> None:
+        self.create(text.encode())
+
+    def create(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         unfinished = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.tmp")
         stream = self._files.create(unfinished._path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if self.exists() or not self._files.rename(unfinished._path, self._path):

@@ -52,9 +52,14 @@ def checkpoint(frame: DataFrame, **aggregates: str) -> Checkpoint:
     )
 
 
+def application_folder(spark: SparkSession) -> TemporaryFolder:
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
+    return TemporaryFolder(Location(spark, _shared_folder(spark)))
+
+
 def scratch_folder(spark: SparkSession) -> TemporaryFolder:
-    """Make a new folder under ``spark.checkpoint.dir``."""
-    folder = TemporaryFolder(Location(spark, _shared_folder(spark)))
+    """Make a new folder under ``spark.checkpoint.dir`` that lasts until the enclosing ``scratch_scope`` ends."""
+    folder = application_folder(spark)
     if (scope := _SCOPE.get()) is not None:
         scope.callback(folder.remove)
     return folder

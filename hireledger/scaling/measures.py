@@ -11,6 +11,7 @@ from hireledger.functions.sql import exprs, identifier
 
 _ROW_OVERHEAD_BYTES = 16
 _SLOT_BYTES = 8
+_CONTENT_BYTES = {"string": "octet_length({})", "binary": "octet_length({})", "array<int>": "16 + 4L * array_size({})"}
 
 
 def write_measured(
@@ -27,14 +28,14 @@ def write_measured(
 
 
 def size_in_bytes(frame: DataFrame) -> str:
-    """A SQL aggregate for the memory that the rows of a flat frame take, text included."""
-    nested = [name for name, sql_type in frame.dtypes if "<" in sql_type]
+    """A SQL aggregate for the memory that a frame's rows take. It may hold scalars and arrays of integers."""
+    nested = [name for name, sql_type in frame.dtypes if "<" in sql_type and sql_type not in _CONTENT_BYTES]
     if nested:
         raise ValueError(f"cannot measure nested columns: {', '.join(nested)}")
     lengths = [
-        f"coalesce(octet_length({identifier(name)}), 0)"
+        f"coalesce({_CONTENT_BYTES[sql_type].format(identifier(name))}, 0)"
         for name, sql_type in frame.dtypes
-        if sql_type in ("string", "binary")
+        if sql_type in _CONTENT_BYTES
     ]
     row = " + ".join([f"{fixed_width_bytes(1, len(frame.columns))}L", *lengths])
     return f"coalesce(sum({row}), 0)"
