@@ -15,3 +15,11 @@ class DamagedBackupError(RuntimeError):
 
 class ConcurrentWriteError(RuntimeError):
     """Another job changed the output while this one was writing."""
+
+
+class OversizedRecordError(ValueError):
+    """A delivered record is too large to be held as one value."""
+
+
+class NotLoadedError(LookupError):
+    """Rows that were to be withdrawn are not in the table."""

@@ -34,7 +34,7 @@ def back_up(
 
     def back_up_one(table: Table) -> Outcome:
         if receipt := backups.folder(table.name).receipt(run_id):
-            return Outcome(table.name, Status.ALREADY_DONE, receipt)
+            return Outcome(table.name, Status.ALREADY_DONE, {"rows": receipt["rows"]})
         if not warehouse.exists(table):
             return Outcome(table.name, Status.NO_TABLE)
         rows = warehouse.read(table)
@@ -59,7 +59,7 @@ def back_up_changes(warehouse: Warehouse, backups: BackupStore, table: Table) ->
     current = to_native_form(warehouse.read(table))
     if current.dtypes != full.records.dtypes:
         current = to_backup_form(with_backup_names(warehouse.read(table), table))
-    changes = backups.write(changes_name(table), differences(current, full.records), since=full.version)
+    changes = backups.write(changes_name(table), differences(current, full.records), since=full.version())
     return Outcome(table.name, Status.BACKED_UP, {"rows": changes})
 
 

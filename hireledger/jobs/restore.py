@@ -72,7 +72,7 @@ def restore_year(
 def restore_with_changes(warehouse: Warehouse, side_files: SideFiles, backups: BackupStore, table: Table) -> Outcome:
     """Restore the table as of its differential backup, or of its full backup if that is newer."""
     full, changes = backups.latest(table.name), backups.latest(changes_name(table))
-    if full is None or changes is None or changes.notes.get("since") != full.version:
+    if full is None or changes is None or changes.notes.get("since") != full.version():
         return restore(warehouse, side_files, backups, [table])[0]
     rows, set_aside = split_restorable(apply_differences(full.records, changes.records), table)
     return _replace(warehouse, side_files, table, rows, set_aside)

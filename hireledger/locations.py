@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
+import os
 import uuid
 
-from py4j.java_gateway import JavaClass
+from py4j.java_gateway import JavaClass, JavaObject
 from pyspark.sql import SparkSession
 
 
@@ -33,19 +34,18 @@ class Location:
 
     def names(self) -> list[str]:
         """The names of what the folder holds; none if it does not exist."""
-        if not self.exists():
-            return []
-        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(self._files.listStatus(self._path))
-        if not paths:
-            return []
-        # Fetched as one text, "{path,path}", because each call into the JVM takes up to a millisecond.
-        listed = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths)
-        names = [entry[:-1] for entry in listed.split(f"{paths[0].getParent().toString()}/")[1:]]
-        return names if len(names) == len(paths) else [path.getName() for path in paths]
+        return self._relative_paths(self._files.listStatus(self._path)) if self.exists() else []
+
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below the folder that match a glob pattern."""
+        return self._relative_paths(self._files.globStatus((self / pattern)._path))
 
-    def size_of(self, pattern: str) -> int:
-        """The bytes in the folder's files that match a glob pattern."""
-        return sum(status.getLen() for status in self._files.globStatus((self / pattern)._path) or ())
+    def data_bytes(self) -> int:
+        """The bytes in the folder's files, without those whose names start with ``_`` or ``.``."""
+        if not self.exists():
+            return 0
+        hidden = self._files.globStatus((self / "[_.]*")._path) or ()
+        return self._files.getContentSummary(self._path).getLength() - sum(status.getLen() for status in hidden)
 
     def read_text(self) -> str:
         stream = self._files.open(self._path)
@@ -58,15 +58,41 @@ class Location:
         self.create(text.encode())
 
     def create(self, content: bytes) -> None:
-        """Create a small file that appears whole or not at all."""
+        """Create a small file that appears whole or not at all. Of rivals for one name, exactly one succeeds.
+
+        Raises:
+            FileExistsError: The file exists.
+        """
         unfinished = Location(self.spark, f"{self.path}.{uuid.uuid4().hex}.tmp")
         stream = self._files.create(unfinished._path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        if self.exists() or not self._files.rename(unfinished._path, self._path):
-            raise FileExistsError(f"could not create {self.path}")
+        try:
+            if self.qualified().startswith("file:"):
+                # A local rename would replace a rival's file, but a link does not.
+                os.link(unfinished._local_path(), self._local_path())
+            else:
+                unfinished.move_to(self)
+        finally:
+            self._files.delete(unfinished._path, False)
+
+    def move_to(self, target: Location) -> None:
+        if target.exists() or not self._files.rename(self._path, target._path):
+            raise FileExistsError(f"could not create {target.path}")
+
+    def _local_path(self) -> str:
+        return self._files.makeQualified(self._path).toUri().getPath()
+
+    def _relative_paths(self, statuses: JavaObject | None) -> list[str]:
+        paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(statuses) if statuses else None
+        if not paths:
+            return []
+        # Fetched as one text, "{path,path}", because each call into the JVM takes up to a millisecond.
+        listed, prefix = self._java("org.apache.commons.lang3.ArrayUtils").toString(paths), f"{self.qualified()}/"
+        found = [entry[:-1] for entry in listed.split(prefix)[1:]]
+        return found if len(found) == len(paths) else [path.toString().removeprefix(prefix) for path in paths]
 
     def _java(self, class_name: str) -> JavaClass:
         return getattr(self.spark._jvm, class_name)

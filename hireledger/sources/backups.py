@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import uuid
 from dataclasses import dataclass
 from typing import Any
 
@@ -42,10 +43,16 @@ class Backup:
     records: DataFrame
     notes: dict[str, Any]
 
-    @property
     def version(self) -> str:
-        """Tells this backup from the table's others, wherever the backup folder is copied to."""
-        return self.path.rsplit("/", 1)[-1]
+        """Tells this backup from all others, wherever the backup folder is copied to.
+
+        The library gives each of its backups a random id. A file from elsewhere keeps its name when it
+        is overwritten, so it is known by a digest of its records, whatever their order.
+        """
+        if "version" in self.notes:
+            return self.notes["version"]
+        digest = "sum(CAST(xxhash64(to_json(struct(*))) AS decimal(38, 0)))"
+        return self.records.selectExpr(f"concat_ws(':', count(*), {digest})").first()[0]
 
 
 @dataclass(frozen=True)
@@ -65,7 +72,7 @@ class BackupStore:
         draft = self.folder(name).begin(Mode.REPLACE, label)
         schema = json.dumps(avro_schema(name, records))
         measured = write_measured(records, lambda writer: writer.save(draft.path, AVRO_FORMAT, avroSchema=schema))
-        return draft.commit(**measured, bytes=self._bytes_in(draft.path), **notes)["rows"]
+        return draft.commit(**measured, bytes=self._bytes_in(draft.path), version=uuid.uuid4().hex, **notes)["rows"]
 
     def latest(self, name: str) -> Backup | None:
         """The backup that a restore would read; ``None`` if there is none.
@@ -87,7 +94,7 @@ class BackupStore:
         return Backup(path, self.spark.read.load(path, AVRO_FORMAT), notes)
 
     def _bytes_in(self, path: str) -> int:
-        return Location(self.spark, path).size_of("*.avro")
+        return Location(self.spark, path).data_bytes()
 
 
 def avro_schema(name: str, records: DataFrame) -> dict[str, Any]:

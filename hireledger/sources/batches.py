@@ -8,9 +8,11 @@ counts only once a small marker file stands beside it::
     hired_employees/batch=000002.append.monday/       (stopped: no marker, never read)
     hired_employees/batch=000003.append.monday/       _batch=000003.append.monday.done
 
-No data file is ever moved, changed or deleted, so this also works on object stores, and a running
-query keeps the files it started with. Each output takes one writer at a time; if two overlap, the
-second to finish fails.
+To commit, a writer first creates the file for the next place in the history, such as ``_turn=000002``.
+Only one writer can, so of two that overlap, the second fails. The file holds all that the marker will,
+and stands in for it if the writer stops between the two.
+
+No committed file is ever moved, changed or deleted, so a running query keeps the files it started with.
 """
 
 from __future__ import annotations
@@ -18,6 +20,7 @@ from __future__ import annotations
 import json
 import re
 import uuid
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass, field
 from enum import Enum
@@ -28,15 +31,18 @@ from pyspark.sql import SparkSession
 from hireledger.errors import ConcurrentWriteError
 from hireledger.locations import Location
 
-_NAME = re.compile(r"_?batch=(\d+)\.(append|replace|patch)\.([\w-]+)(\.done)?")
+_FOLDER = re.compile(r"batch=(\d+\.(?:append|replace|patch|merge)\.[\w-]+)")
+_MARKER = re.compile(rf"_{_FOLDER.pattern}\.done")
+_TURN = re.compile(r"_turn=(\d+)")
 
 
 class Mode(str, Enum):
-    """What a batch does to the earlier ones: adds to them, replaces them, or replaces the part it notes."""
+    """What a batch does to the earlier rows: adds to them, or replaces all, the years it notes, or those of its ids."""
 
     APPEND = "append"
     REPLACE = "replace"
     PATCH = "patch"
+    MERGE = "merge"
 
 
 @dataclass(frozen=True, order=True)
@@ -47,6 +53,11 @@ class Batch:
     mode: Mode
     label: str
 
+    @classmethod
+    def named(cls, name: str) -> Batch:
+        number, mode, label = name.split(".")
+        return cls(int(number), Mode(mode), label)
+
     @property
     def name(self) -> str:
         return f"{self.number:06d}.{self.mode.value}.{self.label}"
@@ -70,9 +81,7 @@ class Draft:
         self.notes.update(notes)
         if self.folder.gate:
             self.folder.gate(self)
-        if self.folder.history() != self.history:
-            raise ConcurrentWriteError(f"{self.folder.location.path} changed while {self.batch.name} was written")
-        self.folder.marker_of(self.batch).create_text(json.dumps(self.notes))
+        self.folder.take_turn(self)
         return self.notes
 
 
@@ -90,7 +99,7 @@ class BatchFolder:
 
     def history(self) -> list[Batch]:
         """Every committed batch, oldest first."""
-        return sorted(batch for batch, is_marker in self._entries() if is_marker)
+        return self._history(self.location.names())
 
     def current(self) -> list[Batch]:
         """The batches that make up the output: the last replacement and all since."""
@@ -98,7 +107,9 @@ class BatchFolder:
         return history[max((at for at, batch in enumerate(history) if batch.mode is Mode.REPLACE), default=0) :]
 
     def notes_of(self, batch: Batch) -> dict[str, Any]:
-        return json.loads(self.marker_of(batch).read_text())
+        if (marker := self._marker_of(batch)).exists():
+            return json.loads(marker.read_text())
+        return json.loads(self._turn(self.history().index(batch) + 1).read_text())["notes"]
 
     def receipt(self, label: str | None) -> dict[str, Any] | None:
         """The notes of the batch that was committed under this label; ``None`` if there is none."""
@@ -108,27 +119,53 @@ class BatchFolder:
 
     def begin(self, mode: Mode, label: str | None = None) -> Draft:
         """Name the next batch. The caller writes to its path, then commits it."""
-        entries = self._entries()
-        number = 1 + max((batch.number for batch, _ in entries), default=0)
-        history = sorted(batch for batch, is_marker in entries if is_marker)
+        names = self.location.names()
+        history = self._history(names)
+        number = 1 + max((batch.number for batch in [*history, *_batches(names, _FOLDER)]), default=0)
         return Draft(self, Batch(number, mode, _path_safe(label or uuid.uuid4().hex)), history)
 
+    def take_turn(self, draft: Draft) -> None:
+        """Commit the draft, unless another has been committed since it began."""
+        turn = self._turn(len(draft.history) + 1)
+        try:
+            turn.create_text(json.dumps({"batch": draft.batch.name, "notes": draft.notes}))
+        except FileExistsError:
+            raise ConcurrentWriteError(f"{self.location.path} changed while {draft.batch.name} was written") from None
+        self._marker_of(draft.batch).create_text(json.dumps(draft.notes))
+
     def unused_paths(self) -> list[str]:
         """Folders of replaced batches and abandoned attempts, which a retention policy may expire."""
         current = self.current()
         newest = current[-1].number if current else 0
-        unused = {batch for batch, is_marker in self._entries() if not is_marker} - set(current)
+        unused = set(_batches(self.location.names(), _FOLDER)) - set(current)
         return [self.path_of(batch) for batch in sorted(unused) if batch.number < newest]
 
     def path_of(self, batch: Batch) -> str:
         return f"{self.location.path}/batch={batch.name}"
 
-    def marker_of(self, batch: Batch) -> Location:
+    def _marker_of(self, batch: Batch) -> Location:
         return self.location / f"_batch={batch.name}.done"
 
-    def _entries(self) -> list[tuple[Batch, bool]]:
-        matches = filter(None, map(_NAME.fullmatch, self.location.names()))
-        return [(Batch(int(m[1]), Mode(m[2]), m[3]), bool(m[4])) for m in matches]
+    def _turn(self, place: int) -> Location:
+        return self.location / f"_turn={place:06d}"
+
+    def _history(self, names: list[str]) -> list[Batch]:
+        """The markers' names spare reading the turns; those are read only while some lack a marker."""
+        history = _batches(names, _MARKER)
+        turns = max((int(found[1]) for found in map(_TURN.fullmatch, names) if found), default=0)
+
+        def batch_at(index: int) -> Batch | None:
+            turn = self._turn(index + 1)
+            return Batch.named(json.loads(turn.read_text())["batch"]) if turn.exists() else None
+
+        while len(history) < turns:
+            gap = bisect_left(range(len(history)), True, key=lambda at: batch_at(at) not in (None, history[at]))
+            history.insert(gap, batch_at(gap))
+        return history
+
+
+def _batches(names: list[str], pattern: re.Pattern[str]) -> list[Batch]:
+    return sorted(Batch.named(found[1]) for found in map(pattern.fullmatch, names) if found)
 
 
 def _path_safe(label: str) -> str:

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import reduce
 from typing import Any
@@ -10,11 +11,16 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.errors import MissingTableError
-from hireledger.scaling.measures import write_measured
+from hireledger.functions.sql import exprs
+from hireledger.functions.times import in_years
+from hireledger.locations import Location, TemporaryFolder
+from hireledger.scaling.joins import lookup_join
+from hireledger.scaling.measures import fixed_width_bytes, write_measured
 from hireledger.sources.batches import Batch, BatchFolder, Draft, Gate, Mode
 from hireledger.tables import Table
 
 _YEAR = "stored_year"
+_BATCH_NUMBER = "int(substring_index(batch, '.', 1))"
 
 # On an object store, a batch without rows exists only through its _SUCCESS file, which some clusters turn off.
 _KEEP_EMPTY_FOLDER = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
@@ -55,6 +61,10 @@ class Warehouse:
 
     def read(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
         """The table's rows as of now, unaffected by later writes; with ``years``, only those partitions."""
+        return self.read_with_batch(table, years).selectExpr(*table.columns)
+
+    def read_with_batch(self, table: Table, years: Collection[int] | None = None) -> DataFrame:
+        """Like ``read``, with the name of the ``batch`` that wrote each row."""
         folder = self.folder(table)
         batches = folder.current()
         if not _is_live(folder, batches):
@@ -66,11 +76,15 @@ class Warehouse:
         replaced_in = {year: patch.number for patch in patches for year in folder.notes_of(patch)["years"]}
         if replaced_in:
             first_valid = " ".join(f"WHEN {year} THEN {number}" for year, number in replaced_in.items())
-            rows = rows.where(f"int(substring_index(batch, '.', 1)) >= CASE {_YEAR} {first_valid} ELSE 0 END")
+            rows = rows.where(f"{_BATCH_NUMBER} >= CASE {_YEAR} {first_valid} ELSE 0 END")
         if years is not None:
-            _require_years(table)
-            rows = rows.where(f"{_YEAR} IN ({', '.join(f'{year:d}' for year in years)})" if years else "false")
-        return rows.selectExpr(*table.columns)
+            rows = _of_years(rows, table, years)
+
+        if merges := [batch for batch in batches if batch.mode is Mode.MERGE]:
+            merged = self._written(table, folder, merges).groupBy("id").agg(*exprs(f"max({_BATCH_NUMBER}) AS _merge"))
+            size = fixed_width_bytes(sum(folder.notes_of(batch)["rows"] for batch in merges), 2)
+            rows = lookup_join(rows, merged, "id", "left", size).where(f"{_BATCH_NUMBER} >= coalesce(_merge, 0)")
+        return rows
 
     def append(self, table: Table, rows: DataFrame, label: str | None = None) -> int:
         """Add rows, creating the table if it is absent. Returns their number."""
@@ -83,6 +97,14 @@ class Warehouse:
         receipt = self.receipt(table, label)
         return (receipt or self.stage(table, rows, replace=True, label=label, years=years).commit())["rows"]
 
+    def merge(self, table: Table, rows: DataFrame) -> int:
+        """Let the rows replace all stored rows with their ``id``. Returns their number.
+
+        Only they are written. Readers leave out the rows that they replace, until the table is next rewritten.
+        """
+        self.create(table)
+        return self._write(self.folder(table).begin(Mode.MERGE), table, rows).commit()["rows"]
+
     def stage(
         self,
         table: Table,
@@ -98,34 +120,87 @@ class Warehouse:
         if mode is Mode.PATCH:
             _require_years(table)
             draft.notes["years"] = sorted(years)
-        rows = rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in table.fields))
-        if table.year:
-            rows = rows.selectExpr("*", f"{table.year} AS {_YEAR}")
-        partitions = [_YEAR] if table.year else None
-        draft.notes |= write_measured(
-            rows, lambda writer: writer.options(**_KEEP_EMPTY_FOLDER).parquet(draft.path, partitionBy=partitions)
-        )
-        return draft
+        return self._write(draft, table, rows)
+
+    @contextmanager
+    def stage_some(
+        self, table: Table, rows: DataFrame, wanted: str, *, replace: bool = False, label: str | None = None
+    ) -> Iterator[tuple[Draft, DataFrame, DataFrame]]:
+        """Like ``stage`` for the rows that meet the condition ``wanted``, from a single pass over all rows.
+
+        Yields the draft, its rows and the other rows, both as written and with all their columns. The
+        other rows last until the block ends.
+        """
+        draft = self.folder(table).begin(Mode.REPLACE if replace else Mode.APPEND, label)
+        rows = _storable(rows, table, *(name for name in rows.columns if name not in table.columns))
+        written, target = TemporaryFolder(draft.folder.location), Location(self.spark, draft.path)
+        try:
+            draft.notes["rows"] = write_measured(
+                rows.selectExpr("*", f"({wanted}) IS TRUE AS staged"),
+                lambda writer: writer.parquet(f"{written.path}/rows", partitionBy=["staged", *_partitions(table)]),
+                staged="count_if(staged)",
+            )["staged"]
+            if draft.notes["rows"]:
+                Location(self.spark, f"{written.path}/rows/staged=true").move_to(target)
+            (target / "_SUCCESS").create(b"")
+            reader = self.spark.read.schema(rows.schema)
+            yield draft, reader.parquet(draft.path), reader.parquet(f"{written.path}/rows")
+        finally:
+            written.remove()
 
     def receipt(self, table: Table, label: str | None) -> dict[str, Any] | None:
         """What the finished write with this label noted, such as its ``rows``; otherwise ``None``."""
         return None if label is None else self.folder(table).receipt(label)
 
+    def _write(self, draft: Draft, table: Table, rows: DataFrame) -> Draft:
+        draft.notes |= write_measured(
+            _storable(rows, table),
+            lambda writer: writer.options(**_KEEP_EMPTY_FOLDER).parquet(draft.path, partitionBy=_partitions(table)),
+        )
+        return draft
+
     def _scan(self, table: Table, folder: BatchFolder, batches: list[Batch]) -> DataFrame:
         """All rows of the batches, each with the name of its ``batch`` and the year it is stored under."""
-        ddl = f"{table.ddl}, batch string, {_YEAR} int"
         start = folder.notes_of(batches[0])
         scans = []
         if "adopted" in start:
             origin = [f"'{batches[0].name}' AS batch", f"int({table.year or 'NULL'}) AS {_YEAR}"]
             scans.append(self.spark.read.schema(table.ddl).parquet(start["adopted"]).selectExpr("*", *origin))
         # Creating, adopting and dropping write no files of their own.
-        if written := [folder.path_of(batch) for batch in (batches if start.get("rows") else batches[1:])]:
-            scans.append(self.spark.read.schema(ddl).option("basePath", folder.location.path).parquet(*written))
+        if written := batches if start.get("rows") else batches[1:]:
+            scans.append(self._written(table, folder, written))
         if not scans:
-            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{ddl}>>))")
+            return self.spark.sql(f"SELECT inline(CAST(array() AS array<struct<{_stored_ddl(table)}>>))")
         return reduce(DataFrame.unionByName, scans)
 
+    def _written(self, table: Table, folder: BatchFolder, batches: list[Batch]) -> DataFrame:
+        reader = self.spark.read.schema(_stored_ddl(table)).option("basePath", folder.location.path)
+        return reader.parquet(*map(folder.path_of, batches))
+
+
+def _stored_ddl(table: Table) -> str:
+    return f"{table.ddl}, batch string, {_YEAR} int"
+
+
+def _partitions(table: Table) -> list[str]:
+    return [_YEAR] if table.year else []
+
+
+def _storable(rows: DataFrame, table: Table, *others: str) -> DataFrame:
+    typed = rows.selectExpr(*(f"CAST({f.name} AS {f.type}) AS {f.name}" for f in table.fields), *others)
+    return typed.selectExpr("*", f"{table.year} AS {_YEAR}") if table.year else typed
+
+
+def _of_years(rows: DataFrame, table: Table, years: Collection[int]) -> DataFrame:
+    _require_years(table)
+    if not years:
+        return rows.where("false")
+    rows = rows.where(f"{_YEAR} IN ({', '.join(f'{year:d}' for year in years)})")
+    # Adopted files have no folder per year, but a range of times reaches their scan.
+    if table.year_source and 0 < min(years) <= max(years) < 9999:
+        return rows.where(in_years(table.year_source, min(years), max(years)))
+    return rows
+
 
 def _is_live(folder: BatchFolder, batches: list[Batch]) -> bool:
     return bool(batches) and "dropped" not in folder.notes_of(batches[-1])

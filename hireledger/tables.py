@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
 from dataclasses import dataclass, replace
 
@@ -83,6 +84,12 @@ class Table:
         """This table with other SQL for the year of its rows, or with none."""
         return replace(self, year=year)
 
+    @property
+    def year_source(self) -> str | None:
+        """The time column whose calendar year rows are stored under, if there is one."""
+        found = re.fullmatch(r"year\((\w+)\)", self.year or "")
+        return found[1] if found else None
+
     @property
     def columns(self) -> list[str]:
         return [field.name for field in self.fields]

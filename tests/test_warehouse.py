@@ -4,14 +4,18 @@ from __future__ import annotations
 
 import json
 import re
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import replace
 from pathlib import Path
+from threading import Barrier
 
 import pytest
 
 from hireledger.errors import ConcurrentWriteError, MissingTableError
 from hireledger.jobs.load import load_clean_files
 from hireledger.jobs.merge import compact
+from hireledger.locations import Location
+from hireledger.sources.batches import BatchFolder, Mode
 from hireledger.sources.json_reports import JsonReports
 from hireledger.sources.warehouse import Warehouse
 from hireledger.tables import HIRES, JOBS
@@ -66,6 +70,49 @@ def test_overlapping_write_fails_instead_of_hiding_rows(spark, warehouse):
     assert column(warehouse.read(JOBS), "id") == [1]
 
 
+def test_exactly_one_of_two_simultaneous_commits_succeeds(spark, tmp_path):
+    together = Barrier(2)
+    folder = BatchFolder(spark, str(tmp_path), "jobs", gate=lambda _draft: together.wait(30))
+    winners = []
+
+    with ThreadPoolExecutor(2) as pool:
+        for _ in range(20):
+            drafts = [folder.begin(Mode.APPEND), folder.begin(Mode.REPLACE)]
+            failures = [future.exception() for future in [pool.submit(draft.commit) for draft in drafts]]
+            assert set(map(type, failures)) == {type(None), ConcurrentWriteError}
+            winners.append(drafts[failures.index(None)].batch)
+
+    assert folder.history() == winners
+
+
+def test_a_commit_counts_although_its_writer_stops_before_the_marker(spark, warehouse, monkeypatch):
+    create = Location.create
+
+    def create_or_stop(location, content):
+        if location.path.endswith("stops.done"):
+            raise Stop
+        create(location, content)
+
+    monkeypatch.setattr(Location, "create", create_or_stop)
+    for id in (1, 3):
+        warehouse.append(JOBS, jobs(spark, id))
+        with pytest.raises(Stop):
+            warehouse.append(JOBS, jobs(spark, id + 1), f"{id}-stops")
+
+    assert warehouse.append(JOBS, jobs(spark, 8, 9), "1-stops") == 1
+    assert column(warehouse.read(JOBS), "id") == [1, 2, 3, 4]
+
+
+def test_merged_rows_replace_earlier_rows_only_and_mix_with_replaced_years(spark, warehouse):
+    warehouse.append(HIRES, frame(spark, HIRES, [hire(1, "2019-01-01"), hire(2, "2019-01-01"), hire(3, "2019-01-01")]))
+    warehouse.merge(HIRES, frame(spark, HIRES, [hire(1, "2020-01-01"), hire(2, "2021-01-01")]))
+    warehouse.append(HIRES, frame(spark, HIRES, [hire(1, "2018-01-01")]))
+    warehouse.replace(HIRES, frame(spark, HIRES, []), years=[2021])
+
+    assert sorted(rows(warehouse.read(HIRES))) == [hire(1, "2018-01-01"), hire(1, "2020-01-01"), hire(3, "2019-01-01")]
+    assert column(warehouse.read(HIRES, [2019]), "id") == [3]
+
+
 @pytest.mark.parametrize("write", [Warehouse.append, Warehouse.replace])
 def test_failed_and_stopped_writes_leave_the_table_as_it_was(spark, warehouse, write):
     warehouse.append(JOBS, jobs(spark, 1))
@@ -124,6 +171,12 @@ def test_reading_a_year_prunes_partitions(spark, warehouse):
     assert re.search(r"PartitionFilters: .*= 2021", plan_of(warehouse.read(HIRES, [2021])))
 
 
+def test_reading_a_year_of_adopted_files_pushes_its_range_down(warehouse, data_root):
+    warehouse.adopt(HIRES, str(data_root / "sf0.001" / "hired_employees.parquet"))
+
+    assert "GreaterThanOrEqual(hired_at,2021-01-01T00:00)" in plan_of(warehouse.read(HIRES, [2021]))
+
+
 def test_clean_files_load_by_position_under_any_header(warehouse, tmp_path):
     folder = write_files(
         tmp_path / "foreign",
