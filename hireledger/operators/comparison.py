@@ -42,34 +42,31 @@ def apply_differences(earlier: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def compare_restored(source: DataFrame, restored: DataFrame) -> DataFrame:
-    """One row that tells how much of ``source`` a restore from a backup with whole seconds gave back.
+    """One row that tells how much of ``source`` a restore gave back.
 
     ``missing_exactly`` counts the source rows that no restored row cancels, and ``missing_to_second``
-    those still left when the source's fractions of a second are dropped too.
+    those still left when both sides' fractions of a second are dropped.
     """
     columns = source.columns
     times = [name for name, sql_type in source.dtypes if sql_type == "timestamp_ntz"]
-    has_fraction = " OR ".join(f"{name} <> {without_fraction(name)}" for name in times) or "false"
     to_the_second = (f"{without_fraction(name)} AS {name}" if name in times else name for name in columns)
-    per_row = (
-        source.selectExpr(*to_the_second, "true AS is_source", f"{has_fraction} AS has_fraction")
-        .union(restored.selectExpr(*columns, "false", "false"))
+    per_second = (
+        source.selectExpr("*", "true AS is_source")
+        .union(restored.selectExpr(*columns, "false"))
         .groupBy(*columns)
+        .agg(*exprs("count_if(is_source) AS in_source", "count_if(NOT is_source) AS in_restored"))
+        .groupBy(*exprs(*to_the_second))
         .agg(
             *exprs(
-                "count_if(is_source) AS in_source",
-                "count_if(has_fraction) AS with_fraction",
-                "count_if(NOT is_source) AS in_restored",
+                "sum(in_source) AS source_rows",
+                "sum(in_restored) AS restored_rows",
+                "sum(greatest(in_source - in_restored, 0)) AS missing_exactly",
+                "greatest(sum(in_source - in_restored), 0) AS missing_to_second",
             )
         )
     )
-    totals = {
-        "source_rows": "in_source",
-        "restored_rows": "in_restored",
-        "missing_exactly": "greatest(in_source - in_restored, with_fraction)",
-        "missing_to_second": "greatest(in_source - in_restored, 0)",
-    }
-    return per_row.selectExpr(*(f"coalesce(sum({amount}), 0) AS {name}" for name, amount in totals.items()))
+    totals = per_second.columns[len(columns) :]
+    return per_second.selectExpr(*(f"coalesce(sum({name}), 0) AS {name}" for name in totals))
 
 
 def _net_copies(rows: DataFrame, changes: DataFrame) -> DataFrame:

@@ -10,10 +10,11 @@ import pytest
 from hireledger.errors import DamagedBackupError, UnknownTableError
 from hireledger.jobs.backup import back_up, back_up_changes, back_up_rows
 from hireledger.jobs.outcomes import Status
-from hireledger.jobs.restore import restore, restore_with_changes, restore_year
+from hireledger.jobs.restore import drill, restore, restore_with_changes, restore_year
 from hireledger.operators.backup_form import named_like_times
 from hireledger.operators.comparison import apply_differences, compare_restored, differences
 from hireledger.sources.backups import AVRO_FORMAT
+from hireledger.sources.warehouse import Warehouse
 from hireledger.tables import HIRES, JOBS
 from tests.support import bag, column, frame, hire, rows, write_files
 
@@ -137,6 +138,37 @@ def test_changes_apply_only_to_the_full_backup_they_were_taken_against(
     assert column(warehouse.read(HIRES), "id") == [1, 2, 3]
 
 
+def test_an_overwritten_single_file_never_takes_an_older_differential(spark, warehouse, side_files, backups, tmp_path):
+    def jobs(*ids):
+        return frame(spark, JOBS, [(id, "Clerk") for id in ids])
+
+    def overwrite_backup(*ids):
+        jobs(*ids).coalesce(1).write.save(str(tmp_path / f"written{len(ids)}"), AVRO_FORMAT)
+        write_files(Path(backups.root), {"jobs/jobs.avro": ""})
+        Path(backups.root, "jobs/jobs.avro").write_bytes(next(tmp_path.glob(f"written{len(ids)}/*.avro")).read_bytes())
+
+    def restored():
+        restore_with_changes(warehouse, side_files, backups, JOBS)
+        return column(warehouse.read(JOBS), "id")
+
+    overwrite_backup(1)
+    warehouse.append(JOBS, jobs(1, 2))
+    back_up_changes(warehouse, backups, JOBS)
+    assert restored() == [1, 2]
+
+    overwrite_backup(1, 2, 3)
+    assert restored() == [1, 2, 3]
+
+
+@pytest.mark.parametrize(("native", "inexact"), [(True, 0), (False, 1)])
+def test_the_drill_passes_a_sound_backup(spark, warehouse, side_files, backups, stored, tmp_path, native, inexact):
+    back_up(warehouse, backups, [HIRES], native=native)
+
+    result = drill(warehouse, Warehouse(spark, str(tmp_path / "spare")), side_files, backups, HIRES)
+
+    assert rows(result) == [(3, 3, inexact, 0)]
+
+
 def test_differences_round_trip_with_nulls_and_very_many_copies(spark):
     earlier = spark.range(150_000).selectExpr("if(id < 10, id, NULL) AS id", "'a' AS name")
     current = spark.range(350_007).selectExpr("if(id BETWEEN 5 AND 14, id, NULL) AS id", "'a' AS name")
