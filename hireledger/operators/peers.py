@@ -36,7 +36,9 @@ def cluster_departments(hires: DataFrame, groups: int = 8, seed: int = 0) -> Dat
     counts = checkpoint(hires.groupBy("department_id", "job_id").agg(*exprs("count(*) AS n")))
     members = _propose_groups(counts, groups, seed)
     while members.aggregates["moves"]:
-        members = _store_members(_move_to_nearest(counts, members, groups), groups)
+        earlier, members = members, _store_members(_move_to_nearest(counts, members, groups), groups)
+        earlier.folder.remove()
+    counts.folder.remove()
     names = ", ".join(f"{members.aggregates[f'smallest_{group}'] or 0}L" for group in range(groups))
     return members.frame.selectExpr("department_id", "hires", f"array({names})[group_no] AS peer_group", "distance")
 

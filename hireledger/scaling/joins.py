@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireledger.scaling.measures import fixed_width_bytes, size_in_bytes
+from hireledger.scaling.checkpoints import checkpoint
+from hireledger.scaling.measures import fixed_width_bytes
 
 BROADCAST_LIMIT_SETTING = "spark.hireledger.broadcastBytes"
 DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -27,13 +28,15 @@ def lookup_join(
 
     Args:
         how: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
-        size: An upper bound of the lookup's bytes, if the caller has one. Otherwise it is measured.
+        size: An upper bound of the lookup's bytes, if the caller has one. Otherwise the lookup is
+            computed once into a checkpoint, which measures it.
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would repeat the lookup's unmatched rows")
     keys = [on] if isinstance(on, str) else on
     if size is None:
-        size = lookup.selectExpr(size_in_bytes(lookup)).first()[0]
+        measured = checkpoint(lookup)
+        lookup, size = measured.frame, measured.size
     if _can_broadcast(rows.sparkSession, size):
         return rows.join(F.broadcast(lookup), keys, how)
     return _salted_join(rows, lookup, keys, how)
