@@ -32,11 +32,17 @@ _WEEKDAY_WORDS = sorted(
 )
 
 _FILLER = text_literal(rf"\b(?:{'|'.join(_WEEKDAY_WORDS)}|of|at|de|del|a las)\b|(?<=[0-9])(?:st|nd|rd|th)\b")
+_REGION = r"[a-z]++(?:/[a-z][a-z0-9_+-]*+){1,2}"
 _CLOCK = text_literal(
     r"(?:(?<=[0-9])[t:]|(?<![0-9a-z]))"
-    r"(([0-9]{1,2}):([0-5][0-9])(?::([0-5][0-9])(?:[.,]([0-9]{1,6})[0-9]{0,3})?)?(?![0-9:])(?: ?([ap])\.? ?m\b\.?)?)"
+    r"(([0-9]{1,2}):([0-5][0-9])(?::([0-5][0-9])(?:[.,]([0-9]{1,6})[0-9]{0,3})?)?(?![0-9:])"
+    r"(?: ?([ap])\.? ?m(?=(?:z|utc|gmt)?\b)\.?)?)"
     r"(?: ?(?:z|utc|gmt|[cew]et|[a-z]{1,2}[sd]t)\b)?(?: ?[+-][0-9]{2}(?::?[0-9]{2})?)?"
+    rf"(?: {_REGION}\z| ?\[(?:{_REGION}|utc)\])?"
 )
+_LONE_HOUR = text_literal(r"(?<=[ t])([0-9]{1,2})(?= ?[ap]\.?m(?:z|utc|gmt)?\b)")
+_COMPACT_MINUTE = text_literal(r"\A([0-9]{8}[t ][0-9]{2})([0-9]{2})(?![0-9])")
+_LEADING_WEEKDAY_OR_SPACES = text_literal(rf"\A(?:{'|'.join(_WEEKDAY_WORDS)}), +|(?<= ) +")
 _COMPACT_TIME = text_literal(r"\A([0-9]{4})([0-9]{2})([0-9]{2})[t ]?([0-9]{2})([0-9]{2})([0-9]{2})(?![0-9])")
 _COMPACT_DATE = text_literal(r"\A([0-9]{4})([0-9]{2})([0-9]{2})(?![0-9])")
 _NUMERIC_DATE = text_literal(
@@ -45,8 +51,16 @@ _NUMERIC_DATE = text_literal(
 
 
 def with_separators(text: str) -> str:
-    """The text with separators put into a leading ``yyyyMMdd`` or ``yyyyMMddHHmmss``."""
-    return f"regexp_replace(regexp_replace({text}, {_COMPACT_TIME}, '$1-$2-$3 $4:$5:$6'), {_COMPACT_DATE}, '$1-$2-$3')"
+    """The text with single spaces, separators in a leading ``yyyyMMdd`` and its clock, and minutes for "3pm"."""
+    for pattern, replacement in (
+        (_LEADING_WEEKDAY_OR_SPACES, ""),
+        (_COMPACT_TIME, "$1-$2-$3 $4:$5:$6"),
+        (_COMPACT_MINUTE, "$1:$2"),
+        (_COMPACT_DATE, "$1-$2-$3"),
+        (_LONE_HOUR, "$1:00"),
+    ):
+        text = f"regexp_replace({text}, {pattern}, '{replacement}')"
+    return text
 
 
 def numeric_date(text: str) -> str:
@@ -113,20 +127,23 @@ def counted_time(text: str) -> str:
     """The time for spellings that count from some origin; null for all others.
 
     These are, in order: spreadsheet day numbers, Unix seconds and milliseconds, Julian day numbers
-    (``J2459340``) and days of the year (``2021.125``).
+    (``J2459340``) and days of the year (``2021.125``). Up to six fraction digits are kept exactly; a day
+    number with more stands for a whole second, as spreadsheets write it.
     """
 
     def has_shape(pattern: str) -> str:
         whole = text_literal(rf"\A{pattern}\z")
         return f"{text} RLIKE {whole}"
 
+    millionths = f"(bigint(CAST({text} AS decimal(16, 6)) * 1000000) * INTERVAL '0.000001' SECOND)"
     year = f"int(left({text}, 4))"
     day_of_year = f"date_add(make_date({year}, 1, 1), int(right({text}, 3)) - 1)"
     return f"""
-        CASE WHEN {has_shape("[2-7][0-9]{4}([.][0-9]+)?")}
+        CASE WHEN {has_shape("[0-9]{5}([.][0-9]{1,6})?")} THEN {_SPREADSHEET_ORIGIN} + {millionths} * 86400
+             WHEN {has_shape("[0-9]{5}[.][0-9]+")}
                  THEN {_SPREADSHEET_ORIGIN} + bigint(rint(double({text}) * 86400)) * INTERVAL 1 SECOND
-             WHEN {has_shape("[1-4][0-9]{9}")} THEN {EPOCH} + bigint({text}) * INTERVAL 1 SECOND
-             WHEN {has_shape("[1-4][0-9]{12}")} THEN {EPOCH} + bigint({text}) * INTERVAL '0.001' SECOND
+             WHEN {has_shape("[0-9]{9,10}([.][0-9]{1,6})?")} THEN {EPOCH} + {millionths}
+             WHEN {has_shape("[0-9]{13}")} THEN {EPOCH} + bigint({text}) * INTERVAL '0.001' SECOND
              WHEN {has_shape("j2[0-9]{6}")}
                  THEN {EPOCH} + (int(substring({text}, 2)) - {_JULIAN_DAY_OF_EPOCH}) * INTERVAL 1 DAY
              WHEN {has_shape("[12][0-9]{3}[.-][0-3][0-9]{2}")}

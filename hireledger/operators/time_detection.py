@@ -18,9 +18,6 @@ from hireledger.scaling.checkpoints import checkpoint
 from hireledger.scaling.joins import lookup_join
 from hireledger.tables import Table
 
-# One date that only works day first may be a typing error; this many different ones are a habit.
-_DAY_FIRST_EVIDENCE = 2
-
 
 def check_records_detecting_times(records: DataFrame, table: Table) -> DataFrame:
     """Like ``check_records``, but ``bad_time`` is left for values that spell no real time in any known way.
@@ -37,10 +34,11 @@ def check_records_detecting_times(records: DataFrame, table: Table) -> DataFrame
 def detect_times(rows: DataFrame, text: str, result: str) -> DataFrame:
     """Add column ``result``: the wall-clock time that column ``text`` spells, or null.
 
-    Where day and month could be swapped, the rows with the same ``file_name`` and separator decide.
-    Without evidence, dates with points start with the day and all others with the month. So that
-    this can be audited, column ``<text>_read_as`` tells how each value was read: as ``year_first``,
-    ``month_first``, ``day_first`` or ``counted`` from some origin.
+    Where day and month could be swapped, the dates of the same ``file_name`` that work only one way
+    decide. If they all agree, even a single one settles the whole file. If not, the majority among the
+    dates with the same separator does, and failing that, dates with points start with the day and all
+    others with the month. For audits, column ``<text>_read_as`` tells how each value was read: as
+    ``year_first``, ``month_first``, ``day_first`` or ``counted`` from some origin.
     """
     habits = checkpoint(_habits(rows, text))
     readings = lookup_join(_both_readings(rows, text), habits.frame, ["file_name", "_separator"], "left", habits.size)
@@ -55,6 +53,12 @@ def detect_times(rows: DataFrame, text: str, result: str) -> DataFrame:
 def _habits(rows: DataFrame, text: str) -> DataFrame:
     """Per file and separator, whether its dates start with the day, by its distinct one-way dates."""
     dates = rows.selectExpr("file_name", f"{time_spellings.numeric_date(text)} AS date").distinct()
+    in_file = "OVER (PARTITION BY file_name)"
+    is_day_first = f"""
+        CASE WHEN (sum(for_day) {in_file} > 0) <> (sum(for_month) {in_file} > 0) THEN sum(for_day) {in_file} > 0
+             WHEN for_day <> for_month THEN for_day > for_month
+             ELSE _separator = '.'
+        END"""
     return (
         _both_readings(dates, "date")
         .groupBy("file_name", "_separator")
@@ -64,12 +68,7 @@ def _habits(rows: DataFrame, text: str) -> DataFrame:
                 "count_if(_month_first IS NOT NULL AND _day_first IS NULL) AS for_month",
             )
         )
-        .selectExpr(
-            "file_name",
-            "_separator",
-            f"if(_separator = '.', for_day >= for_month, for_day >= greatest({_DAY_FIRST_EVIDENCE}, for_month + 1))"
-            " AS _is_day_first",
-        )
+        .selectExpr("file_name", "_separator", f"{is_day_first} AS _is_day_first")
     )
 
 

@@ -3,10 +3,11 @@
 from __future__ import annotations
 
 import random
+import re
 from datetime import timedelta
 
 from hireledger.operators.time_detection import check_records_detecting_times, detect_times
-from hireledger.operators.validation import check_records
+from hireledger.operators.validation import check_records, scan_records
 from hireledger.sources.extract import Extract
 from hireledger.tables import HIRES, Table
 from tests.support import at, frame, rows
@@ -27,7 +28,15 @@ SPELLINGS = {
     "2021-05-17 14:05:09.123456": ["2021-05-17T14:05:09.123456789+05:30"],
     "2021-05-17 12:00:00": ["44333.5", "5/17/2021 12:00 PM"],
     "2021-03-14 02:30:00": ["14 Mar 2021 02:30"],
-    "1999-09-08": ["Sept. 8, 99"],
+    "1999-09-08": ["Sept. 8, 99", "936748800", "0936748800000"],
+    "2021-05-05 15:00:00": ["May 5 2021 3pm", "MAY  5 2021 3 PM UTC", "2021-05-05T3pmZ", "Wed,  20210505 1500-05"],
+    "2021-05-01 10:30:00": [
+        "20210501T1030", "2021-05-01 10:30:00 America/Lima", "2021-05-01T10:30:00+02:00[Europe/Paris]",
+        "2021-05-01 10:30 -03 America/Argentina/Buenos_Aires",
+    ],
+    "2021-05-03 00:00:00.5": ["1620000000.5"],
+    "2020-12-02 14:08:20.9184": ["44167.589131"],
+    "2021-05-17 08:00:00": ["44333.3333333333"],
 }
 
 # Made up for the test: each resembles a time but is none.
@@ -90,17 +99,19 @@ def test_each_file_settles_its_own_order_of_day_and_month(spark):
         {
             "day first": ["03/04/2021", "25/03/2021", "26/03/2021 10:00", "03-04-2021"],
             "month first": ["03/04/2021", "03/25/2021", "03.04.2021", "03.25.2021"],
-            "one slip, resent": ["03/04/2021", "31/12/2021", "31/12/2021"],
+            "one witness": ["03/04/2021", "31/12/2021", "31/12/2021"],
+            "contradicted": ["03/04/2021", "31/12/2021", "12/31/2021", "03-04-2021", "30-12-2021"],
             "no evidence": ["03/04/2021", "03.04.2021", "25 Mar 2021", "26/Mar/2021", "27/Mar/2021"],
         },
     )
 
     march, april = at("2021-03-04"), at("2021-04-03")
     assert result["day first", "03/04/2021"] == april
-    assert result["day first", "03-04-2021"] == march
+    assert result["day first", "03-04-2021"] == april
+    assert (result["contradicted", "03/04/2021"], result["contradicted", "03-04-2021"]) == (march, april)
     assert result["month first", "03/04/2021"] == result["month first", "03.04.2021"] == march
-    assert result["one slip, resent", "03/04/2021"] == march
-    assert result["one slip, resent", "31/12/2021"] == at("2021-12-31")
+    assert result["one witness", "03/04/2021"] == april
+    assert result["one witness", "31/12/2021"] == at("2021-12-31")
     assert result["no evidence", "03/04/2021"] == march
     assert result["no evidence", "03.04.2021"] == april
 
@@ -122,15 +133,26 @@ def test_each_value_says_how_it_was_read(spark):
     assert dict(rows(result.select("text", "text_read_as"))) == expected
 
 
-def test_detection_only_rescues_records_that_the_standard_rules_reject_for_their_time(spark, data_root):
+def test_detection_only_rescues_bad_times_and_turns_the_dates_of_day_first_files(spark, data_root):
     records = Extract(spark, str(data_root / "sf0.01")).delivered(HIRES)
     standard, detecting = (
         {row[0]: row[1:] for row in rows(check(records, HIRES).select("record_id", "reason", "hired_at"))}
         for check in (check_records, check_records_detecting_times)
     )
+    year_last = [
+        (key, name, int(found[1]), int(found[2]))
+        for key, name, text in rows(scan_records(records, HIRES).select("record_id", "file_name", "hired_at"))
+        if (found := re.match(r" *(\d\d)/(\d\d)/", text or ""))
+    ]
+    day_first = {name for _, name, a, b in year_last if a > 12 >= b}
+    day_first -= {name for _, name, a, b in year_last if b > 12 >= a}
+    expected = {key: verdict for key, verdict in standard.items() if verdict[0] is None}
+    for key, name, day, month in year_last:
+        if name in day_first and key in expected:
+            expected[key] = None, expected[key][1].replace(day=day, month=month)
 
     assert standard.keys() == detecting.keys()
-    assert all(detecting[key] == verdict for key, verdict in standard.items() if verdict[0] is None)
+    assert {key: detecting[key] for key in expected} == expected
     assert {(standard[key][0], new[0]) for key, new in detecting.items() if new[0] != standard[key][0]} == {
         ("bad_time", None)
     }
