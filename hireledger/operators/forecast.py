@@ -1,9 +1,10 @@
 """Forecasting each department's hires per quarter from its own level, growth and season.
 
 A small department's history is mostly noise, so its growth and season are pulled towards the
-company's, the more the fewer hires it has. One-day hiring drives are left out, as they do not
-recur, and so are the quarters before a department opened or closed. The model is in closed form
-over a few rows per department, so all departments are fitted at once.
+company's, the more the fewer hires it has. Only quarterly totals count, never the days on which people
+start. A quarter far above both its neighbours and the same quarter of the adjacent years is taken for a
+drive that does not recur, and quarters before a department opened or closed are left out. The model
+is in closed form over a few rows per department, so all departments are fitted at once.
 """
 
 from __future__ import annotations
@@ -12,13 +13,14 @@ from pyspark.sql import DataFrame
 
 from hireledger.functions.sql import exprs
 from hireledger.functions.times import in_years
-from hireledger.operators.trends import daily_hires
 from hireledger.scaling.checkpoints import checkpoint
 
 # Chosen by forecasting 2020 and 2021 from the years before them.
 _GROWTH_PRIOR_HIRES = 150
 _SEASON_PRIOR_HIRES = 15
 _WEIGHT_PER_YEAR_BACK = 0.7
+_DRIVE_FACTOR = 1.5
+_DRIVE_DEVIATIONS = 3
 
 # A department counts as open in quarters above this share of its busiest one.
 _OPEN_SHARE = 0.05
@@ -70,22 +72,28 @@ def forecast_quarterly_hires(hires: DataFrame, first_year: int = 2018, last_year
 
 
 def _quarterly_series(hires: DataFrame, first_year: int) -> DataFrame:
-    """Per department, a map from quarter number to its ``hires`` and its ``steady`` hires.
-
-    Steady hires count a day far above the quarter's fourth busiest as only that busy.
-    """
-    quarter_no = f"(year(hire_date) - {first_year}) * 4 + quarter(hire_date) - 1 AS quarter_no"
-    busy_day = "coalesce(get(days, 3), 0)"
-    steady = f"aggregate(days, 0L, (total, n) -> total + if(n > 5 + 3 * {busy_day}, {busy_day}, n)) AS steady"
+    """Per department, a map from quarter number to its hires."""
+    quarter_no = f"(year(hired_at) - {first_year}) * 4 + quarter(hired_at) - 1 AS quarter_no"
     return (
-        daily_hires(hires)
-        .groupBy(*exprs("department_id", quarter_no))
-        .agg(*exprs("sum(hires) AS hires", "sort_array(collect_list(hires), false) AS days"))
+        hires.groupBy(*exprs("department_id", quarter_no))
+        .agg(*exprs("count(*) AS hires"))
         .groupBy("department_id")
-        .agg(*exprs(f"map_from_entries(collect_list(struct(quarter_no, struct(hires, {steady})))) AS series"))
+        .agg(*exprs("map_from_entries(collect_list(struct(quarter_no, hires))) AS series"))
     )
 
 
+def _steady_hires(known_quarters: int) -> str:
+    """A known quarter's hires or, if it stands out as a drive, what its season brings in the adjacent years."""
+
+    def known(offset: int) -> str:
+        return f"if(quarter_no + {offset} < {known_quarters}, series[quarter_no + {offset}], NULL)"
+
+    busiest = f"greatest({', '.join(map(known, (-4, -1, 1, 4)))})"
+    in_season = f"coalesce(({known(-4)} + {known(4)}) DIV 2, {known(-4)}, {known(4)}, {busiest})"
+    is_drive = f"hires > {_DRIVE_FACTOR} * {busiest} + {_DRIVE_DEVIATIONS} * sqrt({busiest})"
+    return f"CASE WHEN quarter_no >= {known_quarters} THEN NULL WHEN {is_drive} THEN {in_season} ELSE hires END"
+
+
 def _relevant_quarters(series: DataFrame, known_quarters: int) -> DataFrame:
     """One row per department and quarter, with ``steady`` null where it says nothing about the future.
 
@@ -94,21 +102,29 @@ def _relevant_quarters(series: DataFrame, known_quarters: int) -> DataFrame:
     quarters = (
         series.where(f"array_min(map_keys(series)) < {known_quarters}")
         .selectExpr("*", f"explode(sequence(0, {known_quarters + 3})) AS quarter_no")
-        .selectExpr(
-            "department_id",
-            "quarter_no",
-            "coalesce(series[quarter_no].hires, 0) AS hires",
-            f"if(quarter_no < {known_quarters}, coalesce(series[quarter_no].steady, 0), NULL) AS steady",
-        )
+        .selectExpr("*", "coalesce(series[quarter_no], 0) AS hires")
+        .selectExpr("department_id", "quarter_no", "hires", f"{_steady_hires(known_quarters)} AS steady")
         .selectExpr("*", f"if(steady > {_OPEN_SHARE} * max(steady) {_DEPARTMENT}, quarter_no, NULL) AS open_in")
     )
-    # Two quiet quarters at the end mean that the department closed; two at the start, that it is new.
+    spans = quarters.selectExpr(
+        "*",
+        f"min(open_in) {_DEPARTMENT} AS first_open",
+        f"max(open_in) {_DEPARTMENT} AS last_open",
+        f"bit_or(shiftleft(1, pmod(open_in, 4))) {_DEPARTMENT} AS seasons",
+    )
+
+    def missed(quarters: str) -> str:
+        """Whether these quiet quarters include two of the seasons that it hires in, or its only one."""
+        in_season = "bit_get(seasons, pmod(quarter_no, 4)) = 1"
+        return f"count_if({quarters} AND {in_season}) {_DEPARTMENT} >= least(bit_count(seasons), 2)"
+
+    # Missed seasons at the end mean that the department closed; at the start, that it is new.
     since = f"""
-        CASE WHEN max(open_in) {_DEPARTMENT} < {known_quarters - 2} THEN max(open_in) {_DEPARTMENT} + 1
-             WHEN min(open_in) {_DEPARTMENT} >= 2 THEN min(open_in) {_DEPARTMENT}
+        CASE WHEN {missed(f"quarter_no > last_open AND quarter_no < {known_quarters}")} THEN last_open + 1
+             WHEN {missed("quarter_no < first_open")} THEN first_open
              ELSE 0
         END"""
-    return quarters.selectExpr("*", f"{since} AS since").selectExpr(
+    return spans.selectExpr("*", f"{since} AS since").selectExpr(
         "department_id",
         "pmod(quarter_no, 4) + 1 AS hire_quarter",
         f"{known_quarters // 4} - quarter_no DIV 4 AS years_back",

@@ -89,6 +89,35 @@ def test_forecast_ignores_drives_and_follows_openings_and_closings(spark):
         assert forecast == pytest.approx({1: 30, 2: 0, 3: 30}[department_id], abs=1)
 
 
+def test_forecast_does_not_depend_on_the_days_on_which_people_start(extract):
+    hires = extract.stored(HIRES)
+    moved = hires.selectExpr("department_id", "CAST(trunc(date(hired_at), 'MONTH') AS timestamp_ntz) AS hired_at")
+
+    assert sorted(rows(forecast_quarterly_hires(moved))) == sorted(rows(forecast_quarterly_hires(hires)))
+
+
+@pytest.mark.parametrize(
+    ("months", "expected"), [(range(1, 13), [300] * 4), ([9], [0, 0, 100, 0]), ([2], [100, 0, 0, 0])]
+)
+def test_forecast_keeps_regular_intakes(spark, months, expected):
+    intakes = [hire(1, f"{year}-{month:02d}-01") for year in range(2018, 2022) for month in months] * 100
+
+    result = sorted(rows(forecast_quarterly_hires(frame(spark, HIRES, intakes))))
+
+    assert [row[2] for row in result] == pytest.approx(expected, abs=1)
+
+
+def test_suggestions_for_records_that_came_again_mended_beat_the_commonest_department(spark, extract):
+    good = accepted(check_records(extract.delivered(HIRES), HIRES), HIRES)
+    truth = dict(row[2:] for row in sorted(rows(good.select("delivered_at", "record_id", "id", "department_id"))))
+    ((commonest,), _), *_ = Counter(rows(extract.stored(HIRES).select("department_id"))).most_common(1)
+
+    result = [row for row in rows(models.suggest_missing_department(spark, extract.path)) if row[1] in truth]
+
+    assert len(result) >= 200
+    assert sum(row[3] == truth[row[1]] for row in result) >= 2 * sum(commonest == truth[row[1]] for row in result)
+
+
 def test_suggestions_for_held_out_hires_are_good_and_know_how_good(extract):
     hires = extract.stored(HIRES)
     held_out = accepted(check_records(extract.delivered(HIRES), HIRES), HIRES).join(hires, "id", "left_anti")
