@@ -12,23 +12,23 @@ from hireledger.jobs import merge
 from hireledger.jobs.backup import back_up, back_up_changes
 from hireledger.jobs.load import load
 from hireledger.jobs.new_files import load_new_files
-from hireledger.jobs.outcomes import Outcome, Status
+from hireledger.jobs.outcomes import Outcome, Status, loaded
 from hireledger.jobs.publish import publish_reports
 from hireledger.jobs.restore import restore, restore_with_changes, restore_year
 from hireledger.locations import Location
 from hireledger.operators.reports import REPORT_YEAR
 from hireledger.operators.time_detection import check_records_detecting_times
-from hireledger.operators.validation import check_records
+from hireledger.operators.validation import Check, check_records
 from hireledger.session import build_session
 from hireledger.sources.backups import BackupStore
 from hireledger.sources.batches import BatchFolder
 from hireledger.sources.json_reports import JsonReports
-from hireledger.sources.landing import Delivery, LandingFolder
-from hireledger.sources.side_files import SideFiles
+from hireledger.sources.landing import Delivery, LandingFolder, report_hidden
+from hireledger.sources.side_files import Rejects, SideFiles
 from hireledger.sources.warehouse import Warehouse
 from hireledger.tables import HIRING_TABLES, Table, resolve_tables
 
-# The exit code when nothing failed, but some table was skipped for lack of a source, table or backup.
+# The exit code when nothing failed, but a hidden file was skipped, or a table without source or backup.
 SKIPPED = 3
 
 
@@ -45,21 +45,20 @@ def main(argv: Sequence[str] | None = None) -> int:
 
 
 def _load(args: argparse.Namespace, warehouse: Warehouse, side_files: SideFiles) -> list[Outcome]:
-    landing = LandingFolder(warehouse.spark, args.source)
-    check = check_records_detecting_times if args.detect_times else check_records
+    landing, check = LandingFolder(warehouse.spark, args.source, args.recursive), _check(args)
     return load(warehouse, side_files, landing, args.tables, replace=args.replace, run_id=args.run_id, check=check)
 
 
 def _load_new_files(args: argparse.Namespace, warehouse: Warehouse, side_files: SideFiles) -> list[Outcome]:
     def step(table: Table, delivery: Delivery) -> dict[str, int]:
-        return {"files": load_new_files(warehouse, side_files, table, delivery)}
+        return {"files": load_new_files(warehouse, side_files, table, delivery, check=_check(args))}
 
     return _for_each_delivery(args, warehouse, step)
 
 
 def _merge(args: argparse.Namespace, warehouse: Warehouse, side_files: SideFiles) -> list[Outcome]:
     def step(table: Table, delivery: Delivery) -> dict[str, int]:
-        checked = check_records(delivery.records(), table)
+        checked = _check(args)(delivery.records(), table)
         if args.new_ids_only:
             return {"inserted": merge.insert_new_ids(warehouse, side_files, table, checked)}
         return merge.upsert(warehouse, side_files, table, checked)
@@ -98,7 +97,8 @@ def _compact(args: argparse.Namespace, warehouse: Warehouse, _side_files: SideFi
 
 
 def _list_unused(args: argparse.Namespace, warehouse: Warehouse, _side_files: SideFiles) -> list[Outcome]:
-    roots = [f"{args.home}/{kind}" for kind in ("tables", "clean", "rejected", "unrestorable", "reports")]
+    kinds = ("tables", "clean", *(output.value for output in Rejects), "unrestorable", "reports")
+    roots = [f"{args.home}/{kind}" for kind in kinds]
     for root in filter(None, [*roots, args.backups]):
         for name in sorted(Location(warehouse.spark, root).names()):
             for path in BatchFolder(warehouse.spark, root, name).unused_paths():
@@ -106,10 +106,14 @@ def _list_unused(args: argparse.Namespace, warehouse: Warehouse, _side_files: Si
     return []
 
 
+def _check(args: argparse.Namespace) -> Check:
+    return check_records_detecting_times if args.detect_times else check_records
+
+
 def _for_each_delivery(
     args: argparse.Namespace, warehouse: Warehouse, step: Callable[[Table, Delivery], dict[str, int]]
 ) -> list[Outcome]:
-    landing = LandingFolder(warehouse.spark, args.source)
+    landing = LandingFolder(warehouse.spark, args.source, args.recursive)
 
     def outcome(table: Table) -> Outcome:
         if not landing.is_reachable():
@@ -117,7 +121,7 @@ def _for_each_delivery(
         delivery = landing.delivery(table)
         if delivery is None:
             return Outcome(table.name, Status.NO_FILES)
-        return Outcome(table.name, Status.LOADED, step(table, delivery))
+        return loaded(table.name, step(table, delivery), report_hidden(delivery))
 
     return [outcome(table) for table in resolve_tables(args.tables)]
 
@@ -135,6 +139,8 @@ def _parser() -> argparse.ArgumentParser:
             sub.add_argument("--tables", nargs="+", choices=names, default=names, help="default: all")
         if "source" in options:
             sub.add_argument("--source", required=True, help="the landing folder")
+            sub.add_argument("--recursive", action="store_true", help="look for <table>.csv in sub-folders too")
+            sub.add_argument("--detect-times", action="store_true", help="accept times in any common spelling")
         if "backups" in options:
             sub.add_argument("--backups", required=True, help="the backup folder")
         if "run_id" in options:
@@ -143,7 +149,6 @@ def _parser() -> argparse.ArgumentParser:
 
     sub = command("load", _load, "validate deliveries and append them", "source", "tables", "run_id")
     sub.add_argument("--replace", action="store_true", help="replace the tables' contents")
-    sub.add_argument("--detect-times", action="store_true", help="accept times in any common spelling")
 
     command("load-new-files", _load_new_files, "append the files that no earlier run took", "source", "tables")
 

@@ -9,6 +9,7 @@ from hireledger.jobs.backup import back_up
 from hireledger.jobs.load import load
 from hireledger.jobs.outcomes import Outcome, Status
 from hireledger.jobs.restore import restore
+from hireledger.operators.validation import Check, check_records
 from hireledger.sources.backups import BackupStore
 from hireledger.sources.landing import LandingFolder
 from hireledger.sources.side_files import SideFiles
@@ -26,31 +27,38 @@ def run_action(
     source_folder: str | None = None,
     backup_folder: str | None = None,
     run_id: str | None = None,
+    *,
+    check: Check = check_records,
+    recursive: bool = False,
 ) -> list[Outcome]:
     """Run ``LOAD``, ``BACKUP`` or ``RESTORE``, and report what happened to each table.
 
     Without ``tables``, LOAD and BACKUP take all hiring tables, but RESTORE takes none: it discards
     rows, so its tables must be named.
+
+    Args:
+        check: How LOAD judges records, such as ``check_records_detecting_times``.
+        recursive: Whether LOAD looks for ``<table>.csv`` in sub-folders too.
     """
-    outcomes = _dispatch(warehouse, side_files, action.upper(), tables, source_folder, backup_folder, run_id)
+    if action.upper() == "LOAD":
+        landing = LandingFolder(warehouse.spark, source_folder, recursive)
+        outcomes = load(warehouse, side_files, landing, tables or HIRING_TABLES, run_id=run_id, check=check)
+    else:
+        outcomes = _use_backups(warehouse, side_files, action.upper(), tables, backup_folder, run_id)
     for outcome in outcomes:
         level = logging.INFO if outcome.wrote else logging.WARNING
         log.log(level, "%s %s: %s %s", action, outcome.table or "-", outcome.status.value, outcome.counts or "")
     return outcomes
 
 
-def _dispatch(
+def _use_backups(
     warehouse: Warehouse,
     side_files: SideFiles,
     action: str,
     tables: Sequence[str],
-    source_folder: str | None,
     backup_folder: str | None,
     run_id: str | None,
 ) -> list[Outcome]:
-    if action == "LOAD":
-        landing = LandingFolder(warehouse.spark, source_folder)
-        return load(warehouse, side_files, landing, tables or HIRING_TABLES, run_id=run_id)
     if action not in ("BACKUP", "RESTORE"):
         return [Outcome(None, Status.UNKNOWN_ACTION)]
     if not backup_folder:

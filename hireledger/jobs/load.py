@@ -3,25 +3,22 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Iterable
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
 
-from hireledger.jobs.outcomes import Outcome, Status, run_label
+from hireledger.jobs.outcomes import Outcome, Status, loaded, run_label
 from hireledger.operators.repair import repair_hires
-from hireledger.operators.validation import accepted, check_records, cut_text, parsed_once, rejected
+from hireledger.operators.validation import Check, accepted, check_records, cut_text, rejected
 from hireledger.scaling.checkpoints import scratch_scope
 from hireledger.scaling.parallel import for_each, side_by_side
-from hireledger.sources.landing import LandingFolder
-from hireledger.sources.side_files import SideFiles, read_delimited
+from hireledger.sources.landing import LandingFolder, report_hidden
+from hireledger.sources.side_files import REJECTED_RECORDS, Rejects, SideFiles, read_delimited
 from hireledger.sources.warehouse import Warehouse
 from hireledger.tables import HIRES, HIRING_TABLES, Table, resolve_tables
 
 log = logging.getLogger(__name__)
 
-# Turns a table's records into checked records, as ``check_records`` does.
-Check = Callable[[DataFrame, Table], DataFrame]
-
 
 def load(
     warehouse: Warehouse,
@@ -39,6 +36,7 @@ def load(
         replace: Replace the tables' contents instead of appending to them.
         run_id: Names the run. Starting a stopped run again under its name loads only the tables
             that it had not finished.
+        check: How records are judged, such as ``check_records_detecting_times``.
     """
     chosen = resolve_tables(tables)
     if not landing.is_reachable():
@@ -53,12 +51,12 @@ def load(
             warehouse.create(table)
             return Outcome(table.name, Status.NO_FILES)
         checked = check(delivery.records(), table)
-        return load_checked(warehouse, side_files, table, checked, replace=replace, run_id=run_id)
+        outcome = load_checked(warehouse, side_files, table, checked, replace=replace, run_id=run_id)
+        return loaded(table.name, outcome.counts, report_hidden(delivery))
 
     return for_each(warehouse.spark, load_one, chosen)
 
 
-@scratch_scope()
 def load_checked(
     warehouse: Warehouse,
     side_files: SideFiles,
@@ -70,18 +68,23 @@ def load_checked(
 ) -> Outcome:
     """Load one table's checked records, creating the table if it is absent.
 
-    The table changes last and in one step, which is also the record that this part of the run is done.
+    The records are parsed once, straight into the table's next files, and the side files are made from
+    those. The table changes last and in one step, which also records that this part of the run is done.
     """
     label = run_label("load", run_id)
     if receipt := warehouse.receipt(table, label):
         return Outcome(table.name, Status.ALREADY_DONE, receipt)
     warehouse.create(table)
-    parsed = parsed_once(checked, keep=table.columns)
-    counts, draft = side_by_side(
-        warehouse.spark,
-        lambda: split_delivery(side_files, table, parsed.frame),
-        lambda: warehouse.stage(table, accepted(parsed.frame, table), replace=replace, label=label),
+    widths = {field.name: field.max_bytes for field in table.fields if field.max_bytes}
+    parsed = checked.selectExpr(
+        *table.columns,
+        *(f"if(reason IS NULL, NULL, {c}) AS {c}" for c in REJECTED_RECORDS.columns if c not in table.columns),
+        *(f"if(octet_length({name}) > {width}, {name}, NULL) AS uncut_{name}" for name, width in widths.items()),
     )
+    staging = warehouse.stage_some(table, cut_text(parsed, table), "reason IS NULL", replace=replace, label=label)
+    with staging as (draft, staged, rejects):
+        uncut = staged.selectExpr(*(f"coalesce(uncut_{c}, {c}) AS {c}" if c in widths else c for c in table.columns))
+        counts = _write_side_files(side_files, table, uncut, rejects)
     return Outcome(table.name, Status.LOADED, draft.commit(**counts))
 
 
@@ -91,17 +94,19 @@ def split_delivery(side_files: SideFiles, table: Table, checked: DataFrame) -> d
     Returns the numbers of ``records``, of ``rejected`` ones and of accepted ones that are ``too_long``
     for a column. Clean files keep such text whole; loading cuts it.
     """
+    return _write_side_files(side_files, table, checked.where("reason IS NULL"), rejected(checked))
+
+
+def _write_side_files(side_files: SideFiles, table: Table, clean: DataFrame, rejects: DataFrame) -> dict[str, int]:
     too_long = [f"octet_length({f.clean_name}) > {f.max_bytes}" for f in table.fields if f.max_bytes]
-    clean, rejects = side_by_side(
+    written, set_aside = side_by_side(
         side_files.spark,
-        lambda: side_files.write_clean(
-            table, checked.where("reason IS NULL"), too_long=f"count_if({' OR '.join(too_long) or 'false'})"
-        ),
-        lambda: side_files.write_rejected(table, rejected(checked)),
+        lambda: side_files.write_clean(table, clean, too_long=f"count_if({' OR '.join(too_long) or 'false'})"),
+        lambda: side_files.write_rejected(table, rejects),
     )
-    records = clean["rows"] + rejects
-    log.info("%s: %d of %d records rejected", table.name, rejects, records)
-    return {"records": records, "rejected": rejects, "too_long": clean["too_long"]}
+    records = written["rows"] + set_aside
+    log.info("%s: %d of %d records rejected", table.name, set_aside, records)
+    return {"records": records, "rejected": set_aside, "too_long": written["too_long"]}
 
 
 def load_clean_files(
@@ -123,12 +128,15 @@ def load_repaired_hires(warehouse: Warehouse, side_files: SideFiles) -> DataFram
     The append is labelled after the newest rejected files that it covers. So a job that stops before
     it has rewritten them can be run again, even after more rejects have come, without appending twice.
     """
-    batches = side_files.rejected_batches(HIRES)
-    labels = [f"repair-{batch.name}" for batch in batches]
-    appended = max((at + 1 for at, label in enumerate(labels) if warehouse.receipt(HIRES, label)), default=0)
-    if batches[appended:]:
-        new_rejects = side_files.read_rejected(HIRES, batches[appended:])
-        warehouse.append(HIRES, accepted(repair_hires(new_rejects), HIRES), labels[-1])
-    repaired = repair_hires(side_files.read_rejected(HIRES, batches))
-    side_files.write_rejected(HIRES, rejected(repaired))
-    return accepted(repaired, HIRES)
+
+    def repair(paths: list[str]) -> DataFrame:
+        return repair_hires(read_delimited(warehouse.spark, paths, REJECTED_RECORDS))
+
+    outputs = {output: paths for output in Rejects if (paths := side_files.rejected_paths(HIRES, output))}
+    for output, paths in outputs.items():
+        labels = [f"repair-{output.value}-{path.rpartition('=')[2]}" for path in paths]
+        appended = max((at + 1 for at, label in enumerate(labels) if warehouse.receipt(HIRES, label)), default=0)
+        if paths[appended:]:
+            warehouse.append(HIRES, accepted(repair(paths[appended:]), HIRES), labels[-1])
+        side_files.write_rejected(HIRES, rejected(repair(paths)), output)
+    return accepted(repair([path for paths in outputs.values() for path in paths]), HIRES)

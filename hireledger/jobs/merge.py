@@ -3,16 +3,16 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from hireledger.operators.merging import DELIVERY_ORDER, first_per_id, latest_per_id, with_outcome
 from hireledger.operators.validation import accepted, parsed_once, rejected
-from hireledger.scaling.checkpoints import Checkpoint, checkpoint, scratch_scope
+from hireledger.scaling.checkpoints import checkpoint, scratch_scope
 from hireledger.scaling.joins import distinct_keys, lookup_join
 from hireledger.scaling.measures import fixed_width_bytes
 from hireledger.scaling.parallel import side_by_side
+from hireledger.sources.batches import Batch, Mode
 from hireledger.sources.side_files import SideFiles
 from hireledger.sources.warehouse import Warehouse
 from hireledger.tables import Table
@@ -37,71 +37,44 @@ def insert_new_ids(warehouse: Warehouse, side_files: SideFiles, table: Table, ch
 
 
 @scratch_scope()
-def upsert(warehouse: Warehouse, side_files: SideFiles, table: Table, checked: DataFrame) -> dict[str, int]:
+def upsert(
+    warehouse: Warehouse, side_files: SideFiles, table: Table, checked: DataFrame, compact_after: int = 50
+) -> dict[str, int]:
     """Let each id's latest accepted record replace all its stored rows, or be inserted.
 
-    Returns the numbers of ``merged`` ids, ``replaced`` rows and ``rejected`` records. What happened to
-    each row is stored with it, for ``read_with_outcomes``.
+    Only these winners are written, each with what happened to it, for ``read_with_outcomes``. Returns
+    the numbers of ``merged`` ids, ``replaced`` rows and ``rejected`` records.
+
+    Args:
+        compact_after: Every merge adds a little to the cost of reading, so after this many the table is
+            first rewritten.
     """
+    warehouse.create(table)
+    if len(_merges(warehouse, table)) >= compact_after:
+        compact(warehouse, table)
     parsed = parsed_once(checked, keep=DELIVERY_ORDER)
+    latest = latest_per_id(accepted(parsed.frame, table), table.columns).selectExpr(*table.columns)
     winners, rejects = side_by_side(
         warehouse.spark,
-        lambda: staged_rows(latest_per_id(accepted(parsed.frame, table), table.columns), table),
+        lambda: checkpoint(latest, first_id="coalesce(min(id), 1)", last_id="coalesce(max(id), 0)"),
         lambda: side_files.write_rejected(table, rejected(parsed.frame)),
     )
-
-    def labelled(new: DataFrame, stored: DataFrame) -> DataFrame:
-        return with_outcome(new, stored.drop("outcome"))
-
-    replaced = merge_by_id(warehouse, _with_outcomes(table), winners, labelled)
-    return {"merged": winners.rows, "replaced": replaced, "rejected": rejects}
+    # The range lets the scan skip files by their statistics.
+    near = warehouse.read(table).where("id BETWEEN {first_id}L AND {last_id}L".format(**winners.aggregates))
+    ids_size = fixed_width_bytes(winners.rows, 1)
+    stale = checkpoint(lookup_join(near, winners.frame.selectExpr("id"), "id", "left_semi", ids_size))
+    warehouse.merge(_with_outcomes(table), with_outcome(winners.frame, stale.frame))
+    return {"merged": winners.rows, "replaced": stale.rows, "rejected": rejects}
 
 
 def read_with_outcomes(warehouse: Warehouse, table: Table) -> DataFrame:
-    """The table's rows with the ``outcome`` of the last upsert that delivered their id.
-
-    That is ``inserted``, ``updated`` or ``unchanged``, and ``kept`` for rows that no upsert has touched.
-    """
-    return warehouse.read(_with_outcomes(table)).fillna({"outcome": "kept"})
-
+    """The table's rows with their ``outcome`` in the latest upsert, unless the table was rewritten since.
 
-def staged_rows(rows: DataFrame, table: Table) -> Checkpoint:
-    """Compute rows of a table once, noting the ``years`` they are stored in; the calendar bounds those."""
-    years = f"array_join(collect_set(string({table.year or 'NULL'})), ' ')"
-    return checkpoint(rows.selectExpr(*table.columns), years=years)
-
-
-@scratch_scope()
-def merge_by_id(
-    warehouse: Warehouse,
-    table: Table,
-    incoming: Checkpoint,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    label: str | None = None,
-) -> int:
-    """Replace the stored rows of the incoming ids in one step. Returns the number of those former rows.
-
-    In a table stored by year, only the years that lose or gain a row are rewritten. If all ids are
-    new, nothing is.
-
-    Args:
-        incoming: One row per id, from ``staged_rows``.
-        combine: Makes each id's new row from the incoming rows and the stored rows of those ids.
+    That is ``inserted``, ``updated`` or ``unchanged``, and ``kept`` for the rows that it did not touch.
     """
-    warehouse.create(table)
-    ids, ids_size = incoming.frame.selectExpr("id"), fixed_width_bytes(incoming.rows, 1)
-    stale = staged_rows(lookup_join(warehouse.read(table), ids, "id", "left_semi", ids_size), table)
-    new_rows = combine(incoming.frame, stale.frame)
-    if not stale.rows:
-        warehouse.append(table, new_rows, label)
-        return 0
-    touched = {int(year) for rows in (incoming, stale) for year in rows.aggregates["years"].split()}
-    years = touched if table.year else None
-    stale_ids = stale.frame.selectExpr("id").distinct()
-    stale_size = fixed_width_bytes(min(stale.rows, incoming.rows), 1)
-    untouched = lookup_join(warehouse.read(table, years), stale_ids, "id", "left_anti", stale_size)
-    warehouse.replace(table, untouched.unionByName(new_rows), label, years)
-    return stale.rows
+    latest = max(_merges(warehouse, table), default=None)
+    outcome = f"if(batch = '{latest.name}', outcome, 'kept')" if latest else "'kept'"
+    return warehouse.read_with_batch(_with_outcomes(table)).selectExpr(*table.columns, f"{outcome} AS outcome")
 
 
 def remove_repeated_rows(warehouse: Warehouse, table: Table) -> int:
@@ -123,6 +96,10 @@ def compact(warehouse: Warehouse, table: Table) -> int:
     return warehouse.replace(table, rows.hint("rebalance"))
 
 
+def _merges(warehouse: Warehouse, table: Table) -> list[Batch]:
+    return [batch for batch in warehouse.folder(table).current() if batch.mode is Mode.MERGE]
+
+
 def _with_outcomes(table: Table) -> Table:
     """The same table with one more column, which is null in files that were written without it."""
     return table.extended(table.name, outcome="string")

@@ -11,7 +11,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from hireledger.functions.sql import exprs, time_literal
-from hireledger.operators.validation import accepted, check_records, parsed_once, rejected
+from hireledger.operators.validation import Check, accepted, check_records, parsed_once, rejected
 from hireledger.scaling.checkpoints import scratch_scope
 from hireledger.scaling.parallel import side_by_side
 from hireledger.sources.landing import Delivery
@@ -31,6 +31,7 @@ def load_new_files(
     table: Table,
     delivery: Delivery,
     arrived_before: datetime | None = None,
+    check: Check = check_records,
 ) -> int:
     """Append the accepted records of the files that no earlier run took. Returns the number of files.
 
@@ -38,11 +39,12 @@ def load_new_files(
 
     Args:
         arrived_before: Leave files that arrived at or after this time to a later run.
+        check: How records are judged, such as ``check_records_detecting_times``.
     """
     taken = _taken_files(table)
     last_run_no = len(warehouse.folder(taken).history())
     if last_run_no:
-        _finish_run(warehouse, side_files, table, delivery, last_run_no)
+        _finish_run(warehouse, side_files, table, delivery, last_run_no, check)
     warehouse.create(file_log(table))
 
     files = delivery.files()
@@ -50,24 +52,26 @@ def load_new_files(
         files = files.where(f"arrived_at < {time_literal(arrived_before)}")
     new_files = files.join(warehouse.read(file_log(table)), "file_name", "left_anti")
     file_count = warehouse.replace(taken, new_files, _label(last_run_no + 1))
-    _finish_run(warehouse, side_files, table, delivery, last_run_no + 1)
+    _finish_run(warehouse, side_files, table, delivery, last_run_no + 1, check)
     return file_count
 
 
 @scratch_scope()
-def _finish_run(warehouse: Warehouse, side_files: SideFiles, table: Table, delivery: Delivery, run_no: int) -> None:
+def _finish_run(
+    warehouse: Warehouse, side_files: SideFiles, table: Table, delivery: Delivery, run_no: int, check: Check
+) -> None:
     """Load the files that the run took, skipping every write that it has already made."""
     label = _label(run_no)
     warehouse.create(table)
     if warehouse.receipt(file_log(table), label) or not warehouse.receipt(_taken_files(table), label)["rows"]:
         return
     files = warehouse.read(_taken_files(table))
-    parsed = parsed_once(check_records(delivery.records(files), table), keep=["file_name"])
+    parsed = parsed_once(check(delivery.records(files), table), keep=["file_name"])
     log_entries, *_ = side_by_side(
         warehouse.spark,
         lambda: warehouse.stage(file_log(table), _log_entries(files, parsed.frame, run_no), label=label),
         lambda: warehouse.append(table, accepted(parsed.frame, table), label),
-        lambda: side_files.write_rejected(table, rejected(parsed.frame), keep_earlier=True, label=label),
+        lambda: side_files.add_rejected(table, rejected(parsed.frame), label),
     )
     log_entries.commit()
 

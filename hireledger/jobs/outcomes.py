@@ -10,6 +10,7 @@ class Status(str, Enum):
     """What happened to one table, or to a call that got to no table."""
 
     LOADED = "loaded"
+    PARTLY_LOADED = "partly_loaded"
     BACKED_UP = "backed_up"
     RESTORED = "restored"
     PUBLISHED = "published"
@@ -33,10 +34,17 @@ class Outcome:
 
     @property
     def wrote(self) -> bool:
-        """Whether this call wrote a table, a backup or a report."""
+        """Whether this call wrote all of a table, a backup or a report."""
         return self.status in (Status.LOADED, Status.BACKED_UP, Status.RESTORED, Status.PUBLISHED, Status.COMPACTED)
 
 
+def loaded(table: str, counts: dict[str, int], hidden: int) -> Outcome:
+    """The outcome of a load that had to leave out so many ``hidden`` files."""
+    if hidden:
+        return Outcome(table, Status.PARTLY_LOADED, counts | {"hidden": hidden})
+    return Outcome(table, Status.LOADED, counts)
+
+
 def run_label(job: str, run_id: str | None) -> str | None:
     """The label of a run's writes. It includes the job, as a scheduler may give one id to several."""
     return f"{job}-{run_id}" if run_id else None

@@ -6,7 +6,7 @@ on tables. Columns other than ``raw_text`` pass through.
 
 from __future__ import annotations
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 
@@ -20,6 +20,9 @@ from hireledger.tables import RECORDS, Field, Table
 # Why a record is rejected. The first that applies counts.
 REASONS = ("malformed", "missing", "bad_number", "bad_time")
 
+# Turns a table's records into checked records, as ``check_records`` does.
+Check = Callable[[DataFrame, Table], DataFrame]
+
 _INTEGER_TYPES = ("tinyint", "smallint", "int", "bigint")
 
 

@@ -44,7 +44,7 @@ def stream_upsert_hires(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep each employee's current record as hires and corrections arrive, and return the table."""
     space = Workspace(spark, data_dir)
     _replay_deliveries(space, lambda records: loading.keep_current_hires(records, space.warehouse))
-    return space.warehouse.read(loading.CURRENT_HIRES)
+    return loading.read_current_hires(space.warehouse)
 
 
 def stream_hires_by_quarter(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,28 +10,34 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from hireledger.errors import OversizedRecordError
 from hireledger.functions import csv_fields
 from hireledger.functions.sql import exprs
 from hireledger.scaling.checkpoints import checkpoint
 from hireledger.scaling.joins import lookup_join
 from hireledger.scaling.ordering import with_total_before
 
-LONGEST_RECORD_LINES = 100_000
+# Spark cannot hold a row of 2 GiB, and a checked record holds its text twice.
+LARGEST_RECORD_BYTES = 1 << 29
 
 # ``monotonically_increasing_id`` counts rows in this many bits, and has the task's number above them.
 _TICK_BITS = 33
 
 
-def records_from_lines(lines: DataFrame, longest_record: int = LONGEST_RECORD_LINES) -> DataFrame:
+def records_from_lines(lines: DataFrame, chunk_lines: int = 100_000) -> DataFrame:
     """One row per record, numbered by its first line through all files in the order of their names.
 
-    Lines are joined where a quoted field opens on one and properly closes on a later one, within
-    ``longest_record`` lines. Any other open quote is a torn record: its line stands alone, to be
+    Lines are joined where a quoted field opens on one and properly closes on a later one of the same
+    file, however far on. Any other open quote is a torn record: its line stands alone, to be
     rejected, and the lines after it are records of their own. No line is ever lost.
 
     Args:
         lines: Straight from a text scan: ``text``, ``file_name``, ``delivered_at`` and the
             ``block_start`` of the piece of the file that the line was read from.
+        chunk_lines: How many lines one task searches. It has no effect on the result.
+
+    Raises:
+        OversizedRecordError: A record has more than ``LARGEST_RECORD_BYTES``.
     """
     # Written once, so that all later steps see the same pieces even if executors come and go.
     read = checkpoint(
@@ -50,7 +56,7 @@ def records_from_lines(lines: DataFrame, longest_record: int = LONGEST_RECORD_LI
     )
     numbered = _number_lines(read.frame)
     if read.aggregates["closing_lines"]:
-        numbered = _join_quoted_lines(numbered, longest_record)
+        numbered = _join_quoted_lines(numbered, chunk_lines, read.size)
     return numbered.selectExpr(
         "line_no AS record_id",
         "file_name",
@@ -72,11 +78,11 @@ def _number_lines(lines: DataFrame) -> DataFrame:
     )
 
 
-def _join_quoted_lines(lines: DataFrame, longest_record: int) -> DataFrame:
+def _join_quoted_lines(lines: DataFrame, chunk_lines: int, total_bytes: int) -> DataFrame:
     # Whether a line ends inside a quoted field depends on where it starts, so it is stated for both.
     quote_lines = lines.where("quoted").selectExpr(
         "file_name",
-        f"line_no DIV {longest_record} AS chunk",
+        f"line_no DIV {chunk_lines} AS chunk",
         "line_no",
         "opens",
         "closes",
@@ -84,9 +90,10 @@ def _join_quoted_lines(lines: DataFrame, longest_record: int) -> DataFrame:
         "opens AS from_outside",
         "reopens OR (opens AND NOT closes) AS from_inside",
     )
-    spans = _record_spans(quote_lines, longest_record)
-    members = checkpoint(spans.selectExpr("first_line", "explode(sequence(first_line, last_line)) AS line_no"))
+    members = checkpoint(_lines_of_spans(_record_spans(quote_lines), chunk_lines))
     lines = lookup_join(lines, members.frame, "line_no", "left", members.size)
+    if total_bytes > LARGEST_RECORD_BYTES:
+        _refuse_oversized(lines.where("first_line IS NOT NULL"))
     single = lines.where("first_line IS NULL").selectExpr("line_no", "file_name", "delivered_at", "text")
     joined = (
         lines.where("first_line IS NOT NULL")
@@ -96,7 +103,20 @@ def _join_quoted_lines(lines: DataFrame, longest_record: int) -> DataFrame:
     return single.union(joined)
 
 
-def _record_spans(quote_lines: DataFrame, longest_record: int) -> DataFrame:
+def _refuse_oversized(lines: DataFrame) -> None:
+    sizes = lines.groupBy("file_name", "first_line").agg(*exprs("sum(octet_length(text) + 1) - 1 AS size"))
+    if record := sizes.where(f"size > {LARGEST_RECORD_BYTES}").first():
+        raise OversizedRecordError(f"{record.file_name} has a quoted record of {record.size} bytes")
+
+
+def _lines_of_spans(spans: DataFrame, chunk_lines: int) -> DataFrame:
+    """Every ``line_no`` of each span, with its ``first_line``. A long span is expanded chunk by chunk."""
+    return spans.selectExpr("*", f"explode(sequence(first_line, last_line, {chunk_lines})) AS part").selectExpr(
+        "first_line", f"explode(sequence(part, least(part + {chunk_lines - 1}, last_line))) AS line_no"
+    )
+
+
+def _record_spans(quote_lines: DataFrame) -> DataFrame:
     """The ``first_line`` and ``last_line`` of every record that has several.
 
     Each chunk of a file is followed from both possible starting points; following the chunks
@@ -118,13 +138,17 @@ def _record_spans(quote_lines: DataFrame, longest_record: int) -> DataFrame:
         .selectExpr("*", "inside AND closes AS is_last")
         .where("is_last OR (opens AND NOT (inside AND reopens))")
     )
-    # A first line is also shown to the next chunk, in which its record may end.
+    # A record may have opened any number of chunks before the one in which it ends.
+    carried = (
+        boundaries.groupBy("file_name", "chunk")
+        .agg(*exprs("max(line_no) AS last_boundary"))
+        .selectExpr("file_name", "chunk", f"lag(last_boundary) OVER ({in_file}) AS open_line")
+    )
+    first_line = f"coalesce(lag(line_no) OVER ({in_chunk}), open_line)"
     return (
-        boundaries.selectExpr(
-            "file_name", "line_no", "is_last", "explode(sequence(chunk, if(is_last, chunk, chunk + 1))) AS chunk"
-        )
-        .selectExpr("is_last", f"lag(line_no) OVER ({in_chunk}) AS first_line", "line_no AS last_line")
-        .where(f"is_last AND last_line - first_line < {longest_record}")
+        boundaries.join(carried, ["file_name", "chunk"])
+        .selectExpr("is_last", f"{first_line} AS first_line", "line_no AS last_line")
+        .where("is_last")
     )
 
 

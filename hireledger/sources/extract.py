@@ -31,6 +31,10 @@ class Extract:
         """The CSV records that wait to be loaded."""
         return self._read(f"{table.name}_csv", RECORDS.ddl)
 
+    def branch_deliveries(self) -> DataFrame:
+        """Further hire records, from branches that spell times in many ways."""
+        return self._read("branch_deliveries", RECORDS.ddl)
+
     def backed_up(self, table: Table) -> DataFrame:
         """The records of the last backup, with times as text."""
         ddl = ", ".join(

@@ -4,12 +4,17 @@ A table's delivery is the first of these that exists, and is read as one row per
 
 * ``<table>_csv.parquet``, in which an upstream collector has already put one record per row;
 * the folder ``<table>``, with headerless CSV files of any name at any depth;
-* the headerless CSV files named ``<table>.csv`` or ``<table>.csv.gz``, at any depth.
+* the headerless CSV files named ``<table>.csv`` or ``<table>.csv.gz``; on request, also in sub-folders.
+
+Spark cannot read files or folders whose names start with ``_`` or ``.``. Jobs report those as hidden.
 """
 
 from __future__ import annotations
 
+import logging
+import re
 from dataclasses import dataclass
+from itertools import count, takewhile
 from typing import Protocol
 
 from py4j.protocol import Py4JJavaError
@@ -17,18 +22,23 @@ from pyspark.errors import IllegalArgumentException
 from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql.streaming import DataStreamReader
 
-from hireledger.functions.sql import exprs
+from hireledger.functions.sql import exprs, text_literal
 from hireledger.functions.times import utc_wall_clock
 from hireledger.locations import Location
 from hireledger.scaling.joins import lookup_join
 from hireledger.sources.csv_files import records_from_lines
 from hireledger.tables import RECORDS, Table
 
+log = logging.getLogger(__name__)
+
 # By default a file stream silently skips files that are a week older than the newest it has seen.
 FILES_OF_ANY_AGE = {"maxFileAge": "36500d"}
 
 _MODIFIED_AT = utc_wall_clock("_metadata.file_modification_time")
 
+# What writers and file managers leave beside the data.
+_HOUSEKEEPING = re.compile(r"_SUCCESS|_temporary|_spark_metadata|_(started|committed)_.*|\..*\.crc|\.DS_Store")
+
 
 class Delivery(Protocol):
     """Everything that has been delivered for one table."""
@@ -39,6 +49,9 @@ class Delivery(Protocol):
     def records(self, files: DataFrame | None = None) -> DataFrame:
         """The records of all files, or only of ``files``, which are some of the rows of ``files()``."""
 
+    def hidden(self) -> list[str]:
+        """The files and folders that seem to belong to the delivery, but whose names keep them from being read."""
+
 
 @dataclass(frozen=True)
 class CollectedRecords:
@@ -50,7 +63,15 @@ class CollectedRecords:
         return self.frame.groupBy("file_name").agg(*exprs("min(delivered_at) AS arrived_at"))
 
     def records(self, files: DataFrame | None = None) -> DataFrame:
-        return _of_files(_since_first_of(self.frame, files), files)
+        if files is None:
+            return self.frame
+        # Unlike the join, a literal keeps the scan from reading what came before any of the files.
+        first = files.selectExpr("CAST(min(arrived_at) AS string)").first()[0]
+        recent = self.frame.where(f"delivered_at >= TIMESTAMP_NTZ '{first}'" if first else "false")
+        return lookup_join(recent, files.selectExpr("file_name"), "file_name", "left_semi")
+
+    def hidden(self) -> list[str]:
+        return []
 
 
 @dataclass(frozen=True)
@@ -62,9 +83,19 @@ class CsvFiles:
 
     root: Location
     pattern: str = "*"
+    recursive: bool = True
 
     def any_exist(self) -> bool:
-        return bool(self.files().inputFiles())
+        return bool(self.files().inputFiles() if self.recursive else self.root.matches(self.pattern))
+
+    def hidden(self) -> list[str]:
+        levels = takewhile(bool, (self.root.matches("*/" * depth + "*") for depth in count()))
+        return [
+            path
+            for depth, paths in enumerate(levels if self.recursive else ())
+            for path in (paths if self.pattern == "*" else self.root.matches("*/" * depth + self.pattern))
+            if _is_hidden_data(path.split("/"))
+        ]
 
     def files(self) -> DataFrame:
         return self._listing(self.root.spark.read)
@@ -80,7 +111,11 @@ class CsvFiles:
             "_metadata.file_block_start AS block_start",
             "value AS text",
         )
-        return _of_files(records_from_lines(_since_first_of(lines, files)), files)
+        if files is not None:
+            # Spark applies this to its listing, which holds these names already, and opens no other file.
+            names = [text_literal(row.file_name) for row in files.select("file_name").collect()]
+            lines = lines.where(f"file_name IN ({', '.join(names)})" if names else "false")
+        return records_from_lines(lines)
 
     def _listing(self, reader: DataFrameReader | DataStreamReader) -> DataFrame:
         """As ``content`` is not selected, no file is opened."""
@@ -90,7 +125,8 @@ class CsvFiles:
         )
 
     def _scan(self, reader: DataFrameReader | DataStreamReader, file_format: str) -> DataFrame:
-        return reader.load(self.root.path, file_format, recursiveFileLookup=True, pathGlobFilter=self.pattern)
+        found = reader.load(self.root.path, file_format, recursiveFileLookup=True, pathGlobFilter=self.pattern)
+        return found if self.recursive else found.where(f"NOT contains({self._file_name()}, '/')")
 
     def _file_name(self) -> str:
         uri = "_metadata.file_path"
@@ -100,10 +136,15 @@ class CsvFiles:
 
 @dataclass(frozen=True)
 class LandingFolder:
-    """The folder at ``path``. It is only ever read."""
+    """The folder at ``path``. It is only ever read.
+
+    Attributes:
+        recursive: Whether ``<table>.csv`` counts in sub-folders too, where archived copies often lie.
+    """
 
     spark: SparkSession
     path: str | None
+    recursive: bool = False
 
     def is_reachable(self) -> bool:
         """False if the folder does not exist, cannot be asked, or has no real name, as with ``/``."""
@@ -119,17 +160,18 @@ class LandingFolder:
         if collected.exists():
             return CollectedRecords(self.spark.read.schema(RECORDS.ddl).parquet(collected.path))
         own_folder = root / table.name
-        files = CsvFiles(own_folder) if own_folder.exists() else CsvFiles(root, f"{table.name}.{{csv,csv.gz}}")
-        return files if files.any_exist() else None
+        named_files = CsvFiles(root, f"{table.name}.{{csv,csv.gz}}", self.recursive)
+        files = CsvFiles(own_folder) if own_folder.exists() else named_files
+        return files if files.any_exist() or files.hidden() else None
 
 
-def _since_first_of(rows: DataFrame, files: DataFrame | None) -> DataFrame:
-    """Leave out what came before any of the files. Unlike a join, a literal keeps the scan from reading it."""
-    if files is None:
-        return rows
-    first = files.selectExpr("CAST(min(arrived_at) AS string)").first()[0]
-    return rows.where(f"delivered_at >= TIMESTAMP_NTZ '{first}'" if first else "false")
+def report_hidden(delivery: Delivery) -> int:
+    """Warn of each hidden file or folder of the delivery. Returns their number."""
+    hidden = delivery.hidden()
+    for path in hidden:
+        log.warning("%s is not loaded, because a name in its path starts with _ or .", path)
+    return len(hidden)
 
 
-def _of_files(records: DataFrame, files: DataFrame | None) -> DataFrame:
-    return records if files is None else lookup_join(records, files.selectExpr("file_name"), "file_name", "left_semi")
+def _is_hidden_data(names: list[str]) -> bool:
+    return any(name.startswith(("_", ".")) for name in names) and not any(map(_HOUSEKEEPING.fullmatch, names))

@@ -3,13 +3,14 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from enum import Enum
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.functions.times import parse_delivered_time
 from hireledger.scaling.measures import write_measured
-from hireledger.sources.batches import Batch, BatchFolder, Mode
+from hireledger.sources.batches import BatchFolder, Mode
 from hireledger.tables import RECORDS, Field, Table
 
 REJECTED_RECORDS = RECORDS.extended("rejected_records", reason="string")
@@ -28,9 +29,20 @@ _DIALECT = {
 _MOST_RECORDS_PER_FILE = 2_000_000
 
 
+class Rejects(str, Enum):
+    """The two folders of rejected records.
+
+    A load or merge can be repeated, so it replaces those of the last one. Jobs that take each file only
+    once accumulate theirs apart, where no other load replaces them.
+    """
+
+    LATEST = "rejected"
+    ACCUMULATED = "accumulated_rejects"
+
+
 @dataclass(frozen=True)
 class SideFiles:
-    """The folders ``clean``, ``rejected`` and ``unrestorable`` under ``root``, with one output per table."""
+    """The folders for clean, rejected and unrestorable records under ``root``, with one output per table."""
 
     spark: SparkSession
     root: str
@@ -44,20 +56,22 @@ class SideFiles:
         """Where the table's current clean files are."""
         return self._paths("clean", table)
 
-    def write_rejected(
-        self, table: Table, records: DataFrame, *, keep_earlier: bool = False, label: str | None = None
-    ) -> int:
-        """Replace the table's rejected records, or add to them. Returns the number written."""
-        as_text = records.selectExpr(*(f"CAST({c} AS string) AS {c}" for c in REJECTED_RECORDS.columns))
-        return self._write("rejected", table, as_text, Mode.APPEND if keep_earlier else Mode.REPLACE, label)["rows"]
+    def write_rejected(self, table: Table, records: DataFrame, output: Rejects = Rejects.LATEST) -> int:
+        """Replace the table's rejected records in one of the two folders. Returns their number."""
+        return self._write(output.value, table, _as_text(records))["rows"]
+
+    def add_rejected(self, table: Table, records: DataFrame, label: str | None = None) -> int:
+        """Add to the table's accumulated rejected records, once per ``label``. Returns the number added."""
+        return self._write(Rejects.ACCUMULATED.value, table, _as_text(records), Mode.APPEND, label)["rows"]
 
-    def rejected_batches(self, table: Table) -> list[Batch]:
-        """The writes that make up the table's rejected records, oldest first."""
-        return self.folder("rejected", table).current()
+    def rejected_paths(self, table: Table, output: Rejects) -> list[str]:
+        """The writes that make up the table's rejected records in one of the two folders, oldest first."""
+        return self._paths(output.value, table)
 
-    def read_rejected(self, table: Table, batches: list[Batch] | None = None) -> DataFrame:
-        """The table's rejected records, or those of some batches, in a form that can be delivered again."""
-        return read_delimited(self.spark, self._paths("rejected", table, batches), REJECTED_RECORDS)
+    def read_rejected(self, table: Table) -> DataFrame:
+        """The table's rejected records from both folders, in a form that can be delivered again."""
+        paths = [path for output in Rejects for path in self.rejected_paths(table, output)]
+        return read_delimited(self.spark, paths, REJECTED_RECORDS)
 
     def write_unrestorable(self, table: Table, records: DataFrame) -> int:
         """Replace the backup records that the table's last restore set aside. Returns their number."""
@@ -71,9 +85,9 @@ class SideFiles:
     def folder(self, kind: str, table: Table) -> BatchFolder:
         return BatchFolder(self.spark, f"{self.root}/{kind}", table.name)
 
-    def _paths(self, kind: str, table: Table, batches: list[Batch] | None = None) -> list[str]:
+    def _paths(self, kind: str, table: Table) -> list[str]:
         folder = self.folder(kind, table)
-        return [folder.path_of(batch) for batch in (folder.current() if batches is None else batches)]
+        return [folder.path_of(batch) for batch in folder.current()]
 
     def _write(
         self,
@@ -112,6 +126,10 @@ def read_delimited(
     return rows.selectExpr(*(f"{_required_value(field)} AS {field.name}" for field in table.fields))
 
 
+def _as_text(records: DataFrame) -> DataFrame:
+    return records.selectExpr(*(f"CAST({name} AS string) AS {name}" for name in REJECTED_RECORDS.columns))
+
+
 def _required_value(field: Field) -> str:
     if field.type == "string":
         return f"coalesce({field.name}, '')"

@@ -5,11 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hireledger.functions.sql import exprs
-from hireledger.jobs.merge import merge_by_id, staged_rows
 from hireledger.operators.merging import latest_per_id
-from hireledger.operators.validation import accepted, check_records, parsed_once, rejected
+from hireledger.operators.validation import Check, accepted, check_records, parsed_once, rejected
 from hireledger.scaling.parallel import side_by_side
-from hireledger.sources.landing import CsvFiles
+from hireledger.sources.landing import CsvFiles, report_hidden
 from hireledger.sources.side_files import SideFiles
 from hireledger.sources.warehouse import Warehouse
 from hireledger.streaming.running import LARGE_STATE, Stream
@@ -17,28 +16,40 @@ from hireledger.tables import HIRES, Table
 
 STREAMED_HIRES = HIRES.extended("streamed_hires", record_id="bigint")
 DISTINCT_HIRES = HIRES.extended("distinct_hires")
-CURRENT_HIRES = HIRES.extended("current_hires", record_id="bigint", delivered_at="timestamp_ntz", records="bigint")
+HIRE_VERSIONS = HIRES.extended(
+    "hire_versions", record_id="bigint", delivered_at="timestamp_ntz", records="bigint"
+).stored_by(None)
 
 
 def load_hires(
-    records: DataFrame, warehouse: Warehouse, side_files: SideFiles, target: Table = STREAMED_HIRES
+    records: DataFrame,
+    warehouse: Warehouse,
+    side_files: SideFiles,
+    target: Table = STREAMED_HIRES,
+    check: Check = check_records,
 ) -> Stream:
-    """Append each accepted record to ``target``, and each rejected one to the hires' rejected files."""
+    """Append each accepted record to ``target``, and each rejected one to the hires' accumulated rejects.
 
-    def store(checked: DataFrame, label: str) -> None:
-        _append_checked(warehouse, side_files, HIRES, target, checked, label)
+    ``check`` sees one micro-batch at a time, so one that detects times needs each file to arrive whole.
+    """
+
+    def store(arrived: DataFrame, label: str) -> None:
+        _append_checked(warehouse, side_files, HIRES, target, check(arrived, HIRES), label)
 
-    return Stream(check_records(records, HIRES), store)
+    return Stream(records, store)
 
 
-def load_csv_files(files: CsvFiles, table: Table, warehouse: Warehouse, side_files: SideFiles) -> Stream:
+def load_csv_files(
+    files: CsvFiles, table: Table, warehouse: Warehouse, side_files: SideFiles, check: Check = check_records
+) -> Stream:
     """Load each plain CSV file once, as it arrives. Senders must move a file into place only when it is whole.
 
     Only the files' names are streamed, so that a micro-batch can read even one huge file in parallel.
     """
 
     def store(arrived: DataFrame, label: str) -> None:
-        _append_checked(warehouse, side_files, table, table, check_records(files.records(arrived), table), label)
+        _append_checked(warehouse, side_files, table, table, check(files.records(arrived), table), label)
+        report_hidden(files)
 
     return Stream(files.arrivals(), store)
 
@@ -68,23 +79,31 @@ def load_distinct_hires(records: DataFrame, warehouse: Warehouse, target: Table
     return Stream(first_copies, store, "update", LARGE_STATE)
 
 
-def keep_current_hires(records: DataFrame, warehouse: Warehouse) -> Stream:
-    """Keep each employee's latest record, and the number of their ``records``, in ``CURRENT_HIRES``.
+def keep_current_hires(
+    records: DataFrame, warehouse: Warehouse, check: Check = check_records, compact_after: int = 200
+) -> Stream:
+    """Keep each employee's latest record and the number of their ``records``, for ``read_current_hires``.
+
+    A micro-batch appends its own latest records to ``HIRE_VERSIONS`` without reading the table. So an
+    old record that arrives late changes nothing but the count.
 
-    The table is the only state: a stored row competes with the arriving ones by delivery order, so
-    an old record that arrives late changes nothing but the count.
+    Args:
+        compact_after: After this many micro-batches, the versions are reduced to the current ones.
     """
 
-    def latest(hires: DataFrame) -> DataFrame:
-        return latest_per_id(hires, HIRES.columns, records="sum(records)")
+    def store(arrived: DataFrame, label: str) -> None:
+        if len(warehouse.folder(HIRE_VERSIONS).current()) > compact_after:
+            warehouse.replace(HIRE_VERSIONS, read_current_hires(warehouse))
+        latest = latest_per_id(accepted(check(arrived, HIRES), HIRES), HIRES.columns, records="count(*)")
+        warehouse.append(HIRE_VERSIONS, latest, label)
+
+    return Stream(records, store)
 
-    def store(hires: DataFrame, label: str) -> None:
-        if warehouse.receipt(CURRENT_HIRES, label):
-            return
-        arrived = staged_rows(latest(hires.selectExpr("*", "1L AS records")), CURRENT_HIRES)
-        merge_by_id(warehouse, CURRENT_HIRES, arrived, lambda new, stored: latest(new.union(stored)), label)
 
-    return Stream(accepted(check_records(records, HIRES), HIRES), store)
+def read_current_hires(warehouse: Warehouse) -> DataFrame:
+    """One row per employee, as ``keep_current_hires`` has seen them so far."""
+    latest = latest_per_id(warehouse.read(HIRE_VERSIONS), HIRES.columns, records="sum(records)")
+    return latest.selectExpr(*HIRE_VERSIONS.columns)
 
 
 def _append_checked(
@@ -94,5 +113,5 @@ def _append_checked(
     side_by_side(
         warehouse.spark,
         lambda: warehouse.append(target, accepted(parsed.frame, table), label),
-        lambda: side_files.write_rejected(table, rejected(parsed.frame), keep_earlier=True, label=label),
+        lambda: side_files.add_rejected(table, rejected(parsed.frame), label),
     )

@@ -13,7 +13,10 @@ from hireledger.jobs.actions import run_action
 from hireledger.jobs.outcomes import Outcome, Status
 from hireledger.jobs.publish import register_views
 from hireledger.operators import reports
+from hireledger.operators.time_detection import check_records_detecting_times
 from hireledger.sources.json_reports import JsonReports
+from hireledger.sources.landing import LandingFolder
+from hireledger.streaming.loading import load_csv_files
 from hireledger.tables import DEPARTMENTS, HIRES, JOBS
 from tests.support import at, bag, column, rows, write_files
 
@@ -102,6 +105,21 @@ def test_calls_that_can_do_nothing_say_why_and_write_nothing(warehouse, side_fil
     assert list(tmp_path.iterdir()) == []
 
 
+@pytest.mark.parametrize("path", ["LOAD", "stream", "load", "merge", "load-new-files"])
+def test_every_way_of_loading_can_detect_times(spark, warehouse, side_files, tmp_path, path):
+    source = write_files(tmp_path / "in", {"hired_employees.csv": "1,Ana,13/01/2021,1,1\n2,Bo,05/01/2021 3pm,1,1\n"})
+
+    if path == "LOAD":
+        run_action(warehouse, side_files, path, [HIRES.name], source, check=check_records_detecting_times)
+    elif path == "stream":
+        files = LandingFolder(spark, source).delivery(HIRES)
+        load_csv_files(files, HIRES, warehouse, side_files, check_records_detecting_times).catch_up(f"{tmp_path}/at")
+    else:
+        cli.main(["--home", str(tmp_path), path, "--source", source, "--tables", HIRES.name, "--detect-times"])
+
+    assert column(warehouse.read(HIRES), "hired_at") == [at("2021-01-05 15:00"), at("2021-01-13")]
+
+
 def test_command_line(spark, warehouse, backups, tmp_path, capsys):
     source = write_files(tmp_path / "landing", FILES)
     corrections = write_files(tmp_path / "corrections", {"jobs.csv": "2,Senior clerk\n3,Cook\n"})

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import gzip
 import os
 import time
 from dataclasses import replace
@@ -64,16 +65,18 @@ def test_plain_csv_files_load_once_however_old_and_leave_no_scratch_files(
     landing = tmp_path / "landing"
 
     def arrive(name, text, days_old):
-        write_files(landing, {name: text})
-        os.utime(landing / name, (0, time.time() - days_old * 86400))
+        write_files(landing / "jobs", {name: ""})
+        (landing / "jobs" / name).write_bytes(gzip.compress(text.encode()))
+        os.utime(landing / "jobs" / name, (0, time.time() - days_old * 86400))
         stream = loading.load_csv_files(LandingFolder(spark, str(landing)).delivery(JOBS), JOBS, warehouse, side_files)
         stream.catch_up(str(tmp_path / "progress"))
+        write_files(landing / "jobs", {name: "made unreadable for the test, as it must not be opened again"})
 
-    arrive("new/jobs.csv", '1,"Night\nclerk"\n2,\n', days_old=0)
-    arrive("found late/jobs.csv", "3,Cook\n", days_old=400)
+    arrive("new/jobs.csv.gz", '1,"Night\nclerk"\n2,\n', days_old=0)
+    arrive("found late/jobs.csv.gz", "3,Cook\n", days_old=400)
 
     assert column(warehouse.read(JOBS), "job") == ["Cook", "Night\nclerk"]
-    assert rows(side_files.read_rejected(JOBS).select("file_name", "raw_text")) == [("new/jobs.csv", "2,")]
+    assert rows(side_files.read_rejected(JOBS).select("file_name", "raw_text")) == [("new/jobs.csv.gz", "2,")]
     assert list((tmp_path / "scratch").iterdir()) == []
 
 
@@ -86,10 +89,13 @@ def test_distinct_hires_are_remembered_across_a_repeated_batch(spark, warehouse,
     assert spark.conf.getAll == settings
 
 
-def test_late_records_are_counted_but_overwrite_nothing(warehouse, replay):
-    replay(lambda arrivals: loading.keep_current_hires(arrivals, warehouse))
+@pytest.mark.parametrize(("compact_after", "written"), [(100, [2, 2, 2]), (1, [2, 2, 2, 2])])
+def test_late_records_are_counted_but_overwrite_nothing(warehouse, replay, compact_after, written):
+    replay(lambda arrivals: loading.keep_current_hires(arrivals, warehouse, compact_after=compact_after))
 
-    current = warehouse.read(loading.CURRENT_HIRES).select("id", "name", "record_id", "records")
+    folder = warehouse.folder(loading.HIRE_VERSIONS)
+    assert [folder.notes_of(batch)["rows"] for batch in folder.history()] == written
+    current = loading.read_current_hires(warehouse).select("id", "name", "record_id", "records")
     assert sorted(rows(current)) == [(1, "Corrected", 0, 3), (2, "Bo", 1, 2), (4, "Di", 21, 1)]
 
 
