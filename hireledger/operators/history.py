@@ -5,7 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from hireledger.functions.sql import exprs
+from hireledger.functions.times import EPOCH
 from hireledger.scaling.checkpoints import checkpoint
+from hireledger.scaling.joins import lookup_join
+from hireledger.tables import Lookup
+
+_PERIODS = 32
 
 
 def name_history(accepted_records: DataFrame, name_column: str) -> DataFrame:
@@ -72,3 +77,38 @@ def name_history(accepted_records: DataFrame, name_column: str) -> DataFrame:
             "coalesce(next_in_month, next_change) AS valid_to",
         )
     )
+
+
+def with_name_at_hire_time(hires: DataFrame, history: DataFrame, lookup: Lookup) -> DataFrame:
+    """Add to each hire the name that held at ``hired_at`` and its version, from a ``name_history``.
+
+    A hire before its id's first version takes that one, and an id without versions gives nulls.
+
+    The history's span is cut into periods, and each version is listed under those that it overlaps. A
+    hire so meets only the versions of its own period, however often its id was renamed.
+    """
+
+    def seconds(time: str) -> str:
+        return f"timestampdiff(SECOND, {EPOCH}, {time})"
+
+    start = seconds("valid_from")
+    first, last = history.selectExpr(f"coalesce(min({start}), 0)", f"coalesce(max({start}), 0)").first()
+
+    def period(time: str) -> str:
+        return f"width_bucket({seconds(time)}, {first}D, {last + 1}D, {_PERIODS})"
+
+    name, version = lookup.name_column, f"{lookup.name_column}_version"
+    periods = f"sequence(coalesce({period('_from')}, 0), coalesce({period('_to')}, {_PERIODS + 1}))"
+    versions = history.selectExpr(
+        f"id AS {lookup.key}",
+        f"name AS {name}",
+        f"version_no AS {version}",
+        "if(version_no > 1, valid_from, NULL) AS _from",
+        "valid_to AS _to",
+    ).selectExpr("*", f"explode({periods}) AS _period")
+    dated = hires.selectExpr("*", f"{period('hired_at')} AS _period")
+    return (
+        lookup_join(dated, versions, [lookup.key, "_period"], "left")
+        .where("(hired_at < _from OR hired_at >= _to) IS NOT TRUE")
+        .select(*hires.columns, name, version)
+    )

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.jobs.load import split_delivery
-from hireledger.operators import rejects, timeliness
+from hireledger.operators import rejects, resends, timeliness
 from hireledger.operators.validation import accepted, check_records, parsed_once, scan_records, verdicts
 from hireledger.plans.workspace import Workspace, per_table
 from hireledger.scaling.parallel import for_each
@@ -41,6 +41,11 @@ def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return per_table(lambda table: rejects.rejects_per_file(extract.delivered(table), table))
 
 
+def find_resent_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each delivered file of hires, how much of it came before, and whether it copies an earlier file."""
+    return resends.find_resent_files(Extract(spark, data_dir).delivered(HIRES))
+
+
 def field_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each delivered field is missing, invalid or too long."""
     extract = Extract(spark, data_dir)

@@ -84,3 +84,19 @@ DELIVERY_LAGS = f"""
 SELECT date_trunc('month', delivered_at)::DATE AS delivery_month, delivered_at::DATE - hired_at::DATE AS days
 FROM accepted_hires
 """
+
+RESENT_FILES = """
+WITH records AS (
+    SELECT file_name, if(trim(raw_text, ' ' || chr(9)) = '', NULL, raw_text) AS text,
+           min(delivered_at) OVER (PARTITION BY file_name) AS arrived_at
+    FROM hired_employees_csv),
+placed AS (SELECT *, rank() OVER (PARTITION BY text ORDER BY arrived_at, file_name) AS place FROM records),
+files AS (
+    SELECT file_name, arrived_at, count(text) AS records, count(text) FILTER (place > 1) AS seen_before,
+           list(text ORDER BY text) FILTER (text IS NOT NULL) AS texts
+    FROM placed GROUP BY ALL)
+SELECT file_name, arrived_at, records, seen_before,
+       if(records > 0, nullif(first(file_name) OVER alike, file_name), NULL) AS copy_of
+FROM files
+WINDOW alike AS (PARTITION BY texts ORDER BY arrived_at, file_name)
+"""

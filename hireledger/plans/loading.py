@@ -6,7 +6,8 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hireledger.jobs import holding, load, new_files
+from hireledger.jobs import holding, load, new_files, withdrawal
+from hireledger.operators.rejects import rejects_per_file
 from hireledger.operators.time_detection import check_records_detecting_times
 from hireledger.operators.validation import rejected
 from hireledger.plans.workspace import Workspace, per_table
@@ -63,8 +64,10 @@ def load_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     landing = LandingFolder(spark, f"{space.root}/landing")
 
     def write_out(table: Table) -> None:
-        records = space.extract.delivered(table).sortWithinPartitions("record_id")
-        records.selectExpr("raw_text").write.text(f"{landing.path}/{table.name}")
+        # A folder per delivered file, so that a torn last record cannot find its end in another file.
+        records = space.extract.delivered(table).selectExpr("md5(file_name) AS file", "record_id", "raw_text")
+        in_order = records.sortWithinPartitions("file", "record_id").drop("record_id")
+        in_order.write.partitionBy("file").text(f"{landing.path}/{table.name}")
 
     for_each(spark, write_out, HIRING_TABLES)
     load.load(space.warehouse, space.side_files, landing)
@@ -120,7 +123,32 @@ def load_with_detected_time_formats(spark: SparkSession, data_dir: str) -> DataF
     Each row keeps its ``record_id`` and tells in ``hired_at_read_as`` how its time was understood.
     """
     space = Workspace(spark, data_dir)
+    return _load_detecting_times(space, space.extract.delivered(HIRES))
+
+
+def load_branch_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Like ``load_with_detected_time_formats`` for the branches' files, each of which spells times its own way."""
+    space = Workspace(spark, data_dir)
+    return _load_detecting_times(space, space.extract.branch_deliveries())
+
+
+def withdraw_faulty_files(spark: SparkSession, data_dir: str, file_names: list[str] | None = None) -> DataFrame:
+    """Load the hires, withdraw some files again, and return the table together with the withdrawn rows.
+
+    Without ``file_names``, those files are withdrawn of whose records over a tenth were rejected.
+    """
+    space = Workspace(spark, data_dir).with_stored(HIRES)
+    load.load(space.warehouse, space.side_files, space.landing, [HIRES])
+    if file_names is None:
+        faulty = rejects_per_file(space.extract.delivered(HIRES), HIRES).where("10 * (records - accepted) > records")
+    else:
+        faulty = spark.createDataFrame([(name,) for name in file_names], "file_name string")
+    withdrawal.withdraw_files(space.warehouse, HIRES, space.landing.delivery(HIRES), faulty)
+    withdrawn = space.warehouse.read(withdrawal.withdrawn_rows(HIRES))
+    return space.warehouse.read(HIRES).unionByName(withdrawn, allowMissingColumns=True)
+
+
+def _load_detecting_times(space: Workspace, records: DataFrame) -> DataFrame:
     audited = HIRES.extended(HIRES.name, record_id="bigint", hired_at_read_as="string")
-    checked = check_records_detecting_times(space.extract.delivered(HIRES), HIRES)
-    load.load_checked(space.warehouse, space.side_files, audited, checked)
+    load.load_checked(space.warehouse, space.side_files, audited, check_records_detecting_times(records, HIRES))
     return space.warehouse.read(audited)

@@ -63,3 +63,11 @@ FROM ({checked_hires_sql("attempts")})
 WHERE reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY record_id ORDER BY attempt) = 1
 """
+
+HIRES_AND_WITHDRAWN_ROWS = f"""
+{WITH_EXTRACT},
+faulty AS (SELECT file_name FROM checked_hires GROUP BY file_name HAVING 10 * count(reason) > count(*))
+SELECT {HIRE_COLUMNS}, faulty.file_name AS withdrawn_from FROM accepted_hires LEFT JOIN faulty USING (file_name)
+UNION ALL
+SELECT {HIRE_COLUMNS}, NULL FROM hired_employees
+"""

@@ -5,8 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hireledger.jobs import derived_tables, merge
+from hireledger.operators.history import name_history, with_name_at_hire_time
 from hireledger.operators.validation import accepted
 from hireledger.plans.workspace import Workspace, per_table, stacked
+from hireledger.scaling.checkpoints import checkpoint
 from hireledger.scaling.parallel import for_each
 from hireledger.tables import DEPARTMENTS, HIRES, JOBS, LOOKUPS, Lookup
 
@@ -45,6 +47,19 @@ def lookup_name_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stacked("table_name", dict(for_each(spark, stored_history, LOOKUPS)))
 
 
+def names_at_hire_time(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored hire once, with the department and job names that held when it was made."""
+    space = Workspace(spark, data_dir)
+
+    def history_of(lookup: Lookup) -> DataFrame:
+        return checkpoint(name_history(accepted(space.checked(lookup.table), lookup.table), lookup.name_column)).frame
+
+    hires = space.extract.stored(HIRES)
+    for lookup, history in zip(LOOKUPS, for_each(spark, history_of, LOOKUPS)):
+        hires = with_name_at_hire_time(hires, history, lookup)
+    return hires
+
+
 def remove_repeated_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rewrite the stored hires with each distinct row once, and return the table."""
     warehouse = Workspace(spark, data_dir).with_stored(HIRES).warehouse

@@ -56,4 +56,13 @@ FROM changes
 WINDOW in_order AS (PARTITION BY table_name, id ORDER BY delivered_at)
 """
 
+HIRES_WITH_NAMES_OF_THEIR_TIME = f"""
+WITH versions AS (
+    SELECT *, if(version_no = 1, TIMESTAMP '0001-01-01', valid_from) AS since FROM ({NAME_HISTORY}))
+SELECT h.*, d.name AS department, d.version_no AS department_version, j.name AS job, j.version_no AS job_version
+FROM hired_employees h
+ASOF LEFT JOIN (FROM versions WHERE table_name = 'departments') d ON d.id = h.department_id AND h.hired_at >= d.since
+ASOF LEFT JOIN (FROM versions WHERE table_name = 'jobs') j ON j.id = h.job_id AND h.hired_at >= j.since
+"""
+
 DISTINCT_STORED_HIRES = f"SELECT DISTINCT {HIRE_COLUMNS} FROM hired_employees"

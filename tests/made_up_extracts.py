@@ -19,6 +19,7 @@ _TABLES = {
     "hired_employees_csv": RECORDS,
     "departments_csv": RECORDS,
     "jobs_csv": RECORDS,
+    "branch_deliveries": RECORDS,
     "hired_employees_backup": Table.of(
         "backup", id="bigint", name="string", fecha="string", departament_id="bigint", job_id="bigint"
     ),
@@ -48,7 +49,12 @@ _IDS = [1, 1, 1, 2, 2, 3, 4, 5, 7, 0, -1, 2**53 + 1, 2**63 - 1, -(2**63)]
 
 
 def write_empty_extract(folder: Path) -> Path:
-    return _write(folder, dict.fromkeys(_TABLES, []))
+    return write_extract(folder)
+
+
+def write_extract(folder: Path, **contents: list[tuple]) -> Path:
+    """An extract with these rows, in which all other tables are empty."""
+    return _write(folder, dict.fromkeys(_TABLES, []) | contents)
 
 
 def write_odd_extract(folder: Path) -> Path:
@@ -89,6 +95,7 @@ def write_odd_extract(folder: Path) -> Path:
             "hired_employees_csv": delivered(hire_texts),
             "departments_csv": delivered([*lookup_texts(), "91,Same", "id,department", "7"]),
             "jobs_csv": delivered(lookup_texts()),
+            "branch_deliveries": delivered([*hire_texts, "70,Ana,May 5 2021 3pm,1,1"]),
             "hired_employees_backup": backup,
             "departments_backup": [*departments[2:], (None, "No id"), (3, None)],
             "jobs_backup": [*jobs[2:], (None, None)],

@@ -7,23 +7,32 @@ import os
 import random
 from datetime import timezone
 
+import pytest
+
+from hireledger.errors import OversizedRecordError
+from hireledger.jobs.load import load
+from hireledger.jobs.new_files import load_new_files
+from hireledger.jobs.outcomes import Status
+from hireledger.plans.loading import load_raw_files
+from hireledger.sources import csv_files
 from hireledger.sources.csv_files import records_from_lines
 from hireledger.sources.landing import LandingFolder
 from hireledger.tables import HIRES, JOBS, Table
+from tests.made_up_extracts import write_extract
 from tests.support import at, column, frame, rows, write_files
 
 _LINES = Table.of("lines", file_name="string", delivered_at="timestamp_ntz", block_start="bigint", text="string")
 
 
 def delivered(spark, folder, files=None) -> list[tuple[str, str]]:
-    records = LandingFolder(spark, str(folder)).delivery(JOBS).records(files)
+    records = LandingFolder(spark, str(folder), recursive=True).delivery(JOBS).records(files)
     return rows(records.orderBy("record_id").select("file_name", "raw_text"))
 
 
-def joined(spark, files: dict[str, list[str]], longest_record: int) -> list[str]:
+def joined(spark, files: dict[str, list[str]], chunk_lines: int) -> list[str]:
     named = [(name, line) for name, texts in files.items() for text in texts for line in text.split("\n")]
     lines = frame(spark, _LINES, [(name, at("2021-01-01"), n, line) for n, (name, line) in enumerate(named)])
-    return [text for (text,) in rows(records_from_lines(lines, longest_record).orderBy("record_id").select("raw_text"))]
+    return [text for (text,) in rows(records_from_lines(lines, chunk_lines).orderBy("record_id").select("raw_text"))]
 
 
 def well_formed_records(count: int, seed: int) -> list[str]:
@@ -48,7 +57,7 @@ def test_records_survive_being_split_across_many_tasks(spark, tmp_path, configur
 def test_records_are_found_across_chunks_even_if_every_line_could_open_or_close(spark):
     files = {"a": well_formed_records(2000, seed=9), "b": ['1,"\n",2'] * 200, "c": ['"\n"'] * 201}
 
-    assert joined(spark, files, longest_record=11) == [text for texts in files.values() for text in texts]
+    assert joined(spark, files, chunk_lines=11) == [text for texts in files.values() for text in texts]
 
 
 def test_torn_quote_affects_no_other_record(spark):
@@ -57,11 +66,63 @@ def test_torn_quote_affects_no_other_record(spark):
         "b": ['no opening",7', '8,"fine"'],
     }
 
-    assert joined(spark, files, longest_record=100) == files["a"] + files["b"]
+    assert joined(spark, files, chunk_lines=100) == files["a"] + files["b"]
 
 
-def test_lines_of_an_overlong_record_stay_as_records_of_their_own(spark):
-    assert joined(spark, {"a": ['1,"a\nb\nc"', '2,"a\nb\nc\nd"']}, 3) == ['1,"a\nb\nc"', '2,"a', "b", "c", 'd"']
+@pytest.mark.parametrize("chunk_lines", [1, 3, 1000])
+def test_a_record_is_whole_however_many_chunks_it_spans(spark, chunk_lines):
+    texts = ['1,"a\nb\nc"', '2,"torn', '3,"' + "7,Ana\n" * 40 + '","' + "\n" * 9 + '"', "4,plain", '5,"torn', "6,end"]
+
+    assert joined(spark, {"a": texts}, chunk_lines) == texts
+
+
+def test_a_record_too_large_for_one_value_fails_the_read(spark, monkeypatch):
+    monkeypatch.setattr(csv_files, "LARGEST_RECORD_BYTES", 8)
+
+    with pytest.raises(OversizedRecordError, match="b has a quoted record of 9 bytes"):
+        joined(spark, {"a": ['1,"a\nbc"'], "b": ['2,"a\nbcd"']}, 10)
+
+
+def test_a_torn_last_record_does_not_close_in_the_next_delivered_file(spark, tmp_path):
+    texts = [("a.csv", '1,"Ana'), ("b.csv", "2,Bo,2021-01-01,1,1"), ("b.csv", '3,Di 5ft 9",2021-01-01,1,1')]
+    records = [(number, name, at("2021-01-01"), text) for number, (name, text) in enumerate(texts)]
+
+    loaded = load_raw_files(spark, str(write_extract(tmp_path, hired_employees_csv=records)))
+
+    assert column(loaded, "name") == ["Bo", 'Di 5ft 9"']
+
+
+def test_hidden_files_are_reported_and_housekeeping_files_are_not(spark, warehouse, side_files, tmp_path):
+    names = ["a.csv", "_north.csv", "x/.south.csv", "_west/a.csv", "_SUCCESS", ".b.csv.crc", "_temporary/0/a.csv"]
+    landing = LandingFolder(spark, write_files(tmp_path / "in", {f"jobs/{name}": "1,Clerk\n" for name in names}))
+
+    (outcome,) = load(warehouse, side_files, landing, [JOBS])
+
+    assert sorted(landing.delivery(JOBS).hidden()) == ["_north.csv", "_west", "_west/a.csv", "x/.south.csv"]
+    assert (outcome.status, outcome.counts["rows"], outcome.counts["hidden"]) == (Status.PARTLY_LOADED, 1, 4)
+
+
+def test_archived_copies_are_read_only_on_request(spark, tmp_path):
+    files = {"jobs.csv": "1,Clerk\n", "archive/jobs.csv": "1,Old\n", "archive/hired_employees.csv": "1\n"}
+    landing = LandingFolder(spark, write_files(tmp_path, files))
+
+    assert column(landing.delivery(JOBS).records(), "raw_text") == ["1,Clerk"]
+    assert column(landing.delivery(JOBS).files(), "file_name") == ["jobs.csv"]
+    assert landing.delivery(HIRES) is None
+    assert delivered(spark, tmp_path) == [("archive/jobs.csv", "1,Old"), ("jobs.csv", "1,Clerk")]
+
+
+def test_an_old_late_file_loads_without_opening_the_newer_ones(spark, warehouse, side_files, tmp_path):
+    folder = tmp_path / "landing" / "jobs"
+    folder.mkdir(parents=True)
+    (folder / "new.csv.gz").write_bytes(gzip.compress(b"1,Clerk\n2,\n"))
+    delivery = LandingFolder(spark, str(folder.parent)).delivery(JOBS)
+    load_new_files(warehouse, side_files, JOBS, delivery)
+    write_files(folder, {"new.csv.gz": "made unreadable for the test", "late.csv": "3,Cook\n"})
+    os.utime(folder / "late.csv", (0, 0))
+
+    assert load_new_files(warehouse, side_files, JOBS, delivery) == 1
+    assert column(warehouse.read(JOBS), "id") == [1, 3]
 
 
 def test_line_ends_byte_order_marks_compression_and_odd_paths(spark, tmp_path):
@@ -93,7 +154,7 @@ def test_only_the_files_asked_for_are_returned_and_older_ones_are_not_opened(spa
     arrival = at("2021-03-14 02:30:00")
     os.utime(tmp_path / "it's new/jobs.csv", (0, arrival.replace(tzinfo=timezone.utc).timestamp()))
     os.utime(tmp_path / "old/jobs.csv.gz", (0, arrival.replace(tzinfo=timezone.utc).timestamp() - 1))
-    files = LandingFolder(spark, str(tmp_path)).delivery(JOBS).files()
+    files = LandingFolder(spark, str(tmp_path), recursive=True).delivery(JOBS).files()
     new = files.where("file_name LIKE 'it%'")
 
     assert column(files, "file_name") == ["it's new/jobs.csv", "newer/jobs.csv", "old/jobs.csv.gz"]

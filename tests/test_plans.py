@@ -59,6 +59,9 @@ STATED = {
     loading.load_new_files_only: loading_sql.LOADED_FILES,
     loading.load_with_reference_check: loading_sql.ADMISSION_STATUSES,
     loading.repair_rejected_records: loading_sql.REPAIRED_HIRES,
+    loading.withdraw_faulty_files: loading_sql.HIRES_AND_WITHDRAWN_ROWS,
+    deliveries.find_resent_files: deliveries_sql.RESENT_FILES,
+    merging.names_at_hire_time: merging_sql.HIRES_WITH_NAMES_OF_THEIR_TIME,
     merging.load_new_ids_only: merging_sql.HIRES_WITH_NEW_IDS,
     merging.upsert_hires: merging_sql.UPSERTED_HIRES,
     merging.upsert_lookups: merging_sql.UPSERTED_LOOKUPS,
@@ -97,6 +100,7 @@ OPEN = [
     deliveries.sample_rejects_for_review,
     deliveries.approx_delivery_lag,
     loading.load_with_detected_time_formats,
+    loading.load_branch_deliveries,
     integrity.approx_distinct_employees,
     integrity.link_employee_ids,
     models.cluster_departments,

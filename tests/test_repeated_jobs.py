@@ -3,14 +3,18 @@
 from __future__ import annotations
 
 from dataclasses import replace
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
+from hireledger.errors import NotLoadedError
 from hireledger.jobs import derived_tables, merge
 from hireledger.jobs.holding import HELD_HIRES, admit_hires
 from hireledger.jobs.load import load_checked, load_repaired_hires, split_delivery
 from hireledger.jobs.new_files import file_log, load_new_files
 from hireledger.jobs.outcomes import Status
+from hireledger.jobs.withdrawal import withdraw_files, withdrawn_rows
 from hireledger.operators.validation import accepted
 from hireledger.sources.landing import CollectedRecords
 from hireledger.sources.side_files import SideFiles
@@ -86,7 +90,7 @@ def test_repaired_hires_load_once_although_the_job_stops_after_appending(spark,
     split_delivery(side_files, HIRES, checked(spark, ["1;Ana;2021-01-01;1;1", "2,,2021-01-01,1,1"]))
     with pytest.raises(Stop):
         load_repaired_hires(warehouse, StoppingSideFiles(spark, side_files.root))
-    side_files.write_rejected(HIRES, checked(spark, ["3,Cy,2021-01-01,1,1,"]), keep_earlier=True)
+    side_files.add_rejected(HIRES, checked(spark, ["3,Cy,2021-01-01,1,1,"]))
 
     for _ in range(2):
         load_repaired_hires(warehouse, side_files)
@@ -94,7 +98,7 @@ def test_repaired_hires_load_once_although_the_job_stops_after_appending(spark,
         assert column(side_files.read_rejected(HIRES), "raw_text") == ["2,,2021-01-01,1,1"]
 
 
-def test_upsert_rewrites_only_the_years_it_touches_and_can_be_repeated(spark, warehouse, side_files):
+def test_upsert_writes_only_its_winners_and_can_be_repeated(spark, warehouse, side_files):
     stored = [hire(1, "2018-01-01"), hire(2, "2019-01-01"), hire(2, "2019-01-01"), hire(3, "2021-01-01")]
     warehouse.append(HIRES, frame(spark, HIRES, stored))
     delivery = checked(spark, ["2,Ana,2022-01-01,1,1", "02,Ana,2020-01-01,1,1", "4,Ana,2020-01-01,1,1"])
@@ -105,7 +109,7 @@ def test_upsert_rewrites_only_the_years_it_touches_and_can_be_repeated(spark, wa
     assert merge.upsert(warehouse, side_files, HIRES, delivery) == {"merged": 2, "replaced": 2, "rejected": 0}
     first = merge.read_with_outcomes(warehouse, HIRES)
     folder = warehouse.folder(HIRES)
-    assert folder.notes_of(folder.current()[-1]) == {"years": [2019, 2020], "rows": 2}
+    assert folder.notes_of(folder.current()[-1]) == {"rows": 2}
     merge.upsert(warehouse, side_files, HIRES, delivery)
     again = merge.read_with_outcomes(warehouse, HIRES)
 
@@ -114,6 +118,58 @@ def test_upsert_rewrites_only_the_years_it_touches_and_can_be_repeated(spark, wa
     assert bag(again.drop("outcome")) == bag(first.drop("outcome"))
 
 
+def test_five_corrections_write_five_rows_and_earlier_outcomes_read_as_kept(spark, warehouse, side_files):
+    def stored_rows() -> int:
+        return sum(pq.read_metadata(path).num_rows for path in Path(warehouse.root).rglob("*.parquet"))
+
+    def changed_by(ids, **options):
+        merge.upsert(warehouse, side_files, HIRES, checked(spark, [f"{id},Bo,2021-01-01,1,1" for id in ids]), **options)
+        return dict(rows(merge.read_with_outcomes(warehouse, HIRES).where("outcome <> 'kept'").select("id", "outcome")))
+
+    warehouse.append(HIRES, frame(spark, HIRES, [hire(id, f"{2018 + id % 5}-06-01") for id in range(5000)]))
+
+    assert changed_by(range(0, 5000, 1001)) == dict.fromkeys(range(0, 5000, 1001), "updated")
+    assert stored_rows() == 5005
+    assert changed_by([0, 9000]) == {0: "unchanged", 9000: "inserted"}
+    assert changed_by([1], compact_after=2) == {1: "updated"}
+    assert len(warehouse.folder(HIRES).current()) == 2
+    assert warehouse.read(HIRES).count() == 5001
+
+
+def test_accumulated_rejects_survive_later_merges_and_loads(spark, warehouse, side_files):
+    load_new_files(warehouse, side_files, JOBS, CollectedRecords(records(spark, ["1,"])))
+
+    merge.upsert(warehouse, side_files, JOBS, checked(spark, ["2,"], JOBS))
+    load_checked(warehouse, side_files, JOBS, checked(spark, ["3,"], JOBS))
+
+    assert column(side_files.read_rejected(JOBS), "raw_text") == ["1,", "3,"]
+
+
+@pytest.mark.parametrize("stopped_at", ["jobs_last_withdrawal", "jobs", "jobs_withdrawn"])
+def test_a_withdrawal_takes_each_row_once_although_it_stops(spark, warehouse, stopped_at):
+    faulty = records(spark, ["1,Clerk", "2,Cook", "3,"], "faulty.csv")
+    delivery = CollectedRecords(faulty.union(records(spark, ["1,Clerk"], "good.csv", first_id=10)))
+    warehouse.append(JOBS, frame(spark, JOBS, [(1, "Clerk")] * 3 + [(2, "Cook"), (2, "Chef")]))
+    warehouse.create(withdrawn_rows(JOBS))
+    with pytest.raises(Stop):
+        withdraw_files(replace(warehouse, gate=stop_at(stopped_at)), JOBS, delivery, faulty)
+    assert warehouse.read(JOBS).count() == (3 if stopped_at == "jobs_withdrawn" else 5)
+
+    withdraw_files(warehouse, JOBS, delivery, faulty)
+
+    assert withdraw_files(warehouse, JOBS, delivery, faulty) == 0
+    assert column(warehouse.read(JOBS), "job") == ["Chef", "Clerk", "Clerk"]
+    assert sorted(rows(warehouse.read(withdrawn_rows(JOBS)))) == [(1, "Clerk", "faulty.csv"), (2, "Cook", "faulty.csv")]
+
+
+def test_a_file_that_was_never_loaded_cannot_be_withdrawn(spark, warehouse, lookups):
+    unloaded = records(spark, ["1,Clerk", "2,Cook"])
+
+    with pytest.raises(NotLoadedError, match="1 of the 2 rows"):
+        withdraw_files(warehouse, JOBS, CollectedRecords(unloaded), unloaded)
+    assert column(warehouse.read(JOBS), "id") == [1]
+
+
 def test_new_ids_are_inserted_once_and_repeated_rows_removed_once(spark, warehouse, side_files):
     warehouse.append(HIRES, frame(spark, HIRES, [hire(7), hire(7), hire(7, name="ana")]))
     delivery = checked(spark, [f"{start},2021-01-01,1,1" for start in ("007,Bo", "8,", "8,Cy", "8,Di")])
