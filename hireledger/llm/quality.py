@@ -45,11 +45,11 @@ class CompressionBands:
     """
 
     limits: tuple[tuple[int, float, float], ...] = (
-        (64, 0.48, 1.15),
-        (128, 0.47, 0.99),
-        (256, 0.47, 0.85),
-        (512, 0.46, 0.77),
-        (1024, 0.45, 0.72),
+        (64, 0.42, 1.20),
+        (128, 0.42, 1.05),
+        (256, 0.43, 0.90),
+        (512, 0.44, 0.80),
+        (1024, 0.44, 0.74),
         (2048, 0.43, 0.70),
         (4096, 0.41, 0.68),
         (8192, 0.39, 0.66),
