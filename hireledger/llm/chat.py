@@ -20,6 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hireledger.llm.documents import as_text
 from hireledger.llm.tasks import arrow_function, map_texts
 
 ROLES = ("system", "user", "assistant")
@@ -98,7 +99,8 @@ def train_transcript_model(labelled: DataFrame) -> TranscriptModel:
 
 def turns_of(transcript: Column | str, model: TranscriptModel) -> Column:
     """The transcript's turns (``role``, ``text``), without markers and outer white space; none if null or blank."""
-    return arrow_function(partial(_parse_all, model), "array<struct<role: string, text: string>>")(transcript)
+    parse = arrow_function(partial(_parse_all, model), "array<struct<role: string, text: string>>")
+    return parse(as_text(transcript))
 
 
 def rendered(turns: Column | str) -> Column:
@@ -191,7 +193,7 @@ def _count(labelled: pa.RecordBatch) -> pa.RecordBatch:
 
 def _parse_all(model: TranscriptModel, transcripts: pa.Array) -> pa.Array:
     turn_type = pa.struct([("role", pa.string()), ("text", pa.string())])
-    return pa.array([_parse(model, transcript or "") for transcript in transcripts.to_pylist()], pa.list_(turn_type))
+    return pa.array([_parse(model, transcript) for transcript in transcripts.to_pylist()], pa.list_(turn_type))
 
 
 def _parse(model: TranscriptModel, transcript: str) -> list[tuple[str, str]]:

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hireledger.functions.sql import identifier
@@ -12,6 +12,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str = "documents") -> D
     return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
 
 
+def as_text(text: Column | str) -> Column:
+    """The column as a string, which is empty where it was null."""
+    return F.coalesce(text, F.lit("")).cast("string")
+
+
 def one_per_id(documents: DataFrame) -> DataFrame:
     """The documents as operators that relate them to each other see them: one row per ``doc_id``.
 
@@ -29,4 +34,4 @@ def one_per_id(documents: DataFrame) -> DataFrame:
 
 def texts_by_id(documents: DataFrame) -> DataFrame:
     """``doc_id`` and ``text`` of ``one_per_id``, with an empty text for null."""
-    return one_per_id(documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", "coalesce(text, '') AS text"))
+    return one_per_id(documents.select(F.col("doc_id").cast("bigint"), as_text("text").alias("text")))

@@ -9,6 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
 from hireledger.llm.banding import BandJoin
+from hireledger.llm.documents import as_text
 from hireledger.llm.minhash import VALUE_TYPE, MinHash
 from hireledger.llm.tasks import arrow_function
 from hireledger.llm.words import shingle_sets
@@ -20,7 +21,7 @@ def fingerprint(text: Column | str, minhash: MinHash = MinHash()) -> Column:
     Equal texts have equal fingerprints, whatever their spacing and the case of A-Z. Null, empty and
     blank texts share one.
     """
-    return arrow_function(partial(_fingerprints, minhash), "string")(text)
+    return arrow_function(partial(_fingerprints, minhash), "string")(as_text(text))
 
 
 def likeness(first: Column | str, second: Column | str) -> Column:

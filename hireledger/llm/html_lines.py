@@ -12,7 +12,8 @@ _INVISIBLE = frozenset("script style template noscript svg iframe object canvas
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _PROSE = _HEADINGS | frozenset("p li dt dd td th pre blockquote caption figcaption article".split())
 _FURNITURE = frozenset("nav menu header footer aside form dialog".split())
-_BLOCKS = _PROSE | _FURNITURE | frozenset("body main section div ul ol dl table tr figure details summary address".split())
+_CONTAINERS = frozenset("body main section div ul ol dl table tr figure details summary address".split())
+_BLOCKS = _PROSE | _FURNITURE | _CONTAINERS
 _BREAKS = frozenset("br hr".split())
 _EMPTY = _BREAKS | frozenset("area base col embed img input link meta source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("li dt dd td th tr".split())

@@ -18,10 +18,11 @@ from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
+from hireledger.llm.documents import as_text
 from hireledger.llm.html_lines import Page, Zone
 from hireledger.llm.neighbours import integer_key, with_neighbours
 from hireledger.llm.tasks import map_texts
@@ -46,11 +47,11 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     Args:
         use_markup: If false, nothing but the difference decides.
     """
-    host = F.lower(F.regexp_extract(F.coalesce("url", F.lit("")), _URL, 1))
-    path = F.regexp_extract(F.coalesce("url", F.lit("")), _URL, 2)
+    host = F.lower(F.regexp_extract(as_text("url"), _URL, 1))
+    path = F.regexp_extract(as_text("url"), _URL, 2)
     key = F.concat_ws(" ", host, path, integer_key(F.col("page_id"))).alias("key")
     parsed = map_texts(
-        pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), key, _html().alias("text")),
+        pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), key, as_text("html").alias("text")),
         partial(_parse, use_markup),
         "page_id bigint, url string, key string, text string, title binary, hashes binary, fates binary",
     )
@@ -93,10 +94,6 @@ def _lengths(own: np.ndarray, other: np.ndarray) -> np.ndarray:
     return lengths
 
 
-def _html() -> Column:
-    return F.coalesce("html", F.lit(""))
-
-
 def _parse(use_markup: bool, pages: pa.RecordBatch) -> pa.RecordBatch:
     """Replace the html by the hash and fate of every line, and the ``text`` of those that may stay."""
     parsed = []

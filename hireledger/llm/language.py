@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from hireledger.functions.sql import exprs
 from hireledger.llm.arrays import bounds_of, changes, numbered, scrambled, slices
+from hireledger.llm.documents import as_text
 from hireledger.llm.tasks import arrow_function, map_partitions
 from hireledger.scaling.checkpoints import checkpoint, scratch_scope
 
@@ -130,7 +131,7 @@ def language_of(text: Column | str, models: list[CharacterModel]) -> Column:
     """
     shared = SparkSession.active().sparkContext.broadcast(models)
     fields = "lang_pred string, score double, rejected boolean, cross_entropy double, n_symbols bigint"
-    return arrow_function(partial(_identify, shared), fields)(text)
+    return arrow_function(partial(_identify, shared), fields)(as_text(text))
 
 
 def identify_languages(documents: DataFrame, models: list[CharacterModel]) -> DataFrame:
@@ -256,7 +257,7 @@ def _costs(models: list[CharacterModel], grams: np.ndarray) -> Iterator[np.ndarr
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The n-gram that ends at each symbol of the texts that have a letter, and how many each text has."""
     symbol_of, is_letter = _alphabet()
-    plain = texts.fill_null("").to_pylist()
+    plain = texts.to_pylist()
     points = np.frombuffer(" ".join([*plain, ""]).encode("utf-32-le"), "<u4")
     sizes = np.array([len(text) + 1 for text in plain])
     starts = bounds_of(sizes)[:-1]

@@ -19,7 +19,7 @@ from hireledger.functions.sql import text_literal
 from hireledger.llm.license_rules import CATEGORIES, CLAUSES, COPYRIGHT_LINE, GRANT_PHRASE, GRANTS, KEYWORDS, RULES
 
 _COMMENT_MARKS = r"(?m)^[ \t]*+[#*/;%>!-]++"
-_LINE_OF_ITS_OWN = r"(?im)^[ \t]*+((?:copyright\W{1,6}(?:c\W{1,3})?\d|©|spdx-license-identifier|licen[cs]e(?=:))):?(.*)$"
+_OWN_LINE = r"(?im)^[ \t]*+((?:copyright\W{1,6}(?:c\W{1,3})?\d|©|spdx-license-identifier|licen[cs]e(?=:))):?(.*)$"
 _SENTENCE_END = r"(?<=[.!?:])(?<!\b[vV]\.)\s++|\n[ \t\r]*+\n"
 _NOT_A_WORD = r"[^a-z0-9.]++|(?<![0-9])\.|\.(?![0-9])"
 
@@ -50,7 +50,7 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 
 def _sentence_ids(text: str) -> str:
     uncommented = f"regexp_replace({text}, {text_literal(_COMMENT_MARKS)}, '')"
-    set_apart = f"regexp_replace({uncommented}, {text_literal(_LINE_OF_ITS_OWN)}, '\\n\\n$1$2\\n\\n')"
+    set_apart = f"regexp_replace({uncommented}, {text_literal(_OWN_LINE)}, '\\n\\n$1$2\\n\\n')"
     legal = f"filter(split({set_apart}, {text_literal(_SENTENCE_END)}), raw -> {_has_keyword('raw')})"
     identified = f"transform(transform({legal}, raw -> {_normalised('raw')}), sentence -> {_identifiers('sentence')})"
     return f"if({_has_keyword(text)}, flatten({identified}), array())"

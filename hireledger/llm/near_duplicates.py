@@ -15,6 +15,7 @@ from math import exp, lgamma, log, log1p
 import numpy as np
 from pyspark.sql import DataFrame
 
+from hireledger.functions.sql import identifier
 from hireledger.llm.banding import BandJoin
 from hireledger.llm.documents import one_per_id
 from hireledger.llm.minhash import MinHash
@@ -88,4 +89,6 @@ def near_duplicate_classes(
 def drop_near_duplicates(documents: DataFrame, shingle_words: int = 5, threshold: float = 0.8) -> DataFrame:
     """The row of the kept document of each class, unchanged."""
     dropped = near_duplicate_classes(documents, shingle_words, threshold).where("NOT kept").select("doc_id")
-    return lookup_join(one_per_id(documents), dropped, "doc_id", "left_anti")
+    return lookup_join(one_per_id(documents), dropped, "doc_id", "left_anti").select(
+        *map(identifier, documents.columns)
+    )

@@ -18,6 +18,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 
 from hireledger.llm.arrays import flat_bytes, numbered, owners, ranges
+from hireledger.llm.documents import as_text
 from hireledger.llm.tasks import arrow_function
 from hireledger.llm.words import Words, is_space
 
@@ -81,7 +82,7 @@ def quality(text: Column | str, bands: CompressionBands = CompressionBands()) ->
 
     A null text is empty: all its measures are 0, and it is too short.
     """
-    return arrow_function(partial(_judge, bands), _MEASURES)(text)
+    return arrow_function(partial(_judge, bands), _MEASURES)(as_text(text))
 
 
 def judge_quality(documents: DataFrame, bands: CompressionBands = CompressionBands()) -> DataFrame:

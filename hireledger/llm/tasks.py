@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import uuid
 import zipfile
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
@@ -85,12 +86,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
     """Have Spark free each step's shuffle files once its checkpoint is written, rather than at some later time."""
-    earlier = spark.conf.get(_SHUFFLE_CLEANUP)
+    was_on = spark.conf.get(_SHUFFLE_CLEANUP) == "true"
     spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, earlier)
+        if not was_on:
+            spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
 def _supply_library(spark: SparkSession) -> None:
@@ -103,7 +105,7 @@ def _supply_library(spark: SparkSession) -> None:
         with zipfile.ZipFile(content, "w") as archive:
             for module in package.rglob("*.py"):
                 archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-        target = Location(spark, application_folder(spark).path) / f"{package.name}.zip"
+        target = Location(spark, application_folder(spark).path) / f"{package.name}-{uuid.uuid4().hex}.zip"
         target.create(content.getvalue())
         spark.sparkContext.addPyFile(target.qualified())
         _supplied.add(spark.sparkContext)

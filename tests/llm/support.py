@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 # Columns that the operators use for their own results or between their steps.
 CLASHING = "key kept ids edges row start length piece found quality held tile leaves score component_id turns".split()
-ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Two  words", "\x00 nul and spaces", "é 😀 日本語 İẞ", "12 34 !!"]
+ODD_TEXTS = [None, "", " \t\n\x0b\x0c\r", "one", "Two  words", "\x00 nul\xa0and\u2003spaces", "é 😀 日本語 İẞ", "12 34 !!"]
 _ASCII_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 _SYLLABLES = "th er on an re he in ed nd ha at en es or nt ea ti st ou ing tion ble ly sh wh".split()
 

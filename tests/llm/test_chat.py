@@ -49,10 +49,12 @@ def test_viterbi_finds_the_likeliest_of_all_paths():
 
 def test_held_out_transcripts_give_back_their_turns(spark):
     odd = [(None, None), ("", [None]), ("x", [(0, "narrator"), (None, None)])]
-    model = train_transcript_model(spark.createDataFrame([conversation(seed)[:2] for seed in range(300)] + odd, LABELLED))
+    labelled = [conversation(seed)[:2] for seed in range(300)]
+    model = train_transcript_model(spark.createDataFrame(labelled + odd, LABELLED))
     held_out = {seed: conversation(seed) for seed in range(1000, 1200)}
+    transcripts = [(seed, made[0]) for seed, made in held_out.items()]
 
-    found = format_chats(table(spark, [(seed, made[0]) for seed, made in held_out.items()], "conv_id transcript"), model)
+    found = format_chats(table(spark, transcripts, "conv_id transcript"), model)
 
     assert mean(list(map(tuple, row.turns)) == held_out[row.conv_id][2] for row in found.collect()) >= 0.97
 

@@ -53,9 +53,9 @@ def test_odd_rows_and_far_apart_ids(spark, tmp_path, count):
 
 
 def test_likeness_is_null_where_fingerprints_cannot_be_compared(spark):
-    pairs = spark.createDataFrame([("00010002", "00010003"), (None, "0001"), ("0001", "00010002")], "a string, b string")
+    pairs = table(spark, [(1, "00010002", "00010003"), (2, None, "0001"), (3, "0001", "00010002")], "id a b")
 
-    assert [row[0] for row in pairs.select(likeness("a", "b")).collect()] == [0.5, None, None]
+    assert dict(pairs.select("id", likeness("a", "b")).collect()) == {1: 0.5, 2: None, 3: None}
 
 
 def test_the_band_join_finds_exactly_the_similar_documents(spark):

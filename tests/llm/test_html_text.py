@@ -17,6 +17,7 @@ from hireledger.llm.html_text import common_subsequence, extract_main_text
 from tests.llm.support import prose, stored, table
 
 COLUMNS = "page_id url html"
+BROKEN_MARKUP = "<p> </p> <div> </div> <article> <header> <h1> <a> <![ <!-- <script> &# &#x110000; < x".split()
 LINES = st.lists(st.integers(0, 4), max_size=14)
 
 
@@ -40,7 +41,7 @@ def test_the_alignment_is_a_longest_common_subsequence(own, other):
     assert len(shared) == longest(0, 0)
 
 
-@given(st.lists(st.sampled_from("<p> </p> <div> </div> <article> <header> <h1> <a> <![ <!-- <script> &# &#x110000; < x".split())))
+@given(st.lists(st.sampled_from(BROKEN_MARKUP)))
 def test_no_markup_is_too_broken_to_parse(parts):
     assert all(line.text.encode() for line in Page("".join(parts)).lines)
 
@@ -73,7 +74,8 @@ def test_unmarked_templates_go_by_difference_across_all_ranges_of_a_large_host(s
 
 def test_markup_removes_what_differs_and_protects_what_articles_share(spark):
     def page(number: int) -> str:
-        return f"""<title>T{number}</title><body class="has-sidebar"><header><h1>Site</h1></header><nav>Menu {number}</nav>
+        return f"""<title>T{number}</title><body class="has-sidebar"><header><h1>Site</h1></header>
+            <nav>Menu {number}</nav>
             <div class="cookie-notice">Cookies {number}</div><main><article><header><h1>Head {number}</h1></header>
             <p>Sha<b>red</b>\n &amp;&nbsp;quoted<div>Print this</div><script>a="</p>"</script>
             <ul><li>Own<li>{number}<span class="ad">Buy</span></ul><form><p>Name {number}</form>

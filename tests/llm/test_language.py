@@ -14,7 +14,11 @@ from hireledger.llm.language import identify_languages, keep_known_languages, tr
 from tests.llm.support import prose, stored, table
 
 # The syllables of made-up languages.
-SYLLABLES = {"aa": "ka ri mo tu ne sa".split(), "bb": "sch ün ger ach ei tz".split(), "cc": "да не ко ли жу".split()}
+SYLLABLES = {
+    "aa": "ka ri mo tu ne sa".split(),
+    "bb": "sch ün ger ach ei tz".split(),
+    "cc": "да не ко ли жу".split(),
+}
 LABELLED = [(seed, prose(seed, 60, parts), lang) for lang, parts in SYLLABLES.items() for seed in range(80)]
 
 

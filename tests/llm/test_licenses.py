@@ -15,7 +15,9 @@ BSD = """/* Copyright (c) 2020 Example Ltd
  *    list of conditions and the following disclaimer.
  * 2. Redistributions in binary form must reproduce the above copyright notice.
 """
-ADVERTISING = " * 3. All advertising materials mentioning features or use of this software must display the following acknowledgement:\n"
+ADVERTISING = """ * 3. All advertising materials mentioning features or use of this software must display
+ *    the following acknowledgement:
+"""
 ENDORSEMENT = """ * 4. Neither the name of Example Ltd nor the names of its contributors may be used to endorse or
  *    promote products derived from this software without specific prior written permission.
 """
@@ -41,8 +43,12 @@ CASES = [
     ("This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0.", ["MPL-2.0"], "copyleft"),
     ("// SPDX-License-Identifier: MIT OR Apache-2.0\nuse gpl;", ["MIT", "Apache-2.0"], "permissive"),
     ("Licence: CC BY-SA 4.0", ["CC-BY-SA-4.0"], "copyleft"),
-    ("Available under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 licence.", ["CC-BY-NC-ND-4.0"], "restricted"),
-    ("Released under the MIT License. Parts are licensed under the LGPL. Released under the MIT License.", ["MIT", "LGPL"], "copyleft"),
+    (
+        "Available under a Creative Commons Attribution-NonCommercial-NoDerivatives 4.0 licence.",
+        ["CC-BY-NC-ND-4.0"],
+        "restricted",
+    ),
+    ("Released under the MIT License. Parts are licensed under the LGPL. " * 2, ["MIT", "LGPL"], "copyleft"),
     ("© 2021 Example Ltd. ALL RIGHTS RESERVED", ["all-rights-reserved"], "proprietary"),
     ("This file is not licensed under the MIT License.", [], "none"),
     ("The Apache License 2.0 is popular. She renewed her driving licence.", [], "none"),

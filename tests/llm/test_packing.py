@@ -30,8 +30,8 @@ def expected_pieces(texts: dict[int, str | None], capacity: int) -> dict[tuple,
 
 
 def sequence_lengths(pieces: list) -> list[int]:
-    totals = []
-    for _, members in groupby(sorted(pieces, key=lambda row: (row.sequence_id, row.offset)), lambda row: row.sequence_id):
+    totals, in_order = [], sorted(pieces, key=lambda row: (row.sequence_id, row.offset))
+    for _, members in groupby(in_order, lambda row: row.sequence_id):
         offsets, lengths = zip(*((row.offset, row.length) for row in members))
         assert list(offsets) == [0, *accumulate(lengths)][:-1]
         totals.append(sum(lengths))
@@ -71,9 +71,7 @@ def test_odd_rows_in_many_shards_without_broadcasts(spark, configure):
     pieces = pack_documents(documents, TOKENIZER, capacity=16, shard_pieces=100)
 
     rows = pieces.collect()
-    assert sorted((row[:4], row.ids) for row in (pieces.select("doc_id", "piece", "start", "length", "ids").collect())) == sorted(
-        expected_pieces(texts, 16).items()
-    )
+    assert sorted((row[:4], row.ids) for row in rows) == sorted(expected_pieces(texts, 16).items())
     assert max(sequence_lengths(rows)) == 16
     sequences = {row.sequence_id: row.ids for row in assemble_sequences(pieces).collect()}
     assert all(sequences[row.sequence_id][4 * row.offset :].startswith(row.ids) for row in rows)
