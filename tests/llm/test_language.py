@@ -66,7 +66,7 @@ def test_unknown_languages_and_odd_rows(spark, most_ngrams):
     odd = [(None, None, "aa"), (1, "kari", None), (1, "123", "dd"), (1, "", "aa")]
     models = train_language_models(table(spark, LABELLED + odd, "doc_id text lang"), most_ngrams=most_ngrams)
     known = [prose(500, words, parts) for parts, words in zip(SYLLABLES.values(), (3, 60, 200_000))]
-    documents = table(spark, [*enumerate([*known, prose(1, 60), None, "", "12 ?! ́"]), (0, known[0])])
+    documents = table(spark, [*enumerate([*known, prose(1, 60), None, "", "12 ?! \u0301"]), (0, known[0])])
 
     found = identify_languages(documents, models).orderBy("doc_id").collect()
 

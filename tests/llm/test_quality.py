@@ -57,7 +57,8 @@ def test_bands_reject_repetition_and_noise_also_in_part_of_a_text(spark):
     # Made-up junk: a numbered list, and random bytes in Base64.
     listing = " ".join(f"item {number} costs {number % 7} coins" for number in range(400))
     noise = base64.encodebytes(random.Random(1).randbytes(6000)).decode()
-    texts = [prose(1, 1500), listing, noise, f"{prose(2, 1500)} {noise}", f"{listing[:6000]} {prose(3, 700)} {noise[:4000]}"]
+    texts = [prose(1, 1500), listing, noise, f"{prose(2, 1500)} {noise}"]
+    texts.append(f"{listing[:6000]} {prose(3, 700)} {noise[:4000]}")
     documents = table(spark, enumerate(texts))
 
     found = judge_quality(documents).orderBy("doc_id").collect()
