@@ -11,6 +11,7 @@ from hireledger.operators.validation import check_records, scan_records
 from hireledger.sources.extract import Extract
 from hireledger.tables import HIRES, Table
 from tests.support import at, frame, rows
+from tests.time_rules import readings
 
 SPELLINGS = {
     "2021-05-17": [
@@ -156,3 +157,18 @@ def test_detection_only_rescues_bad_times_and_turns_the_dates_of_day_first_files
     assert {(standard[key][0], new[0]) for key, new in detecting.items() if new[0] != standard[key][0]} == {
         ("bad_time", None)
     }
+
+
+def test_the_branches_times_are_read_as_plain_python_reads_them(spark, data_root):
+    scanned = scan_records(Extract(spark, str(data_root / "sf0.01")).branch_deliveries(), HIRES)
+    texts = scanned.select("file_name", "hired_at").dropna()
+    found = [row[:3] for row in rows(detect_times(texts, "hired_at", "time"))]
+    both = {text: readings(text) for _, text, _ in found}
+    orders = {name: set() for name, _, _ in found}
+    for name, text, _ in found:
+        if both[text].count(None) == 1:
+            orders[name].add(1 - both[text].index(None))
+
+    for name, text, time in found:
+        possible = [both[text][order] for order in orders[name] or (0, 1)]
+        assert time in (list(filter(None, possible)) or [None]), text
