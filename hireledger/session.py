@@ -7,7 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import SparkSession
 
 # A job here is many short queries, so what each costs before it reads a row matters. None of them
-# ships its own classes or Python code to executors, which is all that artifact isolation protects.
+# ships code that another must not see, which is all that artifact isolation protects.
 _LOW_OVERHEAD = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.dataFrameQueryContext.enabled": "false",
