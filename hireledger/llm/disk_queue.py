@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Iterable, Iterator
 from functools import cached_property
@@ -37,7 +38,7 @@ class Disk:
 
     @cached_property
     def _store(self) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(self.folder)
+        return FileSystem.from_uri(re.sub("^s3a:", "s3:", self.folder))
 
     def create(self) -> tuple[str, pa.NativeFile]:
         files, folder = self._store

@@ -38,13 +38,15 @@ from hireledger.scaling.joins import lookup_join
 _SPAN = ["doc_id", "start", "end"]
 _NO_ANCHORS = np.zeros(0, np.int64)
 _COMBINED_BYTES = 24 << 20
+_SHARD_MEMORY = 64 << 20
+_SMALLEST_CROWD = 2000
 _PAGE_BYTES = 1 << 18
 _SEGMENTS_AT_ONCE = 4096
 _PROBE_HITS_WHEN_CROWDED = 25
 
 
 def remove_repeats(
-    documents: DataFrame, window: int = 100, memory_bytes: int = 64 << 20, smallest_crowd: int = 2000
+    documents: DataFrame, window: int = 100, memory_bytes: int = _SHARD_MEMORY, smallest_crowd: int = _SMALLEST_CROWD
 ) -> DataFrame:
     """Per document: ``doc_id``, ``n_bytes``, the removed ``spans`` (``start``, ``end``) and the ``kept`` bytes.
 
@@ -84,7 +86,7 @@ def drop_repeated_passages(documents: DataFrame, window: int = 100) -> DataFrame
 
 
 def _repeated_spans(
-    texts: DataFrame, window: int, memory_bytes: int = 64 << 20, smallest_crowd: int = 2000
+    texts: DataFrame, window: int, memory_bytes: int = _SHARD_MEMORY, smallest_crowd: int = _SMALLEST_CROWD
 ) -> Checkpoint:
     """``doc_id`` and ``edges``, the starts and ends of its maximal spans in turn, for documents with a repeat."""
     if window < 8:
@@ -110,7 +112,7 @@ def _repeated_spans(
 
 def _suspects(texts: DataFrame, window: int) -> Checkpoint:
     """``doc_id`` and the ``starts`` of its segments whose anchor occurs more than once in the corpus."""
-    anchors = map_partitions(texts, partial(_anchors, window), "anchor bigint, doc_id bigint, start int")
+    anchors = map_partitions(_in_order(texts), partial(_anchors, window), "anchor bigint, doc_id bigint, start int")
     occurrences = "count(*) OVER (PARTITION BY coalesce(anchor, xxhash64(doc_id, start)))"
     return checkpoint(
         anchors.selectExpr("doc_id", "start", f"anchor IS NULL OR {occurrences} > 1 AS repeats")
@@ -156,7 +158,13 @@ def _segments(suspected: DataFrame, window: int, crowded: np.ndarray) -> DataFra
             yield firsts
             yield pa.record_batch([anywhere, *copies.select(_SPAN), pa.nulls(len(copies), pa.binary())], rows.schema)
 
-    return map_partitions(suspected, collapsed, "anchor bigint, doc_id bigint, start int, end int, content binary")
+    schema = "anchor bigint, doc_id bigint, start int, end int, content binary"
+    return map_partitions(_in_order(suspected), collapsed, schema)
+
+
+def _in_order(documents: DataFrame) -> DataFrame:
+    """What a task collapses depends on the order of its rows, and a retried task must route them as before."""
+    return documents.sortWithinPartitions("doc_id")
 
 
 def _crowded_anchors(suspected: DataFrame, window: int, crowd: int) -> np.ndarray:
