@@ -113,7 +113,7 @@ class Page(HTMLParser):
             return Zone.ARTICLE
         if tag == "main" or attributes.get("role") == "main":
             return max(outer, Zone.MAIN)
-        if tag in _HEADINGS and parent == "header" and self._open[-2][1] == Zone.ARTICLE:
+        if (tag == "h1" or tag in _HEADINGS and parent == "header") and self._open_tags["article"]:
             return Zone.ARTICLE
         return Zone.FURNITURE if tag in _FURNITURE or words & _FURNITURE_WORDS else outer
 
