@@ -21,7 +21,7 @@ from tokenizers.decoders import ByteLevel
 
 from hireledger.llm.arrays import binary_array, flat_bytes
 from hireledger.llm.tasks import arrow_function, map_groups, shuffle_partitions
-from hireledger.llm.tokens import ID_TYPE, word_encoder
+from hireledger.llm.tokens import BYTES_PER_CALL, ID_TYPE, word_encoder
 
 _AGREEING_TOKENS = 24
 
@@ -32,7 +32,7 @@ def encode_documents(documents: DataFrame, tokenizer_path: str, leaf_chars: int
     No special tokens are added. Every row gives one row, also if it is repeated or has no id; a null
     text is empty, and other columns are ignored. Texts of up to ``leaf_chars`` are not shuffled.
     """
-    encode = arrow_function(partial(_encode, tokenizer_path), "binary")
+    encode = arrow_function(partial(_encode, tokenizer_path), "binary", BYTES_PER_CALL)
     texts = documents.selectExpr("CAST(doc_id AS bigint) AS doc_id", "coalesce(text, '') AS text")
     is_long = f"octet_length(text) > {leaf_chars} AND length(text) > {leaf_chars}"
     halve = arrow_function(partial(_leaves, leaf_chars), "array<string>")

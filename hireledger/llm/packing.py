@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from hireledger.llm.arrays import binary_array, bounds_of, flat_bytes, owners, ranges
 from hireledger.llm.documents import texts_by_id
 from hireledger.llm.tasks import map_groups, map_texts
-from hireledger.llm.tokens import ID_TYPE, word_encoder
+from hireledger.llm.tokens import BYTES_PER_CALL, ID_TYPE, word_encoder
 from hireledger.scaling.checkpoints import checkpoint
 from hireledger.scaling.joins import lookup_join
 from hireledger.scaling.measures import fixed_width_bytes
@@ -47,6 +47,7 @@ def pack_documents(
             texts_by_id(documents),
             partial(_cut_into_pieces, tokenizer_path, capacity, end_id),
             "doc_id bigint, piece int, start bigint, length bigint, ids binary",
+            BYTES_PER_CALL,
         )
     )
     shards = max(1, -(-pieces.rows // shard_pieces))

@@ -17,7 +17,7 @@ from pyspark import SparkContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hireledger.llm.arrays import changes, numbered, slices
+from hireledger.llm.arrays import SLICE_BYTES, changes, numbered, slices
 from hireledger.locations import Location
 from hireledger.scaling.checkpoints import application_folder
 
@@ -34,11 +34,13 @@ def map_partitions(
     return frame.mapInArrow(lambda batches: step(batches), schema)
 
 
-def map_texts(frame: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str) -> DataFrame:
-    """Run ``step`` over slices of rows that hold about a megabyte of ``text`` each."""
+def map_texts(
+    frame: DataFrame, step: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, size: int = SLICE_BYTES
+) -> DataFrame:
+    """Run ``step`` over slices of rows that hold about ``size`` bytes of ``text`` each."""
 
     def sliced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (step(batch[rows]) for batch in batches for rows in slices(batch["text"]))
+        return (step(batch[rows]) for batch in batches for rows in slices(batch["text"], size))
 
     return map_partitions(frame, sliced, schema)
 
@@ -69,12 +71,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[
         yield unfinished, np.array([0, len(unfinished)])
 
 
-def arrow_function(step: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
-    """A column function that applies ``step`` to slices of about a megabyte of its first argument."""
+def arrow_function(step: Callable[..., pa.Array], result_type: str, size: int = SLICE_BYTES) -> Callable[..., Column]:
+    """A column function that applies ``step`` to slices of about ``size`` bytes of its first argument."""
     _supply_library(SparkSession.active())
 
     def sliced(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([step(*(column[rows] for column in columns)) for rows in slices(columns[0])])
+        return pa.concat_arrays([step(*(column[rows] for column in columns)) for rows in slices(columns[0], size)])
 
     return F.arrow_udf(sliced, result_type)
 

@@ -7,18 +7,22 @@ from functools import cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
-from hireledger.llm.arrays import binary_array, flat_bytes, numbered
+from hireledger.llm.arrays import binary_array, bounds_of, flat_bytes, numbered, slices
 from hireledger.llm.words import is_space
 
 ID_TYPE = np.dtype("<u4")
+# Each call indexes the remembered words anew, so it should bring about this much text.
+BYTES_PER_CALL = 4 << 20
 
-_REMEMBERED_WORDS = 600_000
-_LONGEST_REMEMBERED_BYTES = 48
+_REMEMBERED_BYTES = 32 << 20
+_NEW_WORD_BYTES = 1 << 14
 # Bytes that start a character which cannot be white space: printable ASCII and most UTF-8 lead bytes.
 _STARTS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
-_PROBE = "It's  a\ttest:\n\n 12 345, 'll né  d'or \n"
+_PUNCTUATION = '!"#$%&()*,.:;?'
+_PROBE = "It's  a\ttest:\n\n 12 345, 'll né  d'or, end. (x); y!? \n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -29,8 +33,8 @@ def tokenizer_file(name: str, folder: str | None = None) -> str:
 class WordEncoder:
     """Gives the ids of ``Tokenizer.encode(text, add_special_tokens=False)``, without truncation or padding.
 
-    It suits tokenizers in which no token continues from a word into the white space after it, and
-    refuses others.
+    It suits tokenizers in which no token continues from a word into the white space or punctuation
+    after it, and refuses others.
     """
 
     def __init__(self, path: str) -> None:
@@ -38,7 +42,9 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self._known: dict[bytes, bytes] = {}
+        special = "".join(token.content for token in self.tokenizer.get_added_tokens_decoder().values())
+        self._ends_word = np.isin(np.arange(256), [ord(mark) for mark in _PUNCTUATION if mark not in special])
+        self._words = self._ids = pa.array([], pa.binary())
         if self.encode(pa.array([_PROBE]))[0].as_py() != self.encode_whole(_PROBE).tobytes():
             raise ValueError(f"{path} does not encode a text word by word")
 
@@ -48,26 +54,39 @@ class WordEncoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids, as little-endian unsigned 32-bit integers. A null text has none."""
         data, bounds = flat_bytes(texts)
-        cut = np.zeros(len(data) + 1, bool)
-        cut[1:-1] = is_space(data[1:]) & (data[:-1] - np.uint8(0x21) < 0x7F - 0x21)
-        cut[:-2] |= (data[:-1] == 0x20) & _STARTS_VISIBLE[data[1:]]
-        cut[bounds] = True
-        cuts = np.flatnonzero(cut)
-        numbers, words = numbered(binary_array(data, cuts))
-        ids, word_bounds = flat_bytes(self._ids_of(words.to_numpy(zero_copy_only=False).tolist()).take(numbers))
+        cuts = self._cuts(data, bounds)
+        numbers = self._remember(binary_array(data, cuts))
+        ids, word_bounds = flat_bytes(self._ids.take(numbers))
         return binary_array(ids, word_bounds[np.searchsorted(cuts, bounds)])
 
-    def _ids_of(self, words: list[bytes]) -> pa.Array:
-        if len(self._known) > _REMEMBERED_WORDS:
-            self._known.clear()
-        ids = list(map(self._known.get, words))
-        new = [place for place, found in enumerate(ids) if found is None]
-        encodings = self.tokenizer.encode_batch_fast([words[at].decode() for at in new], add_special_tokens=False)
-        for place, encoding in zip(new, encodings):
-            ids[place] = np.array(encoding.ids, ID_TYPE).tobytes()
-            if len(words[place]) <= _LONGEST_REMEMBERED_BYTES:
-                self._known[words[place]] = ids[place]
-        return pa.array(ids, pa.large_binary())
+    def _cuts(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The places that no token spans and across which the tokenizer does not look."""
+        before, after = data[:-1], data[1:]
+        cut = np.zeros(len(data) + 1, bool)
+        cut[1:-1] = (before - np.uint8(0x21) < 0x7F - 0x21) & is_space(after)
+        cut[1:-1] |= ((before | 0x20) - np.uint8(ord("a")) < 26) & self._ends_word[after]
+        cut[:-2] |= (before == 0x20) & _STARTS_VISIBLE[after]
+        cut[bounds] = True
+        return np.flatnonzero(cut)
+
+    def _remember(self, words: pa.Array) -> np.ndarray:
+        """The place of each word among the remembered ones, to which the new ones are added."""
+        while self._words.nbytes + self._ids.nbytes > _REMEMBERED_BYTES:
+            # Frequent words are met first, so the later half is the one to forget.
+            self._words, self._ids = self._words[: len(self._words) // 2], self._ids[: len(self._ids) // 2]
+        places = pc.index_in(words, self._words).fill_null(-1).to_numpy().copy()
+        unknown = np.flatnonzero(places < 0)
+        numbers, new = numbered(words.take(unknown))
+        places[unknown] = len(self._words) + numbers
+        encoded = [self._encode_words(new[part]) for part in slices(new, _NEW_WORD_BYTES)]
+        self._words, self._ids = pa.concat_arrays([self._words, new]), pa.concat_arrays([self._ids, *encoded])
+        return places
+
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        listed = words.cast(pa.string()).to_numpy(zero_copy_only=False).tolist()
+        encoding = self.tokenizer.encode(listed, is_pretokenized=True, add_special_tokens=False)
+        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(listed))
+        return binary_array(np.array(encoding.ids, ID_TYPE), bounds_of(counts))
 
 
 @cache

@@ -20,7 +20,7 @@ from tests.llm.support import ODD_TEXTS, prose, stored, table
 
 PATH = tokenizer_file(plans.BYTE_TOKENIZER)
 TOKENIZER = Tokenizer.from_file(PATH)
-AWKWARD = [*"a b é 日 😀 1 ! ' 's 'll - the Σ <|endoftext|> <|".split(), *" \n\t  \u0085\x1ć", "  ", "a" * 70]
+AWKWARD = [*"a b é 日 😀 1 ! . ' 's 'll - the Σ <|endoftext|> <|".split(), *" \n\t\u00a0\u2003\u0085\x1c\u0301", "  ", "a" * 70]
 
 
 def whole(text: str | None) -> bytes:
