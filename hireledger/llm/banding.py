@@ -10,6 +10,9 @@ none is expanded into rows of pairs:
 Comparisons take place in *tiles* of one or two blocks of a bucket, so a huge bucket becomes many
 tasks of bounded size. A tile first gets signatures, and then the texts of its remaining candidates
 only. It returns a spanning forest of the links that the full sets confirm.
+
+A bucket may also be crowded by documents that merely share a long passage. There, each document's
+shingles that no other member has are counted first, which proves most of those pairs too unlike.
 """
 
 from __future__ import annotations
@@ -24,7 +27,7 @@ from pyspark.sql import DataFrame
 from xxhash import xxh3_128_digest
 
 from hireledger.functions.sql import exprs
-from hireledger.llm.arrays import binary_array, binary_rows, bounds_of, changes, owners, ranges
+from hireledger.llm.arrays import binary_array, binary_rows, bounds_of, changes, numbered, owners, ranges
 from hireledger.llm.documents import texts_by_id
 from hireledger.llm.minhash import VALUE_TYPE, MinHash, signature_matrix
 from hireledger.llm.tasks import map_groups, map_partitions, map_texts, short_lived_shuffles, whole_groups
@@ -39,6 +42,7 @@ Screen = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.nda
 
 # A document weighs its shingles plus this much, so that a block is bounded in documents too.
 _BASE_WEIGHT = 1000
+_TILES_OF_A_CROWD = 16
 _PAIRS_AT_ONCE = 1 << 15
 
 
@@ -77,7 +81,7 @@ class BandJoin:
             members = self._bucket_members(signed, copies)
             star_links = self._links(_star_tiles(members.frame), signed, texts)
             classes = smallest_connected(copies.frame.union(star_links.frame))
-            other_links = self._links(self._mixed_tiles(members.frame, classes), signed, texts)
+            other_links = self._links(self._mixed_tiles(members.frame, classes, texts), signed, texts)
             if other_links.rows:
                 classes = smallest_connected(classes.frame.select("high", "low").union(other_links.frame))
         for spent in (copies, members, star_links, other_links):
@@ -119,38 +123,87 @@ class BandJoin:
         shared.folder.remove()
         return members
 
-    def _mixed_tiles(self, members: DataFrame, classes: Checkpoint) -> DataFrame:
-        """Tiles in which all members of different classes meet. Blocks of a bucket's largest class never do."""
+    def _mixed_tiles(self, members: DataFrame, classes: Checkpoint, texts: DataFrame) -> DataFrame:
+        """Tiles in which all members of different parties meet. Blocks of a bucket's largest party never do.
+
+        A *party* is a group within which no new link can be found: at first, a class.
+        """
         members = _with_component(members.where("doc_id <> first").drop("blocks"), classes)
-        mixed = checkpoint(
-            members.groupBy("bucket", "component_id")
+        parties = members.selectExpr("*", "component_id AS party")
+        mixed = self._mixed_buckets(parties)
+        if mixed.aggregates["crowds"]:
+            parties = self._parties_by_own_shingles(members, mixed, texts)
+            mixed = self._mixed_buckets(parties)
+        block = """
+            CASE WHEN pure_blocks > 0 AND party <=> largest THEN mixed_blocks + pmod(xxhash64(doc_id), pure_blocks)
+                 ELSE pmod(xxhash64(doc_id), mixed_blocks)
+            END"""
+        partner_blocks = "sequence(0, mixed_blocks + if(block < mixed_blocks, pure_blocks, 0) - 1)"
+        return (
+            lookup_join(parties, mixed.frame, "bucket", size=mixed.size)
+            .selectExpr("*", f"{block} AS block")
+            .selectExpr("*", f"explode({partner_blocks}) AS other")
+            .selectExpr(
+                "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
+                "int(sign(block - other)) AS side",
+                "band",
+                "doc_id",
+                "component_id",
+            )
+        )
+
+    def _mixed_buckets(self, parties: DataFrame) -> Checkpoint:
+        """The buckets with several parties: the ``largest``, its ``pure_blocks`` and the others' ``mixed_blocks``."""
+        return checkpoint(
+            parties.groupBy("bucket", "party")
             .agg(*exprs("sum(weight) AS weight"))
             .groupBy("bucket")
-            .agg(*exprs("sum(weight) AS total", "max(struct(weight, component_id)) AS top"))
+            .agg(*exprs("sum(weight) AS total", "max(struct(weight, party)) AS top"))
             .where("total > top.weight")
             .selectExpr("*", f"if(total > {self.block_weight}, top.weight, 0) AS apart")
             .selectExpr(
                 "bucket",
-                "if(apart > 0, top.component_id, NULL) AS largest",
+                "top.party AS largest",
                 f"ceil((total - apart) / {self.block_weight}) AS mixed_blocks",
                 f"ceil(apart / {self.block_weight}) AS pure_blocks",
             )
+            .selectExpr("*", f"mixed_blocks * (mixed_blocks + pure_blocks) >= {_TILES_OF_A_CROWD} AS is_crowd"),
+            crowds="count_if(is_crowd)",
         )
-        pure_block = "mixed_blocks + pmod(xxhash64(doc_id), pure_blocks)"
-        partner_blocks = "sequence(0, mixed_blocks + if(block < mixed_blocks, pure_blocks, 0) - 1)"
+
+    def _parties_by_own_shingles(self, members: DataFrame, mixed: Checkpoint, texts: DataFrame) -> DataFrame:
+        """The members with their ``party``, after counting the shingles that each member of a crowd has alone.
+
+        At threshold t, one with more than 1 - t of its own is linked with no other, and leaves the crowd.
+        Those with more than (1 - t) / (1 + t) are not linked with each other, and form the party null.
+        """
+        crowds = mixed.frame.where("is_crowd").select("bucket", "is_crowd")
+        members = lookup_join(members, crowds, "bucket", "left", mixed.size)
+        crowd_texts = _fetch(texts, checkpoint(members.where("is_crowd").select("doc_id").distinct()))
+        own = checkpoint(
+            map_texts(crowd_texts, self._count_shingles, "shingle bigint, doc_id bigint, holders bigint")
+            .groupBy("shingle")
+            .agg(*exprs("min(doc_id) AS doc_id", "sum(holders) AS holders"))
+            .where("holders = 1")
+            .groupBy("doc_id")
+            .agg(*exprs("count(*) AS own"))
+        )
+        # Half a shingle less keeps rounding on the safe side.
+        share, threshold = f"if(is_crowd, (coalesce(own, 0) - 0.5D) / (weight - {_BASE_WEIGHT}), 0)", self.threshold
+        is_aloof = f"{share} > {(1 - threshold) / (1 + threshold)}D AND component_id = doc_id"
         return (
-            lookup_join(members, mixed.frame, "bucket", size=mixed.size)
-            .selectExpr("*", f"if(component_id = largest, {pure_block}, pmod(xxhash64(doc_id), mixed_blocks)) AS block")
-            .selectExpr("*", f"explode({partner_blocks}) AS other")
-            .selectExpr(
-                "xxhash64(bucket, least(block, other), greatest(block, other)) AS tile",
-                "int(sign(block - other)) AS side",
-                "band",
-                "doc_id",
-                "component_id",
-            )
+            lookup_join(members, own.frame, "doc_id", "left", own.size)
+            .where(f"{share} <= {1 - threshold}D")
+            .selectExpr("* EXCEPT (is_crowd)", f"if({is_aloof}, NULL, component_id) AS party")
         )
 
+    def _count_shingles(self, documents: pa.RecordBatch) -> pa.RecordBatch:
+        sets = shingle_sets(documents["text"], self.minhash.shingle_words, exact=False)
+        numbers, shingles = numbered(np.concatenate(sets).view(np.int64))
+        holder = np.empty(len(shingles), np.int64)
+        holder[numbers] = np.repeat(documents["doc_id"].to_numpy(), [len(shingle_set) for shingle_set in sets])
+        return pa.record_batch({"shingle": shingles, "doc_id": holder, "holders": np.bincount(numbers)})
+
     def _links(self, tiles: DataFrame, signed: Checkpoint, texts: DataFrame) -> Checkpoint:
         """Confirmed links (``high``, ``low``). Side -1 of a tile meets side 1, and side 0 meets itself."""
         seats = checkpoint(tiles)

@@ -46,6 +46,26 @@ def test_a_crowd_around_the_threshold_is_tiled_without_losing_a_link(spark, conf
     assert 5 < len({label for _, label in found.values()}) < 100
 
 
+def test_documents_that_only_share_a_long_passage_are_not_all_compared(spark, monkeypatch):
+    passage = prose(1000, 300)
+    texts = {seed: f"{passage} {prose(seed, 35 + seed % 30)}" for seed in range(400)}
+    texts |= {1000 + seed: edited(texts[seed], seed, 2) for seed in (100, 200, 329)}
+    seats, links = [], BandJoin._links
+
+    def counting_seats(join, tiles, *tables):
+        seats.append(tiles.count())
+        return links(join, tiles, *tables)
+
+    monkeypatch.setattr(BandJoin, "_links", counting_seats)
+    join = BandJoin(MinHash(3, 256), 0.85, 1e-6, block_weight=8000)
+
+    found = {row.doc_id: row[1:] for row in join.classes(table(spark, texts.items())).collect()}
+
+    assert found == classes_by_all_pairs(texts, 3, 85)
+    # Fewer than one seat per document and band, where all pairs of blocks would take ten times that.
+    assert seats[-1] < len(texts) * (256 // join.band_rows)
+
+
 def test_an_empty_table_has_no_classes(spark):
     assert near_duplicate_classes(table(spark, [])).count() == 0
 
