@@ -13,6 +13,9 @@ from hireledger.scaling.checkpoints import checkpoint
 from hireledger.scaling.joins import distinct_keys
 from hireledger.tables import Table
 
+_LARGEST_SAMPLE_WITHOUT_HEATS = 1000
+_HEATS = 1024
+
 
 def rejects_per_file(records: DataFrame, table: Table) -> DataFrame:
     """Per delivered file, its non-blank records by verdict. Files of blank records have a row too."""
@@ -110,15 +113,20 @@ def sample_rejects(checked: DataFrame, per_reason: int = 50, seed: int = 0) -> D
     """A uniform sample of the rejected records of each reason, and the ``population`` it was drawn from.
 
     The records with the smallest seeded hashes are drawn, so neither row order nor partitioning
-    matters. For samples of up to a thousand, Spark lets each task pass on only its own smallest, which
-    keeps a common reason off one task.
+    matters. A common reason is kept off one task: for samples of up to a thousand, Spark lets each task
+    pass on only its own smallest, and larger ones are first drawn in heats.
     """
     rejects = checkpoint(rejected(checked).selectExpr("reason", "record_id", "file_name", "raw_text")).frame
     populations = rejects.groupBy("reason").agg(*exprs("count(*) AS population"))
-    lottery = f"PARTITION BY reason ORDER BY xxhash64({seed:d}L, record_id), record_id"
+
+    def smallest(rows: DataFrame, among: str) -> DataFrame:
+        ticket = f"row_number() OVER (PARTITION BY {among} ORDER BY xxhash64({seed:d}L, record_id), record_id)"
+        return rows.selectExpr("*", f"{ticket} AS ticket").where(f"ticket <= {per_reason:d}").drop("ticket")
+
+    if per_reason > _LARGEST_SAMPLE_WITHOUT_HEATS:
+        rejects = smallest(rejects, f"reason, pmod(hash(record_id), {_HEATS})")
     return (
-        rejects.selectExpr("*", f"row_number() OVER ({lottery}) AS ticket")
-        .where(f"ticket <= {per_reason:d}")
+        smallest(rejects, "reason")
         .join(populations, "reason")
         .selectExpr(
             "reason",

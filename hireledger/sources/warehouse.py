@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from hireledger.errors import MissingTableError
 from hireledger.functions.sql import exprs
@@ -137,7 +137,7 @@ class Warehouse:
         try:
             draft.notes["rows"] = write_measured(
                 rows.selectExpr("*", f"({wanted}) IS TRUE AS staged"),
-                lambda writer: writer.parquet(f"{written.path}/rows", partitionBy=["staged", *_partitions(table)]),
+                lambda writer: _save(writer, f"{written.path}/rows", table, "staged"),
                 staged="count_if(staged)",
             )["staged"]
             if draft.notes["rows"]:
@@ -153,10 +153,7 @@ class Warehouse:
         return None if label is None else self.folder(table).receipt(label)
 
     def _write(self, draft: Draft, table: Table, rows: DataFrame) -> Draft:
-        draft.notes |= write_measured(
-            _storable(rows, table),
-            lambda writer: writer.options(**_KEEP_EMPTY_FOLDER).parquet(draft.path, partitionBy=_partitions(table)),
-        )
+        draft.notes |= write_measured(_storable(rows, table), lambda writer: _save(writer, draft.path, table))
         return draft
 
     def _scan(self, table: Table, folder: BatchFolder, batches: list[Batch]) -> DataFrame:
@@ -182,8 +179,9 @@ def _stored_ddl(table: Table) -> str:
     return f"{table.ddl}, batch string, {_YEAR} int"
 
 
-def _partitions(table: Table) -> list[str]:
-    return [_YEAR] if table.year else []
+def _save(writer: DataFrameWriter, path: str, table: Table, *partitions: str) -> None:
+    by_year = [_YEAR] if table.year else []
+    writer.options(**_KEEP_EMPTY_FOLDER).parquet(path, partitionBy=[*partitions, *by_year])
 
 
 def _storable(rows: DataFrame, table: Table, *others: str) -> DataFrame:

@@ -10,6 +10,7 @@ from pyspark import TaskContext
 
 from hireledger.jobs.load import load_checked
 from hireledger.locations import Location
+from hireledger.operators.rejects import sample_rejects
 from hireledger.operators.validation import accepted, check_records
 from hireledger.plans import deliveries, integrity, reporting
 from hireledger.scaling.checkpoints import checkpoint, scratch_folder, scratch_scope
@@ -96,6 +97,15 @@ def test_sampling_keeps_only_each_tasks_candidates_for_the_shuffle(spark, data_d
     assert re.search(r"row_number\(\), 50, Partial", plan_of(deliveries.sample_rejects_for_review(spark, data_dir)))
 
 
+def test_a_large_sample_is_drawn_in_heats_and_extends_a_small_one(spark):
+    rejects = spark.range(5000).selectExpr("id AS record_id", "'bad' AS reason", "'a' AS file_name", "'' AS raw_text")
+
+    small, large = (set(rows(sample_rejects(rejects, size).select("record_id"))) for size in (1000, 1500))
+
+    assert small < large
+    assert len(large) == 1500
+
+
 @pytest.mark.parametrize(
     "plan",
     [
