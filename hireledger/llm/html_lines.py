@@ -5,28 +5,40 @@ from __future__ import annotations
 import re
 from collections import Counter
 from enum import IntEnum
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
-_INVISIBLE = frozenset("script style template noscript svg iframe object canvas select textarea button title".split())
+# Whatever starts like markup runs to its end or the page's, as in a browser, so that matching never backs up.
+_ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"?|=\s*'[^']*'?|=)*"""
+_MARKUP = re.compile(
+    rf"<(?P<raw>script|style|title|textarea)(?![^\s/>]){_ATTRIBUTES}>?(?P<content>.*?)(?:</(?P=raw)[^>]*>?|\Z)"
+    rf"|<(?P<end>/?)(?P<tag>[a-z][^\s/>]*)(?P<attributes>{_ATTRIBUTES})>?"
+    r"|<!--.*?(?:-->|\Z)|<[!?/][^>]*>?",
+    re.ASCII | re.DOTALL | re.IGNORECASE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
+_OVERLONG_CODE = re.compile(r"&#[0-9]{20,};?")
+
+_INVISIBLE = frozenset("template noscript svg iframe object canvas select button".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_PROSE = _HEADINGS | frozenset("p li dt dd td th pre blockquote caption figcaption article".split())
+PROSE = _HEADINGS | frozenset("p li dt dd td th pre blockquote caption figcaption article".split())
 _FURNITURE = frozenset("nav menu header footer aside form dialog".split())
-_CONTAINERS = frozenset("body main section div ul ol dl table tr figure details summary address".split())
-_BLOCKS = _PROSE | _FURNITURE | _CONTAINERS
-_BREAKS = frozenset("br hr".split())
-_EMPTY = _BREAKS | frozenset("area base col embed img input link meta source track wbr".split())
+_CONTAINERS = "body main section div center hgroup ul ol dl table tr figure fieldset legend details summary address"
+_BLOCKS = PROSE | _FURNITURE | frozenset(_CONTAINERS.split())
+_EMPTY = frozenset("html head area base br col embed hr img input link meta source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("li dt dd td th tr".split())
 
-# Words in a class, id or role that mark other people's text, and other parts around the article.
+# Words in a class, id or role that mark the article, other people's text, adverts, and the parts around them.
+_CONTENT_WORDS = frozenset("article content entry main post story".split())
 _FOREIGN_WORDS = frozenset("comment comments reply replies related recommended".split())
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement sponsor sponsored promo banner masthead header footer contentinfo nav
-    navbar navigation menu breadcrumb breadcrumbs pagination sidebar complementary widget cookie cookies consent
-    notice alert popup modal dialog newsletter subscribe share social search""".split()
+_ADVERT_WORDS = frozenset("ad ads advert adverts advertisement sponsor sponsored promo".split())
+_FURNITURE_WORDS = _ADVERT_WORDS | frozenset(
+    """banner masthead header footer contentinfo nav navbar navigation menu breadcrumb breadcrumbs pagination
+    sidebar complementary widget cookie cookies consent notice alert popup modal dialog newsletter subscribe
+    share social search""".split()
 )
-_TOO_LARGE_REFERENCE = re.compile(r"&#[0-9]{20,};?")
-_LAYOUT_CLASS = re.compile(r"\b(?:has|with|no|tag|category)-\S+")
+# Names that describe the layout or the topic rather than the element, such as has-sidebar.
+_INCIDENTAL_NAME = re.compile(r"(?<![\w-])(?:has|with|no|tag|category|content-sidebar)-\S+")
 
 
 class Zone(IntEnum):
@@ -43,85 +55,91 @@ class Zone(IntEnum):
 class Line(NamedTuple):
     text: str
     zone: Zone
-    is_prose: bool
+    tag: str
+    only_links: bool
 
 
-class Page(HTMLParser):
+class Page:
     """The ``title`` and ``lines`` of a page. Unclosed and stray tags are tolerated."""
 
     def __init__(self, html: str) -> None:
-        super().__init__()
         self.title = ""
         self.lines: list[Line] = []
         self._open: list[tuple[str, Zone]] = [("", Zone.UNMARKED)]
         self._open_tags: Counter[str] = Counter()
         self._parts: list[str] = []
         self._in_link = self._has_plain_word = False
-        self.feed(_TOO_LARGE_REFERENCE.sub("\ufffd", html))
-        self.close()
+        done = 0
+        for markup in _MARKUP.finditer(html):
+            self._add_text(html[done : markup.start()])
+            done = markup.end()
+            if markup["end"]:
+                self._close(markup["tag"].lower())
+            elif markup["tag"]:
+                self._start(markup["tag"].lower(), markup["attributes"].lower())
+            elif markup["raw"] and markup["raw"].lower() == "title":
+                self.title = self.title or markup["content"]
+        self._add_text(html[done:])
         self._end_line()
 
-    def parse_marked_section(self, start: int, report: bool = True) -> int:
-        """Skip ``<![...>`` as browsers do. The base class raises an error for all but a few."""
-        return self.parse_bogus_comment(start)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        self._in_link |= tag == "a"
-        if tag in _BREAKS:
+    def _start(self, tag: str, attributes: str) -> None:
+        self._in_link |= tag == "a" and "href" in attributes
+        if tag in ("br", "hr"):
             self._parts.append(" ")
-        if tag in _EMPTY or tag in ("html", "head"):
+        if tag in _EMPTY or attributes.endswith("/") and tag not in _BLOCKS:
             return
         if tag in _BLOCKS and self._open[-1][0] == "p":
-            self.handle_endtag("p")
+            self._close("p")
         if tag in _CLOSED_BY_SIBLING and self._open[-1][0] == tag:
-            self.handle_endtag(tag)
-        zone = self._zone_of(tag, dict(attrs))
+            self._close(tag)
+        zone = self._zone_of(tag, dict(_ATTRIBUTE.findall(attributes)))
         if tag in _BLOCKS:
             self._end_line()
         if tag in _BLOCKS or zone != self._open[-1][1] or self._open_tags[tag]:
             self._open.append((tag, zone))
             self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def _close(self, tag: str) -> None:
         self._in_link &= tag != "a"
         if tag in _BLOCKS:
             self._end_line()
-        still_open = self._open_tags[tag] - 1
-        while self._open_tags[tag] > max(still_open, 0):
+        still_open = max(self._open_tags[tag] - 1, 0)
+        while self._open_tags[tag] > still_open:
             self._open_tags[self._open.pop()[0]] -= 1
 
-    def handle_data(self, data: str) -> None:
-        tag, zone = self._open[-1]
-        if tag == "title":
-            self.title += data
-        elif zone != Zone.INVISIBLE:
-            self._parts.append(data)
-            self._has_plain_word |= not self._in_link and any(map(str.isalnum, data))
+    def _add_text(self, escaped: str) -> None:
+        if escaped and self._open[-1][1] != Zone.INVISIBLE:
+            self._parts.append(unescape(_OVERLONG_CODE.sub("�", escaped)))
+            self._has_plain_word |= not self._in_link and any(map(str.isalnum, self._parts[-1]))
 
-    def _zone_of(self, tag: str, attributes: dict[str, str | None]) -> Zone:
+    def _zone_of(self, tag: str, attributes: dict[str, str]) -> Zone:
         parent, outer = self._open[-1]
-        style = (attributes.get("style") or "").replace(" ", "")
-        if outer == Zone.INVISIBLE or tag in _INVISIBLE or "hidden" in attributes or "display:none" in style:
+        is_hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").replace(" ", "")
+        if outer == Zone.INVISIBLE or tag in _INVISIBLE or is_hidden:
             return Zone.INVISIBLE
-        names = " ".join(attributes.get(name) or "" for name in ("class", "id", "role")).lower()
-        words = set(re.findall("[a-z]+", _LAYOUT_CLASS.sub("", names))) if tag != "body" and names.strip() else set()
+        words = _describing_words(attributes) if attributes and tag != "body" and tag not in _HEADINGS else set()
         if tag not in _BLOCKS:
-            return Zone.INVISIBLE if words & _FURNITURE_WORDS else outer
+            return Zone.INVISIBLE if words & _ADVERT_WORDS else outer
         if outer == Zone.FOREIGN or tag == "aside" or words & _FOREIGN_WORDS:
             return Zone.FOREIGN
-        if tag == "article":
+        if tag == "article" or (tag == "h1" or tag in _HEADINGS and parent == "header") and self._open_tags["article"]:
             return Zone.ARTICLE
-        if tag == "main" or attributes.get("role") == "main":
+        if tag == "main" or "main" in attributes.get("role", ""):
             return max(outer, Zone.MAIN)
-        if (tag == "h1" or tag in _HEADINGS and parent == "header") and self._open_tags["article"]:
-            return Zone.ARTICLE
-        return Zone.FURNITURE if tag in _FURNITURE or words & _FURNITURE_WORDS else outer
+        if tag in _FURNITURE or words & _FURNITURE_WORDS:
+            return Zone.FURNITURE
+        # Some sites wrap the whole page in a form.
+        return self._open[-2][1] if parent == "form" and words & _CONTENT_WORDS else outer
 
     def _end_line(self) -> None:
         if text := " ".join("".join(self._parts).split()):
             tag, zone = next(entry for entry in reversed(self._open) if entry[1] != Zone.INVISIBLE)
-            only_links = not self._has_plain_word and any(map(str.isalnum, text))
-            if only_links and zone != Zone.ARTICLE and tag != "h1":
-                zone = min(zone, Zone.FURNITURE)
-            self.lines.append(Line(text, zone, tag in _PROSE))
+            self.lines.append(Line(text, zone, tag, not self._has_plain_word and any(map(str.isalnum, text))))
         self._parts, self._has_plain_word = [], False
+
+
+def _describing_words(attributes: dict[str, str]) -> set[str]:
+    """The words of an element's class, role and id. An id of many words is an anchor that quotes the text."""
+    names = _INCIDENTAL_NAME.sub("", f"{attributes.get('class', '')} {attributes.get('role', '')}")
+    of_id = re.findall("[a-z]+", attributes.get("id", ""))
+    return {*re.findall("[a-z]+", names), *(of_id if len(of_id) <= 2 else ())}

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_digest
 
 from hireledger.llm.documents import as_text
-from hireledger.llm.html_lines import Page, Zone
+from hireledger.llm.html_lines import PROSE, Line, Page, Zone
 from hireledger.llm.neighbours import integer_key, with_neighbours
 from hireledger.llm.tasks import map_texts
 
@@ -107,11 +107,16 @@ def _parse(use_markup: bool, pages: pa.RecordBatch) -> pa.RecordBatch:
 
 
 def _fates(page: Page) -> list[int]:
-    best = max([Zone.UNMARKED, *(line.zone for line in page.lines)])
-    return [
-        _GOES if line.zone != best else _STAYS if best == Zone.ARTICLE and line.is_prose else _GOES_IF_SHARED
-        for line in page.lines
-    ]
+    best = max([Zone.UNMARKED, *(line.zone for line in page.lines if not line.only_links)])
+
+    def fate(line: Line) -> int:
+        if line.zone == best == Zone.ARTICLE:
+            return _STAYS if line.tag in PROSE else _GOES_IF_SHARED
+        is_title = line.tag == "h1" and line.zone == Zone.MAIN
+        is_menu = line.only_links and line.tag not in ("p", "h1")
+        return _GOES_IF_SHARED if is_title or line.zone == best and not is_menu else _GOES
+
+    return list(map(fate, page.lines))
 
 
 def _subtract_neighbours(pages: pa.RecordBatch) -> pa.RecordBatch:

@@ -87,6 +87,24 @@ def test_markup_removes_what_differs_and_protects_what_articles_share(spark):
     assert texts_of(spark, rows, use_markup=False)[0] == "Menu 1 Cookies 1 Head 1 1 Name 1 First 1 1"
 
 
+def test_lone_pages_with_awkward_markup(spark):
+    expected = {
+        "<ARTICLE><H1>T</H1><P title='>'>a &lt; b &#x42; 1 < 2<BR/>c<svg/>d": "T a < b B 1 < 2 cd",
+        '<form><div class="content"><p>Body</p></div><div>Send</div></form>': "Body",
+        '<div class="content-sidebar-wrap"><p>Body</p><div class=sidebar><p>Side</div></div>': "Body",
+        "<main><h1>Title</h1><div>Tags</div><article><p>Body</article></main>": "Title Body",
+        '<article><h2 id="social">On</h2><section id="navigation-at-sea"><p>ships</section>': "On ships",
+        "<ul><li><a href=/>Home</a></ul><p>Body</p><article><a href=x>Teaser</a></article>": "Body",
+        "<article></article><div class=ad>Buy</div><p hidden>Secret": "",
+        '<p>Cut off in <a href="x': "Cut off in",
+        "<p>Unclosed" + "<!--" * 100_000: "Unclosed",
+        "<div>" * 50_000 + "Deep" + "<a " * 100_000: "Deep",
+        "&#" + "9" * 5000: "\ufffd",
+    }
+
+    assert texts_of(spark, [(number, None, html) for number, html in enumerate(expected)]) == list(expected.values())
+
+
 def test_copies_other_hosts_and_odd_rows_lose_nothing(spark):
     long = [f"line {number}" for number in range(30_000)]
     rows = [
