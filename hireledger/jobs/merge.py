@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from hireledger.operators.merging import DELIVERY_ORDER, first_per_id, latest_per_id, with_outcome
 from hireledger.operators.validation import accepted, parsed_once, rejected
-from hireledger.scaling.checkpoints import checkpoint, scratch_scope
+from hireledger.scaling.checkpoints import Checkpoint, checkpoint, scratch_scope
 from hireledger.scaling.joins import distinct_keys, lookup_join
 from hireledger.scaling.measures import fixed_width_bytes
 from hireledger.scaling.parallel import side_by_side
@@ -19,6 +19,8 @@ from hireledger.tables import Table
 
 log = logging.getLogger(__name__)
 
+_MOST_LISTED_IDS = 1000
+
 
 @scratch_scope()
 def insert_new_ids(warehouse: Warehouse, side_files: SideFiles, table: Table, checked: DataFrame) -> int:
@@ -59,8 +61,7 @@ def upsert(
         lambda: checkpoint(latest, first_id="coalesce(min(id), 1)", last_id="coalesce(max(id), 0)"),
         lambda: side_files.write_rejected(table, rejected(parsed.frame)),
     )
-    # The range lets the scan skip files by their statistics.
-    near = warehouse.read(table).where("id BETWEEN {first_id}L AND {last_id}L".format(**winners.aggregates))
+    near = warehouse.read(table).where(_covering(winners))
     ids_size = fixed_width_bytes(winners.rows, 1)
     stale = checkpoint(lookup_join(near, winners.frame.selectExpr("id"), "id", "left_semi", ids_size))
     warehouse.merge(_with_outcomes(table), with_outcome(winners.frame, stale.frame))
@@ -89,11 +90,20 @@ def remove_repeated_rows(warehouse: Warehouse, table: Table) -> int:
 
 
 def compact(warehouse: Warehouse, table: Table) -> int:
-    """Rewrite a table that many small writes have fragmented as one batch of well-sized files."""
+    """Rewrite a table that many small writes have fragmented as one batch of well-sized files, each sorted by id."""
     rows = warehouse.read(table)
     if table.year:
-        return warehouse.replace(table, rows.selectExpr("*", f"{table.year} AS _year").hint("rebalance", "_year"))
-    return warehouse.replace(table, rows.hint("rebalance"))
+        rows, order = rows.selectExpr("*", f"{table.year} AS _year").hint("rebalance", "_year"), ["_year"]
+    else:
+        rows, order = rows.hint("rebalance"), []
+    return warehouse.replace(table, rows.sortWithinPartitions(*order, table.columns[0]))
+
+
+def _covering(winners: Checkpoint) -> str:
+    """A condition that the winners' ids meet, with which a scan can skip files and pages by their statistics."""
+    if 0 < winners.rows <= _MOST_LISTED_IDS:
+        return f"id IN ({', '.join(f'{row.id}L' for row in winners.frame.select('id').collect())})"
+    return "id BETWEEN {first_id}L AND {last_id}L".format(**winners.aggregates)
 
 
 def _merges(warehouse: Warehouse, table: Table) -> list[Batch]:
