@@ -70,10 +70,7 @@ class Location:
         finally:
             stream.close()
         try:
-            if self.qualified().startswith("file:"):
-                # A local rename would replace a rival's file, but a link does not.
-                os.link(unfinished._local_path(), self._local_path())
-            else:
+            if not unfinished._link_as(self):
                 unfinished.move_to(self)
         finally:
             self._files.delete(unfinished._path, False)
@@ -82,6 +79,16 @@ class Location:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise FileExistsError(f"could not create {target.path}")
 
+    def _link_as(self, target: Location) -> bool:
+        """Give a local file a second name if its disk can, because a local rename would replace a rival's file."""
+        if not self.qualified().startswith("file:"):
+            return False
+        try:
+            os.link(self._local_path(), target._local_path())
+        except OSError:
+            return False
+        return True
+
     def _local_path(self) -> str:
         return self._files.makeQualified(self._path).toUri().getPath()
 
