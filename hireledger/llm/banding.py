@@ -227,18 +227,18 @@ class BandJoin:
         ids, component, size, band, side = (
             seats[name].to_numpy() for name in ("doc_id", "component_id", "n_shingles", "band", "side")
         )
-        rows = self.band_rows
-        bands = signatures[:, : signatures.shape[1] // rows * rows].reshape(len(seats), -1, rows)
+        bands = signatures[:, : signatures.shape[1] // self.band_rows * self.band_rows].reshape(-1, self.band_rows)
+        buckets = numbered(binary_rows(bands))[0].reshape(len(seats), -1).T.copy()
         survivors = []
         for left, right in _pairs_in_tiles(side, bounds):
             sizes_fit = np.minimum(size[left], size[right]) + 1 > self.threshold * np.maximum(size[left], size[right])
             possible = sizes_fit & (component[left] != component[right])
             left, right = left[possible], right[possible]
-            if self.screen:
-                left, right = self.screen(signatures, left, right)
             # A pair that shares several buckets is left to the first of them.
-            is_first = (bands[left] == bands[right]).all(axis=2).argmax(axis=1) >= band[left]
-            survivors.append([left[is_first], right[is_first]])
+            for earlier in range(band[left].max(initial=0)):
+                is_new = (buckets[earlier, left] != buckets[earlier, right]) | (band[left] <= earlier)
+                left, right = left[is_new], right[is_new]
+            survivors.append(self.screen(signatures, left, right) if self.screen else (left, right))
         left, right = np.concatenate(survivors, axis=1)
         partners = binary_array(ids[right], bounds_of(np.bincount(left, minlength=len(seats))))
         listed = seats.select(["tile", "doc_id", "component_id"]).append_column("partners", partners)

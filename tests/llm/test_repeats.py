@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from hashlib import sha256
 
+from pyspark import TaskContext
+
 from hireledger.llm import plans
 from hireledger.llm.repeats import drop_repeated_passages, remove_repeats
 from hireledger.scaling.joins import BROADCAST_LIMIT_SETTING
@@ -48,6 +50,20 @@ def test_a_line_in_every_document_with_no_memory_and_no_broadcast(spark, configu
     assert found_spans(result) == spans_by_every_window(texts, 40)
 
 
+def test_tasks_that_are_lost_midway_change_nothing(spark):
+    def lose_first_attempt(batches):
+        yield from batches
+        if TaskContext.get().attemptNumber() == 0:
+            raise RuntimeError("executor lost")
+
+    texts = {seed: edited(prose(seed % 5, 100), seed, 1) for seed in range(30)}
+    documents = table(spark, texts.items())
+
+    result = remove_repeats(documents.mapInArrow(lose_first_attempt, documents.schema))
+
+    assert found_spans(result) == spans_by_every_window(texts, 100)
+
+
 def test_cut_documents_keep_their_columns_and_whole_characters(spark):
     passage = prose(1, 40)
     # The two bytes of é and è start alike, so the repeat ends inside the second document's character.
