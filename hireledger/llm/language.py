@@ -105,12 +105,12 @@ def train_language_models(
         return []
 
     scored = labelled.where("held").select("lang", language_of("text", _models(ngrams, "trial")).alias("found"))
-    weight = f"1 / (1 + {_NOISY_LENGTH} / found.n_symbols)"
+    # Misjudged texts get no weight. A filter would make Spark score every text twice, in two Python workers.
+    weight = f"if(lang = found.lang_pred AND found.n_symbols > 0, 1 / (1 + {_NOISY_LENGTH} / found.n_symbols), NULL)"
     calibration = (
-        scored.where("lang = found.lang_pred AND found.n_symbols > 0")
-        .selectExpr("lang", "found.cross_entropy AS bits", f"{weight} AS weight")
+        scored.selectExpr("lang", "found.cross_entropy AS bits", f"{weight} AS w")
         .groupBy("lang")
-        .agg(*exprs("count(*) AS n", "sum(weight) AS w", "sum(weight * bits) AS x", "sum(weight * bits * bits) AS xx"))
+        .agg(*exprs("count(w) AS n", "sum(w) AS w", "sum(w * bits) AS x", "sum(w * bits * bits) AS xx"))
         .where("n > 1")
         .selectExpr("lang", "x / w AS mean", "sqrt(greatest(xx - x * x / w, 0) / (n - 1)) AS spread")
     )
@@ -150,7 +150,8 @@ def _kneser_ney_counts(counts: DataFrame) -> DataFrame:
     The trial model leaves out the held-out texts. Below the highest order, an n-gram counts the
     distinct symbols that precede it.
     """
-    orders = [counts.groupBy("lang", "gram").agg(*exprs("sum(n) AS n", "sum(if(held, 0, n)) AS trial"))]
+    longest = counts.groupBy("lang", "gram").agg(*exprs("sum(n) AS n", "sum(if(held, 0, n)) AS trial"))
+    orders = [checkpoint(longest).frame]
     for order in range(_ORDER - 1, 0, -1):
         shorter = orders[0].withColumn("gram", F.col("gram").bitwiseAND(_mask(order)))
         orders.insert(0, shorter.groupBy("lang", "gram").agg(*exprs("count(*) AS n", "count_if(trial > 0) AS trial")))
