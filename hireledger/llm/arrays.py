@@ -15,8 +15,8 @@ _ROW_BYTES = 64
 def slices(values: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
     """Runs of whole strings or lists with about ``size`` elements, so that working arrays stay small."""
     lengths = pc.list_value_length(values) if pa.types.is_nested(values.type) else pc.binary_length(values)
-    ends = np.cumsum(lengths.fill_null(0).to_numpy() + _ROW_BYTES, dtype=np.int64)
-    starts = np.flatnonzero(changes(ends // size)).tolist()
+    before = bounds_of(lengths.fill_null(0).to_numpy() + _ROW_BYTES)[:-1]
+    starts = np.flatnonzero(changes(before // size)).tolist()
     return (slice(start, end) for start, end in zip(starts, [*starts[1:], len(values)]))
 
 

@@ -22,6 +22,7 @@ from hireledger.locations import Location
 from hireledger.scaling.checkpoints import application_folder
 
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_BATCH_LIMIT = "spark.sql.execution.arrow.maxBytesPerBatch"
 _supplied: WeakSet[SparkContext] = WeakSet()
 _supplying = Lock()
 
@@ -30,8 +31,15 @@ def map_partitions(
     frame: DataFrame, step: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], schema: str
 ) -> DataFrame:
     """Run ``step`` over the Arrow batches of each partition."""
-    _supply_library(frame.sparkSession)
-    return frame.mapInArrow(lambda batches: step(batches), schema)
+    _prepare(frame.sparkSession)
+
+    def task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for result in step(batches):
+            yield result
+            _give_memory_back()
+        _give_memory_back()
+
+    return frame.mapInArrow(task, schema)
 
 
 def map_texts(
@@ -73,10 +81,12 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[tuple[
 
 def arrow_function(step: Callable[..., pa.Array], result_type: str, size: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function that applies ``step`` to slices of about ``size`` bytes of its first argument."""
-    _supply_library(SparkSession.active())
+    _prepare(SparkSession.active())
 
     def sliced(*columns: pa.Array) -> pa.Array:
-        return pa.concat_arrays([step(*(column[rows] for column in columns)) for rows in slices(columns[0], size)])
+        results = [step(*(column[rows] for column in columns)) for rows in slices(columns[0], size)]
+        _give_memory_back()
+        return pa.concat_arrays(results)
 
     return F.arrow_udf(sliced, result_type)
 
@@ -97,6 +107,19 @@ def short_lived_shuffles(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(_SHUFFLE_CLEANUP)
 
 
+def _give_memory_back() -> None:
+    """Spark keeps its Python workers, in which Arrow's allocator and numpy's would each keep their peak."""
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
+def _prepare(spark: SparkSession) -> None:
+    """Ready the session for these tasks. Unless it says otherwise, texts reach Python in batches of 8 MB."""
+    if spark.conf.get(_BATCH_LIMIT, None) is None:
+        spark.conf.set(_BATCH_LIMIT, "8000000b")
+    _supply_library(spark)
+
+
 def _supply_library(spark: SparkSession) -> None:
     """Send the library's modules to the executors, once per application, so that they need no installation."""
     package = Path(__file__).resolve().parents[1]

@@ -17,7 +17,7 @@ ID_TYPE = np.dtype("<u4")
 # Each call indexes the remembered words anew, so it should bring about this much text.
 BYTES_PER_CALL = 4 << 20
 
-_REMEMBERED_BYTES = 32 << 20
+_REMEMBERED_BYTES = 16 << 20
 _NEW_WORD_BYTES = 1 << 14
 # Bytes that start a character which cannot be white space: printable ASCII and most UTF-8 lead bytes.
 _STARTS_VISIBLE = np.isin(np.arange(256), [*range(0x21, 0x7F), *range(0xC3, 0xE1), *range(0xE4, 0xF5)])
