@@ -68,14 +68,18 @@ class Tape:
         for page in pages:
             self.append(page)
 
+    @property
+    def in_memory(self) -> bool:
+        return self._path is None
+
     def append(self, page: pa.RecordBatch) -> None:
         self.rows += len(page)
-        if self._path is None and (size := page.nbytes) <= self.disk.free_bytes:
+        if self.in_memory and (size := page.nbytes) <= self.disk.free_bytes:
             self._held.append(page)
             self._held_bytes += size
             self.disk.free_bytes -= size
             return
-        if self._path is None:
+        if self.in_memory:
             self._path, self._stream = self.disk.create()
             self._writer = pa.ipc.new_file(self._stream, page.schema)
         for unwritten in [*self._held, page]:
@@ -84,7 +88,7 @@ class Tape:
 
     def read(self, backwards: bool = False) -> Iterator[pa.RecordBatch]:
         direction = -1 if backwards else 1
-        if self._path is None:
+        if self.in_memory:
             yield from self._held[::direction]
             return
         if not self._stream.closed:
@@ -98,7 +102,7 @@ class Tape:
         """Read for the last time, and give the space back."""
         yield from self.read(backwards)
         self._release()
-        if self._path is not None:
+        if not self.in_memory:
             self.disk.remove(self._path)
 
     def _release(self) -> None:
@@ -110,11 +114,13 @@ class PriorityQueue:
     """Rows that come out in the order of their integer ``key``, many at a time.
 
     Each push becomes a sorted run on a tape, of which only the front is in memory. When there are
-    more runs than the disk's ``fan_in``, the shorter half is merged.
+    more runs than the disk's ``fan_in``, the shorter half is merged. Pages of rows that are ``wider``
+    than usual, by that factor, hold fewer of them.
     """
 
-    def __init__(self, disk: Disk, batches: Iterable[pa.RecordBatch] = ()) -> None:
+    def __init__(self, disk: Disk, batches: Iterable[pa.RecordBatch] = (), wider: int = 1) -> None:
         self.disk = disk
+        self._page_rows = -(-disk.page_rows // wider)
         self._runs: list[_Run] = []
         for batch in batches:
             self.push(batch)
@@ -128,12 +134,12 @@ class PriorityQueue:
 
     def push(self, rows: pa.RecordBatch) -> None:
         rows = _sorted(rows)
-        pages = iter([rows]) if len(rows) <= self.disk.page_rows else Tape(self.disk, self._paged([rows])).drain()
+        pages = iter([rows]) if len(rows) <= self._page_rows else Tape(self.disk, self._paged([rows])).drain()
         self.push_sorted(pages, len(rows))
 
     def push_sorted(self, pages: Iterable[pa.RecordBatch], rows: int = LARGEST_KEY) -> None:
         """Add a run that is in order already. It is read only as far as it is popped."""
-        run = _Run(self._paged(pages), rows, self.disk.page_rows)
+        run = _Run(self._paged(pages), rows, self._page_rows)
         self._runs += [run] if run else []
         if len(self._runs) > self.disk.fan_in:
             self._runs.sort(key=lambda run: run.rows, reverse=True)
@@ -155,7 +161,7 @@ class PriorityQueue:
             yield self.pop(last_key)
 
     def _paged(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        size = self.disk.page_rows
+        size = self._page_rows
         return (batch.slice(start, size) for batch in batches for start in range(0, len(batch), size))
 
 

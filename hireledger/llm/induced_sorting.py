@@ -7,7 +7,7 @@ the suffix before it enters. The same two passes first name the *pieces* of text
 If names repeat, the seeds are ordered by sorting the text of names, recursively (Nong, Zhang and
 Chan, 2009; Bingmann, Fischer and Osipov, "Inducing Suffix and LCP Arrays in External Memory", 2013).
 
-Nothing is accessed at random, so all can be on disk. A queued suffix is a tuple of:
+Nothing needs random access, so all can be on disk. A queued suffix is a tuple of:
 
 - ``key``: its bucket (first symbol; induced suffixes before given ones) and the rank of the suffix after it.
 - ``position``: where it starts in the text.
@@ -25,14 +25,16 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from numpy.lib.stride_tricks import sliding_window_view
 
-from hireledger.llm.arrays import binary_array, binary_rows, changes, flat_bytes, owners, ranges
+from hireledger.llm.arrays import binary_array, changes, owners, ranges
 from hireledger.llm.disk_queue import LARGEST_KEY, Disk, PriorityQueue, Tape
 
 LONGEST_TEXT = _LARGEST_SYMBOL = 2**30 - 1
 _RANKS = 2**32 - 1
 _GIVEN = 1 << 32
+_TUPLE_BYTES = 32
 
 
 def sort_suffixes(text: Tape, limit: int) -> Iterator[pa.RecordBatch]:
@@ -47,19 +49,19 @@ def sort_suffixes(text: Tape, limit: int) -> Iterator[pa.RecordBatch]:
         raise ValueError(f"a shard holds {text.rows} symbols, more than {LONGEST_TEXT}; use more shuffle partitions")
     disk = text.disk
     seeds = _ranked_seeds(disk, (page["symbol"].to_numpy() for page in text.read()), np.uint8)
-    in_order = PriorityQueue(disk, _with_prefixes(seeds, text, limit))
     queue = PriorityQueue(disk)
-    queue.push_sorted(_with_common_prefixes(in_order.drain(), limit))
+    queue.push_sorted(_with_common_prefixes(_ascending_with_prefixes(seeds, text, limit), limit))
     return (suffixes.select(["position", "common"]) for suffixes in _induce_all(queue, np.uint8, limit))
 
 
 def _ranked_seeds(disk: Disk, text: Iterable[np.ndarray], symbol_type: type) -> Iterator[pa.RecordBatch]:
     """The seeds of each page of the text, keyed by their order among all suffixes."""
     seeds = Tape(disk, _seeds(text))
-    pieces = _induce_all(PriorityQueue(disk, seeds.read()), symbol_type, only_seeds=True)
+    unranked = PriorityQueue(disk, (_by_first_symbol(page.drop_columns("run"), symbol_type) for page in seeds.read()))
+    pieces = _induce_all(unranked, symbol_type, only_seeds=True)
     ranks, tied = _ranks_in_text_order(pieces, seeds)
     if tied:
-        deeper = PriorityQueue(disk, _ranked_seeds(disk, ranks, np.uint32))
+        deeper = PriorityQueue(disk, (page.drop_columns("run") for page in _ranked_seeds(disk, ranks, np.uint32)))
         ranks, _ = _ranks_in_text_order(_induce_all(deeper, np.uint32), seeds)
     return (_changed(page, key=page["key"].to_numpy() | rank) for page, rank in zip(seeds.drain(), ranks))
 
@@ -88,6 +90,10 @@ def _seeds(text: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
         page_start += len(page)
 
 
+def _by_first_symbol(seeds: pa.RecordBatch, symbol_type: type) -> pa.RecordBatch:
+    return _take(seeds, np.argsort((seeds["key"].to_numpy() >> 33).astype(symbol_type), kind="stable"))
+
+
 def _ranks_in_text_order(descending: Iterable[pa.RecordBatch], seeds: Tape) -> tuple[Iterator[np.ndarray], bool]:
     """Per page, a rank for each seed (0 at a string's end), from one sorted row per seed; and whether any tie."""
     by_position, last, tied = PriorityQueue(seeds.disk), np.array([-1]), False
@@ -119,7 +125,7 @@ def _induce_all(
         if only_seeds:
             wanted &= rows["at"].to_numpy() == rows["stop"].to_numpy()
         if wanted.any():
-            large.append(rows.take(np.flatnonzero(wanted)[::-1]))
+            large.append(_take(rows, np.flatnonzero(wanted)[::-1]))
     queue = PriorityQueue(seeds.disk)
     queue.push_sorted(_turned_around(large.drain(backwards=True), limit))
     for rows in _induce(queue, symbol_type, _LARGEST_SYMBOL, limit):
@@ -154,16 +160,16 @@ def _induce(queue: PriorityQueue, symbol_type: type, mirror: int, limit: int) ->
         rows = _changed(rows, key=rows["key"].to_numpy() & ~_RANKS | ranks)
 
         symbols, here = _symbols(rows, symbol_type)
-        before = symbols[here - 1]
+        before = symbols.take(here - 1)
         sources = np.flatnonzero((rows["at"].to_numpy() > rows["stop"].to_numpy()) & (before != 0))
         if not one_bucket:
             sources = sources[_bucket_ends(before[sources], mirror) >= last_key]
         sources = sources[np.argsort(~before[sources] if mirror else before[sources], kind="stable")]
         targets = before[sources].astype(np.int64)
-        induced = _stepped_back(rows.take(sources), 1, (targets ^ mirror) << 33 | ranks[sources])
+        induced = _stepped_back(rows, sources, 1, (targets ^ mirror) << 33 | ranks[sources])
         if limit:
             rows = prefixes.at_bucket_start(rows)
-            run = np.where(targets ^ mirror == first_key >> 33, induced["run"].to_numpy() + 1, 1)
+            run = np.where(targets ^ mirror == first_key >> 33, rows["run"].to_numpy().take(sources) + 1, 1)
             induced = _changed(induced, run=run, common=prefixes.induced(rows["common"].to_numpy(), sources, targets))
         queue.push(induced)
         yield rows
@@ -195,7 +201,7 @@ def _with_inner_suffixes(rows: pa.RecordBatch, symbol_type: type, mirror: int) -
         values = place[tied] << 32 | place[tied - reach]
         refined = np.argsort(values, kind="stable")
         order[unsettled], values, reach = tied[refined], values[refined], 2 * reach
-    return _stepped_back(rows.take(source[order]), depth[order], all_keys[order]), changes(place[order])
+    return _stepped_back(rows, source[order], depth[order], all_keys[order]), changes(place[order])
 
 
 class _CommonPrefixes:
@@ -229,19 +235,35 @@ class _CommonPrefixes:
         return np.minimum(between + 1, self.limit)
 
 
-def _with_prefixes(seeds: Iterable[pa.RecordBatch], text: Tape, limit: int) -> Iterator[pa.RecordBatch]:
-    page_start = 0
-    for page, rows in zip(text.drain(), seeds, strict=True):
-        prefixes = sliding_window_view(np.pad(page["symbol"].to_numpy(), (0, limit)), limit)
-        yield rows.append_column("prefix", binary_rows(prefixes[rows["position"].to_numpy() - page_start]))
+def _ascending_with_prefixes(seeds: Iterable[pa.RecordBatch], text: Tape, limit: int) -> Iterator[pa.RecordBatch]:
+    """The seeds in order, each with its first symbols as ``prefix``.
+
+    These are looked up after sorting if the text is in memory, and otherwise carried through the queue.
+    """
+
+    def with_prefixes(rows: pa.RecordBatch, padded: np.ndarray, start: int) -> pa.RecordBatch:
+        data = pa.py_buffer(sliding_window_view(padded, limit)[rows["position"].to_numpy() - start].ravel())
+        return rows.append_column("prefix", pa.Array.from_buffers(pa.binary(limit), len(rows), [None, data]))
+
+    pages, step = (page["symbol"].to_numpy() for page in text.drain()), text.disk.page_rows
+    if text.in_memory:
+        whole = np.concatenate([*pages, np.zeros(limit, np.uint8)])
+        for rows in PriorityQueue(text.disk, seeds).drain():
+            yield from (with_prefixes(rows.slice(first, step), whole, 0) for first in range(0, len(rows), step))
+        return
+    queue, page_start = PriorityQueue(text.disk, wider=1 + limit // _TUPLE_BYTES), 0
+    for page, rows in zip(pages, seeds, strict=True):
+        queue.push(with_prefixes(rows, np.pad(page, (0, limit)), page_start))
         page_start += len(page)
+    yield from queue.drain()
 
 
 def _with_common_prefixes(ascending: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """Sorted seeds with ``common`` in place of ``prefix``, and with keys that fix the order of ties."""
     previous, rank = np.zeros(limit, np.uint8), 0
     for rows in ascending:
-        data = np.append(previous, flat_bytes(rows["prefix"])[0])
+        prefixes = rows["prefix"].buffers()[1].slice(rows["prefix"].offset * limit, len(rows) * limit)
+        data = np.append(previous, np.frombuffer(prefixes, np.uint8))
         ends = ((data[limit:] != data[:-limit]) | (data[limit:] == 0)).reshape(-1, limit)
         common = ends.argmax(axis=1).astype(np.int32)
         common[(common == 0) & ~ends[:, 0]] = limit
@@ -257,14 +279,28 @@ def _bucket_ends(symbols: np.ndarray, mirror: int) -> np.ndarray:
 
 def _symbols(rows: pa.RecordBatch, symbol_type: type) -> tuple[np.ndarray, np.ndarray]:
     """The symbols of all pieces, and the place of each suffix among them."""
-    data, bounds = flat_bytes(rows["piece"])
-    symbols = data.view(symbol_type)
-    return symbols, bounds[:-1] // symbols.itemsize + rows["at"].to_numpy()
+    pieces = rows["piece"]
+    _, offsets, data = pieces.buffers()
+    symbols = np.frombuffer(data, symbol_type)
+    starts = np.frombuffer(offsets, np.int32)[pieces.offset : pieces.offset + len(rows)]
+    return symbols, starts // symbols.itemsize + rows["at"].to_numpy()
+
+
+def _stepped_back(
+    rows: pa.RecordBatch, sources: np.ndarray, steps: np.ndarray | int, keys: np.ndarray
+) -> pa.RecordBatch:
+    """The suffixes that start so many symbols before the ``sources``."""
+    position, at, stop = (rows[name].to_numpy().take(sources) for name in ("position", "at", "stop"))
+    pieces = _take(rows["piece"], sources)
+    return pa.record_batch({"key": keys, "position": position - steps, "piece": pieces, "at": at - steps, "stop": stop})
 
 
-def _stepped_back(rows: pa.RecordBatch, steps: np.ndarray | int, keys: np.ndarray) -> pa.RecordBatch:
-    return _changed(rows, key=keys, position=rows["position"].to_numpy() - steps, at=rows["at"].to_numpy() - steps)
+def _take(rows: pa.RecordBatch | pa.Array, places: np.ndarray) -> pa.RecordBatch | pa.Array:
+    return pc.take(rows, places.astype(np.int32), boundscheck=False)
 
 
 def _changed(rows: pa.RecordBatch, **columns: np.ndarray) -> pa.RecordBatch:
-    return pa.record_batch(dict(zip(rows.schema.names, rows.columns)) | columns)
+    for name, values in columns.items():
+        place = rows.schema.get_field_index(name)
+        rows = rows.set_column(place, name, pa.array(values)) if place >= 0 else rows.append_column(name, values)
+    return rows

@@ -37,10 +37,13 @@ from hireledger.scaling.joins import lookup_join
 
 _SPAN = ["doc_id", "start", "end"]
 _NO_ANCHORS = np.zeros(0, np.int64)
-_COMBINED_BYTES = 24 << 20
-_SHARD_MEMORY = 64 << 20
+_COMBINED_BYTES = 12 << 20
+_SHARD_MEMORY = 32 << 20
+# Small shards hardly spill. Beyond so many, they grow instead, unless the session asks for more partitions.
+_SHARD_SEGMENTS = 40_000
+_MOST_SHARDS = 200_000
 _SMALLEST_CROWD = 2000
-_PAGE_BYTES = 1 << 18
+_PAGE_BYTES = 1 << 19
 _SEGMENTS_AT_ONCE = 4096
 _PROBE_HITS_WHEN_CROWDED = 25
 
@@ -80,7 +83,9 @@ def drop_repeated_passages(documents: DataFrame, window: int = 100) -> DataFrame
     """
     spans = _repeated_spans(texts_by_id(documents), window)
     rows = one_per_id(documents).select("doc_id", F.struct("*").alias("row"))
-    cut = lookup_join(rows, spans.frame, "doc_id", "left", spans.size).withColumn("text", _kept_text("row.text"))
+    # The one-row generator keeps the filter above the cutting, which it would otherwise repeat.
+    kept = F.explode_outer(F.array(_kept_text("row.text")))
+    cut = lookup_join(rows, spans.frame, "doc_id", "left", spans.size).withColumn("text", kept)
     remaining = cut.where(F.col("edges").isNull() | F.col("text").rlike(r"\S"))
     return remaining.select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
@@ -91,10 +96,11 @@ def _repeated_spans(
     """``doc_id`` and ``edges``, the starts and ends of its maximal spans in turn, for documents with a repeat."""
     if window < 8:
         raise ValueError("the window must have at least 8 bytes")
-    spark, shards = texts.sparkSession, shuffle_partitions(texts.sparkSession)
+    spark = texts.sparkSession
     with short_lived_shuffles(spark):
         suspects = _suspects(texts, window)
         suspected = lookup_join(texts, suspects.frame, "doc_id", size=suspects.size)
+        shards = max(shuffle_partitions(spark), min(suspects.aggregates["segments"] // _SHARD_SEGMENTS, _MOST_SHARDS))
         crowd = max(smallest_crowd, suspects.aggregates["segments"] // shards)
         segments = _segments(suspected, window, _crowded_anchors(suspected, window, crowd))
         overflow = scratch_folder(spark)
@@ -131,7 +137,7 @@ def _anchors(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Reco
     """
     found = (Segments(batch[rows], window) for batch in batches for rows in slices(batch["text"]))
     listed = (pa.record_batch({"anchor": part.anchor, "doc_id": part.doc_id, "start": part.start}) for part in found)
-    for rows in _gathered(listed, _COMBINED_BYTES // 2):
+    for rows in _gathered(listed, _COMBINED_BYTES):
         numbers, distinct = numbered(rows["anchor"])
         repeats = np.bincount(numbers) > 1
         yield rows.set_column(0, "anchor", pa.array(rows["anchor"].to_numpy(), mask=repeats[numbers]))
@@ -184,14 +190,15 @@ def _repeats_in_shard(
     """The repeated spans of segments that come sorted by anchor and then by their place in the corpus."""
     with Disk(folder, memory_bytes) as disk:
         text, origins = Tape(disk), Tape(disk)
-        for segments in _gathered((rows for rows, _ in whole_groups(batches, "anchor")), _PAGE_BYTES):
+        for segments, _ in whole_groups(batches, "anchor"):
             firsts, copies = _split_off_copies(segments)
             yield copies.select(_SPAN)
             anchor, _ = numbered(firsts["anchor"])
-            if len(rivals := firsts.filter(np.bincount(anchor)[anchor] > 1)):
-                data, bounds = flat_bytes(rivals["content"])
+            rivals = firsts.filter(np.bincount(anchor)[anchor] > 1)
+            for page in (rivals[rows] for rows in slices(rivals["content"], _PAGE_BYTES)):
+                data, bounds = flat_bytes(page["content"])
                 positions = text.rows + bounds_of(np.diff(bounds) + 1)
-                origins.append(rivals.select(_SPAN).append_column("position", pa.array(positions[:-1])))
+                origins.append(page.select(_SPAN).append_column("position", pa.array(positions[:-1])))
                 # UTF-8 has no byte 255, so adding one frees 0 to end a segment.
                 text.append(pa.record_batch({"symbol": np.insert(data + 1, bounds[1:], 0)}))
         later = PriorityQueue(disk, _later_occurrences(sort_suffixes(text, window), window))
