@@ -42,6 +42,8 @@ Screen = Callable[[np.ndarray, np.ndarray, np.ndarray], tuple[np.ndarray, np.nda
 
 # A document weighs its shingles plus this much, so that a block is bounded in documents too.
 _BASE_WEIGHT = 1000
+# Smaller blocks cost a star only one more copy of its centre each, but other tiles a copy of every member.
+_STAR_BLOCKS_PER_BLOCK = 4
 _TILES_OF_A_CROWD = 16
 _PAIRS_AT_ONCE = 1 << 15
 
@@ -117,7 +119,7 @@ class BandJoin:
             banded.groupBy("bucket")
             .agg(*exprs("min(doc_id) AS first", "sum(weight) AS weight", "count(*) AS members"))
             .where("members > 1")
-            .selectExpr("bucket", "first", f"ceil(weight / {self.block_weight}) AS blocks")
+            .selectExpr("bucket", "first", f"ceil({_STAR_BLOCKS_PER_BLOCK} * weight / {self.block_weight}) AS blocks")
         )
         members = checkpoint(lookup_join(banded, shared.frame, "bucket", size=shared.size))
         shared.folder.remove()
@@ -280,7 +282,7 @@ def _star_tiles(members: DataFrame) -> DataFrame:
     rays = (
         members.where("doc_id <> first")
         .groupBy("first", "doc_id")
-        .agg(*exprs("xxhash64(first, pmod(xxhash64(doc_id), max(blocks))) AS tile"))
+        .agg(*exprs("xxhash64(first, max(blocks), pmod(xxhash64(doc_id), max(blocks))) AS tile"))
     )
     seats = rays.selectExpr("tile", "stack(2, -1, first, 1, doc_id) AS (side, doc_id)").distinct()
     return seats.selectExpr("tile", "side", "0 AS band", "doc_id", "doc_id AS component_id")
