@@ -33,12 +33,13 @@ def with_neighbours(
     )
     firsts, lasts = sorted(edge.first for edge in edges), sorted(edge.last for edge in edges)
     places = arrow_function(partial(_places, firsts, lasts, circular), "array<struct<range: int, side: int>>")
-    in_range = Window.partitionBy("place.range").orderBy("place.side", "key", F.xxhash64(before))
+    in_range = Window.partitionBy("range").orderBy("place.side", "key", F.xxhash64(before))
     neighbours = [F.lag(before).over(in_range).alias("before")]
     if after is not None:
         neighbours.append(F.lead(after).over(in_range).alias("after"))
-    placed = rows.withColumn("place", F.explode_outer(places("key")))
-    return placed.select("*", *neighbours).where("place.side = 0").drop("place")
+    placed = rows.withColumn("place", F.explode_outer(places("key"))).withColumn("range", F.col("place.range"))
+    placed = placed.repartitionById(max(len(edges), 1), "range")
+    return placed.select("*", *neighbours).where("place.side = 0").drop("place", "range")
 
 
 def integer_key(number: Column) -> Column:
