@@ -18,7 +18,7 @@ _DATE_AND_CLOCK = re.compile(
 
 def readings(text: str) -> tuple[datetime | None, datetime | None]:
     """The time that the text spells if the month comes first, and if the day does."""
-    text = " ".join(text.lower().split())
+    text = re.sub(r"^(\d{8})(\d{6})$", r"\1t\2", " ".join(text.lower().split()))
     for pattern, origin, unit in (
         (r"\d{5}(\.\d+)?", datetime(1899, 12, 30), 86_400_000_000),
         (r"\d{9,10}(\.\d+)?", datetime(1970, 1, 1), 1_000_000),
