@@ -5,8 +5,9 @@ language is the one whose 4-gram model gives it the lowest cross-entropy per cha
 rejected as belonging to none of them if that cross-entropy is higher than texts of the language
 plausibly have, going by texts that were held out of the counts.
 
-Spark counts the n-grams of all labelled texts and derives the smoothing statistics. Only the
-finished model, whose size is bounded, is collected and broadcast, as sorted arrays of hashes.
+Spark counts the n-grams of all labelled texts and derives the smoothing statistics, and every n-gram
+is kept. Small models are collected and broadcast, as sorted arrays of hashes. Larger ones stay a
+table, to which each text's n-gram counts are joined. Both ways give the same results.
 """
 
 from __future__ import annotations
@@ -21,14 +22,15 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hireledger.functions.sql import exprs
-from hireledger.llm.arrays import bounds_of, changes, numbered, scrambled, slices
+from hireledger.llm.arrays import bounds_of, changes, numbered, owners, ranges, scrambled, slices
 from hireledger.llm.documents import as_text
-from hireledger.llm.tasks import arrow_function, map_partitions
+from hireledger.llm.tasks import arrow_function, map_partitions, map_texts
 from hireledger.scaling.checkpoints import checkpoint, scratch_scope
+from hireledger.scaling.joins import BROADCAST_LIMIT_SETTING, DEFAULT_BROADCAST_BYTES, lookup_join
 
 UNDETERMINED = "und"
 
@@ -38,7 +40,14 @@ _SYMBOL_BITS = 16
 _SPACE = 0x20
 _DISCOUNT = 0.75
 _CALIBRATION_FOLDS = 10
+# A model comes in variants: the first leaves out the held-out texts, and the last counts all texts.
+_WHOLE = 1
+_VARIANTS = range(_WHOLE + 1)
+_ENTRY_BYTES = 8 + 4 * len(_VARIANTS)
+# Joined costs are summed as integers, so that the order of the rows cannot break a tie.
+_UNITS_A_BIT = 1 << 24
 _COUNTS_HELD_BY_A_TASK = 1_000_000
+_SCORES = "lang_pred string, score double, cross_entropy double, unseen_entropy double, n_symbols bigint"
 # The cross-entropy of a text with this many symbols varies twice as much as that of a very long one.
 _NOISY_LENGTH = 400
 _LEAST_SPREAD_BITS = 0.1
@@ -46,7 +55,7 @@ _LEAST_SPREAD_BITS = 0.1
 
 @dataclass(frozen=True)
 class HashTable:
-    """Numbers stored under the sorted hashes of their keys."""
+    """One number per variant, stored under the sorted hashes of their keys."""
 
     hashes: np.ndarray
     values: np.ndarray
@@ -57,11 +66,11 @@ class HashTable:
         order = np.argsort(hashes)
         return cls(hashes[order], values[order].astype(np.float32))
 
-    def get(self, hashes: np.ndarray, default: float) -> np.ndarray:
+    def get(self, hashes: np.ndarray, variant: int, default: float) -> np.ndarray:
         if not len(self.hashes):
             return np.full(len(hashes), default)
         places = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
-        return np.where(self.hashes[places] == hashes, self.values[places], default)
+        return np.where(self.hashes[places] == hashes, self.values[places, variant], default)
 
 
 @dataclass(frozen=True)
@@ -81,10 +90,23 @@ class CharacterModel:
     allowed_excess: float = math.inf
 
 
-@scratch_scope()
+@dataclass(frozen=True)
+class LanguageModels:
+    """The models by name. If they are too large to broadcast, their probabilities are in ``entries`` instead."""
+
+    members: tuple[CharacterModel, ...]
+    entries: DataFrame | None = None
+
+    def __iter__(self) -> Iterator[CharacterModel]:
+        return iter(self.members)
+
+    def __len__(self) -> int:
+        return len(self.members)
+
+
 def train_language_models(
     documents: DataFrame, false_rejections: float = 0.005, most_ngrams: int = 2_000_000
-) -> list[CharacterModel]:
+) -> LanguageModels:
     """Learn a model for each ``lang`` from the whole ``text`` of all rows, repeats included.
 
     Rows without a language or a letter teach nothing, and other columns are ignored.
@@ -93,98 +115,201 @@ def train_language_models(
         false_rejections: The share of a language's texts that may be rejected at most. Cantelli's
             inequality turns it into a limit, whatever the shape of the distribution. A language with
             fewer than two held-out texts rejects nothing.
-        most_ngrams: Bounds the size of all models together. Beyond it, the rarest n-grams are pruned
-            and their probability goes to the lower orders.
+        most_ngrams: Chooses the plan, never the result. Models with more n-grams, or larger than
+            ``spark.hireledger.broadcastBytes``, stay a checkpoint of the enclosing ``scratch_scope``.
     """
     labelled = documents.where("lang IS NOT NULL AND text IS NOT NULL").selectExpr(
         "CAST(lang AS string) AS lang", "text", f"pmod(xxhash64(text), {_CALIBRATION_FOLDS}) = 0 AS held"
     )
     counts = map_partitions(labelled, _count_ngrams, "lang string, held boolean, gram bigint, n bigint")
-    ngrams = _pruned(checkpoint(_kneser_ney_counts(counts)).frame, most_ngrams).toArrow()
-    if not len(ngrams):
-        return []
+    longest = checkpoint(counts.groupBy("lang", "gram").agg(*exprs("sum(if(held, 0, n)) AS n0", "sum(n) AS n1")))
+    entries = checkpoint(_entries(longest.frame), ngrams="count_if(NOT is_context)")
+    longest.folder.remove()
+
+    most_bytes = int(documents.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
+    if entries.aggregates["ngrams"] <= most_ngrams and entries.rows * _ENTRY_BYTES <= most_bytes:
+        models = LanguageModels(tuple(_collected(entries.frame.toArrow())))
+        entries.folder.remove()
+    else:
+        languages = sorted(row.lang for row in entries.frame.select("lang").distinct().collect())
+        models = LanguageModels(tuple(CharacterModel(language, (), ()) for language in languages), entries.frame)
+    limits = _limits(labelled, models, false_rejections) if models else {}
+    return replace(models, members=tuple(replace(model, **limits.get(model.language, {})) for model in models))
+
+
+def identify_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """Per row: ``doc_id``, ``lang_pred``, ``score``, ``rejected``, ``cross_entropy`` and ``n_symbols``.
+
+    ``score`` is the posterior probability of ``lang_pred`` among the models, and of equally good
+    languages the first by name wins. A text that is null or has no letter, and any text if there are
+    no models, is ``und`` with score 0, and rejected. Rows may be repeated or without id.
+    """
+    return _scored(documents.select("doc_id", "text"), models).select(
+        "doc_id",
+        "_found.lang_pred",
+        "_found.score",
+        _rejected(models).alias("rejected"),
+        "_found.cross_entropy",
+        "_found.n_symbols",
+    )
+
 
-    scored = labelled.where("held").select("lang", language_of("text", _models(ngrams, "trial")).alias("found"))
+def keep_known_languages(documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """The rows whose text is not rejected, unchanged."""
+    return _scored(documents, models).where(~_rejected(models)).drop("_found")
+
+
+@scratch_scope()
+def _limits(labelled: DataFrame, models: LanguageModels, false_rejections: float) -> dict[str, dict[str, float]]:
+    """Each language's ``usual_bits`` and ``allowed_excess``."""
     # Misjudged texts get no weight. A filter would make Spark score every text twice, in two Python workers.
-    weight = f"if(lang = found.lang_pred AND found.n_symbols > 0, 1 / (1 + {_NOISY_LENGTH} / found.n_symbols), NULL)"
+    weight = f"if(lang = lang_pred AND n_symbols > 0, 1 / (1 + {_NOISY_LENGTH} / n_symbols), NULL)"
     calibration = (
-        scored.selectExpr("lang", "found.cross_entropy AS bits", f"{weight} AS w")
+        _scored(labelled.where("held"), models)
+        .select("lang", "_found.*")
+        .selectExpr("lang", "unseen_entropy AS bits", f"{weight} AS w")
         .groupBy("lang")
         .agg(*exprs("count(w) AS n", "sum(w) AS w", "sum(w * bits) AS x", "sum(w * bits * bits) AS xx"))
         .where("n > 1")
         .selectExpr("lang", "x / w AS mean", "sqrt(greatest(xx - x * x / w, 0) / (n - 1)) AS spread")
     )
     deviations = math.sqrt(1 / false_rejections - 1)
-    limits = {
+    return {
         row.lang: {"usual_bits": row.mean, "allowed_excess": deviations * max(row.spread, _LEAST_SPREAD_BITS)}
         for row in calibration.collect()
     }
-    return [replace(model, **limits.get(model.language, {})) for model in _models(ngrams, "n")]
 
 
-def language_of(text: Column | str, models: list[CharacterModel]) -> Column:
-    """A struct with ``lang_pred``, ``score``, ``rejected``, ``cross_entropy`` and ``n_symbols``.
-
-    ``score`` is the posterior probability of ``lang_pred`` among the models, and of equally good
-    languages the first by name wins. A text that is null or has no letter, and any text if there are
-    no models, is ``und`` with score 0, and rejected.
-    """
-    shared = SparkSession.active().sparkContext.broadcast(models)
-    fields = "lang_pred string, score double, rejected boolean, cross_entropy double, n_symbols bigint"
-    return arrow_function(partial(_identify, shared), fields)(as_text(text))
+def _rejected(models: LanguageModels) -> Column:
+    found = F.col("_found")
+    usual = _by_language(found["lang_pred"], {model.language: model.usual_bits for model in models})
+    allowed = _by_language(found["lang_pred"], {model.language: model.allowed_excess for model in models})
+    return F.coalesce(_excess(found["unseen_entropy"], found["n_symbols"], usual) > allowed, F.lit(True))
 
 
-def identify_languages(documents: DataFrame, models: list[CharacterModel]) -> DataFrame:
-    """``doc_id`` and the fields of ``language_of`` for every row, repeated or without id."""
-    return documents.select("doc_id", language_of("text", models).alias("found")).select("doc_id", "found.*")
+def _excess(bits: Column, n_symbols: Column, usual: Column) -> Column:
+    """How far a cross-entropy lies above the usual one, scaled to what it would mean for a very long text."""
+    return (bits - usual) / F.sqrt(1 + F.try_divide(F.lit(_NOISY_LENGTH), n_symbols))
 
 
-def keep_known_languages(documents: DataFrame, models: list[CharacterModel]) -> DataFrame:
-    """The rows whose text is not rejected, unchanged."""
-    return documents.where(~language_of("text", models)["rejected"])
+def _by_language(language: Column, numbers: dict[str, float]) -> Column:
+    pairs = F.create_map(*(F.lit(part) for pair in numbers.items() for part in pair))
+    return pairs.cast("map<string, double>")[language]
 
 
-def _kneser_ney_counts(counts: DataFrame) -> DataFrame:
-    """Per language, order and n-gram: its count ``n`` and its context's total, also for the ``trial`` model.
+def _entries(longest: DataFrame) -> DataFrame:
+    """Per language and order: each n-gram's discounted probability and each context's backoff, per variant.
 
-    The trial model leaves out the held-out texts. Below the highest order, an n-gram counts the
-    distinct symbols that precede it.
+    Below the highest order, an n-gram counts the distinct symbols that precede it.
     """
-    longest = counts.groupBy("lang", "gram").agg(*exprs("sum(n) AS n", "sum(if(held, 0, n)) AS trial"))
-    orders = [checkpoint(longest).frame]
+    orders = [longest]
     for order in range(_ORDER - 1, 0, -1):
         shorter = orders[0].withColumn("gram", F.col("gram").bitwiseAND(_mask(order)))
-        orders.insert(0, shorter.groupBy("lang", "gram").agg(*exprs("count(*) AS n", "count_if(trial > 0) AS trial")))
+        orders.insert(0, shorter.groupBy("lang", "gram").agg(*_per_variant("count_if(n# > 0) AS n#")))
     ngrams = reduce(DataFrame.union, (rows.withColumn("order", F.lit(at + 1)) for at, rows in enumerate(orders)))
-    context = Window.partitionBy("lang", "order", F.shiftrightunsigned("gram", _SYMBOL_BITS))
-    return ngrams.withColumns({f"{count}_total": F.sum(count).over(context) for count in ("n", "trial")})
-
-
-def _pruned(ngrams: DataFrame, most_ngrams: int) -> DataFrame:
-    """The n-grams above the lowest power of two of counts that leaves at most ``most_ngrams``."""
-    kept = 0
-    for power, entries in sorted(ngrams.groupBy(F.length(F.bin("n"))).count().collect(), reverse=True):
-        kept += entries
-        if kept > most_ngrams:
-            return ngrams.where(F.col("n") >= 2**power)
-    return ngrams
-
-
-def _models(ngrams: pa.Table, count: str) -> list[CharacterModel]:
-    models = []
-    seen = ngrams.filter(pc.field(count) > 0).sort_by("gram")
-    for language in sorted(pc.unique(seen["lang"]).to_pylist()):
-        own = seen.filter(pc.field("lang") == language)
-        discounted, backoff = [], []
+    ngrams = ngrams.withColumn("context", F.shiftrightunsigned("gram", _SYMBOL_BITS))
+    total = "sum(n#) OVER (PARTITION BY lang, `order`, context)"
+    discounted = ngrams.select(
+        "lang",
+        "order",
+        F.col("gram").alias("key"),
+        *_per_variant(f"float(if(n# > 0, (n# - {_DISCOUNT}D) / {total}, 0)) AS p#"),
+    )
+    backoff = ngrams.groupBy("lang", "order", F.col("context").alias("key")).agg(
+        *_per_variant(f"float(coalesce(try_divide({_DISCOUNT}D * count_if(n# > 0), sum(n#)), 1)) AS p#")
+    )
+    return discounted.withColumn("is_context", F.lit(False)).union(backoff.withColumn("is_context", F.lit(True)))
+
+
+def _per_variant(sql: str) -> list[Column]:
+    """The expression for each variant, with its number in place of ``#``."""
+    return [F.expr(sql.replace("#", str(variant))) for variant in _VARIANTS]
+
+
+def _collected(entries: pa.Table) -> Iterator[CharacterModel]:
+    def tables(own: pa.Table) -> Iterator[HashTable]:
         for order in range(1, _ORDER + 1):
             rows = own.filter(pc.field("order") == order)
-            grams = rows["gram"].to_numpy().view(np.uint64)
-            probability = (rows[count].to_numpy() - _DISCOUNT) / rows[f"{count}_total"].to_numpy()
-            contexts, context = np.unique(grams >> _SYMBOL_BITS, return_inverse=True)
-            discounted.append(HashTable.of(grams, probability))
-            backoff.append(HashTable.of(contexts, 1 - np.bincount(context, probability)))
-        models.append(CharacterModel(language, tuple(discounted), tuple(backoff)))
-    return models
+            values = np.column_stack([rows[f"p{variant}"].to_numpy() for variant in _VARIANTS])
+            yield HashTable.of(rows["key"].to_numpy(), values)
+
+    for language in sorted(pc.unique(entries["lang"]).to_pylist()):
+        own, is_context = entries.filter(pc.field("lang") == language), pc.field("is_context")
+        yield CharacterModel(language, tuple(tables(own.filter(~is_context))), tuple(tables(own.filter(is_context))))
+
+
+def _scored(documents: DataFrame, models: LanguageModels) -> DataFrame:
+    """Add ``_found``, a struct of ``_SCORES``. ``unseen_entropy`` goes by a variant with held-out texts."""
+    if models.entries is None:
+        shared = documents.sparkSession.sparkContext.broadcast(models.members)
+        return documents.withColumn("_found", arrow_function(partial(_identify, shared), _SCORES)(as_text("text")))
+
+    keyed = documents.withColumn("_digest", F.unhex(F.sha2(as_text("text"), 256)))
+    distinct = keyed.select("_digest", as_text("text").alias("text")).distinct()
+    texts = checkpoint(distinct.withColumn("text_id", F.monotonically_increasing_id())).frame
+    described = map_texts(texts, _describe, "_digest binary, text_id bigint, n_symbols bigint")
+    scores = checkpoint(
+        described.join(_joined_bits(texts, models.entries), "text_id", "left").selectExpr(
+            "_digest",
+            f"coalesce(ranked[0].lang, '{UNDETERMINED}') AS lang_pred",
+            "coalesce(1 / aggregate(ranked, 0D, (odds, one) -> odds + pow(2, ranked[0].bits - one.bits)), 0) AS score",
+            "ranked[0].bits / nullif(n_symbols, 0) AS cross_entropy",
+            "ranked[0].unseen / nullif(n_symbols, 0) AS unseen_entropy",
+            *described.columns[2:],
+        )
+    )
+    found = scores.frame.select("_digest", F.struct(*scores.frame.columns[1:]).alias("_found"))
+    return lookup_join(keyed, found, "_digest", size=scores.size).drop("_digest")
+
+
+def _joined_bits(texts: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per ``text_id`` with a letter: the bits that it costs in each language, ``ranked`` from the cheapest."""
+    counts = map_texts(texts, _counts_per_text, "text_id bigint, fold int, gram bigint, n bigint")
+    joined = lookup_join(counts, _joined_costs(checkpoint(counts.select("gram").distinct()).frame, entries), "gram")
+    unseen = f"CASE fold {' '.join(f'WHEN {variant} THEN cost{variant}' for variant in _VARIANTS)} END"
+    return (
+        joined.groupBy("text_id", "lang")
+        .agg(*exprs(f"sum(n * cost{_WHOLE}) / {_UNITS_A_BIT} AS bits", f"sum(n * {unseen}) / {_UNITS_A_BIT} AS unseen"))
+        .groupBy("text_id")
+        .agg(F.sort_array(F.collect_list(F.struct("bits", "lang", "unseen"))).alias("ranked"))
+    )
+
+
+def _joined_costs(grams: DataFrame, entries: DataFrame) -> DataFrame:
+    """Per ``gram`` and language: what its last symbol costs in each variant."""
+    wanted, probability = [], f"pow(2, -{_SYMBOL_BITS})"
+    for order in range(1, _ORDER + 1):
+        tail = "gram" if order == _ORDER else f"gram & {_mask(order)}L"
+        wanted += [f"{order}, false, {tail}", f"{order}, true, shiftrightunsigned({tail}, {_SYMBOL_BITS})"]
+        discounted = f"coalesce(max(if(`order` = {order} AND NOT is_context, p#, NULL)), 0D)"
+        backoff = f"coalesce(max(if(`order` = {order} AND is_context, p#, NULL)), 1D)"
+        probability = f"{discounted} + {backoff} * ({probability})"
+    keys = grams.selectExpr("gram", f"stack({len(wanted)}, {', '.join(wanted)}) AS (`order`, is_context, key)")
+    return (
+        lookup_join(keys, entries, ["order", "is_context", "key"])
+        .groupBy("gram", "lang")
+        .agg(*_per_variant(f"bigint(rint(-log2({probability}) * {_UNITS_A_BIT})) AS cost#"))
+    )
+
+
+def _describe(texts: pa.RecordBatch) -> pa.RecordBatch:
+    _, lengths = _ngrams(texts["text"])
+    return pa.record_batch({"_digest": texts["_digest"], "text_id": texts["text_id"], "n_symbols": lengths})
+
+
+def _counts_per_text(texts: pa.RecordBatch) -> pa.RecordBatch:
+    grams, lengths = _ngrams(texts["text"])
+    folds = np.zeros(len(texts), np.int32)
+    text, gram, n = _tally(owners(lengths), grams)
+    return pa.record_batch({"text_id": texts["text_id"].take(text), "fold": folds[text], "gram": gram, "n": n})
+
+
+def _tally(groups: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
+    """The distinct pairs of a group and an n-gram, and how often each occurs."""
+    numbers, distinct = numbered(grams.view(np.int64))
+    pair, pairs = numbered(groups.astype(np.int64) * len(distinct) + numbers)
+    group, number = np.divmod(pairs.to_numpy(), len(distinct))
+    return group, distinct.take(number), np.bincount(pair)
 
 
 def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -216,43 +341,48 @@ def _counts_per_slice(batch: pa.RecordBatch) -> Iterator[pa.Table]:
             yield pa.table({**labels, "gram": grams, "n": np.bincount(numbers)})
 
 
-def _identify(shared: Broadcast[list[CharacterModel]], texts: pa.Array) -> pa.Array:
+def _identify(shared: Broadcast[tuple[CharacterModel, ...]], texts: pa.Array) -> pa.Array:
     models = shared.value
     grams, lengths = _ngrams(texts)
+    folds = np.zeros(len(texts), np.int32)
     known = np.flatnonzero(lengths * len(models))
     language, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
-    rejected, entropy = np.ones(len(texts), bool), np.full(len(texts), np.nan)
+    entropy, unseen = np.full((2, len(texts)), np.nan)
     if len(known):
-        numbers, distinct = numbered(grams)
-        starts = bounds_of(lengths)[known]
-        bits = np.array([np.add.reduceat(cost[numbers], starts) for cost in _costs(models, distinct.to_numpy())])
-        best = [models[number] for number in bits.argmin(axis=0)]
-        language[known] = [model.language for model in best]
+        starts = bounds_of(lengths)
+        bits = _bits(models, _WHOLE, grams, lengths[known])
+        best = bits.argmin(axis=0)
+        language[known] = [models[number].language for number in best]
         score[known] = 1 / np.exp2(bits.min(axis=0) - bits).sum(axis=0)
         entropy[known] = bits.min(axis=0) / lengths[known]
-        excess = (entropy[known] - [model.usual_bits for model in best]) / np.sqrt(1 + _NOISY_LENGTH / lengths[known])
-        rejected[known] = excess > [model.allowed_excess for model in best]
+        for number, fold in set(zip(best.tolist(), folds[known].tolist())):
+            rows = known[(best == number) & (folds[known] == fold)]
+            own = grams[ranges(starts[rows], lengths[rows])]
+            unseen[rows] = _bits((models[number],), fold, own, lengths[rows])[0] / lengths[rows]
     found = {
         "lang_pred": pa.array(language, pa.string()),
         "score": score,
-        "rejected": rejected,
         "cross_entropy": pa.array(entropy, from_pandas=True),
+        "unseen_entropy": pa.array(unseen, from_pandas=True),
         "n_symbols": lengths,
     }
     return pa.record_batch(found).to_struct_array()
 
 
-def _costs(models: list[CharacterModel], grams: np.ndarray) -> Iterator[np.ndarray]:
-    """Per model, the bits that the last symbol of each n-gram costs."""
-    lookups = []
+def _bits(models: tuple[CharacterModel, ...], variant: int, grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per model, the bits that each text costs. No text is empty."""
+    numbers, distinct = numbered(grams)
+    lookups, bits = [], []
     for order in range(1, _ORDER + 1):
-        tail = grams & np.uint64(_mask(order))
+        tail = distinct.to_numpy() & np.uint64(_mask(order))
         lookups.append([np.unique(scrambled(keys), return_inverse=True) for keys in (tail, tail >> _SYMBOL_BITS)])
     for model in models:
-        probability = np.full(len(grams), 2.0**-_SYMBOL_BITS)
+        probability = np.full(len(distinct), 2.0**-_SYMBOL_BITS)
         for discounted, backoff, ((tails, tail), (contexts, context)) in zip(model.discounted, model.backoff, lookups):
-            probability = discounted.get(tails, 0.0)[tail] + backoff.get(contexts, 1.0)[context] * probability
-        yield -np.log2(probability)
+            lower = backoff.get(contexts, variant, 1.0)[context] * probability
+            probability = discounted.get(tails, variant, 0.0)[tail] + lower
+        bits.append(-np.add.reduceat(np.log2(probability)[numbers], bounds_of(lengths)[:-1]))
+    return np.array(bits)
 
 
 def _ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:

@@ -11,6 +11,7 @@ import pytest
 
 from hireledger.llm import plans
 from hireledger.llm.language import identify_languages, keep_known_languages, train_language_models
+from hireledger.scaling.joins import BROADCAST_LIMIT_SETTING
 from tests.llm.support import prose, stored, table
 
 # The syllables of made-up languages.
@@ -85,3 +86,17 @@ def test_ties_go_to_the_first_language_and_no_rows_teach_nothing(spark):
     assert identify_languages(document, twins).first()[:3] == (None, "yy", 0.5)
     assert identify_languages(document, untaught).first()[:3] == (None, "und", 0.0)
     assert identify_languages(table(spark, []), twins).count() == 0
+
+
+def test_models_too_large_to_broadcast_give_the_same_results_and_keep_a_small_language(spark, configure):
+    small = [(0, "wyx qof", "dd"), (0, "wyx qof", "ee"), (0, "한국어 말하기", "ff")]
+    labelled = table(spark, LABELLED + small, "doc_id text lang")
+    texts = ["wyx qof", "한국어 말하기", LABELLED[0][1], LABELLED[0][1], prose(500, 60, SYLLABLES["cc"]), None, "12"]
+    documents = table(spark, enumerate(texts))
+    expected = identify_languages(documents, train_language_models(labelled)).orderBy("doc_id").collect()
+    configure(BROADCAST_LIMIT_SETTING, 0)
+
+    found = identify_languages(documents, train_language_models(labelled, most_ngrams=400)).orderBy("doc_id").collect()
+
+    assert [row.lang_pred for row in found] == ["dd", "ff", "aa", "aa", "cc", "und", "und"]
+    assert [row.asDict() for row in found] == [pytest.approx(row.asDict()) for row in expected]
