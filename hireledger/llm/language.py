@@ -2,8 +2,9 @@
 
 A text is reduced to its lower-cased letters, with one space for whatever stands between them. Its
 language is the one whose 4-gram model gives it the lowest cross-entropy per character. It is
-rejected as belonging to none of them if that cross-entropy is higher than texts of the language
-plausibly have, going by texts that were held out of the counts.
+rejected as belonging to none of them if it costs more than texts of that language plausibly do. For
+this, every text is scored by counts that leave out its own fold, so that it cannot vouch for itself,
+and by the median of its parts, so that a quoted passage in another language does not condemn it.
 
 Spark counts the n-grams of all labelled texts and derives the smoothing statistics, and every n-gram
 is kept. Small models are collected and broadcast, as sorted arrays of hashes. Larger ones stay a
@@ -39,18 +40,21 @@ _ORDER = 4
 _SYMBOL_BITS = 16
 _SPACE = 0x20
 _DISCOUNT = 0.75
+_PARTS = 15
 _CALIBRATION_FOLDS = 10
-# A model comes in variants: the first leaves out the held-out texts, and the last counts all texts.
-_WHOLE = 1
+# A model comes in variants: one without each fold, and a last one that counts all texts.
+_WHOLE = _CALIBRATION_FOLDS
 _VARIANTS = range(_WHOLE + 1)
 _ENTRY_BYTES = 8 + 4 * len(_VARIANTS)
 # Joined costs are summed as integers, so that the order of the rows cannot break a tie.
 _UNITS_A_BIT = 1 << 24
 _COUNTS_HELD_BY_A_TASK = 1_000_000
-_SCORES = "lang_pred string, score double, cross_entropy double, unseen_entropy double, n_symbols bigint"
+_SCORES = "lang_pred string, score double, cross_entropy double, unseen_entropy double, n_symbols bigint, kin bigint"
 # The cross-entropy of a text with this many symbols varies twice as much as that of a very long one.
 _NOISY_LENGTH = 400
-_LEAST_SPREAD_BITS = 0.1
+_FEWEST_CALIBRATION_TEXTS = 20
+# Scores are rounded for their quantiles, which Spark then takes exactly from a small histogram.
+_QUANTILE_DIGITS = 4
 
 
 @dataclass(frozen=True)
@@ -80,7 +84,7 @@ class CharacterModel:
     Attributes:
         discounted: Per order, the discounted probability of each n-gram.
         backoff: Per order, the probability that each context leaves to the order below.
-        usual_bits, allowed_excess: The mean cross-entropy, and by how much a long text may exceed it.
+        usual_bits, allowed_excess: The median cross-entropy, and by how much a long text may exceed it.
     """
 
     language: str
@@ -112,17 +116,15 @@ def train_language_models(
     Rows without a language or a letter teach nothing, and other columns are ignored.
 
     Args:
-        false_rejections: The share of a language's texts that may be rejected at most. Cantelli's
-            inequality turns it into a limit, whatever the shape of the distribution. A language with
-            fewer than two held-out texts rejects nothing.
+        false_rejections: About the share of a language's texts that may be rejected at most. That
+            quantile of the scores is extrapolated from their upper quartile, which mislabelled texts
+            hardly move. A language with fewer than 20 unrelated texts rejects nothing.
         most_ngrams: Chooses the plan, never the result. Models with more n-grams, or larger than
             ``spark.hireledger.broadcastBytes``, stay a checkpoint of the enclosing ``scratch_scope``.
     """
-    labelled = documents.where("lang IS NOT NULL AND text IS NOT NULL").selectExpr(
-        "CAST(lang AS string) AS lang", "text", f"pmod(xxhash64(text), {_CALIBRATION_FOLDS}) = 0 AS held"
-    )
-    counts = map_partitions(labelled, _count_ngrams, "lang string, held boolean, gram bigint, n bigint")
-    longest = checkpoint(counts.groupBy("lang", "gram").agg(*exprs("sum(if(held, 0, n)) AS n0", "sum(n) AS n1")))
+    labelled = documents.where("lang IS NOT NULL AND text IS NOT NULL").selectExpr("string(lang) AS lang", "text")
+    counts = map_partitions(labelled, _count_ngrams, "lang string, fold bigint, gram bigint, n bigint")
+    longest = checkpoint(counts.groupBy("lang", "gram").agg(*_per_variant("sum(if(fold = #, 0, n)) AS n#")))
     entries = checkpoint(_entries(longest.frame), ngrams="count_if(NOT is_context)")
     longest.folder.remove()
 
@@ -161,23 +163,23 @@ def keep_known_languages(documents: DataFrame, models: LanguageModels) -> DataFr
 
 @scratch_scope()
 def _limits(labelled: DataFrame, models: LanguageModels, false_rejections: float) -> dict[str, dict[str, float]]:
-    """Each language's ``usual_bits`` and ``allowed_excess``."""
-    # Misjudged texts get no weight. A filter would make Spark score every text twice, in two Python workers.
-    weight = f"if(lang = lang_pred AND n_symbols > 0, 1 / (1 + {_NOISY_LENGTH} / n_symbols), NULL)"
-    calibration = (
-        _scored(labelled.where("held"), models)
-        .select("lang", "_found.*")
-        .selectExpr("lang", "unseen_entropy AS bits", f"{weight} AS w")
-        .groupBy("lang")
-        .agg(*exprs("count(w) AS n", "sum(w) AS w", "sum(w * bits) AS x", "sum(w * bits * bits) AS xx"))
-        .where("n > 1")
-        .selectExpr("lang", "x / w AS mean", "sqrt(greatest(xx - x * x / w, 0) / (n - 1)) AS spread")
-    )
-    deviations = math.sqrt(1 / false_rejections - 1)
-    return {
-        row.lang: {"usual_bits": row.mean, "allowed_excess": deviations * max(row.spread, _LEAST_SPREAD_BITS)}
-        for row in calibration.collect()
-    }
+    """Each language's ``usual_bits`` and ``allowed_excess``. Texts of one kin count once, by the dearest."""
+    # Misjudged texts become nulls. A filter would make Spark score every text twice, in two Python workers.
+    dearest = F.expr("max(if(lang = lang_pred AND n_symbols > 0, struct(unseen_entropy, n_symbols), NULL)) AS text")
+    per_kin = _scored(labelled, models).select("lang", "_found.*").groupBy("lang", "kin").agg(dearest)
+    scores = checkpoint(per_kin.select("lang", "text.*")).frame.groupBy("lang")
+    bits = F.col("unseen_entropy")
+    usual = dict(scores.agg(F.median(F.round(bits, _QUANTILE_DIGITS))).collect())
+    excess = F.round(_excess(bits, F.col("n_symbols"), _by_language(F.col("lang"), usual)), _QUANTILE_DIGITS)
+    shares = np.linspace(0.75, 1, 51).tolist()
+    limits = {}
+    for language, texts, quantiles in scores.agg(F.count(bits), F.percentile(excess, shares)).collect():
+        if texts >= _FEWEST_CALIBRATION_TEXTS:
+            # The top of the quartile's confidence interval, so that few texts give a wider limit.
+            quartile = float(np.interp(0.75 + 1 / math.sqrt(texts), shares, quantiles)) + 10**-_QUANTILE_DIGITS
+            allowed = quartile * math.sqrt(1 / false_rejections - 1)
+            limits[language] = {"usual_bits": usual[language], "allowed_excess": allowed}
+    return limits
 
 
 def _rejected(models: LanguageModels) -> Column:
@@ -239,7 +241,7 @@ def _collected(entries: pa.Table) -> Iterator[CharacterModel]:
 
 
 def _scored(documents: DataFrame, models: LanguageModels) -> DataFrame:
-    """Add ``_found``, a struct of ``_SCORES``. ``unseen_entropy`` goes by a variant with held-out texts."""
+    """Add ``_found``, a struct of ``_SCORES``. ``unseen_entropy`` is the median part's, without the text's fold."""
     if models.entries is None:
         shared = documents.sparkSession.sparkContext.broadcast(models.members)
         return documents.withColumn("_found", arrow_function(partial(_identify, shared), _SCORES)(as_text("text")))
@@ -247,14 +249,14 @@ def _scored(documents: DataFrame, models: LanguageModels) -> DataFrame:
     keyed = documents.withColumn("_digest", F.unhex(F.sha2(as_text("text"), 256)))
     distinct = keyed.select("_digest", as_text("text").alias("text")).distinct()
     texts = checkpoint(distinct.withColumn("text_id", F.monotonically_increasing_id())).frame
-    described = map_texts(texts, _describe, "_digest binary, text_id bigint, n_symbols bigint")
+    described = map_texts(texts, _describe, "_digest binary, text_id bigint, n_symbols bigint, kin bigint")
     scores = checkpoint(
         described.join(_joined_bits(texts, models.entries), "text_id", "left").selectExpr(
             "_digest",
             f"coalesce(ranked[0].lang, '{UNDETERMINED}') AS lang_pred",
             "coalesce(1 / aggregate(ranked, 0D, (odds, one) -> odds + pow(2, ranked[0].bits - one.bits)), 0) AS score",
             "ranked[0].bits / nullif(n_symbols, 0) AS cross_entropy",
-            "ranked[0].unseen / nullif(n_symbols, 0) AS unseen_entropy",
+            "ranked[0].unseen AS unseen_entropy",
             *described.columns[2:],
         )
     )
@@ -264,12 +266,14 @@ def _scored(documents: DataFrame, models: LanguageModels) -> DataFrame:
 
 def _joined_bits(texts: DataFrame, entries: DataFrame) -> DataFrame:
     """Per ``text_id`` with a letter: the bits that it costs in each language, ``ranked`` from the cheapest."""
-    counts = map_texts(texts, _counts_per_text, "text_id bigint, fold int, gram bigint, n bigint")
+    counts = map_texts(texts, _counts_per_text, "text_id bigint, part bigint, fold bigint, gram bigint, n bigint")
     joined = lookup_join(counts, _joined_costs(checkpoint(counts.select("gram").distinct()).frame, entries), "gram")
     unseen = f"CASE fold {' '.join(f'WHEN {variant} THEN cost{variant}' for variant in _VARIANTS)} END"
     return (
-        joined.groupBy("text_id", "lang")
-        .agg(*exprs(f"sum(n * cost{_WHOLE}) / {_UNITS_A_BIT} AS bits", f"sum(n * {unseen}) / {_UNITS_A_BIT} AS unseen"))
+        joined.groupBy("text_id", "lang", "part")
+        .agg(*exprs(f"sum(n * cost{_WHOLE}) AS cost", f"sum(n * {unseen}) / sum(n) AS unseen"))
+        .groupBy("text_id", "lang")
+        .agg(*exprs(f"sum(cost) / {_UNITS_A_BIT} AS bits", f"median(unseen) / {_UNITS_A_BIT} AS unseen"))
         .groupBy("text_id")
         .agg(F.sort_array(F.collect_list(F.struct("bits", "lang", "unseen"))).alias("ranked"))
     )
@@ -293,15 +297,23 @@ def _joined_costs(grams: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _describe(texts: pa.RecordBatch) -> pa.RecordBatch:
-    _, lengths = _ngrams(texts["text"])
-    return pa.record_batch({"_digest": texts["_digest"], "text_id": texts["text_id"], "n_symbols": lengths})
+    grams, lengths = _ngrams(texts["text"])
+    keys = {name: texts[name] for name in ("_digest", "text_id")}
+    return pa.record_batch(keys | {"n_symbols": lengths, "kin": _kin(grams, lengths)})
 
 
 def _counts_per_text(texts: pa.RecordBatch) -> pa.RecordBatch:
     grams, lengths = _ngrams(texts["text"])
-    folds = np.zeros(len(texts), np.int32)
-    text, gram, n = _tally(owners(lengths), grams)
-    return pa.record_batch({"text_id": texts["text_id"].take(text), "fold": folds[text], "gram": gram, "n": n})
+    folds = _kin(grams, lengths) % _CALIBRATION_FOLDS
+    group, gram, n = _tally(owners(_part_lengths(lengths).ravel()), grams)
+    text, part = np.divmod(group, _PARTS)
+    places = {"text_id": texts["text_id"].take(text), "part": part, "fold": folds[text]}
+    return pa.record_batch(places | {"gram": gram, "n": n})
+
+
+def _part_lengths(lengths: np.ndarray) -> np.ndarray:
+    """Per text, the lengths of its even parts. A very short text has empty ones."""
+    return np.diff(lengths[:, None] * np.arange(_PARTS + 1) // _PARTS)
 
 
 def _tally(groups: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, pa.Array, np.ndarray]:
@@ -316,7 +328,7 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
     """A partition's counts, summed in the task as far as a fixed amount of memory allows."""
 
     def summed(tables: list[pa.Table]) -> pa.Table:
-        sums = pa.concat_tables(tables).group_by(["lang", "held", "gram"], use_threads=False).aggregate([("n", "sum")])
+        sums = pa.concat_tables(tables).group_by(["lang", "fold", "gram"], use_threads=False).aggregate([("n", "sum")])
         return sums.rename_columns({"n_sum": "n"})
 
     pending: list[pa.Table] = []
@@ -331,20 +343,37 @@ def _count_ngrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 
 
 def _counts_per_slice(batch: pa.RecordBatch) -> Iterator[pa.Table]:
-    kinds = 2 * numbered(batch["lang"])[0] + batch["held"].to_numpy(zero_copy_only=False)
+    kinds = numbered(batch["lang"])[0]
     order = np.argsort(kinds)
     for members in np.split(order, np.flatnonzero(changes(kinds[order]))[1:]):
         texts = batch["text"].take(members)
         for rows in slices(texts):
-            numbers, grams = numbered(_ngrams(texts[rows])[0].view(np.int64))
-            labels = {name: pa.repeat(batch[name][members[0]], len(grams)) for name in ("lang", "held")}
-            yield pa.table({**labels, "gram": grams, "n": np.bincount(numbers)})
+            grams, lengths = _ngrams(texts[rows])
+            fold, gram, n = _tally(np.repeat(_kin(grams, lengths) % _CALIBRATION_FOLDS, lengths), grams)
+            yield pa.table({"lang": pa.repeat(batch["lang"][members[0]], len(n)), "fold": fold, "gram": gram, "n": n})
+
+
+def _kin(grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Per text, a hash of the least of its runs of 32 symbols, which copies and most near copies share."""
+    has_letter = lengths > 0
+    starts = bounds_of(lengths)[:-1][has_letter]
+    runs = grams
+    for back, factor in ((4, 0x9E3779B97F4A7C15), (8, 0xBF58476D1CE4E5B9), (16, 0x94D049BB133111EB)):
+        earlier = np.roll(runs, back)
+        earlier[ranges(starts, np.minimum(lengths[has_letter], back))] = 0
+        earlier *= np.uint64(factor)
+        earlier += runs
+        runs = earlier
+    kin = np.zeros(len(lengths), np.uint64)
+    kin[has_letter] = np.minimum.reduceat(runs * np.uint64(0xD6E8FEB86659FD93), starts)
+    return scrambled(kin).view(np.int64)
 
 
 def _identify(shared: Broadcast[tuple[CharacterModel, ...]], texts: pa.Array) -> pa.Array:
     models = shared.value
     grams, lengths = _ngrams(texts)
-    folds = np.zeros(len(texts), np.int32)
+    kin = _kin(grams, lengths)
+    folds = kin % _CALIBRATION_FOLDS
     known = np.flatnonzero(lengths * len(models))
     language, score = np.full(len(texts), UNDETERMINED, object), np.zeros(len(texts))
     entropy, unseen = np.full((2, len(texts)), np.nan)
@@ -358,17 +387,25 @@ def _identify(shared: Broadcast[tuple[CharacterModel, ...]], texts: pa.Array) ->
         for number, fold in set(zip(best.tolist(), folds[known].tolist())):
             rows = known[(best == number) & (folds[known] == fold)]
             own = grams[ranges(starts[rows], lengths[rows])]
-            unseen[rows] = _bits((models[number],), fold, own, lengths[rows])[0] / lengths[rows]
+            unseen[rows] = _median_entropy(models[number], fold, own, lengths[rows])
     found = {
         "lang_pred": pa.array(language, pa.string()),
         "score": score,
         "cross_entropy": pa.array(entropy, from_pandas=True),
         "unseen_entropy": pa.array(unseen, from_pandas=True),
         "n_symbols": lengths,
+        "kin": kin,
     }
     return pa.record_batch(found).to_struct_array()
 
 
+def _median_entropy(model: CharacterModel, variant: int, grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    parts = _part_lengths(lengths)
+    entropy, filled = np.full(parts.shape, np.nan), parts > 0
+    entropy[filled] = _bits((model,), variant, grams, parts[filled])[0] / parts[filled]
+    return np.nanmedian(entropy, axis=1)
+
+
 def _bits(models: tuple[CharacterModel, ...], variant: int, grams: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """Per model, the bits that each text costs. No text is empty."""
     numbers, distinct = numbered(grams)

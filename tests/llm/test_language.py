@@ -100,3 +100,24 @@ def test_models_too_large_to_broadcast_give_the_same_results_and_keep_a_small_la
 
     assert [row.lang_pred for row in found] == ["dd", "ff", "aa", "aa", "cc", "und", "und"]
     assert [row.asDict() for row in found] == [pytest.approx(row.asDict()) for row in expected]
+
+
+def test_an_untaught_language_is_rejected_without_a_label_and_under_a_wrong_one(spark, corpus):
+    rows = [(row["doc_id"], row["text"], row["lang"]) for row in stored(corpus) if row["n_chars"] > 500]
+    foreign = [key for key, _, lang in rows if lang == "es"]
+    labels = dict.fromkeys(foreign) | dict.fromkeys(foreign[:5], "en")
+    documents = table(spark, [(key, text, labels.get(key, lang)) for key, text, lang in rows], "doc_id text lang")
+
+    kept = {row.doc_id for row in keep_known_languages(documents, train_language_models(documents)).collect()}
+
+    assert not kept & set(foreign[:5])
+    assert mean(key in kept for key in foreign) <= 0.05
+    assert mean(key in kept for key, _, lang in rows if lang != "es") >= 0.995
+
+
+def test_quoting_another_language_and_a_flood_of_copies_reject_no_clean_text(spark):
+    quoting = (0, f"{prose(600, 80, SYLLABLES['aa'])} {prose(601, 25, SYLLABLES['cc'])}", None)
+    rows = [*LABELLED, *LABELLED[:1] * 1000, quoting]
+    documents = table(spark, rows, "doc_id text lang")
+
+    assert keep_known_languages(documents, train_language_models(documents)).count() == len(rows)
