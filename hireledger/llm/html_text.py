@@ -7,30 +7,45 @@ That alone would leave adverts and menus that change from page to page, and woul
 that two articles quote. So by default the markup has a say too: lines that it places outside the
 article go even if they differ, and the paragraphs of an ``<article>`` stay even if they are shared.
 
-Pages are parsed where they are read and shuffled once, in even ranges of the URL order, so a host of
-any size is spread over many tasks. Of a neighbour, only the hashes of its lines are seen.
+Pages are parsed where they are read, and paired by their outlines: the hashes, sizes and fates of their
+lines. A host's identical pages count once. Outlines are shuffled in even ranges of the URL order, so a
+host of any size is spread over many tasks.
 """
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
+from itertools import accumulate, compress
 from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from xxhash import xxh3_64_digest
+from xxhash import xxh3_64_digest, xxh3_128_hexdigest
 
 from hireledger.llm.documents import as_text
 from hireledger.llm.html_lines import PROSE, Line, Page, Zone
 from hireledger.llm.neighbours import integer_key, with_neighbours
-from hireledger.llm.tasks import map_texts
+from hireledger.llm.tasks import map_partitions, map_texts, short_lived_shuffles, shuffle_partitions
+from hireledger.scaling.checkpoints import Checkpoint, checkpoint
+from hireledger.scaling.joins import lookup_join
 
 _URL = r"^\s*(?:(?:[A-Za-z][A-Za-z0-9+.-]*:)?//)?(?:[^/?#@]*@)?([^/?#:\s]*)(?::[0-9]*)?([^?#\s]*)"
 # What becomes of a line: it goes anyway, it goes if the neighbour shares it, or it stays anyway.
 _GOES, _GOES_IF_SHARED, _STAYS = range(3)
 _COPY_SHARE = 0.9
+_PARSED = ("text", "digest", "title", "hashes", "sizes", "fates")
+_OUTLINE = ("key", "page_id", "title", "hashes", "sizes", "fates")
+_PAIRING = pa.schema(
+    {
+        "paired_page_id": pa.int64(),
+        "n_shared_lines": pa.int64(),
+        "stays": pa.binary(),
+        "settled": pa.bool_(),
+        "is_edge": pa.bool_(),
+    }
+)
 
 
 def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
@@ -38,7 +53,8 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
 
     The text is the remaining blocks in page order, with character references decoded and one space
     for all white space. Of the pages before and after it in URL order, a page is paired with the one
-    whose path starts more like its own, or the earlier on a tie, but never with a copy of itself.
+    whose path starts more like its own, or the earlier on a tie, but never with a copy of itself:
+    runs of copies are passed over, however long. A host's identical pages all get the first one's result.
 
     Null ``html`` gives an empty text. A page without URL or without a partner on its host is judged by
     its markup alone. Every row gives one row, also if it is repeated or has no id, and other columns
@@ -53,12 +69,15 @@ def extract_main_text(pages: DataFrame, use_markup: bool = True) -> DataFrame:
     parsed = map_texts(
         pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), key, as_text("html").alias("text")),
         partial(_parse, use_markup),
-        "page_id bigint, url string, key string, text string, title binary, hashes binary, fates binary",
+        "page_id bigint, url string, key string, text string, digest string,"
+        " title binary, hashes binary, sizes binary, fates binary",
     )
-    outline = F.struct("page_id", "key", "title", "hashes", "fates")
+    parsed = checkpoint(parsed).frame
+    with short_lived_shuffles(pages.sparkSession):
+        partners = _partners(parsed)
     return map_texts(
-        with_neighbours(parsed, pages.select(key), outline, outline),
-        _subtract_neighbours,
+        lookup_join(parsed.select("page_id", "url", "text", "digest"), partners, "digest", "left"),
+        _subtract,
         "page_id bigint, url string, text string, n_chars bigint, paired_page_id bigint, n_shared_lines bigint",
     )
 
@@ -95,15 +114,18 @@ def _lengths(own: np.ndarray, other: np.ndarray) -> np.ndarray:
 
 
 def _parse(use_markup: bool, pages: pa.RecordBatch) -> pa.RecordBatch:
-    """Replace the html by the hash and fate of every line, and the ``text`` of those that may stay."""
+    """Replace the html by its outline, a ``digest`` of that and the host, and the ``text`` of lines that may stay."""
     parsed = []
-    for page in map(Page, pages["text"].to_pylist()):
-        fates = _fates(page) if use_markup else [_GOES_IF_SHARED] * len(page.lines)
-        text = "\n".join(line.text for line, fate in zip(page.lines, fates) if fate != _GOES)
+    for key, page in zip(pages["key"].to_pylist(), map(Page, pages["text"].to_pylist())):
+        fates = bytes(_fates(page) if use_markup else [_GOES_IF_SHARED] * len(page.lines))
+        lines = [line.text for line, fate in zip(page.lines, fates) if fate != _GOES]
         title = xxh3_64_digest(page.title.encode()) if page.title.strip() else b""
-        parsed.append((text, title, b"".join(xxh3_64_digest(line.text.encode()) for line in page.lines), bytes(fates)))
+        hashes = b"".join(xxh3_64_digest(line.text.encode()) for line in page.lines)
+        sizes = np.array([len(line) + 1 for line in lines], np.uint32).tobytes()
+        digest = xxh3_128_hexdigest(f"{key.split(' ')[0]} {title.hex()} ".encode() + hashes + fates)
+        parsed.append(("\n".join(lines), digest, title, hashes, sizes, fates))
     kept = {name: pages[name] for name in ("page_id", "url", "key")}
-    return pa.record_batch(kept | dict(zip(("text", "title", "hashes", "fates"), map(pa.array, zip(*parsed)))))
+    return pa.record_batch(kept | dict(zip(_PARSED, map(pa.array, zip(*parsed)))))
 
 
 def _fates(page: Page) -> list[int]:
@@ -119,38 +141,119 @@ def _fates(page: Page) -> list[int]:
     return list(map(fate, page.lines))
 
 
-def _subtract_neighbours(pages: pa.RecordBatch) -> pa.RecordBatch:
-    texts, partners, shared_lines = zip(*map(_subtract, pages.to_pylist()))
+def _partners(parsed: DataFrame) -> DataFrame:
+    """Per ``digest`` with a host: ``paired_page_id``, ``n_shared_lines``, and for each line whether it ``stays``.
+
+    Most pages are settled by the adjacent ones. A page beside a copy looks ever further among the
+    edges, which are all pages but those inside a run of copies, until its host has no more.
+    """
+    outline = F.struct(*_OUTLINE)
+    firsts = parsed.where(~F.col("key").startswith(" ")).groupBy("digest").agg(F.min(outline).alias("first"))
+    distinct = checkpoint(firsts.select("digest", "first.*").withColumn("key", F.concat_ws(" ", "key", "digest")))
+    adjacent = with_neighbours(distinct.frame, distinct.frame.select("key"), F.array(outline), F.array(outline))
+    reach = 1
+    steps = [_paired(adjacent, reach)]
+    if steps[0].aggregates["unsettled"]:
+        placed = lookup_join(distinct.frame, _places(steps[0].frame), "digest")
+        while steps[-1].aggregates["unsettled"]:
+            reach *= 4
+            seeking = placed.join(steps[-1].frame.where("NOT settled").select("digest"), "digest", "left_semi")
+            steps.append(_paired(_with_edges_around(seeking, placed.where("is_edge"), reach), reach))
+    distinct.folder.remove()
+    settled = reduce(DataFrame.union, (step.frame for step in steps)).where("settled")
+    return settled.select("digest", "paired_page_id", "n_shared_lines", "stays")
+
+
+def _places(pages: DataFrame) -> DataFrame:
+    """Per ``digest``: ``is_edge``, and as ``place`` the number of edges up to and including it in URL order."""
+    ranged = pages.select("digest", "key", "is_edge").repartitionByRange(shuffle_partitions(pages.sparkSession), "key")
+    ranged = checkpoint(ranged.withColumn("range", F.spark_partition_id())).frame
+    edges = dict(ranged.groupBy("range").agg(F.count_if("is_edge")).collect())
+    earlier = list(accumulate((edges.get(number, 0) for number in range(max(edges))), initial=0))
+    within = F.count_if("is_edge").over(Window.partitionBy("range").orderBy("key"))
+    place = F.lit(earlier)[F.col("range")] + within
+    return ranged.repartitionById(len(earlier), "range").select("digest", "is_edge", place.alias("place"))
+
+
+def _with_edges_around(pages: DataFrame, edges: DataFrame, reach: int) -> DataFrame:
+    """Add ``before`` and ``after``: the outlines of up to ``reach`` edges on that side, the nearest first."""
+    wanted = pages.selectExpr("*", f"explode(sequence({1 - reach}, {reach})) AS step").selectExpr(
+        "digest", "step", "place + step - int(is_edge AND step <= 0) AS place"
+    )
+    edges = edges.join(wanted.select("place").distinct(), "place", "left_semi")
+    around = (
+        lookup_join(wanted, edges.select("place", *_OUTLINE), "place")
+        .select("digest", "step", F.struct("step", F.struct(*_OUTLINE).alias("outline")).alias("edge"))
+        .groupBy("digest")
+        .agg(
+            F.expr("sort_array(collect_list(if(step <= 0, edge, NULL)), false).outline AS before"),
+            F.expr("sort_array(collect_list(if(step > 0, edge, NULL))).outline AS after"),
+        )
+    )
+    return pages.join(around, "digest", "left")
+
+
+def _paired(pages: DataFrame, reach: int) -> Checkpoint:
+    """Each ``digest``, ``key`` and ``_PAIRING``, given up to ``reach`` candidates ``before`` and ``after`` it."""
+
+    def pair(batch: pa.RecordBatch) -> pa.RecordBatch:
+        found = pa.RecordBatch.from_pylist([_pair(page, reach) for page in batch.to_pylist()], _PAIRING)
+        kept = {name: batch[name] for name in ("digest", "key")}
+        return pa.record_batch(kept | dict(zip(_PAIRING.names, found.columns)))
+
+    schema = (
+        "digest string, key string, paired_page_id bigint, n_shared_lines bigint,"
+        " stays binary, settled boolean, is_edge boolean"
+    )
+    return checkpoint(map_partitions(pages, partial(map, pair), schema), unsettled="count_if(NOT settled)")
+
+
+def _pair(page: dict, reach: int) -> dict:
+    """The page's partner among its candidates. It is not ``settled`` while all those of one side are copies."""
+    host, path = page["key"].split(" ")[:2]
+    partners, settled, is_edge = [], True, False
+    for side in ("before", "after"):
+        candidates = [near for near in page[side] or () if near["key"].startswith(f"{host} ")]
+        compared = ((near, _shared_lines(page, near)) for near in candidates)
+        if partner := next(((near, shared) for near, shared in compared if shared is not None), None):
+            partners.append(partner)
+        settled &= bool(partner) or len(candidates) < reach
+        is_edge |= bool(partner) or not candidates or _shared_lines(candidates[0], page) is not None
+    found = {"settled": settled, "is_edge": is_edge}
+    if partners:
+        near, shared = max(partners, key=lambda partner: len(commonprefix([path, partner[0]["key"].split(" ")[1]])))
+        _, fates = _outline(page)
+        stays = (~shared | (fates == _STAYS))[fates != _GOES]
+        found |= {"paired_page_id": near["page_id"], "n_shared_lines": int(shared.sum()), "stays": stays.tobytes()}
+    return found
+
+
+def _shared_lines(page: dict, other: dict) -> np.ndarray | None:
+    """Which of the page's lines the other one shares, or nothing if that is a copy of it."""
+    (hashes, fates), (other_hashes, other_fates) = _outline(page), _outline(other)
+    if np.array_equal(hashes[fates != _GOES], other_hashes[other_fates != _GOES]):
+        return None
+    shared, sizes = common_subsequence(hashes, other_hashes), np.frombuffer(page["sizes"], np.uint32)
+    mostly_shared = sizes[shared[fates != _GOES]].sum() >= _COPY_SHARE * (int(sizes.sum()) - 1)
+    return None if page["title"] == other["title"] != b"" and mostly_shared else shared
+
+
+def _subtract(pages: pa.RecordBatch) -> pa.RecordBatch:
+    texts = [
+        " ".join(text.split("\n") if stays is None else compress(text.split("\n"), stays))
+        for text, stays in zip(pages["text"].to_pylist(), pages["stays"].to_pylist())
+    ]
     return pa.record_batch(
         {
             "page_id": pages["page_id"],
             "url": pages["url"],
             "text": pa.array(texts, pa.string()),
             "n_chars": pa.array(map(len, texts), pa.int64()),
-            "paired_page_id": pa.array(partners, pa.int64()),
-            "n_shared_lines": pa.array(shared_lines, pa.int64()),
+            "paired_page_id": pages["paired_page_id"],
+            "n_shared_lines": pages["n_shared_lines"].fill_null(0),
         }
     )
 
 
-def _subtract(page: dict) -> tuple[str, int | None, int]:
-    """The page's remaining text, its partner's id, and the number of lines that they share."""
-    host, path, _ = page["key"].split(" ")
-    hashes, fates = _outline(page)
-    lines = page["text"].split("\n") if page["text"] else []
-    neighbours = [near for near in (page["before"], page["after"]) if near and near["key"].startswith(f"{host} ")]
-    neighbours.sort(key=lambda near: -len(commonprefix([path, near["key"].split(" ")[1]])))
-    for neighbour in neighbours if host else ():
-        other_hashes, other_fates = _outline(neighbour)
-        shared = common_subsequence(hashes, other_hashes)
-        is_shared = shared[fates != _GOES]
-        shared_chars = sum(len(line) + 1 for line, found in zip(lines, is_shared) if found)
-        same_story = page["title"] == neighbour["title"] != b"" and shared_chars >= _COPY_SHARE * len(page["text"])
-        if not (same_story or np.array_equal(hashes[fates != _GOES], other_hashes[other_fates != _GOES])):
-            stays = ~is_shared | (fates[fates != _GOES] == _STAYS)
-            return " ".join(line for line, kept in zip(lines, stays) if kept), neighbour["page_id"], int(shared.sum())
-    return " ".join(lines), None, 0
-
-
 def _outline(page: dict) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(page["hashes"], np.uint64), np.frombuffer(page["fates"], np.uint8)

@@ -124,3 +124,26 @@ def test_copies_other_hosts_and_odd_rows_lose_nothing(spark):
 
     assert Counter(row[:3] for row in found) == Counter((page_id, url, text) for page_id, url, _, text in rows)
     assert texts_of(spark, []) == []
+
+
+def test_every_page_in_a_run_of_copies_loses_its_template(spark):
+    def page(story: int, extra: str = "") -> str:
+        return f"<title>T{story}</title><div>Welcome</div><div>{prose(story, 60)}</div>{extra}<div>Imprint</div>"
+
+    cases = [
+        *((1, page(1), prose(1, 60)) for _ in range(5)),
+        *((2, page(2, f"<nav>Menu {visit}</nav>"), prose(2, 60)) for visit in range(30)),
+        *((3, page(3, f"<div>Visit {visit}</div>"), f"{prose(3, 60)} Visit {visit}") for visit in range(30)),
+    ]
+    rows = [(key, f"http://a.example/{story}?utm_source={key}", html) for key, (story, html, _) in enumerate(cases)]
+
+    assert texts_of(spark, rows) == [text for _, _, text in cases]
+
+
+def test_the_search_for_a_partner_goes_on_past_longer_versions_of_a_page(spark):
+    start = f"<title>T</title><div>Welcome</div><div>{prose(0, 30)}</div>"
+    versions = [start, *(f"{start}<div>{prose(number, 30)}</div>" for number in range(1, 8))]
+    pages = [*versions, "<title>U</title><div>Welcome</div><div>Other</div>"]
+    rows = [(key, f"http://a.example/{key}", html) for key, html in enumerate(pages)]
+
+    assert texts_of(spark, rows)[0] == prose(0, 30)
