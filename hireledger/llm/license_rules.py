@@ -7,12 +7,10 @@ of the public licence texts and their standard notices. Results are SPDX identif
 
 from __future__ import annotations
 
-# A sentence without any of these is no legal sentence.
+# A normalised sentence with any of these is a legal sentence, even if no pattern knows it.
 KEYWORDS = (
     "licens",
-    "licenc",
     "copyright",
-    "©",
     "reserved",
     "permission",
     "redistribut",
@@ -26,6 +24,18 @@ KEYWORDS = (
     "available under",
     "published under",
 )
+# Ordinary sentences have these too, so they count only where a pattern knows the sentence.
+# Every alternative of CLAUSES and GRANT_PHRASE must hold one of them or a keyword.
+HINTS = (
+    "provided",
+    "it under",
+    "subject to the terms of",
+    "governed by",
+    "advertising materials",
+    "endorse or promote",
+    "received a copy",
+    "as is basis",
+)
 
 # Sentences of full licence texts and notices. The first pattern that a sentence holds names it.
 CLAUSES = {

@@ -1,7 +1,7 @@
 """Recognising licences by their sentences (German, Manabe and Inoue, "A Sentence-Matching Method for
 Automatic License Identification of Source Code Files", 2010).
 
-A text is split into sentences, and those with a legal keyword are normalised and mapped to the
+A text is split into normalised sentences, and those with a legal keyword are mapped to the
 identifiers of known sentences. The sequence of identifiers is then matched against ordered rules.
 So the variants of a licence are told apart by the clauses they have, and a mere mention grants nothing.
 
@@ -16,11 +16,21 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 
 from hireledger.functions.sql import text_literal
-from hireledger.llm.license_rules import CATEGORIES, CLAUSES, COPYRIGHT_LINE, GRANT_PHRASE, GRANTS, KEYWORDS, RULES
+from hireledger.llm.license_rules import (
+    CATEGORIES,
+    CLAUSES,
+    COPYRIGHT_LINE,
+    GRANT_PHRASE,
+    GRANTS,
+    HINTS,
+    KEYWORDS,
+    RULES,
+)
 
 _COMMENT_MARKS = r"(?m)^[ \t]*+[#*/;%>!-]++"
 _OWN_LINE = r"(?im)^[ \t]*+((?:copyright\W{1,6}(?:c\W{1,3})?\d|©|spdx-license-identifier|licen[cs]e(?=:))):?(.*)$"
 _SENTENCE_END = r"(?<=[.!?:])(?<!\b[vV]\.)\s++|\n[ \t\r]*+\n"
+_SIGN_AND_YEAR = r"c(?<![a-z0-9]c)[^a-z0-9]++[0-9]{4}"
 _NOT_A_WORD = r"[^a-z0-9.]++|(?<![0-9])\.|\.(?![0-9])"
 
 
@@ -51,14 +61,24 @@ def scan_licenses(documents: DataFrame) -> DataFrame:
 def _sentence_ids(text: str) -> str:
     uncommented = f"regexp_replace({text}, {text_literal(_COMMENT_MARKS)}, '')"
     set_apart = f"regexp_replace({uncommented}, {text_literal(_OWN_LINE)}, '\\n\\n$1$2\\n\\n')"
-    legal = f"filter(split({set_apart}, {text_literal(_SENTENCE_END)}), raw -> {_has_keyword('raw')})"
-    identified = f"transform(transform({legal}, raw -> {_normalised('raw')}), sentence -> {_identifiers('sentence')})"
-    return f"if({_has_keyword(text)}, flatten({identified}), array())"
+    split = f"split({set_apart}, {text_literal(_SENTENCE_END)})"
+    sentences = f"transform({split}, raw -> struct({_normalised('raw')} AS words, contains(raw, '©') AS has_sign))"
+    is_legal = f"sentence.has_sign OR {_has_any('sentence.words', KEYWORDS)}"
+    may_be_legal = f"{_has_any('sentence.words', HINTS)} OR startswith(sentence.words, ' c ')"
+    candidates = f"filter({sentences}, sentence -> {is_legal} OR {may_be_legal})"
+    identifiers = f"filter({_identifiers('sentence.words')}, found -> found != 'UNKNOWN' OR {is_legal})"
+    return f"if({_may_have_candidates(text)}, flatten(transform({candidates}, sentence -> {identifiers})), array())"
 
 
-def _has_keyword(text: str) -> str:
-    found = " OR ".join(f"contains(lowered, {text_literal(keyword)})" for keyword in KEYWORDS)
-    return f"exists(array(lower({text})), lowered -> {found})"
+def _may_have_candidates(text: str) -> str:
+    """A cheap test of the raw text. It seeks a phrase's words one by one, so anything may stand between them."""
+    phrases = (sorted(phrase.split(), key=len, reverse=True) for phrase in (*KEYWORDS, *HINTS, "licenc", "©"))
+    found = " OR ".join(" AND ".join(f"contains(lowered, {text_literal(word)})" for word in words) for words in phrases)
+    return f"exists(array(lower({text})), lowered -> {found} OR lowered RLIKE {text_literal(_SIGN_AND_YEAR)})"
+
+
+def _has_any(sentence: str, phrases: Iterable[str]) -> str:
+    return " OR ".join(f"contains({sentence}, {text_literal(phrase)})" for phrase in phrases)
 
 
 def _normalised(sentence: str) -> str:

@@ -84,3 +84,29 @@ def test_repeated_rows_and_empty_tables(spark):
 
     assert [row[:2] for row in scan_licenses(table(spark, rows)).collect()] == [(None, ["MIT"])] * 2
     assert scan_licenses(table(spark, [])).count() == 0
+
+
+def test_every_wording_that_the_rules_know_is_found_however_it_is_wrapped(spark):
+    verbs = "Licensed Released Distributed Available Published Provided".split()
+    wordings = {
+        **{f"{verb} under the GPLv3.": ["GPL", "GPL-3.0"] for verb in [*verbs, "Use it"]},
+        "This dataset is provided under CC BY-NC 4.0.": ["CC-BY-NC", "CC-BY-NC-4.0"],
+        "Subject to the terms of the MPL.": ["MPL"],
+        "Governed by the EPL.": ["EPL"],
+        "All advertising materials mentioning features or use of this software must display it.": ["BSD_ADVERTISING"],
+        "Not to endorse or promote products derived from this software without specific prior written consent.": [
+            "BSD_ENDORSEMENT"
+        ],
+        "Placed in the public domain.": ["DEDICATION"],
+        "You should have received a copy of the GPL.": ["COPY_RECEIVED"],
+        'Provided "as is".': ["NO_WARRANTY"],
+        'On an "AS IS" basis.': ["NO_WARRANTY"],
+        "(C) 2020 Example Ltd": ["COPYRIGHT"],
+        "She provided tea and put it under the table.": [],
+    }
+    cases = [(text.replace(" ", gap), ids) for text, ids in wordings.items() for gap in (" ", "\n", "\r\n# ", " \t")]
+
+    found = scan_licenses(table(spark, enumerate(text for text, _ in cases))).orderBy("doc_id").collect()
+
+    assert [row.sentence_ids for row in found] == [ids for _, ids in cases]
+    assert found[1][1:3] == (["GPL-3.0-only"], "copyleft")
